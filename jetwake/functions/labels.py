@@ -1,5 +1,7 @@
 """Codes and labels derived from the export's columns."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from jetwake import settings
 
 OTHER_OPERATOR = "OTHER"
@@ -30,6 +32,11 @@ def confidence(
              ELSE '{settings.NO_CONFIDENCE_DATA}' END"""
 
 
+def ascii_upper(text: str) -> str:
+    """The text with its ASCII letters in upper case. Unlike ``upper``, it cannot turn other characters into these."""
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
 def trimmed_callsign(callsign: str = "callsign") -> str:
     """The callsign without its padding; null if nothing is left."""
     return f"nullif(trim({callsign}), '')"
@@ -38,4 +45,4 @@ def trimmed_callsign(callsign: str = "callsign") -> str:
 def operator_code(callsign: str = "callsign") -> str:
     """The three-letter prefix of an airline callsign; ``OTHER_OPERATOR`` for registrations and garbled text."""
     prefix = f"regexp_extract({callsign}, r'\\A *([A-Za-z]{{3}})[0-9][A-Za-z0-9]{{0,4}} *\\z', 1)"
-    return f"coalesce(upper(nullif({prefix}, '')), '{OTHER_OPERATOR}')"
+    return f"coalesce(nullif({ascii_upper(prefix)}, ''), '{OTHER_OPERATOR}')"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jetwake.functions import exprs, track
 from jetwake.functions.geo import bearing, km_between, on_globe
-from jetwake.functions.labels import known, operator_code, trimmed_callsign
+from jetwake.functions.labels import ascii_upper, known, operator_code, trimmed_callsign
 from jetwake.functions.numbers import double, finite
 from jetwake.models.features import cutoff_second
 from jetwake.operators.cleaning import clean_with
@@ -81,7 +81,7 @@ def _openings(raw: DataFrame, opening_s: int) -> DataFrame:
     course = f"if({km_between('earliest', 'latest')} > 5, {made_good}, {finite('latest.heading')})"
     return flights.selectExpr(
         *("row_id", "icao24", "firstseen", "origin", "latest.latitude", "latest.longitude"),
-        f"upper({trimmed_callsign()}) AS flown_as",
+        f"{ascii_upper(trimmed_callsign())} AS flown_as",
         f"{operator_code()} AS operator",
         f"pmod({course}, 360) AS course",
         f"if({known('destination')}, destination, NULL) AS actual_destination",

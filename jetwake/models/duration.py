@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from jetwake.functions.geo import bearing, haversine_km
 from jetwake.functions.labels import OTHER_OPERATOR
 from jetwake.functions.numbers import clamp, double
-from jetwake.models.features import with_departure_features, with_group_effects
+from jetwake.models.features import fit_linear, with_departure_features, with_group_effects
 from jetwake.operators.spatial import located
 from jetwake.sources.scratch import materialize, materialize_measuring
 
@@ -76,11 +75,8 @@ def _regress(flights: DataFrame, features: Sequence[str], label: str, residual:
     Flights with a large ``residual`` so far weigh less, so that broken records do not bend the line.
     """
     weight = f"1 / greatest(abs({residual}), {double(_USUAL_RESIDUAL)})"
-    training = flights.where("training").selectExpr(*features, f"{label} AS label", f"{weight} AS weight")
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    model = LinearRegression(solver="normal", regParam=1e-5, weightCol="weight").fit(assembled)
-    terms = [f"{double(slope)} * {name}" for slope, name in zip(model.coefficients, features)]
-    return f"({' + '.join([double(model.intercept), *terms])})"
+    weighted = flights.selectExpr("*", f"{label} AS label", f"{weight} AS weight")
+    return fit_linear(LinearRegression(solver="normal", regParam=1e-5, weightCol="weight"), weighted, features)
 
 
 def _scored(flights: DataFrame, minutes: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Features that the predictive models share."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jetwake.functions import exprs
 from jetwake.functions.clock import DAY, is_weekend, utc_timestamp
-from jetwake.functions.labels import operator_code, trimmed_callsign
+from jetwake.functions.labels import ascii_upper, operator_code, trimmed_callsign
+from jetwake.functions.numbers import double
 from jetwake.operators.lookup import Lookup
 from jetwake.traffic.airports import time_zones
 
@@ -22,7 +26,7 @@ def with_departure_features(flights: DataFrame, airports: DataFrame, cutoff: dat
     wall_clock = f"convert_timezone('UTC', coalesce(time_zone, 'UTC'), {utc_timestamp('firstseen')})"
     return (
         flights.join(time_zones(airports).withColumnRenamed("airport", "origin"), "origin", "left")
-        .selectExpr("*", f"{wall_clock} AS wall_clock", f"upper({trimmed_callsign()}) AS flown_as")
+        .selectExpr("*", f"{wall_clock} AS wall_clock", f"{ascii_upper(trimmed_callsign())} AS flown_as")
         .selectExpr(
             "*",
             f"firstseen < {cutoff_second(cutoff)} AS training",
@@ -53,3 +57,11 @@ def with_group_effects(flights: DataFrame, target: str, groupings: Mapping[str,
             "* EXCEPT (group_key, group_total, group_size)", f"coalesce({of_others}, 0) AS {name}"
         )
     return flights
+
+
+def fit_linear(estimator: Estimator, flights: DataFrame, features: Sequence[str]) -> str:
+    """Fit a linear model to the training flights, and return its linear predictor as a SQL expression."""
+    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
+    model = estimator.fit(flights.where("training").withColumn("features", vector))
+    terms = (f"{double(slope)} * {name}" for slope, name in zip(model.coefficients.toArray(), features))
+    return f"({' + '.join([double(model.intercept), *terms])})"

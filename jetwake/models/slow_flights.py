@@ -3,13 +3,11 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from jetwake.functions.clock import HOUR
 from jetwake.functions.numbers import clamp, double
-from jetwake.models.features import with_departure_features, with_group_effects
+from jetwake.models.features import fit_linear, with_departure_features, with_group_effects
 from jetwake.operators.delay import ROUTE, route_baselines, score_against
 from jetwake.operators.lookup import Lookup
 from jetwake.operators.ordered import window_totals
@@ -39,10 +37,8 @@ def predict_slow_flights(flights: DataFrame, airports: DataFrame, cutoff: date)
             "row_id", "training", "slow", "double(slow) AS label", *_FEATURES
         )
     )
-    assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(features)
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(assembled.where("training"))
-    scored = model.transform(assembled.where("NOT training"))
-    return scored.select("row_id", "slow", vector_to_array("probability")[1].alias("probability"))
+    log_odds = fit_linear(LogisticRegression(regParam=1e-3, tol=1e-4), features, _FEATURES)
+    return features.where("NOT training").selectExpr("row_id", "slow", f"1 / (1 + exp(-{log_odds})) AS probability")
 
 
 def _labelled(flights: DataFrame, airports: DataFrame, cutoff: date) -> DataFrame:

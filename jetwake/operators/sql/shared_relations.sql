@@ -113,10 +113,11 @@ points AS (
     WINDOW in_order AS (PARTITION BY row_id ORDER BY time)
 ),
 
--- The edges of the sectors whose boundary is complete.
+-- The edges of the sectors whose boundary is complete, once for each whole degree of longitude the sector covers.
 sector_edges AS (
-    SELECT sector_id, floor_m, ceiling_m, west, east, a.latitude AS a_lat, a.longitude AS a_lon,
-           b.latitude AS b_lat, b.longitude AS b_lon, least(a_lat, b_lat) AS south, greatest(a_lat, b_lat) AS north
+    SELECT sector_id, floor_m, ceiling_m, a.latitude AS a_lat, a.longitude AS a_lon,
+           b.latitude AS b_lat, b.longitude AS b_lon, least(a_lat, b_lat) AS south, greatest(a_lat, b_lat) AS north,
+           unnest(generate_series(floor(west)::BIGINT, floor(east)::BIGINT)) AS meridian
     FROM (
         SELECT *, unnest(boundary) AS a, unnest(boundary[2:] || boundary[:1]) AS b,
                list_min([corner.longitude FOR corner IN boundary]) AS west,
@@ -128,7 +129,7 @@ sector_edges AS (
 entries_in_sectors AS (
     SELECT row_id, place, time, sector_id
     FROM entries JOIN sector_edges
-      ON latitude >= south AND latitude < north AND longitude BETWEEN west AND east
+      ON floor(longitude) = meridian AND latitude >= south AND latitude < north
      AND altitude >= floor_m AND altitude < ceiling_m
     WHERE longitude < (b_lon - a_lon) * (latitude - a_lat) / (b_lat - a_lat) + a_lon
     GROUP BY ALL HAVING count(*) % 2 = 1

@@ -14,7 +14,7 @@ from jetwake.warehouse.constraints import integrity_report
 from jetwake.warehouse.dashboard import refresh_dashboard
 from jetwake.warehouse.load import add_delivery, load_dimension
 from jetwake.warehouse.staging import describe, write_staging
-from jetwake.warehouse.star import airport_dimension, date_dimension, open_star
+from jetwake.warehouse.star import StoredStar, airport_dimension, date_dimension
 from jetwake.warehouse.tables import AIRPORTS, DATES, POSITION_WEIGHTS
 
 _TRACK_FIGURES = ("distancia_recorrida_km", "distancia_directa_km", "altitud_max_m", "altitud_promedio_m")
@@ -58,7 +58,7 @@ def airport_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema, and return the stored facts with their keys looked up in the stored dimensions."""
-    return open_star(spark, loaded_warehouse(spark, data_dir)).flights.selectExpr(
+    return StoredStar(spark, loaded_warehouse(spark, data_dir)).flights.selectExpr(
         *("vuelo_id", "fecha_id", "aeropuerto_origen_id", "aeropuerto_destino_id"),
         *("icao24", "callsign", "hora_salida", "hora_llegada", *_RESOLVED_KEYS, "duracion_minutos"),
         *(*_TRACK_FIGURES, "num_puntos_track", "calidad_origen", "calidad_destino", "archivo_origen"),
@@ -67,7 +67,7 @@ def flight_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a stored warehouse against each of its not-null, uniqueness and foreign-key rules."""
-    return integrity_report(open_star(spark, loaded_warehouse(spark, data_dir)).tables())
+    return integrity_report(StoredStar(spark, loaded_warehouse(spark, data_dir)).tables())
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the next delivery to a loaded warehouse, and return all facts with the load that brought them."""
     warehouse_dir = loaded_warehouse(spark, data_dir)
     add_delivery(new_flights(spark, data_dir), warehouse_dir)
-    return open_star(spark, warehouse_dir).flights.selectExpr(
+    return StoredStar(spark, warehouse_dir).flights.selectExpr(
         *("vuelo_id", "icao24", "hora_salida", "hora_llegada", *_RESOLVED_KEYS),
         *("archivo_origen", "num_puntos_track", "load_number"),
     )
@@ -88,11 +88,11 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the next delivery to a loaded warehouse, and return its airports beside what they were before."""
     warehouse_dir = loaded_warehouse(spark, data_dir)
-    before = open_star(spark, warehouse_dir).airports.selectExpr(
+    before = StoredStar(spark, warehouse_dir).airports.selectExpr(
         "codigo_icao", "aeropuerto_id AS previous_id", "num_vuelos_observados AS previous_ends"
     )
     add_delivery(new_flights(spark, data_dir), warehouse_dir)
-    merged = open_star(spark, warehouse_dir).airports.join(before, "codigo_icao", "left")
+    merged = StoredStar(spark, warehouse_dir).airports.join(before, "codigo_icao", "left")
     return merged.selectExpr(
         *("codigo_icao", "aeropuerto_id", "previous_id", "latitud_aprox", "longitud_aprox", "num_vuelos_observados"),
         "num_vuelos_observados - coalesce(previous_ends, 0) AS added_ends",

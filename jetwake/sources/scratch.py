@@ -3,14 +3,12 @@
 A written table cuts the lineage, survives the loss of any executor, and gives the optimizer its true size.
 """
 
-import json
 import tempfile
 import uuid
 from functools import cache
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jetwake.sources.files import Folder
 
@@ -28,12 +26,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple:
-    """Like ``materialize``, followed by each SQL aggregate as a JSON value, taken during the same pass."""
-    observation = Observation()
-    fields = ", ".join(f"{aggregate} AS measure_{place}" for place, aggregate in enumerate(aggregates))
-    measures = F.expr(f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS measures")
-    stored = materialize(rows.observe(observation, measures))
-    return stored, *json.loads(observation.get["measures"]).values()
+    """Like ``materialize``, followed by the value of each SQL aggregate over the stored rows."""
+    stored = materialize(rows)
+    return stored, *stored.selectExpr(*aggregates).first()
 
 
 def _shared_folder(spark: SparkSession) -> str:

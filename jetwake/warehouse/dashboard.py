@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jetwake.session import run_together
 from jetwake.sources.store import Store, Table
 from jetwake.warehouse.kpis import run_kpi
-from jetwake.warehouse.star import open_star
+from jetwake.warehouse.star import StoredStar
 
 # Each panel's KPI, and the column whose sum is its control total.
 PANELS = {
@@ -25,7 +25,7 @@ PANELS = {
 
 def refresh_dashboard(spark: SparkSession, warehouse_dir: str, dashboard_dir: str) -> DataFrame:
     """Compute all panels and publish them together. Return each ``panel`` with its ``row_count`` and ``total``."""
-    star, store = open_star(spark, warehouse_dir), Store(spark, dashboard_dir)
+    star, store = StoredStar(spark, warehouse_dir), Store(spark, dashboard_dir)
 
     def deliver(panel: str) -> DataFrame:
         rows = run_kpi(panel, star)

@@ -4,7 +4,7 @@ Dimension ids are functions of the natural keys. Facts therefore get them withou
 every load.
 """
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,6 @@ class WarehouseNotBuiltError(FileNotFoundError):
     """No load has been committed to the warehouse folder."""
 
 
-@dataclass(frozen=True)
 class Star:
     """The three tables, and ``flights``: the facts with their calendar attributes, ``origin`` and ``destination``."""
 
@@ -41,6 +40,51 @@ class Star:
         return {DATES.name: self.dates, AIRPORTS.name: self.airports, FACTS.name: self.facts}
 
 
+class StoredStar(Star):
+    """A warehouse as last committed. Its ``flights`` also tell the ``load_number`` that brought them."""
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str):
+        store = open_store(spark, warehouse_dir)
+        facts = store.read_with_load_number(FACTS)
+        self.dates = store.read(DATES)
+        self.airports = store.read(AIRPORTS).drop(*POSITION_WEIGHTS)
+        self.facts = facts.drop("load_number")
+
+        origins = self.airports.selectExpr("aeropuerto_id AS aeropuerto_origen_id", "codigo_icao AS origin")
+        destinations = self.airports.selectExpr("aeropuerto_id AS aeropuerto_destino_id", "codigo_icao AS destination")
+        self.flights = (
+            facts.join(self.dates, "fecha_id", "left")
+            .join(origins, "aeropuerto_origen_id", "left")
+            .join(destinations, "aeropuerto_destino_id", "left")
+            .selectExpr(
+                "*",
+                f"{epoch_seconds('hora_salida')} AS firstseen",
+                f"{epoch_seconds('hora_llegada')} AS lastseen",
+                "CAST(hora_llegada - hora_salida AS BIGINT) AS seconds",
+            )
+        )
+
+
+class DerivedStar(Star):
+    """The star schema as views over ``staging.enrich``, to ask a question of an export without loading it."""
+
+    def __init__(self, enriched: DataFrame, language: str = "es"):
+        self._enriched, self._language = enriched, language
+        self.flights = enriched.selectExpr("*", *_calendar("fecha_vuelo", language))
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        return date_dimension(self._enriched, self._language)
+
+    @cached_property
+    def airports(self) -> DataFrame:
+        return airport_dimension(self._enriched).drop(*POSITION_WEIGHTS)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return _numbered(_with_dimension_ids(self._enriched), 0)
+
+
 def open_store(spark: SparkSession, warehouse_dir: str) -> Store:
     """The store of a warehouse that has been loaded at least once."""
     store = Store(spark, warehouse_dir)
@@ -49,37 +93,6 @@ def open_store(spark: SparkSession, warehouse_dir: str) -> Store:
     return store
 
 
-def open_star(spark: SparkSession, warehouse_dir: str) -> Star:
-    """The stored star schema as last committed. Its ``flights`` also tell the ``load_number`` that brought them."""
-    store = open_store(spark, warehouse_dir)
-    dates, airports = store.read(DATES), store.read(AIRPORTS).drop(*POSITION_WEIGHTS)
-    facts = store.read_with_load_number(FACTS)
-    origins = airports.selectExpr("aeropuerto_id AS aeropuerto_origen_id", "codigo_icao AS origin")
-    destinations = airports.selectExpr("aeropuerto_id AS aeropuerto_destino_id", "codigo_icao AS destination")
-    flights = (
-        facts.join(dates, "fecha_id", "left")
-        .join(origins, "aeropuerto_origen_id", "left")
-        .join(destinations, "aeropuerto_destino_id", "left")
-        .selectExpr(
-            "*",
-            f"{epoch_seconds('hora_salida')} AS firstseen",
-            f"{epoch_seconds('hora_llegada')} AS lastseen",
-            "CAST(hora_llegada - hora_salida AS BIGINT) AS seconds",
-        )
-    )
-    return Star(dates, airports, facts.drop("load_number"), flights)
-
-
-def derive_star(enriched: DataFrame, language: str = "es") -> Star:
-    """The star schema as views over ``staging.enrich``, to ask a question of an export without loading it."""
-    return Star(
-        dates=date_dimension(enriched, language),
-        airports=airport_dimension(enriched).drop(*POSITION_WEIGHTS),
-        facts=_numbered(_with_dimension_ids(enriched), 0),
-        flights=enriched.selectExpr("*", *_calendar("fecha_vuelo", language)),
-    )
-
-
 def date_id(date: str) -> str:
     """A date's surrogate id: its digits, as in 20250324."""
     return f"(year({date}) * 10000L + month({date}) * 100 + day({date}))"
