@@ -51,8 +51,3 @@ def cartesian(latitude: str = "latitude", longitude: str = "longitude") -> dict[
         "y": f"({parallel} * sin(radians({longitude})))",
         "z": f"({_RADIUS} * sin(radians({latitude})))",
     }
-
-
-def arc_km(chord_km: str) -> str:
-    """The great-circle distance between two positions that are ``chord_km`` apart in a straight line."""
-    return f"(2 * {_RADIUS} * asin(least(({chord_km}) / (2 * {_RADIUS}), 1)))"

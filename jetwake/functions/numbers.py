@@ -1,4 +1,4 @@
-"""Missing values and rounding."""
+"""Missing values, limits and rounding."""
 
 
 def is_finite(value: str) -> str:
@@ -21,6 +21,11 @@ def double(number: float) -> str:
     return f"({float(number)!r}D)"
 
 
+def array_mean(values: str) -> str:
+    """The mean of a non-empty array of doubles."""
+    return f"(aggregate({values}, 0D, (total, value) -> total + value) / size({values}))"
+
+
 def round_half_up(value: str, places: int) -> str:
     """A non-negative double rounded by its binary value, where ``round`` would go by its printed digits."""
     return f"(floor(({value}) * {10**places} + 0.5D) / {10**places})"

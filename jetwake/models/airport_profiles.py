@@ -1,6 +1,6 @@
 """Grouping airports by the shape of their daily demand, to find those that peak together."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +11,40 @@ from jetwake.functions.labels import known
 from jetwake.sources.scratch import materialize_measuring
 
 _HOURS = range(24)
+_SEEDS = range(10)
 
 # K-means seeds itself partition by partition. A fixed layout makes the groups independent of the cluster's size.
-_PARTITIONS, _SEED = 4, 7
+_PARTITIONS = 4
 
 
 def cluster_airports(flights: DataFrame, clusters: int = 6, min_departures: int = 10) -> DataFrame:
     """Each airport's ``cluster`` by its shares of departures per UTC hour, and its ``distance`` from that mean."""
     shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in _HOURS)
-    profiles, airports = materialize_measuring(
+    profiles, different = materialize_measuring(
         flights.where(known("origin"))
         .selectExpr("origin AS airport", f"{hour_of_day('firstseen')} AS hour")
         .groupBy("airport")
         .agg(*exprs("count(*) AS departures", f"array({shares}) AS profile"))
         .where(f"departures >= {min_departures}"),
-        "count(*)",
+        "count(DISTINCT profile)",
     )
-    if not airports:
+    if different < 2:
         return profiles.selectExpr("airport", "departures", "0 AS cluster", "0D AS distance")
 
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    means = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=0, predictionCol="cluster")
-    assigned = means.fit(vectors.repartition(_PARTITIONS, "airport").sortWithinPartitions("airport")).transform(vectors)
-    centres = assigned.groupBy("cluster").agg(
-        F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)}) AS centre")
-    )
+    assigned = _fit(vectors, min(clusters, different)).transform(vectors)
+    means = f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})"
     squares = "zip_with(profile, centre, (share, mean) -> pow(share - mean, 2))"
-    return assigned.join(centres, "cluster").selectExpr(
+    return assigned.join(assigned.groupBy("cluster").agg(F.expr(f"{means} AS centre")), "cluster").selectExpr(
         "airport", "departures", "cluster", f"sqrt(aggregate({squares}, 0D, (total, it) -> total + it)) AS distance"
     )
+
+
+def _fit(vectors: DataFrame, clusters: int) -> KMeansModel:
+    """K-means until nothing moves, from another start in the rare case that it leaves a cluster empty."""
+    vectors = vectors.repartition(_PARTITIONS, "airport").sortWithinPartitions("airport")
+    for seed in _SEEDS:
+        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=0, solver="row", predictionCol="cluster").fit(vectors)
+        if all(model.summary.clusterSizes):
+            break
+    return model

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 
 from jetwake.functions import exprs
 from jetwake.functions.labels import known
-from jetwake.functions.numbers import double
+from jetwake.functions.numbers import array_mean, double
 from jetwake.models.trajectory_profiles import STATIONS, trajectory_profiles
 from jetwake.operators.lookup import Lookup
 from jetwake.operators.ordered import with_earlier_totals
 from jetwake.sources.scratch import materialize
 
-# Each aspect's features, and the least spread assumed for them so that very regular peers do not inflate scores.
+# Each aspect's values, their number, and the least spread assumed so that very regular peers do not inflate scores.
 _ASPECTS = {
-    "path": ([f"offsets[{place}]" for place in range(STATIONS)], 3),
-    "altitude": ([f"altitudes[{place}]" for place in range(STATIONS)], 500),
-    "detour": (["detour"], 0.05),
+    "path": ("offsets", STATIONS, 3),
+    "altitude": ("altitudes", STATIONS, 500),
+    "detour": ("array(detour)", 1, 0.05),
 }
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
@@ -22,7 +22,7 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 def score_trajectories(raw: DataFrame, min_peers: int = 10) -> DataFrame:
     """Each flight's anomaly ``score`` and ``rank``, the score of each aspect, and the aspect that is its ``reason``.
 
-    Normal is learned as the median and quartile range of each feature among a flight's peers, which the anomalies
+    Normal is learned as the median and quartile range of each value among a flight's peers, which the anomalies
     themselves hardly move. The peers are its route if that has ``min_peers`` flights, and otherwise all flights of
     about its length with the same ends known. An aspect's score is its root mean square distance from normal, in
     standard deviations.
@@ -32,40 +32,54 @@ def score_trajectories(raw: DataFrame, min_peers: int = 10) -> DataFrame:
         f"if({known('origin', 'destination')}, xxhash64(origin, destination), NULL) AS route",
         f"xxhash64(floor(2 * log2(length_km)), {known('origin')}, {known('destination')}) AS length_band",
     )
-    features = [feature for listed, _ in _ASPECTS.values() for feature in listed]
-    quartiles = ", ".join(f"approx_percentile({feature}, array(0.25, 0.5, 0.75), 1000)" for feature in features)
-    normal = Lookup(
-        profiles.selectExpr("*", "explode(array_compact(array(route, length_band))) AS peers")
-        .groupBy("peers")
-        .agg(*exprs("count(*) AS flights", "bool_or(peers = length_band) AS fallback", f"array({quartiles}) AS learned"))
-        .where(f"fallback OR flights >= {min_peers}")
-        .selectExpr("peers", "learned"),
-        ["peers"],
-    )
+    normal = Lookup(_learn_normal(profiles, min_peers), ["peers"])
     for peers in ("route", "length_band"):
         joined = normal.join(profiles.withColumnRenamed(peers, "peers"), ["row_id"], "left")
-        profiles = joined.selectExpr("* EXCEPT (peers, learned)", f"learned AS {peers}_normal")
-
-    def aspect_score(listed: list[str], least_spread: float) -> str:
-        squares = []
-        for feature in listed:
-            low, median, high = (f"usual[{features.index(feature)}][{place}]" for place in range(3))
-            spread = f"greatest(({high} - {low}) / {_QUARTILE_RANGE_IN_DEVIATIONS}, {double(least_spread)})"
-            squares.append(f"pow(({feature} - {median}) / {spread}, 2)")
-        return f"sqrt(({' + '.join(squares)}) / {len(listed)})"
+        profiles = joined.selectExpr("* EXCEPT (peers, normal)", f"normal AS {peers}_normal")
 
-    worst = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in _ASPECTS)
+    scores = [f"{aspect}_score" for aspect in _ASPECTS]
+    labelled = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in _ASPECTS)
     scored = (
-        profiles.selectExpr("*", "coalesce(route_normal, length_band_normal) AS usual")
+        profiles.selectExpr("*", "coalesce(route_normal, length_band_normal) AS normal")
         .selectExpr(
             *("row_id", "origin", "destination", "if(route_normal IS NULL, 'similar_length', 'route') AS peer_group"),
-            *(f"{aspect_score(*definition)} AS {aspect}_score" for aspect, definition in _ASPECTS.items()),
+            *(f"{_aspect_score(aspect)} AS {aspect}_score" for aspect in _ASPECTS),
         )
         .selectExpr(
             "*",
-            f"greatest({worst}).aspect AS reason",
-            f"sqrt({' + '.join(f'pow({aspect}_score, 2)' for aspect in _ASPECTS)}) AS score",
+            f"greatest({labelled}).aspect AS reason",
+            f"sqrt({' + '.join(f'pow({score}, 2)' for score in scores)}) AS score",
         )
     )
-    ranked = with_earlier_totals(scored, [], "score DESC, row_id", "floor(-1e4 * log1p(score))", {"ahead": ("sum", "1")})
+    ranked = with_earlier_totals(
+        scored, keys=[], order="score DESC, row_id", stretch="floor(-1e4 * log1p(score))", totals={"ahead": ("sum", "1")}
+    )
     return ranked.selectExpr("* EXCEPT (ahead)", "ahead + 1 AS rank")
+
+
+def _learn_normal(profiles: DataFrame, min_peers: int) -> DataFrame:
+    """For each group of ``peers`` the struct ``normal``, with the three quartiles of every value of every aspect."""
+    fields = []
+    for aspect, (values, count, _) in _ASPECTS.items():
+        quartiles = (f"approx_percentile({values}[{place}], array(0.25, 0.5, 0.75), 200)" for place in range(count))
+        fields.append(f"array({', '.join(quartiles)}) AS {aspect}")
+    return (
+        profiles.selectExpr("*", "explode(array(route, length_band)) AS peers")
+        .where("peers IS NOT NULL")
+        .groupBy("peers")
+        .agg(
+            *exprs(
+                f"count(*) >= {min_peers} OR bool_or(peers = length_band) AS usable",
+                f"struct({', '.join(fields)}) AS normal",
+            )
+        )
+        .where("usable")
+        .drop("usable")
+    )
+
+
+def _aspect_score(aspect: str) -> str:
+    values, _, least_spread = _ASPECTS[aspect]
+    spread = f"greatest((quartile[2] - quartile[0]) / {_QUARTILE_RANGE_IN_DEVIATIONS}, {double(least_spread)})"
+    squares = f"zip_with({values}, normal.{aspect}, (value, quartile) -> pow((value - quartile[1]) / {spread}, 2))"
+    return f"sqrt({array_mean(squares)})"

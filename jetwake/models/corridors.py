@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetwake.functions import exprs
-from jetwake.functions.numbers import clamp, double
+from jetwake.functions.numbers import array_mean, clamp, double
 from jetwake.models.trajectory_profiles import STATIONS, trajectory_profiles
 from jetwake.operators.cleaning import between_airports
 from jetwake.operators.delay import ROUTE
@@ -46,8 +46,8 @@ def cluster_route_flows(
 def _density_peaks(profiles: DataFrame, cell_percent: float, min_share: float) -> DataFrame:
     """The ``centre`` of each grid cell that has more flights than any other within two cells of it."""
     half = STATIONS // 2
-    bow = f"({' + '.join(f'offsets[{place}]' for place in range(STATIONS))}) / {STATIONS}"
-    tilt = f"({' + '.join(f'offsets[{place}] - offsets[{STATIONS - 1 - place}]' for place in range(half))}) / {2 * half}"
+    bow = array_mean("offsets")
+    tilt = f"({array_mean(f'slice(offsets, 1, {half})')} - {array_mean(f'slice(offsets, -{half}, {half})')}) / 2"
     cells = profiles.groupBy(
         *ROUTE,
         F.expr(f"{clamp(f'rint({bow} / {double(cell_percent)})', -_LAST_CELL, _LAST_CELL)} AS bow"),
@@ -71,9 +71,8 @@ def _density_peaks(profiles: DataFrame, cell_percent: float, min_share: float) -
 
 def _assign(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Add each flight's nearest ``corridor``. The share that a seed must gather bounds the centres of a route."""
-    offset = f"aggregate(centre, 0D, (total, it) -> total + it) / {STATIONS}"
     per_route = centres.groupBy(*ROUTE).agg(
-        F.expr(f"sort_array(collect_list(struct({offset} AS offset, centre))) AS corridors")
+        F.expr(f"sort_array(collect_list(struct({array_mean('centre')} AS offset, centre))) AS corridors")
     )
     apart = " + ".join(f"pow(offsets[{place}] - it.centre[{place}], 2)" for place in range(STATIONS))
     nearest = f"array_min(transform(corridors, (it, place) -> struct({apart} AS squares, place, it.offset)))"

@@ -7,13 +7,13 @@ from jetwake.functions.geo import bearing, haversine_km, km_between, short_way
 from jetwake.functions.numbers import double, is_finite
 from jetwake.operators.cleaning import of_flights
 from jetwake.operators.trajectory import track_rows
-from jetwake.settings import EARTH_RADIUS_KM
+from jetwake.settings import EARTH_RADIUS_KM, JUMP_KMH
 
 STATIONS = 7
 
 # Shorter flights are measured as if they were this long, so that a circuit's few kilometres do not look enormous.
 _MIN_LENGTH_KM = 50
-_JUMP_KMH = 1500
+_DIRECT_LINE = ("from_lat", "from_lon", "to_lat", "to_lon")
 
 
 def trajectory_profiles(raw: DataFrame) -> DataFrame:
@@ -23,54 +23,67 @@ def trajectory_profiles(raw: DataFrame) -> DataFrame:
     average in each, in percent of ``length_km``, and ``altitudes`` is how high. Every leg counts for as long as it
     overlaps a station. ``detour`` is the extra distance flown as a share of the length. Impossible jumps are skipped.
     """
-    legs = (
+    radius, to_station = double(EARTH_RADIUS_KM), ("from_lat", "from_lon", "latitude", "longitude")
+    angle_off = f"radians({bearing(*to_station)} - {bearing(*_DIRECT_LINE)})"
+    aside_km = f"{radius} * asin(sin({haversine_km(*to_station)} / {radius}) * sin({angle_off}))"
+    profiles = (
+        _station_means(_leg_parts(raw))
+        .selectExpr("*", f"{haversine_km(*_DIRECT_LINE)} AS direct_km", f"{aside_km} AS aside_km")
+        .selectExpr("*", f"greatest(direct_km, {_MIN_LENGTH_KM}) AS length_km")
+        .groupBy("row_id")
+        .agg(
+            *exprs(
+                "max(length_km) AS length_km",
+                "greatest(sum(km) - max(direct_km), 0) / max(length_km) AS detour",
+                f"{_per_station('100 * aside_km / length_km')} AS offsets",
+                f"{_per_station('altitude')} AS altitudes",
+            )
+        )
+    )
+    return of_flights(profiles, raw, "origin", "destination")
+
+
+def _leg_parts(raw: DataFrame) -> DataFrame:
+    """Each plausible leg once per ``station`` that it overlaps, with that part's ``weight`` and middle, ``along``."""
+
+    def in_stations(time: str) -> str:
+        return f"{STATIONS} * ({time} - bigint(opening.time)) / (closing.time - bigint(opening.time))"
+
+    plausible = f"km * 3600 <= {JUMP_KMH} * (next.time - bigint(point.time))"
+    return (
         track_rows(raw)
         .selectExpr("row_id", f"filter({track.points('altitude')}, point -> {is_finite('point.altitude')}) AS points")
         .selectExpr("*", "try_element_at(points, 1) AS opening", "try_element_at(points, -1) AS closing")
-        .selectExpr("* EXCEPT (points)", f"inline(arrays_zip(points, {track.successors('points')})) AS (point, next)")
+        .selectExpr("*", f"inline(arrays_zip(points, {track.successors('points')})) AS (point, next)")
         .where("next IS NOT NULL")
         .selectExpr(
-            "row_id",
-            *(f"{end}.{field} AS {end}_{field}" for end in ("opening", "closing") for field in ("latitude", "longitude")),
-            "point",
-            "next",
+            "*",
             f"{km_between('point', 'next')} AS km",
-            f"{STATIONS} * (point.time - bigint(opening.time)) / (closing.time - bigint(opening.time)) AS begins",
-            f"{STATIONS} * (next.time - bigint(opening.time)) / (closing.time - bigint(opening.time)) AS ends",
+            f"{in_stations('point.time')} AS begins",
+            f"{in_stations('next.time')} AS ends",
         )
-    )
-    plausible = f"km * 3600 <= {_JUMP_KMH} * (next.time - bigint(point.time))"
-    parts = (
-        legs.selectExpr("*", f"explode(if({plausible}, sequence(floor(begins), ceil(ends) - 1), NULL)) AS station")
+        .selectExpr("*", f"explode(if({plausible}, sequence(floor(begins), ceil(ends) - 1), NULL)) AS station")
         .selectExpr("*", "greatest(begins, station) AS enters", "least(ends, station + 1) AS leaves")
         .selectExpr("*", "leaves - enters AS weight", "((enters + leaves) / 2 - begins) / (ends - begins) AS along")
     )
-    ends = [f"{end}_{field}" for end in ("opening", "closing") for field in ("latitude", "longitude")]
-    eastward = f"{short_way('opening_longitude', 'point.longitude')} + along * {short_way('point.longitude', 'next.longitude')}"
-    stations = parts.groupBy("row_id", "station").agg(
-        *exprs(
-            *(f"max({name}) AS {name}" for name in ends),
-            "sum(weight * (point.latitude + along * (next.latitude - point.latitude))) / sum(weight) AS latitude",
-            f"max(opening_longitude) + sum(weight * ({eastward})) / sum(weight) AS longitude",
-            "sum(weight * (point.altitude + along * (next.altitude - point.altitude))) / sum(weight) AS altitude",
-            "sum(km * weight / (ends - begins)) AS km",
-        )
-    )
 
-    radius, here = double(EARTH_RADIUS_KM), (*ends[:2], "latitude", "longitude")
-    aside_km = f"{radius} * asin(sin({haversine_km(*here)} / {radius}) * sin(radians({bearing(*here)} - {bearing(*ends)})))"
-    measured = stations.selectExpr("*", f"{haversine_km(*ends)} AS direct_km").selectExpr(
-        "*", f"100 * {aside_km} / greatest(direct_km, {_MIN_LENGTH_KM}) AS offset"
-    )
-    profiles = measured.groupBy("row_id").agg(
+
+def _station_means(parts: DataFrame) -> DataFrame:
+    """Longitudes are averaged as changes from the flight's first, so that the antimeridian does no harm."""
+    eastward = short_way("opening.longitude", "point.longitude")
+    middle = {
+        "latitude": "point.latitude + along * (next.latitude - point.latitude)",
+        "longitude": f"opening.longitude + {eastward} + along * {short_way('point.longitude', 'next.longitude')}",
+        "altitude": "point.altitude + along * (next.altitude - point.altitude)",
+    }
+    line = ("opening.latitude", "opening.longitude", "closing.latitude", "closing.longitude")
+    return parts.groupBy("row_id", "station").agg(
         *exprs(
-            f"greatest(max(direct_km), {_MIN_LENGTH_KM}) AS length_km",
-            f"greatest(sum(km) - max(direct_km), 0) / greatest(max(direct_km), {_MIN_LENGTH_KM}) AS detour",
-            f"{_per_station('offset')} AS offsets",
-            f"{_per_station('altitude')} AS altitudes",
+            *(f"max({value}) AS {name}" for name, value in zip(_DIRECT_LINE, line)),
+            *(f"sum(weight * ({value})) / sum(weight) AS {name}" for name, value in middle.items()),
+            "sum(km * weight / (ends - begins)) AS km",
         )
     )
-    return of_flights(profiles, raw, "origin", "destination")
 
 
 def _per_station(value: str) -> str:

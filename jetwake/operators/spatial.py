@@ -12,7 +12,7 @@ from jetwake.operators.lookup import Lookup
 
 CUBE = ("cube_x", "cube_y", "cube_z")
 
-_SECTOR_CELL_DEGREES = 2
+_SECTOR_CELL_DEGREES = 1.5
 
 
 def located(airports: DataFrame) -> DataFrame:
@@ -56,52 +56,68 @@ def with_nearby_airports(positions: DataFrame, airports: DataFrame, reach_km: fl
 class SectorIndex:
     """Finds the airspace sectors that hold a position.
 
-    Each sector is listed in the grid cells under its bounding box with only the edges that span that row of cells,
-    so a position is tested against a handful of edges however detailed the boundary is.
+    Each sector is cut into trapezoids, and each trapezoid is listed in the grid cells that it covers. A position then
+    needs one lookup and a few comparisons in generated code, however detailed the boundaries are.
     """
 
     def __init__(self, sectors: DataFrame):
-        corners = f"concat({track.successors('boundary')}, slice(boundary, 1, 1))"
-        complete = f"forall(boundary, corner -> {is_finite('corner.latitude + corner.longitude')})"
-        south, north = (_cell(f"{side}(edge.a.latitude, edge.b.latitude)") for side in ("least", "greatest"))
+        west, east = (
+            f"{side}({_longitude_at(edge, 'south')}, {_longitude_at(edge, 'north')})"
+            for side, edge in (("least", "west"), ("greatest", "east"))
+        )
         cells = (
-            sectors.where(f"array_size(boundary) > 0 AND {complete}")
-            .selectExpr("*", f"zip_with(boundary, {corners}, (a, b) -> named_struct('a', a, 'b', b)) AS outline")
-            .selectExpr("*", f"explode({_cell_range('boundary.latitude')}) AS cell_row")
-            .selectExpr("*", f"filter(outline, edge -> cell_row BETWEEN {south} AND {north}) AS edges")
-            .selectExpr(
-                "sector_id",
-                "floor_m",
-                "ceiling_m",
-                "edges",
-                "cell_row",
-                f"explode({_cell_range('boundary.longitude')}) AS cell_column",
-            )
+            _trapezoids(sectors)
+            .selectExpr("*", f"explode(sequence({_cell('south')}, {_cell('north')})) AS cell_row")
+            .selectExpr("*", f"explode(sequence({_cell(west)}, {_cell(east)})) AS cell_column")
         )
         self._cells = Lookup(cells, ["cell_row", "cell_column"])
 
     def locate(self, positions: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """One row per position and ``sector_id`` that holds its ``latitude``, ``longitude`` and ``altitude``.
-
-        A position is inside if a ray from it to the east crosses the boundary an odd number of times.
-        """
-        crossed = """(edge.a.latitude > latitude) <> (edge.b.latitude > latitude)
-            AND longitude < (edge.b.longitude - edge.a.longitude) * (latitude - edge.a.latitude)
-                            / (edge.b.latitude - edge.a.latitude) + edge.a.longitude"""
+        """One row per position and ``sector_id`` that holds its ``latitude``, ``longitude`` and ``altitude``."""
         in_cells = positions.where(is_finite("latitude + longitude + altitude")).selectExpr(
             "*", f"{_cell('latitude')} AS cell_row", f"{_cell('longitude')} AS cell_column"
         )
-        return (
-            self._cells.join(in_cells, spread_by)
-            .where(f"altitude >= floor_m AND altitude < ceiling_m AND size(filter(edges, edge -> {crossed})) % 2 = 1")
-            .selectExpr(*positions.columns, "sector_id")
-        )
+        inside = f"""latitude >= south AND latitude < north AND altitude >= floor_m AND altitude < ceiling_m
+            AND longitude >= {_longitude_at("west", "latitude")} AND longitude < {_longitude_at("east", "latitude")}"""
+        return self._cells.join(in_cells, spread_by).where(inside).selectExpr(*positions.columns, "sector_id")
 
 
-def _cell(degrees: str) -> str:
-    """Impossible coordinates share the outermost cells, which bounds the grid."""
-    return f"floor({clamp(degrees, -180, 180)} / {_SECTOR_CELL_DEGREES})"
+def _trapezoids(sectors: DataFrame) -> DataFrame:
+    """The inside of each complete boundary, as pieces between ``south``, ``north``, a ``west`` and an ``east`` edge.
+
+    The polygon is sliced at the latitude of every corner and wherever it crosses itself. Within a slice the edges keep
+    their order, so by the even-odd rule the inside lies between the first and second, the third and fourth, and so on.
+    """
 
+    def slices(latitudes: str) -> str:
+        cuts = f"sort_array(array_distinct({latitudes}))"
+        return f"inline(arrays_zip({cuts}, {track.successors(cuts)}))"
+
+    complete = f"forall(boundary, corner -> {is_finite('corner.latitude + corner.longitude')})"
+    edge = """struct(a.latitude, a.longitude, b.latitude AS until,
+                     try_divide(b.longitude - a.longitude, b.latitude - a.latitude) AS slope)"""
+    outline = f"zip_with(boundary, concat({track.successors('boundary')}, slice(boundary, 1, 1)), (a, b) -> {edge})"
+    meeting = f"low + try_divide({_longitude_at('b', 'low')} - {_longitude_at('a', 'low')}, a.slope - b.slope)"
+    crossings = f"filter(flatten(transform(edges, a -> transform(edges, b -> {meeting}))), at -> at > low AND at < high)"
+    west_to_east = f"sort_array(transform(edges, edge -> struct({_longitude_at('edge', '(south + north) / 2')}, edge)))"
+    alternate = "filter(ordered, (edge, place) -> place % 2 = {})".format
+    return (
+        sectors.where(f"array_size(boundary) > 0 AND {complete}")
+        .selectExpr("*", f"{outline} AS outline")
+        .selectExpr("*", f"{slices('boundary.latitude')} AS (low, high)")
+        .selectExpr("*", "filter(outline, edge -> (edge.latitude > low) <> (edge.until > low)) AS edges")
+        .selectExpr("*", f"{slices(f'concat(array(low, high), {crossings})')} AS (south, north)")
+        .where("south < north")
+        .selectExpr("*", f"{west_to_east}.edge AS ordered")
+        .selectExpr("*", f"inline(arrays_zip({alternate(0)}, {alternate(1)})) AS (west, east)")
+        .selectExpr("sector_id", "floor_m", "ceiling_m", "south", "north", "west", "east")
+    )
+
+
+def _longitude_at(edge: str, latitude: str) -> str:
+    return f"({edge}.longitude + {edge}.slope * ({latitude} - {edge}.latitude))"
 
-def _cell_range(coordinates: str) -> str:
-    return f"sequence({_cell(f'array_min({coordinates})')}, {_cell(f'array_max({coordinates})')})"
+
+def _cell(degrees: str) -> str:
+    """Impossible coordinates share the outermost cells, which bounds the grid."""
+    return f"int(floor({clamp(degrees, -180, 180)} / {double(_SECTOR_CELL_DEGREES)}))"

@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Loads, streams and iterative jobs run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -22,6 +22,9 @@ HIGH_CONFIDENCE_METRES = 5_000
 HIGH_CONFIDENCE_CANDIDATES = 1
 MEDIUM_CONFIDENCE_METRES = 15_000
 
+# No aircraft in the data flies faster, so a faster leg means a faulty position.
+JUMP_KMH = 1500
+
 # The export has no schedules and no declared capacities, so both are estimated from enough history.
 MIN_ROUTE_FLIGHTS = 5
 MIN_CAPACITY_HOURS = 10

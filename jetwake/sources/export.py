@@ -3,6 +3,8 @@
 import logging
 import math
 from collections.abc import Iterator
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -60,8 +62,8 @@ def _inspect_footers(spark: SparkSession, files: list[str], required: list[str])
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch["uri"].to_pylist():
-                # Arrow knows Hadoop's s3a scheme as s3.
-                footer = pq.read_metadata(uri.replace("s3a://", "s3://", 1))
+                # Arrow accepts only ASCII addresses, and knows Hadoop's s3a scheme as s3.
+                footer = pq.read_metadata(quote(uri, safe=punctuation).replace("s3a://", "s3://", 1))
                 present = {name.lower() for name in footer.schema.to_arrow_schema().names}
                 missing = [name for name in required if name not in present]
                 fault = f"{uri} lacks the required columns {', '.join(missing)}" if missing else None

@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,13 +85,17 @@ class Store:
         """The plain Parquet folders that hold a table now, for readers outside this library."""
         return [f"{self._root.path}/{table_name}/{folder}" for folder in self._folders[table_name]]
 
-    def superseded_folders(self, table: Table) -> list[str]:
-        """The table's folders that it no longer uses. Ask only while no job is writing to the store."""
-        levels = ["load_number=*", "attempt=*", *([f"{table.partition_by}=*"] if table.partition_by else [])]
-        found = [table.name]
-        for level in levels:
-            found = [f"{parent}/{name}" for parent in found for name in self._root.names(f"{parent}/{level}")]
-        return sorted({f"{self._root.path}/{folder}" for folder in found} - set(self.folders(table.name)))
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more. Ask only while no job is writing to the store."""
+        live = {f"{table}/{folder}" for table, folders in self._folders.items() for folder in folders}
+        above_live = {str(parent) for folder in live for parent in PurePosixPath(folder).parents}
+        superseded, to_open = [], list(self._folders)
+        while to_open:
+            parent = to_open.pop()
+            children = {f"{parent}/{name}" for name in self._root.names(f"{parent}/*=*")} - live
+            to_open += children & above_live
+            superseded += children - above_live
+        return sorted(f"{self._root.path}/{folder}" for folder in superseded)
 
     def _write(self, table: Table, rows: DataFrame, folder: str, clustered: bool) -> list[str]:
         path = f"{self._root.path}/{table.name}/{folder}"

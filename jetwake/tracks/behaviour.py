@@ -7,6 +7,7 @@ from jetwake.functions.geo import km_between, wrap_degrees
 from jetwake.functions.numbers import double, is_finite
 from jetwake.operators.cleaning import clean_with, of_flights
 from jetwake.operators.trajectory import track_legs, track_metrics, track_rows
+from jetwake.settings import JUMP_KMH
 
 _PHASES = {"G": "ground_s", "C": "climb_s", "L": "level_s", "D": "descent_s"}
 
@@ -16,7 +17,7 @@ def trajectory_metrics(raw: DataFrame) -> DataFrame:
     return of_flights(track_metrics(raw).drop("all_on_globe"), raw)
 
 
-def quality_report(raw: DataFrame, gap_s: int = 600, jump_kmh: float = 1500) -> DataFrame:
+def quality_report(raw: DataFrame, gap_s: int = 600, jump_kmh: float = JUMP_KMH) -> DataFrame:
     """Per flight the usable entries, steps back in time, gaps and impossible jumps, and the distance without jumps."""
     steps_back = f"zip_with(track.time, {track.successors('track.time')}, (earlier, later) -> later < earlier)"
     legs = track_legs(

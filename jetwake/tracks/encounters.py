@@ -1,66 +1,53 @@
 """Aircraft observed close to each other."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jetwake.functions import exprs, track
-from jetwake.functions.geo import arc_km, cartesian, on_globe
+from jetwake.functions.geo import cartesian, on_globe
 from jetwake.functions.numbers import double, is_finite
 from jetwake.operators.cleaning import of_flights
+from jetwake.operators.lookup import Lookup
 from jetwake.operators.spatial import cells_within
 from jetwake.operators.trajectory import track_rows
+from jetwake.settings import EARTH_RADIUS_KM
 from jetwake.sources.scratch import materialize
 
-_AXES = ("time", "altitude", "x", "y", "z")
-_CELL = [f"cell_{axis}" for axis in _AXES]
+# Two entries are close within five nautical miles, about a thousand feet and half a minute.
+CLOSE_KM, CLOSE_M, CLOSE_S = 9.26, 300, 30
+CROWDED_ENTRIES = 1024
+
+_CHORD_KM = 2 * EARTH_RADIUS_KM * math.sin(CLOSE_KM / (2 * EARTH_RADIUS_KM))
 
-# A little more than the square root of 3, the diagonal of a cube.
-_SIDES_PER_REACH = 1.75
+# Cells are so small that any two entries in one are close; 1.75 is a little more than the diagonal of a unit cube.
+_CELL_SIDES = {"time": CLOSE_S + 1, "altitude": CLOSE_M, **dict.fromkeys("xyz", _CHORD_KM / 1.75)}
 
 # For each axis that blocks divide: how many cells away a close entry can be, and how many cells make a block.
-_BLOCKS = {"time": (1, 10), "x": (2, 16), "y": (2, 16), "z": (2, 16)}
+_BLOCKS = {"time": (1, 10), "x": (2, 24), "y": (2, 24), "z": (2, 24)}
+_ENTRY = ("row_id", "time")
 
 
-def close_encounters(
-    raw: DataFrame, within_km: float = 9.26, within_m: float = 300, within_s: int = 30, floor_m: float = 3000
-) -> DataFrame:
-    """The flights with track entries near another aircraft's in position, height and time, and when that was.
+def close_encounters(raw: DataFrame, floor_m: float = 3000) -> DataFrame:
+    """The flights with track entries above ``floor_m`` that are close to another aircraft's, and when that was.
 
-    Space and time are cut into cells so small that any two entries of a cell are close. Where a cell holds two
-    aircraft all its entries are exposed without any comparison, so crowded airspace costs no pairs. The remaining
-    entries are compared with one summary of each cell around them, and with single entries only in the few cells
-    whose summary comes close enough. The result is exact.
+    Space and time are cut into blocks, and each entry visits the few blocks that it can reach. In an ordinary block it
+    looks through the residents until it finds a close one. A crowded block is never gone through entry by entry, but
+    is settled cell by cell. Both ways are exact.
     """
-
-    def close(gap: dict[str, str]) -> str:
-        distance = arc_km(f"sqrt(pow({gap['x']}, 2) + pow({gap['y']}, 2) + pow({gap['z']}, 2))")
-        return f"{gap['time']} <= {within_s} AND {gap['altitude']} < {within_m} AND {distance} < {double(within_km)}"
-
-    sides = {"time": within_s + 1, "altitude": within_m, **dict.fromkeys("xyz", within_km / _SIDES_PER_REACH)}
-    entries = _entries_above(raw, floor_m).selectExpr(
-        "*", *(f"floor({axis} / {double(side)}) AS cell_{axis}" for axis, side in sides.items())
-    )
-    cells = entries.groupBy(*_CELL).agg(
-        *exprs(*(f"{side}({axis}) AS {side}_{axis}" for axis in ("icao24", *_AXES) for side in ("min", "max")))
-    )
-    shared = materialize(cells.where("min_icao24 <> max_icao24").selectExpr(*_CELL))
-
-    to_summary = {axis: f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in _AXES}
-    near_cells = _with_surrounding_cells(entries.join(shared, _CELL, "left_anti"), cells).where(
-        f"(icao24 <> min_icao24 OR icao24 <> max_icao24) AND {close(to_summary)}"
-    )
-    to_entry = {axis: f"abs(own.{axis} - other.{axis})" for axis in _AXES}
-    confirmed = near_cells.alias("own").join(
-        entries.alias("other"),
-        exprs(*(f"own.{name} = other.{name}" for name in _CELL), "own.icao24 <> other.icao24", close(to_entry)),
-        "left_semi",
-    )
-
-    exposed = ("row_id", "icao24", "int(time) AS time")
-    return (
-        confirmed.selectExpr(*exposed)
-        .union(entries.join(shared, _CELL, "left_semi").selectExpr(*exposed))
-        .groupBy("row_id", "icao24")
-        .agg(*exprs("int(count(DISTINCT time)) AS exposed_times", "min(time) AS first_time", "max(time) AS last_time"))
+    entries = _entries_above(raw, floor_m)
+    own_block = (f"floor({_cell(axis)} / {width})" for axis, (_, width) in _BLOCKS.items())
+    residents, visitors = entries.selectExpr("*", f"xxhash64({', '.join(own_block)}) AS block"), _visits(entries)
+    crowded = Lookup(residents.groupBy("block").count().where(f"count > {CROWDED_ENTRIES}").drop("count"), ["block"])
+    if crowded.size:
+        ordinary = (crowded.join(side, _ENTRY, "left_anti") for side in (visitors, residents))
+        in_crowds = (crowded.join(side, _ENTRY, "left_semi") for side in (visitors, residents))
+        exposed = _near_a_resident(*ordinary, "block").union(_exposed_in_crowds(*in_crowds))
+    else:
+        exposed = _near_a_resident(visitors, residents, "block")
+    return exposed.groupBy("row_id", "icao24").agg(
+        *exprs("int(count(DISTINCT time)) AS exposed_times", "min(time) AS first_time", "max(time) AS last_time")
     )
 
 
@@ -70,17 +57,52 @@ def _entries_above(raw: DataFrame, floor_m: float) -> DataFrame:
         .selectExpr("row_id", f"inline({track.entries('time', 'latitude', 'longitude', 'altitude')})")
         .where(f"time IS NOT NULL AND {on_globe()} AND {is_finite('altitude')} AND altitude >= {floor_m}")
     )
-    coordinates = (f"{value} AS {axis}" for axis, value in cartesian().items())
     return materialize(of_flights(positions, raw, "icao24")).selectExpr(
-        "row_id", "icao24", "bigint(time) AS time", "altitude", *coordinates
+        "row_id", "icao24", "time", "altitude", *(f"{value} AS {axis}" for axis, value in cartesian().items())
     )
 
 
-def _with_surrounding_cells(entries: DataFrame, cells: DataFrame) -> DataFrame:
-    """Pair entries with the cells of each block that they can reach. A block has a fixed number of cells."""
+def _visits(entries: DataFrame) -> DataFrame:
+    visits = entries
     for axis, (reach, width) in _BLOCKS.items():
-        entries = cells_within(entries, f"block_{axis}", f"cell_{axis}", reach, width)
-    own_block = (f"floor(cell_{axis} / {width}) AS block_{axis}" for axis, (_, width) in _BLOCKS.items())
-    return entries.drop(*_CELL).join(
-        cells.selectExpr("*", *own_block).hint("merge"), [f"block_{axis}" for axis in _BLOCKS]
+        visits = cells_within(visits, f"block_{axis}", _cell(axis), reach, width)
+    return visits.selectExpr(*entries.columns, f"xxhash64({', '.join(f'block_{axis}' for axis in _BLOCKS)}) AS block")
+
+
+def _near_a_resident(visitors: DataFrame, residents: DataFrame, place: str) -> DataFrame:
+    close = _close({axis: f"abs(double(own.{axis}) - other.{axis})" for axis in _CELL_SIDES})
+    meets = F.expr(f"own.{place} = other.{place} AND {close} AND own.icao24 <> other.icao24")
+    exposed = visitors.alias("own").join(residents.hint("merge").alias("other"), meets, "left_semi")
+    return exposed.selectExpr("row_id", "icao24", "time")
+
+
+def _exposed_in_crowds(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """Where a cell holds two aircraft, all its entries are exposed without any comparison.
+
+    Every other visitor is compared with one summary of each of the block's cells, whose number is fixed, and with
+    single entries only in the cells whose summary comes close enough.
+    """
+    own_cell = f"struct({', '.join(f'{_cell(axis)} AS {axis}' for axis in _CELL_SIDES)}) AS cell"
+    visitors, residents = visitors.selectExpr("*", own_cell), residents.selectExpr("*", own_cell)
+    extents = (f"{side}({axis}) AS {side}_{axis}" for axis in ("icao24", *_CELL_SIDES) for side in ("min", "max"))
+    cells = materialize(residents.groupBy("block", "cell").agg(*exprs(*extents)))
+    shared = Lookup(cells.where("min_icao24 <> max_icao24").selectExpr("cell"), ["cell"])
+
+    close = _close({axis: f"greatest(min_{axis} - double({axis}), double({axis}) - max_{axis}, 0)" for axis in _CELL_SIDES})
+    near_cells = (
+        shared.join(visitors, _ENTRY, "left_anti")
+        .drop("cell")
+        .join(cells, "block")
+        .where(f"{close} AND (icao24 <> min_icao24 OR icao24 <> max_icao24)")
     )
+    in_shared_cells = shared.join(residents, _ENTRY, "left_semi").selectExpr("row_id", "icao24", "time")
+    return in_shared_cells.union(_near_a_resident(near_cells, residents.drop("row_id").distinct(), "cell"))
+
+
+def _cell(axis: str) -> str:
+    return f"floor({axis} / {double(_CELL_SIDES[axis])})"
+
+
+def _close(gap: dict[str, str]) -> str:
+    chord_squared = " + ".join(f"pow({gap[axis]}, 2)" for axis in "xyz")
+    return f"{gap['time']} <= {CLOSE_S} AND {gap['altitude']} < {CLOSE_M} AND {chord_squared} < {double(_CHORD_KM**2)}"

@@ -1,0 +1,105 @@
+"""The k-d tree with which one task searches one block of track shapes.
+
+A shape is a row of earth-centred coordinates, three for each of its points.
+"""
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+from jetwake.settings import EARTH_RADIUS_KM
+
+# Executors receive this module with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A match may be this many kilometres plus this many times as far as the true one at its rank.
+SLACK_KM, SLACK_FACTOR = 1, 1.25
+LEAF_SIZE = 16
+_WIDENING_KM = (4, 32, 256, np.inf)
+
+
+def worthwhile_km(bound: np.ndarray) -> np.ndarray:
+    """How near a shape must be in order to beat a match at ``bound`` by more than the slack."""
+    return (bound - SLACK_KM) / SLACK_FACTOR
+
+
+def mean_km(gaps: np.ndarray) -> np.ndarray:
+    """The mean great-circle distance over a shape's points, from the gaps between coordinates."""
+    points = gaps.reshape(len(gaps), gaps.shape[1] // 3, 3)
+    half_chords = np.sqrt(np.einsum("spc,spc->sp", points, points)) / (2 * EARTH_RADIUS_KM)
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chords, 1)).mean(axis=1)
+
+
+class Boxes:
+    """A power of two of bounding boxes, merged in pairs up to a single one."""
+
+    def __init__(self, low: np.ndarray, high: np.ndarray):
+        self._levels = []
+        while len(low) > 1:
+            self._levels.insert(0, (low, high))
+            low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
+
+    def within(self, shapes: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every pair of a shape and a box within its reach: their two indexes and the distance."""
+        asking, box, km = np.arange(len(shapes)), np.zeros(len(shapes), int), np.zeros(len(shapes))
+        for low, high in self._levels:
+            asking, box = asking.repeat(2), (2 * box[:, None] + (0, 1)).ravel()
+            km = mean_km(np.maximum(low[box] - shapes[asking], shapes[asking] - high[box]).clip(min=0))
+            near = km <= reach[asking]
+            asking, box, km = asking[near], box[near], km[near]
+        return asking, box, km
+
+
+class ShapeTree:
+    """Shapes halved again and again along their widest coordinate. There must be at least one."""
+
+    def __init__(self, shapes: np.ndarray, aircraft: np.ndarray):
+        self.shapes, self._aircraft = shapes, aircraft
+        self.depth = ((len(shapes) - 1) // LEAF_SIZE).bit_length()
+        self._axis, self._cut = np.zeros(2**self.depth, int), np.zeros(2**self.depth)
+        members = {1: np.arange(len(shapes))}
+        for node in range(1, 2**self.depth):
+            own = members.pop(node)
+            axis = shapes[own].var(axis=0).argmax()
+            members[2 * node], members[2 * node + 1] = np.array_split(own[shapes[own, axis].argsort(kind="stable")], 2)
+            self._axis[node], self._cut[node] = axis, shapes[members[2 * node + 1][0], axis]
+        leaves = [members[node] for node in sorted(members)]
+        self._members = np.array([np.resize(leaf, LEAF_SIZE) for leaf in leaves])
+        self._filled = np.arange(LEAF_SIZE) < np.array([[len(leaf)] for leaf in leaves])
+        self._boxes = Boxes(shapes[self._members].min(axis=1), shapes[self._members].max(axis=1))
+
+    def branch_of(self, shapes: np.ndarray, depth: int) -> np.ndarray:
+        """The branch at that depth, numbered from 0, into which each shape falls."""
+        node = np.ones(len(shapes), int)
+        for _ in range(depth):
+            node = 2 * node + (shapes[np.arange(len(shapes)), self._axis[node]] >= self._cut[node])
+        return node - 2**depth
+
+    def nearest(self, shapes: np.ndarray, aircraft: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k nearest members of other aircraft within the slack, and their distances; infinite where none is left.
+
+        Each shape looks into its own leaf first, and then into ever wider rings of leaves for as long as it can pay.
+        """
+        found, km = np.zeros((len(shapes), k), int), np.full((len(shapes), k), np.inf)
+
+        def visit(asking: np.ndarray, leaf: np.ndarray) -> None:
+            pair, slot = np.nonzero(self._filled[leaf] & (self._aircraft[self._members[leaf]] != aircraft[asking, None]))
+            asking, member = asking[pair], self._members[leaf[pair], slot]
+            distance = mean_km(self.shapes[member] - shapes[asking])
+            better = distance < km[asking, -1]
+            asking = np.concatenate([np.arange(len(shapes)).repeat(k), asking[better]])
+            member, distance = np.append(found, member[better]), np.append(km, distance[better])
+            order = np.lexsort((member, distance, asking))
+            best = order[np.searchsorted(asking[order], np.arange(len(shapes)))[:, None] + np.arange(k)]
+            found[:], km[:] = member[best], distance[best]
+
+        own_leaf, searched = self.branch_of(shapes, self.depth), -np.inf
+        visit(np.arange(len(shapes)), own_leaf)
+        for ring in _WIDENING_KM:
+            reach = worthwhile_km(km[:, -1])
+            asking, leaf, apart = self._boxes.within(shapes, np.where(reach > searched, np.minimum(reach, ring), -1))
+            new = (apart > searched) & (leaf != own_leaf[asking])
+            visit(asking[new], leaf[new])
+            searched = ring
+        return found, km

@@ -1,131 +1,144 @@
-"""Nearest-neighbour search over the shapes of tracks."""
+"""Nearest-neighbour search over the shapes of tracks, as a partitioned join."""
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jetwake.functions import exprs, track
-from jetwake.functions.geo import arc_km, cartesian, on_globe
-from jetwake.functions.numbers import double
-from jetwake.operators.cleaning import clean_with, first_per_key
+from jetwake.functions.geo import cartesian, on_globe
+from jetwake.operators.cleaning import clean_with
 from jetwake.operators.trajectory import track_rows
 from jetwake.session import run_together
 from jetwake.sources.scratch import materialize, materialize_measuring
+from jetwake.tracks.shape_tree import LEAF_SIZE, Boxes, ShapeTree, worthwhile_km
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHAPE_POINTS = 5
+FLIGHTS_PER_BLOCK = 8192
+PROBES_PER_TASK = 100_000
 
-# Nested grids in degrees, from continents down to cells whose diagonal is well within the slack of one kilometre.
-_GRID_DEGREES = (32, 8, 2, 1 / 2, 1 / 8, 1 / 32, 1 / 256)
-_SLACK_KM = 1
-_PLACES = range(SHAPE_POINTS)
-_COORDINATES = [f"{axis}{place}" for place in _PLACES for axis in "xyz"]
-_QUERY = ("query_row_id", "query_icao24", "query_shape")
-_FINDING = ("cell", "members", "nearest_km", "match_row_id", "distance_km")
+# These two bound everything that is sent to all tasks to about half a million shapes, whatever the number of flights.
+_MAX_DEPTH, _SAMPLED_PER_BLOCK = 14, 2 * LEAF_SIZE
+_QUERIES_AT_ONCE = 256
+_SHAPED = "row_id bigint, aircraft bigint, shape array<double>"
 
 
-def similar_flights(queries_raw: DataFrame, history_raw: DataFrame, k: int = 3, slack: float = 1.25) -> DataFrame:
+def similar_flights(queries_raw: DataFrame, history_raw: DataFrame, k: int = 3) -> DataFrame:
     """For each flight of ``queries_raw`` the ``k`` flights of other aircraft in ``history_raw`` that flew most alike.
 
     A shape is five evenly placed track entries, and two shapes are as far apart as their entries are on average. Every
-    match is within 1 km plus ``slack`` times the true distance at its rank.
+    match is within 1 km plus 1.25 times the true distance at its rank.
 
-    The search descends through nested grids over shapes. Each occupied cell shows a query one member and the box
-    around all its members. The members seen so far bound the answer, and only cells whose box could beat that bound
-    by more than the slack are opened. A busy route is therefore never compared flight by flight.
+    A sample of the history cuts the space of shapes into blocks of equal size, so a busy route simply gets more
+    blocks. The same sample gives each query a first answer, and the query is then sent to just those blocks whose
+    bounding box could improve on it. The sample only steers: all flights are searched.
     """
-    queries, history = run_together(queries_raw.sparkSession, lambda: _shapes(queries_raw), lambda: _shapes(history_raw))
-    opened = queries.selectExpr(
-        *(f"{name} AS query_{name}" for name in ("row_id", "icao24", "shape")), "0L AS parent", "double('inf') AS bound"
+    spark = queries_raw.sparkSession
+    (queries, _), (history, size) = run_together(spark, partial(_shapes, queries_raw), partial(_shapes, history_raw))
+    if not size:
+        return spark.createDataFrame([], "query_row_id bigint, match_rank int, match_row_id bigint, distance_km double")
+
+    depth = min((size // FLIGHTS_PER_BLOCK).bit_length(), _MAX_DEPTH)
+    guide = _sample_tree(history, size, max(_SAMPLED_PER_BLOCK * 2**depth, 4096))
+    depth = min(depth, guide.depth)
+    blocks = materialize(history.mapInArrow(partial(_place, guide, depth), f"{_SHAPED}, block bigint"))
+    boxes = _block_boxes(blocks, depth)
+    probes = materialize(queries.mapInArrow(partial(_route, guide, boxes, depth, k), f"{_SHAPED}, block bigint"))
+
+    # A block that many queries probe is searched by several tasks, each with a copy of it.
+    shards = F.broadcast(probes.groupBy("block").agg(F.expr(f"ceil(count(*) / {PROBES_PER_TASK}) AS shards")))
+    asking = probes.join(shards, "block").selectExpr(*probes.columns, "pmod(xxhash64(row_id), shards) AS shard")
+    searched = blocks.join(shards, "block").selectExpr(*blocks.columns, "explode(sequence(0L, shards - 1)) AS shard")
+    rank = "row_number() OVER (PARTITION BY query_row_id ORDER BY distance_km, match_row_id)"
+    return (
+        asking.groupBy("block", "shard")
+        .cogroup(searched.groupBy("block", "shard"))
+        .applyInArrow(
+            lambda left, right: _search(left, right, k), "query_row_id bigint, match_row_id bigint, distance_km double"
+        )
+        .selectExpr("query_row_id", f"{rank} AS match_rank", "match_row_id", "distance_km")
+        .where(f"match_rank <= {k}")
     )
-    promising = f"(members > 1 AND nearest_km * {double(slack)} + {_SLACK_KM} < bound)"
-    settled = None
-    for level in range(len(_GRID_DEGREES) + 1):
-        seen = _inspect(opened, _cells(history, opened, level, k)).where(f"distance_km <= bound OR {promising}")
-        seen = seen.selectExpr(*_QUERY, *_FINDING)
-        if settled is not None:
-            seen = seen.union(settled.selectExpr(*_QUERY, *_FINDING))
-        findings, to_open = materialize_measuring(_worth_keeping(seen, promising, k), "count_if(open)")
-        # An opened cell's member shows up again in one of its children, so it need not be carried along.
-        settled = findings.where("NOT open")
-        opened = findings.where("open").selectExpr(*_QUERY, "cell AS parent", "bound")
-        if not to_open:
-            break
-    return settled.selectExpr("query_row_id", "match_rank", "match_row_id", "distance_km")
-
-
-def _shapes(raw: DataFrame) -> DataFrame:
-    """The flights that have a shape: its ``corners`` in degrees, and the same as one struct of coordinates in km."""
+
+
+def _shapes(raw: DataFrame) -> tuple[DataFrame, int]:
+    """The flights that have a shape, and their number."""
     usable = f"filter({track.entries('latitude', 'longitude')}, it -> {on_globe('it.latitude', 'it.longitude')})"
-    picks = (f"get(usable, int({place} * (array_size(usable) - 1) div {SHAPE_POINTS - 1}))" for place in _PLACES)
+    places = range(SHAPE_POINTS)
+    picks = ", ".join(f"get(usable, int({place} * (array_size(usable) - 1) div {places[-1]}))" for place in places)
     flights = clean_with(
         track_rows(raw).selectExpr("*", f"{usable} AS usable"),
-        f"if(array_size(usable) >= {SHAPE_POINTS}, array({', '.join(picks)}), NULL) AS corners",
-    )
-    coordinates = (
-        f"{value} AS {axis}{place}"
-        for place in _PLACES
-        for axis, value in cartesian(f"corners[{place}].latitude", f"corners[{place}].longitude").items()
+        f"if(array_size(usable) >= {SHAPE_POINTS}, array({picks}), NULL) AS picked",
     )
-    shaped = flights.where("corners IS NOT NULL")
-    return materialize(shaped.selectExpr("row_id", "icao24", "corners", f"struct({', '.join(coordinates)}) AS shape"))
+    points = (cartesian(f"picked[{place}].latitude", f"picked[{place}].longitude") for place in places)
+    shape = f"array({', '.join(value for point in points for value in point.values())})"
+    shaped = flights.where("picked IS NOT NULL").selectExpr("row_id", "xxhash64(icao24) AS aircraft", f"{shape} AS shape")
+    return materialize_measuring(shaped, "count(*)")
 
 
-def _cell_id(level: int) -> str:
-    side = double(_GRID_DEGREES[level])
-    degrees = (f"corners[{place}].{field}" for place in _PLACES for field in ("latitude", "longitude"))
-    return f"xxhash64({', '.join(f'floor({value} / {side})' for value in degrees)})"
+def _sample_tree(history: DataFrame, size: int, wanted: int) -> ShapeTree:
+    """A tree over at most ``wanted`` flights, drawn by a hash so that the same flights give the same tree."""
+    draw = f"pmod(xxhash64(row_id), {size})"
+    drawn = history.where(f"{draw} < {wanted}").orderBy(*exprs(draw, "row_id")).limit(wanted).toArrow()
+    return ShapeTree(_untied(drawn), drawn["aircraft"].to_numpy())
 
 
-def _cells(history: DataFrame, opened: DataFrame, level: int, k: int) -> DataFrame:
-    """The children of the opened cells. Below the finest grid these are single flights.
+def _block_boxes(blocks: DataFrame, depth: int) -> Boxes:
+    coordinates = range(3 * SHAPE_POINTS)
+    corners = (f"array({', '.join(f'{side}(shape[{axis}])' for axis in coordinates)})" for side in ("min", "max"))
+    low, high = (np.full((2**depth, len(coordinates)), empty) for empty in (np.inf, -np.inf))
+    for block, lowest, highest in blocks.groupBy("block").agg(*exprs(*corners)).collect():
+        low[block], high[block] = lowest, highest
+    return Boxes(low, high)
 
-    The flights of a finest cell are interchangeable within the slack. Any 2k of them with at most k of one aircraft
-    therefore stand for all, whichever aircraft asks.
-    """
-    flights = history.selectExpr("*", f"{_cell_id(level - 1) if level else '0L'} AS parent")
-    if level:
-        flights = flights.join(opened.selectExpr("parent").distinct(), "parent", "left_semi")
-    if level < len(_GRID_DEGREES):
-        flights = flights.selectExpr("*", f"{_cell_id(level)} AS cell")
-    else:
-        per_aircraft = first_per_key(flights, ["parent", "icao24"], ["row_id"], k)
-        flights = first_per_key(per_aircraft, ["parent"], ["row_id"], 2 * k).selectExpr("*", "row_id AS cell")
-    return flights.groupBy("parent", "cell").agg(
-        *exprs(
-            "count(*) AS members",
-            "min_by(struct(row_id, icao24, shape), row_id) AS member",
-            "if(min(icao24) = max(icao24), min(icao24), NULL) AS sole_aircraft",
-            *(f"{side}(shape.{name}) AS {side}_{name}" for name in _COORDINATES for side in ("min", "max")),
-        )
-    )
 
+def _place(guide: ShapeTree, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for flights in batches:
+        yield flights.append_column("block", pa.array(guide.branch_of(_untied(flights), depth)))
 
-def _inspect(opened: DataFrame, cells: DataFrame) -> DataFrame:
-    """For each query and child cell, the distance to its member and the least distance any member can have."""
-    to_member = _mean_km("(query_shape.{0} - member.shape.{0})")
-    to_box = _mean_km("greatest(min_{0} - query_shape.{0}, query_shape.{0} - max_{0}, 0)")
-    return (
-        opened.join(cells, "parent")
-        .where("NOT sole_aircraft <=> query_icao24")
-        .selectExpr(
-            "*",
-            f"{to_box} AS nearest_km",
-            "member.row_id AS match_row_id",
-            f"if(member.icao24 <> query_icao24, {to_member}, NULL) AS distance_km",
-        )
-    )
 
+def _route(
+    guide: ShapeTree, boxes: Boxes, depth: int, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query once for its own block, the blocks of its first answer, and the blocks that could improve on that."""
+    for queries in (part for batch in batches for part in _in_parts(batch)):
+        found, km = guide.nearest(_matrix(queries), queries["aircraft"].to_numpy(), k)
+        asking, block, _ = boxes.within(_matrix(queries), worthwhile_km(km[:, -1]))
+        everyone = np.arange(len(queries))
+        certain = guide.branch_of(np.concatenate([_untied(queries), guide.shapes[found.ravel()]]), depth)
+        pairs = np.unique([np.concatenate([asking, everyone, everyone.repeat(k)]), np.append(block, certain)], axis=1)
+        yield queries.take(pairs[0]).append_column("block", pa.array(pairs[1]))
 
-def _worth_keeping(seen: DataFrame, promising: str, k: int) -> DataFrame:
-    """Tighten each query's ``bound`` to its k-th distance, and keep its best k and the cells still to ``open``."""
-    by_distance = "PARTITION BY query_row_id ORDER BY distance_km NULLS LAST, match_row_id"
-    kth = f"nth_value(distance_km, {k}) OVER ({by_distance} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return (
-        seen.selectExpr("*", f"row_number() OVER ({by_distance}) AS match_rank", f"nvl({kth}, double('inf')) AS bound")
-        .selectExpr("*", f"{promising} AS open")
-        .where(f"open OR (match_rank <= {k} AND distance_km IS NOT NULL)")
-    )
+
+def _search(probes: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    matches = [pa.schema({"query_row_id": "int64", "match_row_id": "int64", "distance_km": "double"}).empty_table()]
+    if len(block):
+        block = block.sort_by("row_id")
+        tree, row_ids = ShapeTree(_matrix(block), block["aircraft"].to_numpy()), block["row_id"].to_numpy()
+        for queries in _in_parts(probes):
+            found, km = tree.nearest(_matrix(queries), queries["aircraft"].to_numpy(), k)
+            asking, rank = np.nonzero(np.isfinite(km))
+            columns = [queries["row_id"].take(asking), row_ids[found[asking, rank]], km[asking, rank]]
+            matches.append(pa.table(columns, schema=matches[0].schema))
+    return pa.concat_tables(matches)
+
+
+def _in_parts(rows: pa.Table | pa.RecordBatch) -> Iterator:
+    return (rows.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(rows), _QUERIES_AT_ONCE))
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["shape"]).to_numpy().reshape(len(rows), 3 * SHAPE_POINTS)
 
 
-def _mean_km(gap: str) -> str:
-    """The mean great-circle distance over a shape's points, given a template for the gap along one coordinate."""
-    chords = (" + ".join(f"pow({gap.format(f'{axis}{place}')}, 2)" for axis in "xyz") for place in _PLACES)
-    return f"(({' + '.join(arc_km(f'sqrt({chord})') for chord in chords)}) / {SHAPE_POINTS})"
+def _untied(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The shapes, each moved by up to a metre according to its id, so that even identical ones spread over blocks."""
+    return _matrix(rows) + 1e-3 * np.sin(rows["row_id"].to_numpy() % 1_000_003)[:, None]

@@ -14,7 +14,7 @@ def duckdb_result(statement: str, data_dir: str) -> pa.Table:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
         return connection.sql(statement).to_arrow_table()
 
 
