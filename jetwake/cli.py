@@ -109,9 +109,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of a warehouse, staging or stream that are no longer in use."""
-    for folder in Store(spark, options.folder).superseded_folders():
-        print(folder)
+    """List the paths within a warehouse, staging or stream folder that are no longer in use."""
+    for path in Store(spark, options.folder).superseded():
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs compute, to check results against an independent engine.
 
 They lie in the ``sql`` folder of each job's package, are written for clarity and not for size, and expect the input
-tables as views under their own names.
+tables as views under their own names. Those named ``..._without_ids`` leave out surrogate ids, whose values are free.
 """
 
 from pathlib import Path

@@ -2,7 +2,6 @@
 
 from jetwake.settings import DAY_NAMES
 
-MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 WEEK = 604_800

@@ -27,7 +27,7 @@ def array_mean(values: str) -> str:
 
 
 def round_half_up(value: str, places: int) -> str:
-    """A non-negative double rounded by its binary value, where ``round`` would go by its printed digits."""
+    """A non-negative double rounded by its binary value, where ``round()`` would go by its printed digits."""
     return f"(floor(({value}) * {10**places} + 0.5D) / {10**places})"
 
 

@@ -51,9 +51,8 @@ def score_trajectories(raw: DataFrame, min_peers: int = 10) -> DataFrame:
             f"sqrt({' + '.join(f'pow({score}, 2)' for score in scores)}) AS score",
         )
     )
-    ranked = with_earlier_totals(
-        scored, keys=[], order="score DESC, row_id", stretch="floor(-1e4 * log1p(score))", totals={"ahead": ("sum", "1")}
-    )
+    score_band = "floor(-1e4 * log1p(score))"
+    ranked = with_earlier_totals(scored, [], "score DESC, row_id", score_band, totals={"ahead": ("sum", "1")})
     return ranked.selectExpr("* EXCEPT (ahead)", "ahead + 1 AS rank")
 
 

@@ -12,7 +12,7 @@ from jetwake.functions.numbers import double, finite
 from jetwake.models.features import cutoff_second
 from jetwake.operators.cleaning import clean_with
 from jetwake.operators.lookup import Lookup
-from jetwake.operators.spatial import located
+from jetwake.operators.register import located
 from jetwake.sources.scratch import materialize
 
 # Each clue with the columns that make it up and the weight of its vote. The last applies to every flight.

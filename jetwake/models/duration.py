@@ -10,7 +10,7 @@ from jetwake.functions.geo import bearing, haversine_km
 from jetwake.functions.labels import OTHER_OPERATOR
 from jetwake.functions.numbers import clamp, double
 from jetwake.models.features import fit_linear, with_departure_features, with_group_effects
-from jetwake.operators.spatial import located
+from jetwake.operators.register import located
 from jetwake.sources.scratch import materialize, materialize_measuring
 
 # Assumed only when there is nothing to learn from: a quarter of an hour plus the distance at 780 km/h.
@@ -47,7 +47,8 @@ def predict_durations(flights: DataFrame, airports: DataFrame, cutoff: date) ->
     rough = _regress(described, list(_PHYSICS), "ln(minutes)", "0")
     physical = _regress(described, list(_PHYSICS), "ln(minutes)", f"ln(minutes) - {rough}")
     residuals = described.selectExpr("*", f"{physical} AS physical", f"ln(minutes) - {physical} AS residual")
-    with_habits = materialize(with_group_effects(residuals, clamp("residual", -_LARGEST_HABIT, _LARGEST_HABIT), _HABITS))
+    habit = clamp("residual", -_LARGEST_HABIT, _LARGEST_HABIT)
+    with_habits = materialize(with_group_effects(residuals, habit, _HABITS))
     habitual = _regress(with_habits, [*_HABITS, "weekend"], "residual", "residual")
     return _scored(with_habits, f"exp({clamp(f'physical + {habitual}', -5, 20)})")
 

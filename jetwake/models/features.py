@@ -13,7 +13,7 @@ from jetwake.functions.clock import DAY, is_weekend, utc_timestamp
 from jetwake.functions.labels import ascii_upper, operator_code, trimmed_callsign
 from jetwake.functions.numbers import double
 from jetwake.operators.lookup import Lookup
-from jetwake.traffic.airports import time_zones
+from jetwake.operators.register import time_zones
 
 
 def cutoff_second(cutoff: date) -> int:

@@ -46,7 +46,8 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         )
         (_, largest_change, total), best = min(zip(iterates.selectExpr(*measures).first(), candidates))
         ranks = iterates.selectExpr("node", f"{best} AS rank")
-    return ranks.join(airports, "node").selectExpr("node AS airport", f"rank / {double(total)} AS score", "destinations")
+    scored = ranks.join(airports, "node")
+    return scored.selectExpr("node AS airport", f"rank / {double(total)} AS score", "destinations")
 
 
 def _flows(links: DataFrame, damping: float) -> DataFrame:

@@ -9,17 +9,13 @@ from jetwake.functions import track
 from jetwake.functions.geo import cartesian, haversine_km
 from jetwake.functions.numbers import clamp, double, is_finite
 from jetwake.operators.lookup import Lookup
+from jetwake.operators.register import located
 
 CUBE = ("cube_x", "cube_y", "cube_z")
 
 _SECTOR_CELL_DEGREES = 1.5
 
 
-def located(airports: DataFrame) -> DataFrame:
-    """The register's airports that have a position."""
-    return airports.where(is_finite("latitude + longitude"))
-
-
 def cells_within(rows: DataFrame, cell: str, value: str, reach: float, width: float) -> DataFrame:
     """Repeat each row for every cell along one axis that lies within ``reach`` of its value."""
     first, last = (f"floor(({value} {sign} {double(reach)}) / {double(width)})" for sign in "-+")
@@ -98,7 +94,8 @@ def _trapezoids(sectors: DataFrame) -> DataFrame:
                      try_divide(b.longitude - a.longitude, b.latitude - a.latitude) AS slope)"""
     outline = f"zip_with(boundary, concat({track.successors('boundary')}, slice(boundary, 1, 1)), (a, b) -> {edge})"
     meeting = f"low + try_divide({_longitude_at('b', 'low')} - {_longitude_at('a', 'low')}, a.slope - b.slope)"
-    crossings = f"filter(flatten(transform(edges, a -> transform(edges, b -> {meeting}))), at -> at > low AND at < high)"
+    meetings = f"flatten(transform(edges, a -> transform(edges, b -> {meeting})))"
+    crossings = f"filter({meetings}, at -> at > low AND at < high)"
     west_to_east = f"sort_array(transform(edges, edge -> struct({_longitude_at('edge', '(south + north) / 2')}, edge)))"
     alternate = "filter(ordered, (edge, place) -> place % 2 = {})".format
     return (

@@ -113,6 +113,22 @@ points AS (
     WINDOW in_order AS (PARTITION BY row_id ORDER BY time)
 ),
 
+-- Flights that enter the 40 nautical miles around their destination and end near it.
+approaching AS (
+    SELECT row_id, destination AS airport, time, radians(a.latitude) AS home, radians(p.latitude) AS here,
+           radians(p.longitude - a.longitude) AS span,
+           12742 * asin(least(1, sqrt(sin((here - home) / 2) ^ 2 + cos(home) * cos(here) * sin(span / 2) ^ 2))) AS km,
+           degrees(atan2(sin(span) * cos(here), cos(home) * sin(here) - sin(home) * cos(here) * cos(span))) AS bearing
+    FROM points p JOIN flights USING (row_id)
+    JOIN (FROM airports WHERE isfinite(latitude + longitude)) a ON airport_code = estarrivalairport
+),
+terminal_passages AS (
+    SELECT row_id, airport, (max(time)::BIGINT - min(time) FILTER (enters)) / 60 AS minutes,
+           arg_min(bearing, time) FILTER (enters) AS bearing
+    FROM (SELECT *, km <= 74.08 AND lag(km) OVER (PARTITION BY row_id ORDER BY time) > 74.08 AS enters FROM approaching)
+    GROUP BY row_id, airport HAVING bool_or(enters) AND arg_max(km, time) <= 15
+),
+
 -- The edges of the sectors whose boundary is complete, once for each whole degree of longitude the sector covers.
 sector_edges AS (
     SELECT sector_id, floor_m, ceiling_m, a.latitude AS a_lat, a.longitude AS a_lon,

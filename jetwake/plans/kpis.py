@@ -43,7 +43,7 @@ def capacity_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saturated_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those of these 50 hours in which demand did exceed capacity."""
+    """Those of the 50 most saturated hours in which demand did exceed capacity."""
     return run_kpi("saturated_slots", derived_star(spark, data_dir))
 
 
@@ -53,7 +53,7 @@ def relative_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of flights in each of those classes."""
+    """How many flights were slower than, faster than or normal for their route."""
     return run_kpi("delay_class_counts", derived_star(spark, data_dir))
 
 

@@ -2,20 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jetwake.operators.cleaning import clean_with
 from jetwake.operators.trajectory import TRACK_ENDS
-from jetwake.plans.inputs import flights, loaded_warehouse
+from jetwake.plans.inputs import loaded_warehouse
 from jetwake.quality.audit import clean_and_log
 from jetwake.schemas import FLIGHT_KEY
 from jetwake.sources.datasets import new_flights, raw_flights
 from jetwake.sources.scratch import scratch_path
-from jetwake.warehouse import corrections
+from jetwake.warehouse import corrections, dimensions
 from jetwake.warehouse.constraints import integrity_report
 from jetwake.warehouse.dashboard import refresh_dashboard
-from jetwake.warehouse.load import add_delivery, load_dimension
+from jetwake.warehouse.load import add_delivery
 from jetwake.warehouse.staging import describe, write_staging
-from jetwake.warehouse.star import StoredStar, airport_dimension, date_dimension
-from jetwake.warehouse.tables import AIRPORTS, DATES, POSITION_WEIGHTS
+from jetwake.warehouse.star import StoredStar
 
 _TRACK_FIGURES = ("distancia_recorrida_km", "distancia_directa_km", "altitud_max_m", "altitud_promedio_m")
 _RESOLVED_KEYS = ("fecha", "origin AS origen", "destination AS destino")
@@ -46,14 +44,12 @@ def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and store the calendar of the days on which flights departed."""
-    return load_dimension(DATES, date_dimension(describe(flights(spark, data_dir))), scratch_path(spark, "dates"))
+    return dimensions.load_dates(raw_flights(spark, data_dir), scratch_path(spark, "dates"))
 
 
 def airport_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and store the airports, each placed where its flights' tracks begin and end."""
-    ends = (f"{position} AS {name}" for name, position in TRACK_ENDS.items())
-    airports = airport_dimension(describe(clean_with(raw_flights(spark, data_dir), *ends)))
-    return load_dimension(AIRPORTS, airports, scratch_path(spark, "airports")).drop(*POSITION_WEIGHTS)
+    return dimensions.load_airports(raw_flights(spark, data_dir), scratch_path(spark, "airports"))
 
 
 def flight_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +82,12 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the next delivery to a loaded warehouse, and return its airports beside what they were before."""
-    warehouse_dir = loaded_warehouse(spark, data_dir)
-    before = StoredStar(spark, warehouse_dir).airports.selectExpr(
+    """Merge the next delivery into the stored airports, and return them beside what they were before."""
+    folder = scratch_path(spark, "airports")
+    before = dimensions.load_airports(raw_flights(spark, data_dir), folder).selectExpr(
         "codigo_icao", "aeropuerto_id AS previous_id", "num_vuelos_observados AS previous_ends"
     )
-    add_delivery(new_flights(spark, data_dir), warehouse_dir)
-    merged = StoredStar(spark, warehouse_dir).airports.join(before, "codigo_icao", "left")
+    merged = dimensions.merge_airports(new_flights(spark, data_dir), folder).join(before, "codigo_icao", "left")
     return merged.selectExpr(
         *("codigo_icao", "aeropuerto_id", "previous_id", "latitud_aprox", "longitud_aprox", "num_vuelos_observados"),
         "num_vuelos_observados - coalesce(previous_ends, 0) AS added_ends",

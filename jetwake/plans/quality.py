@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jetwake.plans.inputs import derived_star, flights
 from jetwake.quality import airport_estimates, audit, profile, receivers, records
+from jetwake.schemas import FLIGHT_KEY
 from jetwake.sources.datasets import airports, new_flights, position_reports, raw_flights, raw_flights_as_delivered
 from jetwake.sources.scratch import scratch_path
+from jetwake.warehouse.staging import describe
 
 
 def raw_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +110,13 @@ def receiver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft and periods in the live feed that the export misses."""
     return receivers.reconcile_feed(position_reports(spark, data_dir), flights(spark, data_dir))
+
+
+def missing_leg_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport pairs between which aircraft moved without being heard."""
+    return records.missing_legs(flights(spark, data_dir))
+
+
+def flight_confidence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confidence of each flight's estimated origin and destination."""
+    return describe(flights(spark, data_dir)).selectExpr(*FLIGHT_KEY, "calidad_origen", "calidad_destino")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jetwake.sources.datasets import new_flights, raw_flights, sectors
-from jetwake.tracks import airspace, behaviour, encounters, resample, similarity, simplify
+from jetwake.sources.datasets import airports, new_flights, raw_flights, sectors
+from jetwake.tracks import airspace, behaviour, encounters, resample, similarity, simplify, terminal
 
 
 def trajectory_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +64,25 @@ def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_flight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each newly delivered flight, the three earlier flights with the most similar path."""
     return similarity.similar_flights(new_flights(spark, data_dir), raw_flights(spark, data_dir))
+
+
+def sector_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic that passes from each sector directly into each other."""
+    return airspace.sector_handovers(raw_flights(spark, data_dir), sectors(spark, data_dir))
+
+
+def coverage_gap_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where on the map airborne flights are lost for more than ten minutes."""
+    return airspace.coverage_gaps(raw_flights(spark, data_dir))
+
+
+def terminal_area_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that each airport's arrivals lose in their last 40 nautical miles."""
+    passages = terminal.terminal_passages(raw_flights(spark, data_dir), airports(spark, data_dir))
+    return terminal.terminal_area_times(passages)
+
+
+def arrival_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directions from which each airport's arrivals come."""
+    passages = terminal.terminal_passages(raw_flights(spark, data_dir), airports(spark, data_dir))
+    return terminal.arrival_directions(passages)

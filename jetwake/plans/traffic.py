@@ -6,7 +6,7 @@ from jetwake.network import communities, pagerank, reach
 from jetwake.plans.inputs import flights
 from jetwake.sources import datasets
 from jetwake.sources.scratch import scratch_path
-from jetwake.traffic import aircraft, airports, capacity, fleet_sketches, routes
+from jetwake.traffic import aircraft, airports, capacity, fleet_sketches, routes, services
 
 
 def airport_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +114,23 @@ def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports grouped into traffic regions."""
     return communities.airport_communities(flights(spark, data_dir))
+
+
+def capacity_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best mixes of hourly arrivals and departures that each airport has achieved."""
+    return capacity.capacity_envelope(flights(spark, data_dir))
+
+
+def ground_stop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which an airport fell silent although it is usually busy then."""
+    return capacity.ground_stops(flights(spark, data_dir))
+
+
+def inferred_schedule_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each regular service's usual departure time, and how well it keeps it."""
+    return services.schedule_punctuality(flights(spark, data_dir))
+
+
+def diverted_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that did not end at their service's usual destination."""
+    return services.diverted_flights(flights(spark, data_dir), datasets.airports(spark, data_dir))

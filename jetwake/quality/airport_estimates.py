@@ -10,11 +10,13 @@ from jetwake.functions.numbers import is_finite
 from jetwake.operators.cleaning import clean_with, flight_ends
 from jetwake.operators.distribution import exact_quantiles
 from jetwake.operators.graph import connected_components
-from jetwake.operators.spatial import located, with_nearby_airports
+from jetwake.operators.register import located
+from jetwake.operators.spatial import with_nearby_airports
 from jetwake.settings import MEDIUM_CONFIDENCE_METRES
 from jetwake.sources.scratch import materialize
 
 _POSITION = ("latitude", "longitude", "altitude")
+_END_CODES = ("estdepartureairport", "estarrivalairport")
 _END_METRES = ("estdepartureairporthorizdistance", "estarrivalairporthorizdistance")
 _MEDIAN_BUCKET_DEGREES = 1e-4
 
@@ -24,7 +26,7 @@ def recover_unknown_airports(
 ) -> DataFrame:
     """For every unknown origin or destination, the nearest registered airport that the track's end is low over."""
     usable = f"{on_globe('entry.latitude', 'entry.longitude')} AND {is_finite('entry.altitude')}"
-    placed = known("estdepartureairport", "estarrivalairport")
+    placed = known(*_END_CODES)
     flights = clean_with(
         raw.selectExpr("*", f"if({placed}, NULL, filter({track.entries(*_POSITION)}, entry -> {usable})) AS usable"),
         "try_element_at(usable, 1) AS opening",
@@ -119,7 +121,7 @@ def unlisted_airfields(
 
     The ends are counted in grid cells first, and cells that touch at a side or corner form a cluster.
     """
-    low_ends = _listed_ends(raw).where(f"NOT {known('airport')} AND {on_globe()} AND altitude < {below_m}")
+    low_ends = _listed_ends(raw).where(f"{known('airport')} IS NOT TRUE AND {on_globe()} AND altitude < {below_m}")
     row_length = 2 * 360 * cells_per_degree
     cells = materialize(
         with_nearby_airports(low_ends, airports, reach_km)
@@ -155,11 +157,11 @@ def unlisted_airfields(
 
 
 def _listed_ends(raw: DataFrame) -> DataFrame:
-    """Each flight's origin with its first listed track entry, and its destination with the last."""
+    """Each flight's estimated origin with its first listed track entry, and its destination with the last."""
     opening = ", ".join(f"{track.first_listed(field)} AS {field}" for field in _POSITION)
     closing = ", ".join(f"{track.last_listed(field)} AS {field}" for field in _POSITION)
     flights = clean_with(raw, f"struct({opening}) AS opening", f"struct({closing}) AS closing")
-    return flight_ends(flights, entry=("opening", "closing")).selectExpr("airport", "entry.*")
+    return flight_ends(flights, airport=_END_CODES, entry=("opening", "closing")).selectExpr("airport", "entry.*")
 
 
 def _ranks(totals: DataFrame, count: str, name: str) -> DataFrame:

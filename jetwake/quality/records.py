@@ -1,9 +1,9 @@
-"""Faults that cleaning by key cannot see: records that overlap, and flights that were cut into pieces."""
+"""Faults that cleaning by key cannot see: records that overlap, were cut into pieces or are missing."""
 
 from pyspark.sql import DataFrame
 
 from jetwake.functions import exprs
-from jetwake.functions.clock import HOUR, period
+from jetwake.functions.clock import DAY, HOUR, period
 from jetwake.functions.labels import known, trimmed_callsign
 from jetwake.operators.ordered import with_adjacent_flights, with_earlier_totals
 
@@ -88,3 +88,15 @@ def stitch_broken_flights(flights: DataFrame, max_gap_s: int = 2400) -> DataFram
         "pieces",
         "bigint(tail.lastseen) - head.firstseen - heard_s AS gap_s",
     )
+
+
+def missing_legs(flights: DataFrame, max_gap_s: int = DAY) -> DataFrame:
+    """The trips that must have happened unheard, because an aircraft soon left another airport than it had reached."""
+    gap_s = "(bigint(firstseen) - previous.lastseen)"
+    return (
+        with_adjacent_flights(flights, "lastseen", "destination")
+        .where(f"{known('previous.destination', 'origin')} AND previous.destination <> origin")
+        .where(f"{gap_s} BETWEEN 1 AND {max_gap_s}")
+        .groupBy(*exprs("previous.destination AS last_seen_at", "origin AS next_seen_at"))
+        .agg(*exprs("count(*) AS trips", "count(DISTINCT icao24) AS aircraft", f"min({gap_s}) AS shortest_gap_s"))
+    )

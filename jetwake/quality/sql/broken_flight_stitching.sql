@@ -8,5 +8,7 @@ WITH linked AS (
 SELECT arg_min(row_id, firstseen) AS first_row_id, icao24, min(firstseen) AS firstseen, max(lastseen) AS lastseen,
        arg_min(origin, firstseen) AS origin, arg_max(destination, firstseen) AS destination, count(*) AS pieces,
        (sum(gap) FILTER (continues))::BIGINT AS gap_s
-FROM (SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY icao24 ORDER BY firstseen, lastseen) AS run FROM linked)
+FROM (
+    SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY icao24 ORDER BY firstseen, lastseen) AS run FROM linked
+)
 GROUP BY icao24, run HAVING count(*) > 1

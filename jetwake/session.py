@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark judges by file size what to broadcast, and flight keys compress very well.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # A flight row holds up to thousands of track points, so far fewer rows than usual fill a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Loads, streams and iterative jobs run the same plans again and again.

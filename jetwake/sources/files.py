@@ -17,6 +17,11 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in matches)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of those names, if any, without fetching the others from the JVM."""
+        matches = self._system.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._system.exists(self._new_path(self.path))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from jetwake.functions import exprs
 from jetwake.sources.store import Store, Table
 
+MAX_FOLDERS_PER_PARTITION = 24
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -26,10 +28,19 @@ def partitions_of(table: Table, rows: DataFrame) -> list | None:
     return [row[0] for row in rows.selectExpr(table.partition_by).distinct().collect()]
 
 
+def compact(store: Store, table: Table) -> None:
+    """Rewrite the partitions that many appends have left in small pieces."""
+    pieces = store.folders_per_partition(table)
+    fragmented = [partition for partition in pieces if pieces[partition] >= MAX_FOLDERS_PER_PARTITION]
+    if fragmented:
+        store.replace(table, store.read(table, fragmented), fragmented)
+
+
 def insert_new(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """Append the rows whose key is not stored yet, and return those. The rows must not repeat a key."""
     if not store.has(table):
         return store.append(table, rows)
+    compact(store, table)
     with cached(table.conform(rows)) as rows:
         stored = store.read(table, partitions_of(table, rows))
         return store.append(table, rows.join(stored, list(table.key), "left_anti"))

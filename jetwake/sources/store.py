@@ -2,11 +2,12 @@
 
 Every write goes to a new folder. ``commit`` then records which folders make up each table, in one small file. A job
 that stops midway, or whose checks fail, therefore changes nothing, and several tables always change together.
-Nothing is deleted: ``superseded_folders`` tells a retention job what it may remove.
+Nothing is deleted: ``superseded`` tells a retention job what it may remove.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from pathlib import PurePosixPath
@@ -37,9 +38,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Folder(spark, path)
-        commits = self._root.names("_commits/*.json")
-        self._version = int(commits[-1].removesuffix(".json")) if commits else 0
-        record = json.loads(self._root.read_text(f"_commits/{commits[-1]}")) if commits else {}
+        latest = self._root.last_name("_commits/*.json")
+        self._version = int(latest.removesuffix(".json")) if latest else 0
+        record = json.loads(self._root.read_text(f"_commits/{latest}")) if latest else {}
         self._folders: dict[str, list[str]] = record.get("folders", {})
         self._loads: dict[str, int] = record.get("loads", {})
 
@@ -85,11 +86,16 @@ class Store:
         """The plain Parquet folders that hold a table now, for readers outside this library."""
         return [f"{self._root.path}/{table_name}/{folder}" for folder in self._folders[table_name]]
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no table uses any more. Ask only while no job is writing to the store."""
+    def folders_per_partition(self, table: Table) -> Counter[str]:
+        """In how many pieces each partition of a table lies."""
+        return Counter(map(_partition, self._folders.get(table.name, [])))
+
+    def superseded(self) -> list[str]:
+        """The folders and commit records that are no longer used. Ask only while no job is writing to the store."""
         live = {f"{table}/{folder}" for table, folders in self._folders.items() for folder in folders}
         above_live = {str(parent) for folder in live for parent in PurePosixPath(folder).parents}
-        superseded, to_open = [], list(self._folders)
+        superseded = [f"_commits/{name}" for name in self._root.names("_commits/*.json")[:-1]]
+        to_open = list(self._folders)
         while to_open:
             parent = to_open.pop()
             children = {f"{parent}/{name}" for name in self._root.names(f"{parent}/*=*")} - live
@@ -121,4 +127,8 @@ class Store:
 
 def _in_partitions(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {str(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+    return [folder for folder in folders if _partition(folder) in wanted]
+
+
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]

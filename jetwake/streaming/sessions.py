@@ -18,7 +18,7 @@ from jetwake.functions.clock import utc_date
 from jetwake.functions.geo import km_between, on_globe
 from jetwake.functions.numbers import finite
 from jetwake.operators.cleaning import first_per_key
-from jetwake.sources.merges import cached, partitions_of
+from jetwake.sources.merges import cached, compact, partitions_of
 from jetwake.sources.store import Store, Table
 from jetwake.streaming.positions import IDENTIFIED
 from jetwake.streaming.runner import start
@@ -70,6 +70,7 @@ def read_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _absorb(store: Store, batch: DataFrame, max_gap_s: int) -> None:
+    compact(store, POSITIONS)
     # A repeated batch stores its positions twice, which is harmless: only one per second is ever used.
     arrived = store.append(POSITIONS, batch)
     spans = arrived.groupBy("icao24", "day").agg(*exprs("min(seen) AS firstseen", "max(seen) AS lastseen"))

@@ -12,22 +12,17 @@ from jetwake.operators.spatial import SectorIndex
 from jetwake.operators.trajectory import track_legs, track_rows
 from jetwake.sources.scratch import materialize, materialize_measuring
 
+_MAP_CELL = ("int(floor(point.latitude)) AS lat_cell", "int(floor(point.longitude)) AS lon_cell")
+_LEG_S = "(bigint(next.time) - point.time)"
+
 
 def density_grid(raw: DataFrame, band_m: int = 3000, ceiling_m: int = 21000, max_gap_s: int = 600) -> DataFrame:
     """Airborne points, flights and flying time in each one-degree cell and altitude band."""
-    gap = "bigint(next.time) - point.time"
     visits = (
         track_legs(raw, "altitude", "onground")
         .where(f"point.altitude >= 0 AND point.altitude < {ceiling_m} AND point.onground IS NOT TRUE")
-        .groupBy(
-            *exprs(
-                "row_id",
-                "CAST(floor(point.latitude) AS INT) AS lat_cell",
-                "CAST(floor(point.longitude) AS INT) AS lon_cell",
-                f"CAST(floor(point.altitude / {band_m}) AS INT) AS band",
-            )
-        )
-        .agg(*exprs("count(*) AS points", f"sum(if({gap} <= {max_gap_s}, {gap}, 0)) AS flight_s"))
+        .groupBy("row_id", *exprs(*_MAP_CELL, f"int(floor(point.altitude / {band_m})) AS band"))
+        .agg(*exprs("count(*) AS points", f"sum(if({_LEG_S} <= {max_gap_s}, {_LEG_S}, 0)) AS flight_s"))
     )
     return (
         of_flights(visits, raw)
@@ -58,21 +53,52 @@ def busy_corridors(raw: DataFrame, min_share: float = 0.001) -> DataFrame:
     return counts.selectExpr("*", f"{total}L AS total_moves").where(f"moves >= {min_share} * total_moves")
 
 
+def coverage_gaps(raw: DataFrame, gap_s: int = 600) -> DataFrame:
+    """The one-degree cells in which airborne flights go unheard for long, and so where a receiver would help most."""
+    legs = (
+        track_legs(raw, "onground")
+        .where("next IS NOT NULL AND point.onground IS NOT TRUE")
+        .groupBy("row_id", *exprs(*_MAP_CELL))
+        .agg(
+            *exprs(
+                "count(*) AS legs",
+                f"count_if({_LEG_S} > {gap_s}) AS gaps",
+                f"sum(if({_LEG_S} > {gap_s}, {_LEG_S}, 0)) AS unheard_s",
+            )
+        )
+    )
+    return (
+        of_flights(legs, raw)
+        .groupBy("lat_cell", "lon_cell")
+        .agg(
+            *exprs(
+                "count(*) AS flights",
+                "count_if(gaps > 0) AS flights_lost",
+                "sum(gaps) / sum(legs) AS gap_share",
+                "sum(unheard_s) AS unheard_s",
+            )
+        )
+        .where("flights_lost > 0")
+    )
+
+
 def sector_crossings(raw: DataFrame, sectors: DataFrame) -> DataFrame:
     """Every unbroken run of a flight's points within one sector, with its entry and exit time."""
-    with_altitude = f"filter({track.points('altitude')}, point -> {is_finite('point.altitude')})"
-    positions = (
-        track_rows(raw)
-        .selectExpr("row_id", f"posexplode({with_altitude}) AS (place, point)")
-        .selectExpr("row_id", "place", "point.time", "point.latitude", "point.longitude", "point.altitude")
-    )
-    inside = SectorIndex(sectors).locate(positions, ["row_id"])
-    crossings = (
-        inside.selectExpr("*", "place - row_number() OVER (PARTITION BY row_id ORDER BY sector_id, place) AS run")
-        .groupBy("row_id", "sector_id", "run")
-        .agg(*exprs("min(time) AS entry_time", "max(time) AS exit_time", "CAST(count(*) AS INT) AS points"))
+    return _runs_in_sectors(raw, sectors).drop("first_place")
+
+
+def sector_handovers(raw: DataFrame, sectors: DataFrame) -> DataFrame:
+    """How often a flight leaves one sector and is in another at its next point: in all, and in the busiest hour."""
+    runs = materialize(_runs_in_sectors(raw, sectors))
+    leaving = runs.selectExpr("row_id", "first_place + points AS place", "sector_id AS from_sector_id")
+    entering = runs.selectExpr("row_id", "first_place AS place", "sector_id AS to_sector_id", "entry_time")
+    return (
+        leaving.join(entering, ["row_id", "place"])
+        .groupBy(*exprs("from_sector_id", "to_sector_id", period("entry_time", HOUR)))
+        .agg(F.expr("count(*) AS in_hour"))
+        .groupBy("from_sector_id", "to_sector_id")
+        .agg(*exprs("sum(in_hour) AS handovers", "max(in_hour) AS peak_hour_handovers"))
     )
-    return of_flights(crossings.drop("run"), raw)
 
 
 def sector_saturation(raw: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -93,3 +119,26 @@ def sector_saturation(raw: DataFrame, sectors: DataFrame) -> DataFrame:
         "demand / capacity AS saturation",
         "demand > capacity AS saturated",
     )
+
+
+def _runs_in_sectors(raw: DataFrame, sectors: DataFrame) -> DataFrame:
+    with_altitude = f"filter({track.points('altitude')}, point -> {is_finite('point.altitude')})"
+    positions = (
+        track_rows(raw)
+        .selectExpr("row_id", f"posexplode({with_altitude}) AS (place, point)")
+        .selectExpr("row_id", "place", "point.time", "point.latitude", "point.longitude", "point.altitude")
+    )
+    inside = SectorIndex(sectors).locate(positions, ["row_id"])
+    runs = (
+        inside.selectExpr("*", "place - row_number() OVER (PARTITION BY row_id ORDER BY sector_id, place) AS run")
+        .groupBy("row_id", "sector_id", "run")
+        .agg(
+            *exprs(
+                "min(time) AS entry_time",
+                "max(time) AS exit_time",
+                "CAST(count(*) AS INT) AS points",
+                "min(place) AS first_place",
+            )
+        )
+    )
+    return of_flights(runs.drop("run"), raw)

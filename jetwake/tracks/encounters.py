@@ -88,7 +88,8 @@ def _exposed_in_crowds(visitors: DataFrame, residents: DataFrame) -> DataFrame:
     cells = materialize(residents.groupBy("block", "cell").agg(*exprs(*extents)))
     shared = Lookup(cells.where("min_icao24 <> max_icao24").selectExpr("cell"), ["cell"])
 
-    close = _close({axis: f"greatest(min_{axis} - double({axis}), double({axis}) - max_{axis}, 0)" for axis in _CELL_SIDES})
+    to_summary = "greatest(min_{0} - double({0}), double({0}) - max_{0}, 0)"
+    close = _close({axis: to_summary.format(axis) for axis in _CELL_SIDES})
     near_cells = (
         shared.join(visitors, _ENTRY, "left_anti")
         .drop("cell")

@@ -76,15 +76,19 @@ class ShapeTree:
             node = 2 * node + (shapes[np.arange(len(shapes)), self._axis[node]] >= self._cut[node])
         return node - 2**depth
 
-    def nearest(self, shapes: np.ndarray, aircraft: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, shapes: np.ndarray, aircraft: np.ndarray, k: int, limit_km: np.ndarray | float = np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The k nearest members of other aircraft within the slack, and their distances; infinite where none is left.
 
-        Each shape looks into its own leaf first, and then into ever wider rings of leaves for as long as it can pay.
+        Each shape looks into its own leaf first, and then into ever wider rings of leaves for as long as that can pay,
+        but not beyond its ``limit_km``.
         """
         found, km = np.zeros((len(shapes), k), int), np.full((len(shapes), k), np.inf)
 
         def visit(asking: np.ndarray, leaf: np.ndarray) -> None:
-            pair, slot = np.nonzero(self._filled[leaf] & (self._aircraft[self._members[leaf]] != aircraft[asking, None]))
+            other_aircraft = self._aircraft[self._members[leaf]] != aircraft[asking, None]
+            pair, slot = np.nonzero(self._filled[leaf] & other_aircraft)
             asking, member = asking[pair], self._members[leaf[pair], slot]
             distance = mean_km(self.shapes[member] - shapes[asking])
             better = distance < km[asking, -1]
@@ -97,7 +101,7 @@ class ShapeTree:
         own_leaf, searched = self.branch_of(shapes, self.depth), -np.inf
         visit(np.arange(len(shapes)), own_leaf)
         for ring in _WIDENING_KM:
-            reach = worthwhile_km(km[:, -1])
+            reach = np.minimum(worthwhile_km(km[:, -1]), limit_km)
             asking, leaf, apart = self._boxes.within(shapes, np.where(reach > searched, np.minimum(reach, ring), -1))
             new = (apart > searched) & (leaf != own_leaf[asking])
             visit(asking[new], leaf[new])

@@ -17,7 +17,7 @@ from jetwake.operators.cleaning import clean_with
 from jetwake.operators.trajectory import track_rows
 from jetwake.session import run_together
 from jetwake.sources.scratch import materialize, materialize_measuring
-from jetwake.tracks.shape_tree import LEAF_SIZE, Boxes, ShapeTree, worthwhile_km
+from jetwake.tracks.shape_tree import Boxes, ShapeTree, worthwhile_km
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,8 +25,10 @@ SHAPE_POINTS = 5
 FLIGHTS_PER_BLOCK = 8192
 PROBES_PER_TASK = 100_000
 
-# These two bound everything that is sent to all tasks to about half a million shapes, whatever the number of flights.
-_MAX_DEPTH, _SAMPLED_PER_BLOCK = 14, 2 * LEAF_SIZE
+# These two bound all that is sent to every task, whatever the number of flights.
+_MAX_SAMPLE, _MAX_DEPTH = 2**19, 14
+_MIN_SAMPLE, _FLIGHTS_PER_SAMPLED = 2**12, 16
+_JITTER_KM = 1e-3
 _QUERIES_AT_ONCE = 256
 _SHAPED = "row_id bigint, aircraft bigint, shape array<double>"
 
@@ -47,11 +49,11 @@ def similar_flights(queries_raw: DataFrame, history_raw: DataFrame, k: int = 3)
         return spark.createDataFrame([], "query_row_id bigint, match_rank int, match_row_id bigint, distance_km double")
 
     depth = min((size // FLIGHTS_PER_BLOCK).bit_length(), _MAX_DEPTH)
-    guide = _sample_tree(history, size, max(_SAMPLED_PER_BLOCK * 2**depth, 4096))
+    guide = _sample_tree(history, size)
     depth = min(depth, guide.depth)
     blocks = materialize(history.mapInArrow(partial(_place, guide, depth), f"{_SHAPED}, block bigint"))
-    boxes = _block_boxes(blocks, depth)
-    probes = materialize(queries.mapInArrow(partial(_route, guide, boxes, depth, k), f"{_SHAPED}, block bigint"))
+    route = partial(_route, guide, _block_boxes(blocks, depth), depth, k)
+    probes = materialize(queries.mapInArrow(route, f"{_SHAPED}, limit_km double, block bigint"))
 
     # A block that many queries probe is searched by several tasks, each with a copy of it.
     shards = F.broadcast(probes.groupBy("block").agg(F.expr(f"ceil(count(*) / {PROBES_PER_TASK}) AS shards")))
@@ -80,14 +82,17 @@ def _shapes(raw: DataFrame) -> tuple[DataFrame, int]:
     )
     points = (cartesian(f"picked[{place}].latitude", f"picked[{place}].longitude") for place in places)
     shape = f"array({', '.join(value for point in points for value in point.values())})"
-    shaped = flights.where("picked IS NOT NULL").selectExpr("row_id", "xxhash64(icao24) AS aircraft", f"{shape} AS shape")
+    shaped = flights.where("picked IS NOT NULL").selectExpr(
+        "row_id", "xxhash64(icao24) AS aircraft", f"{shape} AS shape"
+    )
     return materialize_measuring(shaped, "count(*)")
 
 
-def _sample_tree(history: DataFrame, size: int, wanted: int) -> ShapeTree:
-    """A tree over at most ``wanted`` flights, drawn by a hash so that the same flights give the same tree."""
-    draw = f"pmod(xxhash64(row_id), {size})"
-    drawn = history.where(f"{draw} < {wanted}").orderBy(*exprs(draw, "row_id")).limit(wanted).toArrow()
+def _sample_tree(history: DataFrame, size: int) -> ShapeTree:
+    """A tree over the flights with the lowest hashes, so that the same flights always give the same tree."""
+    wanted = min(max(size // _FLIGHTS_PER_SAMPLED, _MIN_SAMPLE), _MAX_SAMPLE)
+    draw = "0.5D + xxhash64(row_id) / pow(2, 64)"
+    drawn = history.where(f"{draw} <= {wanted} / {size}").orderBy(F.expr(draw)).limit(wanted).toArrow()
     return ShapeTree(_untied(drawn), drawn["aircraft"].to_numpy())
 
 
@@ -115,7 +120,8 @@ def _route(
         everyone = np.arange(len(queries))
         certain = guide.branch_of(np.concatenate([_untied(queries), guide.shapes[found.ravel()]]), depth)
         pairs = np.unique([np.concatenate([asking, everyone, everyone.repeat(k)]), np.append(block, certain)], axis=1)
-        yield queries.take(pairs[0]).append_column("block", pa.array(pairs[1]))
+        limited = queries.append_column("limit_km", pa.array(km[:, -1] + 2 * _JITTER_KM))
+        yield limited.take(pairs[0]).append_column("block", pa.array(pairs[1]))
 
 
 def _search(probes: pa.Table, block: pa.Table, k: int) -> pa.Table:
@@ -124,7 +130,8 @@ def _search(probes: pa.Table, block: pa.Table, k: int) -> pa.Table:
         block = block.sort_by("row_id")
         tree, row_ids = ShapeTree(_matrix(block), block["aircraft"].to_numpy()), block["row_id"].to_numpy()
         for queries in _in_parts(probes):
-            found, km = tree.nearest(_matrix(queries), queries["aircraft"].to_numpy(), k)
+            aircraft, limit_km = queries["aircraft"].to_numpy(), queries["limit_km"].to_numpy()
+            found, km = tree.nearest(_matrix(queries), aircraft, k, limit_km)
             asking, rank = np.nonzero(np.isfinite(km))
             columns = [queries["row_id"].take(asking), row_ids[found[asking, rank]], km[asking, rank]]
             matches.append(pa.table(columns, schema=matches[0].schema))
@@ -140,5 +147,5 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _untied(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The shapes, each moved by up to a metre according to its id, so that even identical ones spread over blocks."""
-    return _matrix(rows) + 1e-3 * np.sin(rows["row_id"].to_numpy() % 1_000_003)[:, None]
+    """The shapes, each moved by a metre or so according to its id, so that even identical ones spread over blocks."""
+    return _matrix(rows) + _JITTER_KM * np.sin(rows["row_id"].to_numpy() % 1_000_003)[:, None]

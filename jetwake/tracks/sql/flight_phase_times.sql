@@ -15,6 +15,7 @@ levelled AS (
     QUALIFY phase = 'level' AND lag(phase) OVER in_order = 'descent' AND lead(phase) OVER in_order = 'descent'
 )
 SELECT row_id, sum(if(phase = 'ground', length_s, 0))::BIGINT AS ground_s,
-       sum(if(phase = 'climb', length_s, 0))::BIGINT AS climb_s, sum(if(phase = 'level', length_s, 0))::BIGINT AS level_s,
+       sum(if(phase = 'climb', length_s, 0))::BIGINT AS climb_s,
+       sum(if(phase = 'level', length_s, 0))::BIGINT AS level_s,
        sum(if(phase = 'descent', length_s, 0))::BIGINT AS descent_s, count(levelled.time)::INT AS level_offs
 FROM legs LEFT JOIN levelled USING (row_id, time) GROUP BY row_id

@@ -4,8 +4,6 @@ Flights are counted per hour or day before any window is opened, so even the lar
 than the calendar has hours.
 """
 
-import zoneinfo
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +13,7 @@ from jetwake.functions.labels import known
 from jetwake.operators.cleaning import between_airports
 from jetwake.operators.demand import hourly_movements, movements
 from jetwake.operators.ordered import window_totals
-
-# Entries of the time zone database that the JVM does not accept.
-_NOT_ZONES = {"Factory", "localtime", "ROC"}
+from jetwake.operators.register import time_zones
 
 
 def daily_scorecard(flights: DataFrame) -> DataFrame:
@@ -59,12 +55,6 @@ def flow_balance(flights: DataFrame) -> DataFrame:
     )
 
 
-def time_zones(airports: DataFrame) -> DataFrame:
-    """Each registered ``airport`` that has a valid IANA ``time_zone``."""
-    valid = ", ".join(f"'{zone}'" for zone in sorted(zoneinfo.available_timezones() - _NOT_ZONES))
-    return airports.where(f"time_zone IN ({valid})").selectExpr("airport_code AS airport", "time_zone")
-
-
 def local_hour_demand(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Departures by local hour of day, weekends apart, for the airports whose time zone is known."""
     return (

@@ -1,4 +1,4 @@
-"""What happens when an airport's departures exceed its estimated capacity."""
+"""What airports can handle, and what happens when demand exceeds that or an airport closes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,9 @@ from jetwake.functions import exprs
 from jetwake.functions.clock import HOUR, period, period_start
 from jetwake.functions.labels import known
 from jetwake.operators.delay import with_delay
-from jetwake.operators.demand import demand_and_capacity
+from jetwake.operators.demand import demand_and_capacity, hourly_departures, hourly_movements
 from jetwake.operators.ordered import EARLIER_ROWS
+from jetwake.settings import MIN_CAPACITY_HOURS
 from jetwake.sources.scratch import materialize
 
 _HOURS_OF_AIRPORT = "PARTITION BY airport ORDER BY hour"
@@ -42,6 +43,7 @@ def allocate_departure_slots(flights: DataFrame) -> DataFrame:
     flights plus a running maximum over hours, so the queue needs no flight-by-flight loop.
     """
     departures = materialize(flights.where(known("origin")).selectExpr("row_id", "origin", "firstseen"))
+    queue = departures.selectExpr("row_id", "origin AS airport", "firstseen", "shiftright(row_id, 16) AS batch")
     hours = (
         demand_and_capacity(departures)
         .selectExpr(
@@ -52,17 +54,9 @@ def allocate_departure_slots(flights: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"earlier + max(hour * hourly_limit - earlier) OVER ({_HOURS_OF_AIRPORT}) AS hour_place")
     )
-    earlier_in_hour = f"sum(together) OVER (PARTITION BY airport, hour ORDER BY firstseen {EARLIER_ROWS})"
-    seconds = (
-        departures.groupBy(*exprs("origin AS airport", "firstseen"))
-        .agg(*exprs("count(*) AS together", f"{period('firstseen', HOUR)} AS hour"))
-        .join(hours, ["airport", "hour"])
-        .selectExpr("airport", "firstseen", "hourly_limit", f"hour_place + coalesce({earlier_in_hour}, 0) AS place")
-    )
-    own_place = "place + row_number() OVER (PARTITION BY airport, firstseen ORDER BY row_id) - 1"
+    own_place = "place + row_number() OVER (PARTITION BY airport, firstseen, batch ORDER BY row_id) - 1"
     return (
-        departures.withColumnRenamed("origin", "airport")
-        .join(seconds, ["airport", "firstseen"])
+        queue.join(_first_places(queue, hours), ["airport", "firstseen", "batch"])
         .selectExpr("*", f"floor(({own_place}) / hourly_limit) AS slot")
         .selectExpr(
             "row_id",
@@ -98,3 +92,72 @@ def delay_under_saturation(flights: DataFrame, late_minutes: float = 15) -> Data
             )
         )
     )
+
+
+def capacity_envelope(flights: DataFrame, min_hours: int = MIN_CAPACITY_HOURS) -> DataFrame:
+    """The mixes of hourly arrivals and departures at each airport that no other hour has matched and beaten.
+
+    Arrivals and departures share the runways, so capacity is a trade-off curve rather than one number (Gilbo, 1993).
+    """
+    with_more = f"PARTITION BY airport ORDER BY arrivals DESC, departures DESC {EARLIER_ROWS}"
+    return (
+        hourly_movements(flights)
+        .groupBy("airport", "arrivals", "departures")
+        .agg(*exprs("count(*) AS hours", f"{period_start('min(hour)', HOUR)} AS first_reached"))
+        .selectExpr(
+            "*",
+            f"departures > coalesce(max(departures) OVER ({with_more}), -1) AS unbeaten",
+            "sum(hours) OVER (PARTITION BY airport) AS busy_hours",
+        )
+        .where(f"unbeaten AND busy_hours >= {min_hours}")
+        .drop("unbeaten", "busy_hours")
+    )
+
+
+def ground_stops(flights: DataFrame, min_missed: float = 7) -> DataFrame:
+    """The runs of hours without a departure in which an airport usually has at least ``min_missed``.
+
+    Usual is the airport's mean at each hour of day, so its quiet nights do not count. ``rebound`` is the demand of the
+    hour in which departures resumed.
+    """
+    whole_airport = "(PARTITION BY airport)"
+    pattern = ", ".join(f"sum(if(pmod(hour, 24) = {hour}, demand, 0)) OVER {whole_airport}" for hour in range(24))
+    times_missed = "floor((hour - 1 - of_day) / 24) - floor((before - of_day) / 24)"
+    missed = f"aggregate(sequence(0, 23), 0L, (total, of_day) -> total + pattern[of_day] * ({times_missed}))"
+    return (
+        hourly_departures(flights)
+        .selectExpr(
+            "*",
+            f"lag(hour) OVER ({_HOURS_OF_AIRPORT}) AS before",
+            f"array({pattern}) AS pattern",
+            f"ceil((max(hour) OVER {whole_airport} - min(hour) OVER {whole_airport} + 1) / 24) AS days",
+        )
+        .where("hour > before + 1")
+        .selectExpr(
+            "airport",
+            f"{period_start('before + 1', HOUR)} AS stop_start",
+            "int(hour - before - 1) AS hours",
+            f"{missed} / days AS missed_departures",
+            "demand AS rebound",
+        )
+        .where(f"missed_departures >= {min_missed}")
+    )
+
+
+def _first_places(queue: DataFrame, hours: DataFrame) -> DataFrame:
+    """The ``place`` of each batch's first flight: that of its hour, plus the earlier seconds and earlier batches.
+
+    A batch is at most 65,536 neighbouring row ids, so no window holds all flights of a crowded hour or even second.
+    """
+    earlier_batches = "sum(flights) OVER (PARTITION BY airport, firstseen ORDER BY batch) - flights"
+    earlier_seconds = "sum(together) OVER (PARTITION BY airport, hour ORDER BY firstseen) - together"
+    batches = queue.groupBy("airport", "firstseen", "batch").agg(F.expr("count(*) AS flights"))
+    seconds = (
+        batches.groupBy("airport", "firstseen")
+        .agg(*exprs("sum(flights) AS together", f"{period('firstseen', HOUR)} AS hour"))
+        .join(hours, ["airport", "hour"])
+        .selectExpr("airport", "firstseen", "hourly_limit", f"hour_place + {earlier_seconds} AS second_place")
+    )
+    return batches.join(seconds, ["airport", "firstseen"]).selectExpr(
+        "airport", "firstseen", "batch", "hourly_limit", f"second_place + {earlier_batches} AS place"
+    )

@@ -21,6 +21,7 @@ AIRPORTS = [
     airport("LOST", None, 178.0, time_zone="America/Lima"),
     airport("VOID", NAN, INF, time_zone=None),
 ]
+_STAR = [(1.3 if step % 2 else 0.4, step / 6.4) for step in range(40)]
 SECTORS = [
     sector(1, [(8.03, 176.01), (8.11, 179.99), (12.57, 179.98), (10.21, 178.53), (12.43, 176.07)], 0, 6000),
     sector(2, [(9.01, 177.03), (12.03, 179.91), (9.07, 179.93), (12.11, 177.09)], 3000, 12000),
@@ -28,13 +29,7 @@ SECTORS = [
     sector(4, [(9.0, 177.0), (None, 179.0), (12.0, 179.0)]),
     sector(5, [(9.0, 177.0), (12.0, NAN), (12.0, 179.0), None]),
     sector(6, []),
-    sector(
-        7,
-        [
-            (10.5 + (1.3 if step % 2 else 0.4) * math.cos(step / 6.4), 178.6 + (1.3 if step % 2 else 0.4) * math.sin(step / 6.4))
-            for step in range(40)
-        ],
-    ),
+    sector(7, [(10.5 + reach * math.cos(angle), 178.6 + reach * math.sin(angle)) for reach, angle in _STAR]),
 ]
 
 _PLACES = {row["airport_code"]: (row["latitude"], row["longitude"]) for row in AIRPORTS[:6]}
@@ -68,7 +63,8 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
 
 def _flight(chance: random.Random, leaves: int | None = None) -> dict:
     if leaves is None:
-        leaves = chance.choice([0, 5, 6, 6, 7, 12, 13]) * DAY + chance.randrange(-30, 60) * 300 + chance.choice([0, 0, 1])
+        day = chance.choice([0, 5, 6, 6, 7, 12, 13])
+        leaves = day * DAY + chance.randrange(-30, 60) * 300 + chance.choice([0, 0, 1])
     lasts = chance.choice([-60, 0, 1, 900, 2700, 2700, 3600, 3600, 3601, 4500, 5400, 10800, 90_000])
     route = ("HUB1", "WEST") if chance.random() < 0.3 else (chance.choice(_CODES), chance.choice(_CODES))
     row = flight(
@@ -84,7 +80,7 @@ def _flight(chance: random.Random, leaves: int | None = None) -> dict:
     for end in ("departure", "arrival"):
         row[f"est{end}airporthorizdistance"] = chance.choice([None, 0, 5000, 5001, 15000, 15001, 2**31 - 1])
         row[f"{end}airportcandidatescount"] = chance.choice([None, 0, 1, 2])
-        rivals = [{"icao": chance.choice(_CODES), "horizdistance": chance.choice([None, 10000, 10001])} for _ in range(3)]
+        rivals = [dict(icao=chance.choice(_CODES), horizdistance=chance.choice([None, 10000, 10001])) for _ in range(3)]
         row[f"other{end}airportcandidates"] = chance.choice([None, [], rivals, [None, *rivals]])
     if chance.random() < 0.04:
         row[chance.choice(["icao24", "firstseen", "lastseen"])] = None
@@ -95,7 +91,9 @@ def _track(chance: random.Random, leaves: int, origin: str, destination: str) ->
     length = chance.choice([None, 0, 1, 2, 5, 12, 12, 25, 25, 60])
     if length is None:
         return None
-    start, end = (_PLACES.get(code, (12 + chance.random() / 2, 177 + chance.random() / 2)) for code in (origin, destination))
+    start, end = (
+        _PLACES.get(code, (12 + chance.random() / 2, 177 + chance.random() / 2)) for code in (origin, destination)
+    )
     eastward = (end[1] - start[1] + 180) % 360 - 180
     track, at, heading = [], leaves, 0
     turns = chance.choice([[0, 5, -5], [90, 110, 180], [-110]])
@@ -103,10 +101,11 @@ def _track(chance: random.Random, leaves: int, origin: str, destination: str) ->
         share = place / max(length - 1, 1)
         latitude = min(90, start[0] + share * (end[0] - start[0]) + chance.gauss(0, 0.03))
         longitude = (start[1] + share * eastward + chance.gauss(0, 0.03) + 180) % 360 - 180
-        altitude = chance.choice([-10.0, 0.0, 999.0, 1000.0] if share in (0, 1) else [3000.0, 3299.0, 3300.0, 6000.0, 21000.0])
+        altitude = chance.choice([-10, 0, 999, 1000] if share in (0, 1) else [3000, 3299, 3300, 6000, 21000])
         entry = point(at, latitude, longitude, altitude, heading % 360, chance.choice([False] * 6 + [True, True, None]))
         if chance.random() < 0.03:
-            entry[chance.choice(["latitude", "longitude", "altitude", "heading"])] = chance.choice([None, NAN, INF, -INF])
+            fault = chance.choice([None, NAN, INF, -INF])
+            entry[chance.choice(["latitude", "longitude", "altitude", "heading"])] = fault
         if chance.random() < 0.03:
             entry.update(chance.choice([{"time": None}, {"latitude": 127.5}, {"longitude": 180.0}, {"heading": 360.0}]))
         track.append(None if chance.random() < 0.01 else entry)
@@ -119,7 +118,8 @@ def _broken_flights(chance: random.Random) -> list[dict]:
     rows, leaves = [], 2 * DAY
     for _ in range(40):
         ends = [chance.choice([None] * 6 + ["DESCONOCIDO", "EAST"]) for _ in range(2)]
-        rows.append(flight("000001", leaves, 1500, *ends, callsign=chance.choice(["ABC1", "ABC1  "] * 6 + ["  ", None])))
+        callsign = chance.choice(["ABC1", "ABC1  "] * 6 + ["  ", None])
+        rows.append(flight("000001", leaves, 1500, *ends, callsign=callsign))
         leaves += 1500 + chance.choice([-1, 0, 0, 600, 2400, 2400, 2401])
     return rows
 

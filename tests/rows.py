@@ -86,8 +86,8 @@ def flight(icao24="abc123", leaves=0, lasts=HOUR, origin="AAAA", destination="BB
 
 
 def point(at, latitude, longitude, altitude=5000.0, heading=90.0, onground=False) -> dict:
-    time = None if at is None else MONDAY + at
-    return dict(time=time, latitude=latitude, longitude=longitude, altitude=altitude, heading=heading, onground=onground)
+    position = {"latitude": latitude, "longitude": longitude, "altitude": altitude}
+    return {"time": None if at is None else MONDAY + at, **position, "heading": heading, "onground": onground}
 
 
 def report(report_id, at, latitude=10.0, longitude=10.0, icao24="abc123", lag_s=1, **columns) -> dict:

@@ -66,7 +66,8 @@ def test_every_similar_flight_is_within_the_slack(result, data, data_dirs):
 def test_simplification_equals_the_recursive_definition(result, data, data_dirs):
     expected = []
     for row in plain.flights(data_dirs[data]):
-        by_time = {entry["time"]: entry for entry in reversed(plain.on_globe(row["track"])) if entry["time"] is not None}
+        timed = [entry for entry in plain.on_globe(row["track"]) if entry["time"] is not None]
+        by_time = {entry["time"]: entry for entry in reversed(timed)}
         points = sorted((time, entry["latitude"], entry["longitude"]) for time, entry in by_time.items())
         expected += [(row["row_id"], *kept) for kept in simplified(points)]
     assert sorted(tuple(row.values()) for row in result.to_pylist()) == sorted(expected)

@@ -43,6 +43,7 @@ def test_confidence_limits_are_inclusive(evaluate):
 
 
 def test_operator_codes(evaluate):
+    # The garbled callsigns are made up for the test.
     callsigns = ("'abc1    '", "' ABC1X2Y3'", "'ABC123456'", "'AB12'", r"'ABC1\n'", "'ſſſ1'", "''", "string(NULL)")
     assert evaluate(*map(labels.operator_code, callsigns)) == ["ABC", "ABC"] + ["OTHER"] * 6
 
@@ -74,7 +75,8 @@ def test_day_names(evaluate):
 
 
 def test_points_are_the_first_usable_entry_of_each_time_in_order(spark):
-    faulty = [point(9, 1, 0), None, point(5, NAN, 0), point(5, 3, 0), point(5, 2, 0), point(None, 4, 0), point(7, 5, INF)]
+    unusable = [None, point(5, NAN, 0), point(None, 4, 0), point(7, 5, INF)]
+    faulty = [point(9, 1, 0), *unusable, point(5, 3, 0), point(5, 2, 0)]
     rows = frame(spark, [flight(track=faulty), flight(track=[]), flight(track=None)])
     found = rows.selectExpr(f"transform({track.points()}, it -> struct(it.time - {MONDAY}, it.latitude))")
     assert [row[0] for row in found.collect()] == [[(5, 3), (9, 1)], [], None]

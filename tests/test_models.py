@@ -41,8 +41,7 @@ def data_dirs(data_dirs, tmp_path_factory):
     # A model may look at an aircraft's earlier flights, so only one scored flight of each keeps its aircraft.
     keeper = {row["icao24"]: row for row in future}
     future = [row if row is keeper[row["icao24"]] else {**row, "icao24": f"x{row['row_id']}"} for row in future]
-    opening = [[it for it in row["track"] or [] if (it["time"] or math.inf) <= row["firstseen"] + 600] for row in future]
-    slower = [{**row, "lastseen": row["lastseen"] + 777, "track": track} for row, track in zip(future, opening)]
+    slower = [{**row, "lastseen": row["lastseen"] + 777, "track": first_ten_minutes(row)} for row in future]
     folders = {"planted": planted, "future": past + future, "slower_future": past + slower}
     folders["rerouted_future"] = past + [{**row, "estarrivalairport": "QHUB"} for row in slower[::2]]
     return data_dirs | {
@@ -51,6 +50,10 @@ def data_dirs(data_dirs, tmp_path_factory):
     }
 
 
+def first_ten_minutes(row: dict) -> list[dict]:
+    return [entry for entry in row["track"] or [] if (entry["time"] or math.inf) <= row["firstseen"] + 600]
+
+
 def flights_frame(data_dir: str) -> pd.DataFrame:
     flights = pd.DataFrame(plain.flights(data_dir)).set_index("row_id")
     return flights.assign(training=flights.firstseen < CUTOFF, hour=flights.firstseen // HOUR)
@@ -66,8 +69,8 @@ def test_durations_beat_a_line_on_distance(result, data, data_dirs):
     line = np.polyfit(flights.km[flights.training], flights.minutes[flights.training], 1)
     scored = flights[~flights.training].join(result.to_pandas().set_index("row_id"), how="outer")
     assert (scored.actual_minutes == scored.minutes).all()
-    error, line_error = ((guess - scored.minutes).abs().mean() for guess in (scored.predicted_minutes, np.polyval(line, scored.km)))
-    assert error <= 0.95 * line_error
+    line_error = (np.polyval(line, scored.km) - scored.minutes).abs().mean()
+    assert (scored.predicted_minutes - scored.minutes).abs().mean() <= 0.95 * line_error
 
 
 @pytest.mark.parametrize(("plan", "data"), [("slow_flight_classifier", "sf0.1")])

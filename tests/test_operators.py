@@ -131,13 +131,15 @@ def test_histogram_closes_its_last_bin_and_widens_a_single_value(spark):
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(4).sample(range(600), 600)
     chains = nodes[:500], nodes[500:599], [nodes[599]] * 2
-    edges = spark.createDataFrame([edge for chain in chains for edge in zip(chain, chain[1:])], "node int, neighbour int")
+    pairs = [edge for chain in chains for edge in zip(chain, chain[1:])]
+    edges = spark.createDataFrame(pairs, "node int, neighbour int")
     assert dict(values(connected_components(edges))) == {node: min(chain) for chain in chains for node in chain}
 
 
 def test_airports_are_found_across_the_antimeridian_and_the_pole(spark):
-    register = [airport("DATE", 0, 179.99), airport("POLE", 89.97, 0), airport("FAR", 0, 179.9), airport("NONE", NAN, 0)]
-    positions = spark.createDataFrame([(0.0, -179.99), (89.97, 180.0), (None, 0.0)], "latitude double, longitude double")
+    register = [airport("DATE", 0, 179.99), airport("POLE", 89.97, 0), airport("FAR", 0, 179.9), airport("NAN", NAN, 0)]
+    places = [(0.0, -179.99), (89.97, 180.0), (None, 0.0)]
+    positions = spark.createDataFrame(places, "latitude double, longitude double")
     found = with_nearby_airports(positions, frame(spark, register, "airports"), 10)
     assert values(found, "latitude", "nearby.airport_code") == [(0, ["DATE"]), (89.97, ["POLE"]), (None, [])]
 
@@ -145,13 +147,13 @@ def test_airports_are_found_across_the_antimeridian_and_the_pole(spark):
 def test_sectors_follow_the_even_odd_rule(spark):
     horseshoe = [(0, 0), (0, 9), (9, 9), (9, 6), (3, 6), (3, 3), (9, 3), (9, 0)]
     bow_tie = [(20, 0), (24, 4), (20, 4), (24, 0)]
-    sectors = frame(spark, [sector(1, horseshoe, 100, 200), sector(2, bow_tie), sector(3, [*horseshoe, None])], "sectors")
+    sectors = [sector(1, horseshoe, 100, 200), sector(2, bow_tie), sector(3, [*horseshoe, None])]
     inside = [(5, 1, 100, 1), (5, 8, 199, 1), (1, 4, 150, 1), (21.5, 0.5, 0, 2), (22.5, 3.5, 0, 2)]
     outside = [(5, 4, 150), (5, 1, 200), (5, 1, NAN), (21, 2, 0), (23, 2, 0)]
     positions = spark.createDataFrame(
         [tuple(map(float, row[:3])) for row in inside + outside], "latitude double, longitude double, altitude double"
     )
-    assert values(SectorIndex(sectors).locate(positions, ["altitude"])) == sorted(inside)
+    assert values(SectorIndex(frame(spark, sectors, "sectors")).locate(positions, ["altitude"])) == sorted(inside)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -160,7 +162,8 @@ def test_a_lookup_too_large_to_broadcast_salts_crowded_keys(spark, lopsided, mon
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(lookup, "MAX_SALTED_KEYS", 2)
     names = spark.createDataFrame([("a", "crowded"), ("b", "quiet"), ("z", "absent")], "key string, name string")
-    assert values(lookup.Lookup(names, ["key"]).join(lopsided[1], ["id"], how)) == values(lopsided[1].join(names, "key", how))
+    salted = lookup.Lookup(names, ["key"]).join(lopsided[1], ["id"], how)
+    assert values(salted) == values(lopsided[1].join(names, "key", how))
 
 
 @pytest.mark.parametrize("crowded_from", [0, 6])

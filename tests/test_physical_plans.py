@@ -63,8 +63,9 @@ def test_no_job_pairs_all_rows_or_leaves_the_jvm(physical_plans, name):
 
 
 def test_copies_are_dropped_before_the_shuffle_and_null_keys_in_the_scan(physical_plans):
-    assert re.search(r"Exchange hashpartitioning\(icao24.*\n.*WindowGroupLimit.*Partial", physical_plans["top_airports"])
-    assert "PushedFilters: [IsNotNull(icao24), IsNotNull(firstseen)" in physical_plans["top_airports"]
+    plan = physical_plans["top_airports"]
+    assert re.search(r"Exchange hashpartitioning\(icao24.*\n.*WindowGroupLimit.*Partial", plan)
+    assert "PushedFilters: [IsNotNull(icao24), IsNotNull(firstseen)" in plan
 
 
 def test_flights_stay_where_they_are_while_route_baselines_are_few(physical_plans):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jetwake.schemas import REQUIRED_EXPORT_COLUMNS
+from jetwake.sources import merges
 from jetwake.sources.export import MissingColumnsError, read_export
 from jetwake.sources.merges import accumulate, insert_new, upsert
 from jetwake.sources.scratch import materialize, scratch_path
@@ -19,9 +20,12 @@ COUNTS = Table("counts", {"name": "string", "amount": "bigint", "day": "date"},
 @pytest.fixture
 def counts(spark):
     """Rows for ``COUNTS``, whose day is the length of their name."""
-    return lambda **amounts: spark.createDataFrame(
-        [(name, amount, date(2025, 1, len(name))) for name, amount in amounts.items()], "name string, amount long, day date"
-    )
+
+    def rows(**amounts: int):
+        dated = [(name, amount, date(2025, 1, len(name))) for name, amount in amounts.items()]
+        return spark.createDataFrame(dated, list(COUNTS.columns))
+
+    return rows
 
 
 def test_export_files_are_read_by_name_whatever_their_layout(spark, tmp_path, caplog):
@@ -84,11 +88,20 @@ def test_merges_rewrite_only_the_days_they_touch(spark, tmp_path, counts):
 
     assert dict(values(store.read(COUNTS), "name", "amount")) == {"b": 20, "ccc": 3, "dd": 4, "e": 6, "f": 7}
     assert third_day in store.folders(COUNTS.name)
-    superseded = store.superseded_folders()
+    superseded = store.superseded()
     assert first_day in superseded and len(superseded) == 2
     assert all(Path(folder).exists() for folder in superseded)
 
 
+def test_many_appends_do_not_leave_many_pieces(spark, tmp_path, counts, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_FOLDERS_PER_PARTITION", 3)
+    store = Store(spark, tmp_path)
+    for name in "abcd":
+        insert_new(store, COUNTS, counts(**{name: 1}))
+    assert values(store.read(COUNTS), "name") == list("abcd")
+    assert len(store.folders(COUNTS.name)) == 2
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(0, 1, 1, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

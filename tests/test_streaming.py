@@ -55,7 +55,8 @@ def test_each_flight_is_staged_once_from_its_first_file(spark, feed, folder):
         [flight("a", origin="LATE"), flight("b", -9 * DAY, origin=None)],
     )
     shown = ("icao24", "aeropuerto_origen", "left(archivo_origen, 5)", "round(distancia_recorrida_km)")
-    assert values(read_staging(spark, folder), *shown) == [("a", "AAAA", "wave0", 111), ("b", "DESCONOCIDO", "wave1", None)]
+    staged = values(read_staging(spark, folder), *shown)
+    assert staged == [("a", "AAAA", "wave0", 111), ("b", "DESCONOCIDO", "wave1", None)]
 
 
 def test_late_flights_count_in_their_own_hours_and_repeats_do_not(spark, feed, folder):
@@ -92,7 +93,8 @@ def test_a_slot_alerts_once_in_the_batch_in_which_it_passes_capacity(spark, feed
 def test_arriving_flights_are_classed_against_fixed_baselines(spark, feed, folder):
     with pytest.raises(FileNotFoundError, match="prepare"):
         flights.score_delays(frame(spark, []), folder)
-    flights.prepare_delay_scoring(frame(spark, [flight(leaves=n, lasts=3000 + 1200 * (n % 2)) for n in range(6)]), folder)
+    history = [flight(leaves=number, lasts=3000 + 1200 * (number % 2)) for number in range(6)]
+    flights.prepare_delay_scoring(frame(spark, history), folder)
     feed(
         flights.score_delays,
         [flight("edge", lasts=4200), flight("slow", lasts=4260)],
@@ -114,7 +116,8 @@ def test_late_reports_join_and_correct_sessions_across_midnight(spark, feed, fol
         [report(13, DAY - 100, 1, altitude=9000.0), report(14, 0, NAN)],
         [report(5, DAY + 800, 2), report(15, DAY - 1000, 50), *parked[250:]],
     )
-    shown = ("icao24", f"firstseen - {MONDAY}", f"lastseen - {MONDAY}", "points", "round(travelled_km)", "max_altitude_m")
+    times = (f"firstseen - {MONDAY}", f"lastseen - {MONDAY}")
+    shown = ("icao24", *times, "points", "round(travelled_km)", "max_altitude_m")
     assert values(sessions.read_flights(spark, folder), *shown) == [
         ("abc123", DAY - 1000, DAY + 800, 3, 222, 9000),
         ("abc123", DAY + 1701, DAY + 1701, 1, None, 5000),

@@ -12,7 +12,7 @@ from jetwake.cli import main
 from jetwake.session import run_together
 from jetwake.sources.export import read_export
 from jetwake.sources.store import Store
-from jetwake.warehouse import corrections, star
+from jetwake.warehouse import corrections, dimensions, star
 from jetwake.warehouse.constraints import IntegrityError, integrity_report
 from jetwake.warehouse.dashboard import PANELS, read_panel, refresh_dashboard
 from jetwake.warehouse.kpis import KPIS, run_kpi
@@ -143,6 +143,14 @@ def test_a_delivery_is_added_once_and_leaves_stored_rows_alone(spark, loaded, mo
     assert values(stored.airports.where("codigo_icao = 'AAAA'"), "latitud_aprox", "num_vuelos_observados") == [(2, 41)]
 
 
+def test_merging_airports_twice_equals_loading_everything_once(spark, loaded, tmp_path):
+    dimensions.load_airports(frame(spark, HISTORY), tmp_path / "airports")
+    once, twice = (values(dimensions.merge_airports(frame(spark, DELIVERY), tmp_path / "airports")) for _ in range(2))
+    assert once == twice == values(dimensions.load_airports(frame(spark, HISTORY + DELIVERY), tmp_path / "airports"))
+    with pytest.raises(ValueError, match="holds facts"):
+        dimensions.load_dates(frame(spark, DELIVERY), loaded.warehouse)
+
+
 def test_corrections_replace_flights_and_can_be_applied_again(spark, loaded, monkeypatch):
     before, delivery = values(read_staging(spark, loaded.staging)), frame(spark, DELIVERY)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -159,7 +167,8 @@ def test_corrections_replace_flights_and_can_be_applied_again(spark, loaded, mon
 def test_restated_demand_moves_a_flight_and_drops_the_emptied_slot(spark, tmp_path):
     corrections.store_demand(frame(spark, [flight("moved"), flight("stays", HOUR)]), tmp_path)
     delivery = frame(spark, [flight("moved", origin="CCCC")])
-    assert values(corrections.restate_demand(delivery, tmp_path), "airport", "difference") == [("AAAA", -1), ("CCCC", 1)]
+    changes = corrections.restate_demand(delivery, tmp_path)
+    assert values(changes, "airport", "difference") == [("AAAA", -1), ("CCCC", 1)]
     assert corrections.restate_demand(delivery, tmp_path).count() == 0
     stored = corrections.read_demand(spark, tmp_path)
     assert values(stored, "airport", "hour(hour_start)", "demand") == [("AAAA", 1, 1), ("CCCC", 0, 1)]
