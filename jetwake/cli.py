@@ -18,7 +18,8 @@ from jetwake.warehouse.constraints import integrity_report
 from jetwake.warehouse.corrections import apply_corrections
 from jetwake.warehouse.dashboard import refresh_dashboard
 from jetwake.warehouse.kpis import KPIS, run_kpi
-from jetwake.warehouse.load import add_delivery, run_batch
+from jetwake.warehouse.load import add_delivery, load_star, run_batch
+from jetwake.warehouse.staging import read_staging
 from jetwake.warehouse.star import StoredStar
 
 # Each stream's feed and job.
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     log_to_console()
     result = options.command(SparkSession.getActiveSession() or build_session(options.master), options)
     if result is not None and options.out:
-        result.write.parquet(options.out)
+        result.write.save(options.out, options.format, header=True)
     elif result is not None:
         result.show(options.show, truncate=False)
 
@@ -66,6 +67,11 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return apply_corrections(read_export(spark, options.raw_dir), options.staging_dir).groupBy("action").count()
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reload the warehouse from staging, after corrections or streamed flights."""
+    load_star(read_staging(spark, options.staging_dir), options.warehouse_dir)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check the stored warehouse against all its rules."""
     return integrity_report(StoredStar(spark, options.warehouse_dir).tables())
@@ -117,7 +123,8 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jetwake", description="Air traffic flow analytics on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
-    parser.add_argument("--out", help="a new folder for the result as Parquet")
+    parser.add_argument("--out", help="a new folder for the result")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"], help="of that folder")
     parser.add_argument("--show", type=int, default=50, help="how many rows to print without --out")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -134,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     register(_check, "raw_dir", "warehouse_dir")
     register(_add, "raw_dir", "warehouse_dir")
     register(_correct, "raw_dir", "staging_dir")
+    register(_rebuild, "staging_dir", "warehouse_dir")
     register(_audit, "warehouse_dir")
     register(_kpi, "warehouse_dir", names=list(KPIS)).add_argument("--top", type=int, help="the length of a ranking")
     register(_sql, "warehouse_dir", "statement")

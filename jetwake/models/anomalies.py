@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from jetwake.functions import exprs
-from jetwake.functions.labels import known
+from jetwake.functions.labels import OTHER_OPERATOR, known, operator_code
 from jetwake.functions.numbers import array_mean, double
 from jetwake.models.trajectory_profiles import STATIONS, trajectory_profiles
 from jetwake.operators.lookup import Lookup
@@ -24,13 +24,16 @@ def score_trajectories(raw: DataFrame, min_peers: int = 10) -> DataFrame:
 
     Normal is learned as the median and quartile range of each value among a flight's peers, which the anomalies
     themselves hardly move. The peers are its route if that has ``min_peers`` flights, and otherwise all flights of
-    about its length with the same ends known. An aspect's score is its root mean square distance from normal, in
-    standard deviations.
+    about its length and the same kind: airline or not, and with the same ends known. An aspect's score is its root
+    mean square distance from normal in standard deviations, in which unobserved parts of the flight count as normal.
     """
-    profiles = materialize(trajectory_profiles(raw)).selectExpr(
-        "*",
-        f"if({known('origin', 'destination')}, xxhash64(origin, destination), NULL) AS route",
-        f"xxhash64(floor(2 * log2(length_km)), {known('origin')}, {known('destination')}) AS length_band",
+    kind = f"{operator_code()} = '{OTHER_OPERATOR}', {known('origin')}, {known('destination')}"
+    profiles = materialize(
+        trajectory_profiles(raw).selectExpr(
+            "row_id", "origin", "destination", "detour", _where_observed("offsets"), _where_observed("altitudes"),
+            f"if({known('origin', 'destination')}, xxhash64(origin, destination), NULL) AS route",
+            f"xxhash64(floor(2 * log2(length_km)), {kind}) AS length_band",
+        )
     )
     normal = Lookup(_learn_normal(profiles, min_peers), ["peers"])
     for peers in ("route", "length_band"):
@@ -42,7 +45,7 @@ def score_trajectories(raw: DataFrame, min_peers: int = 10) -> DataFrame:
     scored = (
         profiles.selectExpr("*", "coalesce(route_normal, length_band_normal) AS normal")
         .selectExpr(
-            *("row_id", "origin", "destination", "if(route_normal IS NULL, 'similar_length', 'route') AS peer_group"),
+            "row_id", "origin", "destination", "if(route_normal IS NULL, 'similar_length', 'route') AS peer_group",
             *(f"{_aspect_score(aspect)} AS {aspect}_score" for aspect in _ASPECTS),
         )
         .selectExpr(
@@ -56,6 +59,10 @@ def score_trajectories(raw: DataFrame, min_peers: int = 10) -> DataFrame:
     return ranked.selectExpr("* EXCEPT (ahead)", "ahead + 1 AS rank")
 
 
+def _where_observed(values: str) -> str:
+    return f"zip_with({values}, observed, (value, seen) -> if(seen, value, NULL)) AS {values}"
+
+
 def _learn_normal(profiles: DataFrame, min_peers: int) -> DataFrame:
     """For each group of ``peers`` the struct ``normal``, with the three quartiles of every value of every aspect."""
     fields = []
@@ -80,5 +87,6 @@ def _learn_normal(profiles: DataFrame, min_peers: int) -> DataFrame:
 def _aspect_score(aspect: str) -> str:
     values, _, least_spread = _ASPECTS[aspect]
     spread = f"greatest((quartile[2] - quartile[0]) / {_QUARTILE_RANGE_IN_DEVIATIONS}, {double(least_spread)})"
-    squares = f"zip_with({values}, normal.{aspect}, (value, quartile) -> pow((value - quartile[1]) / {spread}, 2))"
+    square = f"coalesce(pow((value - quartile[1]) / {spread}, 2), 0)"
+    squares = f"zip_with({values}, normal.{aspect}, (value, quartile) -> {square})"
     return f"sqrt({array_mean(squares)})"

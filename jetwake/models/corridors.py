@@ -25,7 +25,8 @@ def cluster_route_flows(
     of the route seeds a corridor, which k-means steps on the full profiles then refine. Flights are only ever compared
     with their route's few centres.
     """
-    profiles = materialize(between_airports(trajectory_profiles(raw)).drop("altitudes", "detour"))
+    profiles = between_airports(trajectory_profiles(raw))
+    profiles = materialize(profiles.selectExpr("row_id", *ROUTE, "length_km", "offsets"))
     centres = _density_peaks(profiles, cell_percent, min_share)
     for _ in range(refinements):
         centres = _assign(profiles, centres).groupBy(*ROUTE, "corridor").agg(F.expr(f"{_MEAN_OFFSETS} AS centre"))

@@ -80,7 +80,7 @@ def _openings(raw: DataFrame, opening_s: int) -> DataFrame:
     made_good = bearing("earliest.latitude", "earliest.longitude", "latest.latitude", "latest.longitude")
     course = f"if({km_between('earliest', 'latest')} > 5, {made_good}, {finite('latest.heading')})"
     return flights.selectExpr(
-        *("row_id", "icao24", "firstseen", "origin", "latest.latitude", "latest.longitude"),
+        "row_id", "icao24", "firstseen", "origin", "latest.latitude", "latest.longitude",
         f"{ascii_upper(trimmed_callsign())} AS flown_as",
         f"{operator_code()} AS operator",
         f"pmod({course}, 360) AS course",

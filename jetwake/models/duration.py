@@ -62,7 +62,7 @@ def _described(flights: DataFrame, airports: DataFrame, cutoff: date) -> DataFra
         with_departure_features(flights, airports, cutoff)
         .selectExpr("*", f"{haversine_km('origin_lat', 'origin_lon', 'destination_lat', 'destination_lon')} AS km")
         .selectExpr(
-            *("row_id", "training", "icao24", "operator", "flown_as", "origin", "destination", "local_hour", "weekend"),
+            "row_id", "training", "icao24", "operator", "flown_as", "origin", "destination", "local_hour", "weekend",
             "km",
             "seconds / 60 AS minutes",
             *(f"{feature} AS {name}" for name, feature in _PHYSICS.items()),

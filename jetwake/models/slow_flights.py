@@ -47,7 +47,7 @@ def _labelled(flights: DataFrame, airports: DataFrame, cutoff: date) -> DataFram
     baselines = Lookup(route_baselines(described.where("training")), ROUTE)
     spread_minutes = "sqrt(route_spread) / (60 * route_flights)"
     return score_against(described, baselines).selectExpr(
-        *("row_id", "training", "icao24", "firstseen", "lastseen", "operator", "flown_as", "local_hour", "weekend"),
+        "row_id", "training", "icao24", "firstseen", "lastseen", "operator", "flown_as", "local_hour", "weekend",
         f"regularity = '{SLOWER_THAN_USUAL}' AS slow",
         f"{clamp(f'coalesce(try_divide(delay_minutes, {spread_minutes}), 0)', -2, 2)} AS deviation",
         f"ln({spread_minutes} / route_minutes + 0.01) AS route_variation",

@@ -13,6 +13,7 @@ STATIONS = 7
 
 # Shorter flights are measured as if they were this long, so that a circuit's few kilometres do not look enormous.
 _MIN_LENGTH_KM = 50
+_MAX_CLIMB_M_PER_S, _LONGEST_OBSERVED_LEG_S = 60, 900
 _DIRECT_LINE = ("from_lat", "from_lon", "to_lat", "to_lon")
 
 
@@ -21,11 +22,13 @@ def trajectory_profiles(raw: DataFrame) -> DataFrame:
 
     The flight's time is cut into equal stations. ``offsets`` is how far to the right of its own direct line it was on
     average in each, in percent of ``length_km``, and ``altitudes`` is how high. Every leg counts for as long as it
-    overlaps a station. ``detour`` is the extra distance flown as a share of the length. Impossible jumps are skipped.
+    overlaps a station; ``observed`` is false for a station that mostly lies in gaps of coverage. ``detour`` is the
+    extra distance flown as a share of the length. Impossible jumps in position or height are skipped.
     """
     radius, to_station = double(EARTH_RADIUS_KM), ("from_lat", "from_lon", "latitude", "longitude")
     angle_off = f"radians({bearing(*to_station)} - {bearing(*_DIRECT_LINE)})"
     aside_km = f"{radius} * asin(sin({haversine_km(*to_station)} / {radius}) * sin({angle_off}))"
+    observed = (f"bool_or(station = {place} AND heard >= 0.5)" for place in range(STATIONS))
     profiles = (
         _station_means(_leg_parts(raw))
         .selectExpr("*", f"{haversine_km(*_DIRECT_LINE)} AS direct_km", f"{aside_km} AS aside_km")
@@ -37,10 +40,11 @@ def trajectory_profiles(raw: DataFrame) -> DataFrame:
                 "greatest(sum(km) - max(direct_km), 0) / max(length_km) AS detour",
                 f"{_per_station('100 * aside_km / length_km')} AS offsets",
                 f"{_per_station('altitude')} AS altitudes",
+                f"array({', '.join(observed)}) AS observed",
             )
         )
     )
-    return of_flights(profiles, raw, "origin", "destination")
+    return of_flights(profiles, raw, "origin", "destination", "callsign")
 
 
 def _leg_parts(raw: DataFrame) -> DataFrame:
@@ -49,7 +53,8 @@ def _leg_parts(raw: DataFrame) -> DataFrame:
     def in_stations(time: str) -> str:
         return f"{STATIONS} * ({time} - bigint(opening.time)) / (closing.time - bigint(opening.time))"
 
-    plausible = f"km * 3600 <= {JUMP_KMH} * (next.time - bigint(point.time))"
+    climb = "abs(next.altitude - point.altitude)"
+    plausible = f"km * 3600 <= {JUMP_KMH} * seconds AND {climb} <= {_MAX_CLIMB_M_PER_S} * seconds"
     return (
         track_rows(raw)
         .selectExpr("row_id", f"filter({track.points('altitude')}, point -> {is_finite('point.altitude')}) AS points")
@@ -59,6 +64,7 @@ def _leg_parts(raw: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"{km_between('point', 'next')} AS km",
+            "next.time - bigint(point.time) AS seconds",
             f"{in_stations('point.time')} AS begins",
             f"{in_stations('next.time')} AS ends",
         )
@@ -82,6 +88,7 @@ def _station_means(parts: DataFrame) -> DataFrame:
             *(f"max({value}) AS {name}" for name, value in zip(_DIRECT_LINE, line)),
             *(f"sum(weight * ({value})) / sum(weight) AS {name}" for name, value in middle.items()),
             "sum(km * weight / (ends - begins)) AS km",
+            f"sum(if(seconds <= {_LONGEST_OBSERVED_LEG_S}, weight, 0)) AS heard",
         )
     )
 

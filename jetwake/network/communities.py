@@ -16,12 +16,12 @@ from jetwake.sources.scratch import materialize, materialize_measuring
 _MOVER = ("whole_group", "mover")
 
 
-def airport_communities(flights: DataFrame, tolerance: float = 0.001) -> DataFrame:
+def airport_communities(flights: DataFrame, tolerance: float = 0.001, pass_tolerance: float = 0.004) -> DataFrame:
     """Each airport's ``community``, named by its smallest code, and its ``strength``: the flights on its routes.
 
     Every airport first joins its heaviest neighbour. Then airports change groups and groups merge, many at once and
-    always raising weighted modularity, until no single change would raise it by more than ``tolerance``. Nothing is
-    random, and all sums are of integers, so the same flights give the same groups.
+    always raising weighted modularity, until no single change would raise it by more than ``tolerance`` and a whole
+    pass by no more than ``pass_tolerance``. Nothing is random, so the same flights give the same groups.
     """
     links, total = materialize_measuring(undirected_links(flights), "coalesce(sum(weight), 1)")
     airports = links.groupBy("node").agg(
@@ -35,12 +35,20 @@ def airport_communities(flights: DataFrame, tolerance: float = 0.001) -> DataFra
             _as_movers(members)
             .join(moves, list(_MOVER), "left")
             .groupBy("node", "strength")
-            .agg(*exprs("coalesce(max(target), max(community)) AS community", "max(gain) AS gain"))
+            .agg(
+                *exprs(
+                    "coalesce(max(target), max(community)) AS community",
+                    "max(gain) AS gain",
+                    "max(gain * strength / mass) AS own_gain",
+                )
+            )
+        )
+        moved, best_gain, pass_gain = materialize_measuring(
+            _with_volume(moved), "nvl(max(gain), 0)", "nvl(sum(own_gain), 0)"
         )
-        moved, best_gain = materialize_measuring(_with_volume(moved), "coalesce(max(gain), 0)")
-        if best_gain <= tolerance:
+        if best_gain <= tolerance and pass_gain <= pass_tolerance:
             break
-        members = moved.drop("gain")
+        members = moved.drop("gain", "own_gain")
     return members.selectExpr("node AS airport", "strength", "min(node) OVER (PARTITION BY community) AS community")
 
 
@@ -84,7 +92,7 @@ def _compatible(moves: DataFrame, total: int) -> DataFrame:
     Each group only gives, only takes or only dissolves, as its best move has it. Moves that share a group then lower
     each other's gain by at most the product of their masses, and each must stay worthwhile after the better ones.
     """
-    by_gain = "PARTITION BY affected ORDER BY gain DESC, whole_group, mover"
+    by_gain = "PARTITION BY affected ORDER BY gain DESC, whole_group, mass, mover"
     sides = moves.selectExpr(
         "*", "stack(2, community, if(whole_group, 'dissolves', 'gives'), target, 'takes') AS (affected, role)"
     )

@@ -27,7 +27,7 @@ def exact_quantiles(
     """
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     bucket = [*keys, "_bucket"]
-    positions = {name: f"({double(share)} * (_total - 1))" for name, share in quantiles.items()}
+    positions = {name: f"({share}BD * (_total - 1))" for name, share in quantiles.items()}
 
     counts = (
         rows.groupBy(*keys, F.expr(f"CAST({value} AS DOUBLE) AS _value"))

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jetwake.sources.scratch import materialize, materialize_measuring
+from jetwake.sources.scratch import materialize, stored_size
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000_000
 MAX_SALTED_KEYS = 100_000
 
@@ -18,19 +19,20 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
 
 
 class Lookup:
-    """A table that is computed and counted once, and can then be joined to any number of large frames.
+    """A table that is computed and measured once, and can then be joined to any number of large frames.
 
-    Up to ``MAX_BROADCAST_ROWS`` it is broadcast and the large side stays where it is. Beyond that both sides are
-    shuffled, with every crowded key salted in proportion to its rows.
+    While both its rows and its bytes are few, it is broadcast and the large side stays where it is. Beyond that both
+    sides are shuffled, with every crowded key salted in proportion to its rows.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table, self.size = materialize_measuring(table, "count(*)")
+        self.table = materialize(table)
+        self.size = stored_size(self.table)
 
     def join(self, rows: DataFrame, spread_by: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """The rows joined to the table. ``spread_by`` names columns that vary within a key, if keys repeat at all."""
-        if self.size <= MAX_BROADCAST_ROWS:
+        if self.size.rows <= MAX_BROADCAST_ROWS and self.size.stored_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if not spread_by:
             return rows.join(self.table, self.keys, how)

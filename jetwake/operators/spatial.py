@@ -97,7 +97,7 @@ def _trapezoids(sectors: DataFrame) -> DataFrame:
     meetings = f"flatten(transform(edges, a -> transform(edges, b -> {meeting})))"
     crossings = f"filter({meetings}, at -> at > low AND at < high)"
     west_to_east = f"sort_array(transform(edges, edge -> struct({_longitude_at('edge', '(south + north) / 2')}, edge)))"
-    alternate = "filter(ordered, (edge, place) -> place % 2 = {})".format
+    in_pairs = ", ".join(f"filter(ordered, (edge, place) -> place % 2 = {parity})" for parity in (0, 1))
     return (
         sectors.where(f"array_size(boundary) > 0 AND {complete}")
         .selectExpr("*", f"{outline} AS outline")
@@ -106,7 +106,7 @@ def _trapezoids(sectors: DataFrame) -> DataFrame:
         .selectExpr("*", f"{slices(f'concat(array(low, high), {crossings})')} AS (south, north)")
         .where("south < north")
         .selectExpr("*", f"{west_to_east}.edge AS ordered")
-        .selectExpr("*", f"inline(arrays_zip({alternate(0)}, {alternate(1)})) AS (west, east)")
+        .selectExpr("*", f"inline(arrays_zip({in_pairs})) AS (west, east)")
         .selectExpr("sector_id", "floor_m", "ceiling_m", "south", "north", "west", "east")
     )
 

@@ -13,7 +13,7 @@ from jetwake.functions import exprs, track
 from jetwake.functions.geo import haversine_km
 from jetwake.functions.numbers import finite
 from jetwake.operators.cleaning import valid_rows
-from jetwake.sources.files import row_group_bytes
+from jetwake.sources.files import row_groups
 
 TRACK_ENDS = {
     "lat_origen": track.first_listed("latitude"),
@@ -36,7 +36,7 @@ def track_rows(raw: DataFrame) -> DataFrame:
     files = [file for file in raw.inputFiles() if file.endswith(".parquet")]
     if 2 * len(files) >= cores:
         return rows
-    sizes = [size for file in files for size in row_group_bytes(spark, file)]
+    sizes = [group.stored_bytes for file in files for group in row_groups(spark, file)]
     if 2 * len(sizes) >= cores or sum(sizes) < _WORTH_SPREADING_BYTES:
         return rows
     return rows.repartition(cores, "row_id")

@@ -6,7 +6,7 @@ from jetwake.operators.cleaning import clean
 from jetwake.sources.datasets import raw_flights
 from jetwake.sources.scratch import scratch_path
 from jetwake.warehouse.load import load_star
-from jetwake.warehouse.staging import enrich, write_staging
+from jetwake.warehouse.staging import write_staging
 from jetwake.warehouse.star import DerivedStar, Star
 
 
@@ -17,7 +17,7 @@ def flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derived_star(spark: SparkSession, data_dir: str) -> Star:
     """The export as a star schema of views, so that a question reads only the columns it needs."""
-    return DerivedStar(enrich(raw_flights(spark, data_dir)))
+    return DerivedStar(raw_flights(spark, data_dir))
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> str:

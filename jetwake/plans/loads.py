@@ -35,8 +35,8 @@ def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich the export into staging."""
     return write_staging(raw_flights(spark, data_dir), scratch_path(spark, "staging")).selectExpr(
-        *("icao24", "hora_salida", "hora_llegada", "callsign", "archivo_origen", "fecha_vuelo", "duracion_minutos"),
-        *("aeropuerto_origen", "aeropuerto_destino", "calidad_origen", "calidad_destino", "num_puntos_track"),
+        "icao24", "hora_salida", "hora_llegada", "callsign", "archivo_origen", "fecha_vuelo", "duracion_minutos",
+        "aeropuerto_origen", "aeropuerto_destino", "calidad_origen", "calidad_destino", "num_puntos_track",
         *_TRACK_FIGURES,
         *TRACK_ENDS,
     )
@@ -55,9 +55,9 @@ def airport_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema, and return the stored facts with their keys looked up in the stored dimensions."""
     return StoredStar(spark, loaded_warehouse(spark, data_dir)).flights.selectExpr(
-        *("vuelo_id", "fecha_id", "aeropuerto_origen_id", "aeropuerto_destino_id"),
-        *("icao24", "callsign", "hora_salida", "hora_llegada", *_RESOLVED_KEYS, "duracion_minutos"),
-        *(*_TRACK_FIGURES, "num_puntos_track", "calidad_origen", "calidad_destino", "archivo_origen"),
+        "vuelo_id", "fecha_id", "aeropuerto_origen_id", "aeropuerto_destino_id",
+        "icao24", "callsign", "hora_salida", "hora_llegada", *_RESOLVED_KEYS, "duracion_minutos",
+        *_TRACK_FIGURES, "num_puntos_track", "calidad_origen", "calidad_destino", "archivo_origen",
     )
 
 
@@ -76,8 +76,8 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse_dir = loaded_warehouse(spark, data_dir)
     add_delivery(new_flights(spark, data_dir), warehouse_dir)
     return StoredStar(spark, warehouse_dir).flights.selectExpr(
-        *("vuelo_id", "icao24", "hora_salida", "hora_llegada", *_RESOLVED_KEYS),
-        *("archivo_origen", "num_puntos_track", "load_number"),
+        "vuelo_id", "icao24", "hora_salida", "hora_llegada", *_RESOLVED_KEYS,
+        "archivo_origen", "num_puntos_track", "load_number",
     )
 
 
@@ -89,7 +89,7 @@ def airport_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     merged = dimensions.merge_airports(new_flights(spark, data_dir), folder).join(before, "codigo_icao", "left")
     return merged.selectExpr(
-        *("codigo_icao", "aeropuerto_id", "previous_id", "latitud_aprox", "longitud_aprox", "num_vuelos_observados"),
+        "codigo_icao", "aeropuerto_id", "previous_id", "latitud_aprox", "longitud_aprox", "num_vuelos_observados",
         "num_vuelos_observados - coalesce(previous_ends, 0) AS added_ends",
     )
 
@@ -99,8 +99,8 @@ def fact_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     staging_dir = scratch_path(spark, "staging")
     write_staging(raw_flights(spark, data_dir), staging_dir)
     return corrections.apply_corrections(new_flights(spark, data_dir), staging_dir).selectExpr(
-        *(*FLIGHT_KEY, "callsign", "aeropuerto_origen AS origen", "aeropuerto_destino AS destino"),
-        *("num_puntos_track", "archivo_origen", "action"),
+        *FLIGHT_KEY, "callsign", "aeropuerto_origen AS origen", "aeropuerto_destino AS destino",
+        "num_puntos_track", "archivo_origen", "action",
     )
 
 

@@ -38,6 +38,8 @@ def read_export(
     files = rows.inputFiles()
     if not files:
         raise FileNotFoundError(f"No file in {raw_dir} matches {pattern}")
+    if len({file.rpartition("/")[2] for file in files}) < len(files):
+        raise ValueError(f"Subfolders of {raw_dir} repeat a file name, so their rows could not be told apart")
 
     footers = _inspect_footers(spark, files, list(columns))
     found = footers.selectExpr("sum(row_count) AS rows", "min(fault) AS fault").first()

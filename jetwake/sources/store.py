@@ -39,7 +39,7 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, path)
         latest = self._root.last_name("_commits/*.json")
-        self._version = int(latest.removesuffix(".json")) if latest else 0
+        self.version = int(latest.removesuffix(".json")) if latest else 0
         record = json.loads(self._root.read_text(f"_commits/{latest}")) if latest else {}
         self._folders: dict[str, list[str]] = record.get("folders", {})
         self._loads: dict[str, int] = record.get("loads", {})
@@ -79,8 +79,8 @@ class Store:
     def commit(self) -> None:
         """Publish all writes so far at once. Fails if another job has committed since this store was opened."""
         record = json.dumps({"folders": self._folders, "loads": self._loads})
-        self._root.publish_text(f"_commits/{self._version + 1:012d}.json", record)
-        self._version += 1
+        self._root.publish_text(f"_commits/{self.version + 1:012d}.json", record)
+        self.version += 1
 
     def folders(self, table_name: str) -> list[str]:
         """The plain Parquet folders that hold a table now, for readers outside this library."""
@@ -125,6 +125,14 @@ class Store:
         return rows.selectExpr(*columns)
 
 
+def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A table as last committed. A folder to which nothing was ever committed is an error, not an empty table."""
+    store = Store(spark, path)
+    if not store.version:
+        raise FileNotFoundError(f"Nothing has been stored in {path}")
+    return store.read(table)
+
+
 def _in_partitions(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {str(value) for value in partitions}
     return [folder for folder in folders if _partition(folder) in wanted]

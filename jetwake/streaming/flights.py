@@ -12,7 +12,7 @@ from jetwake.operators.demand import estimate_capacity, hourly_departures, hourl
 from jetwake.operators.lookup import Lookup
 from jetwake.schemas import DELIVERY_ORDER, FLIGHT_KEY
 from jetwake.sources.merges import accumulate, insert_new
-from jetwake.sources.store import Store, Table
+from jetwake.sources.store import Store, Table, read_table
 from jetwake.streaming.runner import start
 from jetwake.warehouse.staging import enrich
 from jetwake.warehouse.tables import STAGING
@@ -69,7 +69,7 @@ def count_movements(arriving: DataFrame, folder: str, every: str | None = None)
 
 def read_movements(spark: SparkSession, folder: str) -> DataFrame:
     """What ``count_movements`` has counted so far."""
-    return Store(spark, folder).read(MOVEMENTS).drop("day")
+    return read_table(spark, folder, MOVEMENTS).drop("day")
 
 
 def prepare_saturation_watch(history: DataFrame, folder: str) -> None:
@@ -132,7 +132,7 @@ def score_delays(arriving: DataFrame, folder: str, every: str | None = None) ->
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The flights that ``score_delays`` has scored so far."""
-    return Store(spark, folder).read(SCORES).drop("day")
+    return read_table(spark, folder, SCORES).drop("day")
 
 
 def _prepared(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -10,7 +10,7 @@ from jetwake.functions.geo import on_globe
 from jetwake.functions.labels import trimmed_callsign
 from jetwake.operators.spatial import SectorIndex
 from jetwake.sources.merges import accumulate, insert_new, upsert
-from jetwake.sources.store import Store, Table
+from jetwake.sources.store import Store, Table, read_table
 from jetwake.streaming.runner import start
 
 IDENTIFIED = "icao24 IS NOT NULL AND seen IS NOT NULL"
@@ -76,7 +76,7 @@ def track_aircraft(reports: DataFrame, folder: str, every: str | None = None) ->
 
 def read_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``track_aircraft`` keeps."""
-    return Store(spark, folder).read(AIRCRAFT)
+    return read_table(spark, folder, AIRCRAFT)
 
 
 def count_sector_occupancy(
@@ -107,7 +107,7 @@ def count_sector_occupancy(
 
 def read_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``count_sector_occupancy`` keeps."""
-    return Store(spark, folder).read(OCCUPANCY).drop("day")
+    return read_table(spark, folder, OCCUPANCY).drop("day")
 
 
 def monitor_latency(reports: DataFrame, folder: str, every: str | None = None, late_s: float = 60) -> StreamingQuery:
@@ -141,4 +141,4 @@ def monitor_latency(reports: DataFrame, folder: str, every: str | None = None, l
 
 def read_latency(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``monitor_latency`` keeps."""
-    return Store(spark, folder).read(LATENCY).drop("day")
+    return read_table(spark, folder, LATENCY).drop("day")

@@ -19,7 +19,7 @@ from jetwake.functions.geo import km_between, on_globe
 from jetwake.functions.numbers import finite
 from jetwake.operators.cleaning import first_per_key
 from jetwake.sources.merges import cached, compact, partitions_of
-from jetwake.sources.store import Store, Table
+from jetwake.sources.store import Store, Table, read_table
 from jetwake.streaming.positions import IDENTIFIED
 from jetwake.streaming.runner import start
 
@@ -66,7 +66,7 @@ def rebuild_flights(reports: DataFrame, folder: str, every: str | None = None, m
 
 def read_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions that ``rebuild_flights`` keeps."""
-    return Store(spark, folder).read(SESSIONS).drop("day")
+    return read_table(spark, folder, SESSIONS).drop("day")
 
 
 def _absorb(store: Store, batch: DataFrame, max_gap_s: int) -> None:

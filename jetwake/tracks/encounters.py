@@ -40,7 +40,7 @@ def close_encounters(raw: DataFrame, floor_m: float = 3000) -> DataFrame:
     own_block = (f"floor({_cell(axis)} / {width})" for axis, (_, width) in _BLOCKS.items())
     residents, visitors = entries.selectExpr("*", f"xxhash64({', '.join(own_block)}) AS block"), _visits(entries)
     crowded = Lookup(residents.groupBy("block").count().where(f"count > {CROWDED_ENTRIES}").drop("count"), ["block"])
-    if crowded.size:
+    if crowded.size.rows:
         ordinary = (crowded.join(side, _ENTRY, "left_anti") for side in (visitors, residents))
         in_crowds = (crowded.join(side, _ENTRY, "left_semi") for side in (visitors, residents))
         exposed = _near_a_resident(*ordinary, "block").union(_exposed_in_crowds(*in_crowds))

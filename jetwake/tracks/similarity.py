@@ -16,7 +16,7 @@ from jetwake.functions.geo import cartesian, on_globe
 from jetwake.operators.cleaning import clean_with
 from jetwake.operators.trajectory import track_rows
 from jetwake.session import run_together
-from jetwake.sources.scratch import materialize, materialize_measuring
+from jetwake.sources.scratch import materialize, stored_size
 from jetwake.tracks.shape_tree import Boxes, ShapeTree, worthwhile_km
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,7 +44,8 @@ def similar_flights(queries_raw: DataFrame, history_raw: DataFrame, k: int = 3)
     bounding box could improve on it. The sample only steers: all flights are searched.
     """
     spark = queries_raw.sparkSession
-    (queries, _), (history, size) = run_together(spark, partial(_shapes, queries_raw), partial(_shapes, history_raw))
+    queries, history = run_together(spark, partial(_shapes, queries_raw), partial(_shapes, history_raw))
+    size = stored_size(history).rows
     if not size:
         return spark.createDataFrame([], "query_row_id bigint, match_rank int, match_row_id bigint, distance_km double")
 
@@ -71,8 +72,8 @@ def similar_flights(queries_raw: DataFrame, history_raw: DataFrame, k: int = 3)
     )
 
 
-def _shapes(raw: DataFrame) -> tuple[DataFrame, int]:
-    """The flights that have a shape, and their number."""
+def _shapes(raw: DataFrame) -> DataFrame:
+    """The flights that have enough usable track entries for a ``shape``."""
     usable = f"filter({track.entries('latitude', 'longitude')}, it -> {on_globe('it.latitude', 'it.longitude')})"
     places = range(SHAPE_POINTS)
     picks = ", ".join(f"get(usable, int({place} * (array_size(usable) - 1) div {places[-1]}))" for place in places)
@@ -85,7 +86,7 @@ def _shapes(raw: DataFrame) -> tuple[DataFrame, int]:
     shaped = flights.where("picked IS NOT NULL").selectExpr(
         "row_id", "xxhash64(icao24) AS aircraft", f"{shape} AS shape"
     )
-    return materialize_measuring(shaped, "count(*)")
+    return materialize(shaped)
 
 
 def _sample_tree(history: DataFrame, size: int) -> ShapeTree:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from jetwake.functions import exprs
 from jetwake.functions.clock import HOUR, period, period_start
 from jetwake.functions.labels import known
-from jetwake.operators.delay import with_delay
+from jetwake.operators.delay import ROUTE, with_delay
 from jetwake.operators.demand import demand_and_capacity, hourly_departures, hourly_movements
 from jetwake.operators.ordered import EARLIER_ROWS
+from jetwake.schemas import FLIGHT_KEY
 from jetwake.settings import MIN_CAPACITY_HOURS
 from jetwake.sources.scratch import materialize
 
@@ -70,6 +71,7 @@ def allocate_departure_slots(flights: DataFrame) -> DataFrame:
 
 def delay_under_saturation(flights: DataFrame, late_minutes: float = 15) -> DataFrame:
     """The relative delay of each airport's departures in its saturated hours and in its other hours."""
+    flights = materialize(flights.where(known("origin")).selectExpr(*FLIGHT_KEY, *ROUTE, "seconds"))
     per_hour = (
         with_delay(flights)
         .groupBy(*exprs("origin AS airport", f"{period('firstseen', HOUR)} AS hour"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jetwake.functions import exprs
 from jetwake.functions.clock import utc_date
 from jetwake.functions.labels import known
-from jetwake.sources.store import Store, Table
+from jetwake.sources.store import Store, Table, read_table
 
 SKETCHES = Table(
     "aircraft_sketches",
@@ -35,8 +35,7 @@ def store_sketches(flights: DataFrame, folder: str) -> None:
 def distinct_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     """From the stored sketches alone, the aircraft of each airport and day and of the week that ends on that day."""
     return (
-        Store(spark, folder)
-        .read(SKETCHES)
+        read_table(spark, folder, SKETCHES)
         .selectExpr("*", "explode(sequence(0, 6)) AS age")
         .groupBy(*exprs("airport", "date_add(traffic_date, age) AS traffic_date"))
         .agg(

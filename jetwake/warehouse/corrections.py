@@ -13,7 +13,7 @@ from jetwake.schemas import FLIGHT_KEY
 from jetwake.session import run_together
 from jetwake.sources.merges import accumulate, upsert
 from jetwake.sources.scratch import materialize, materialize_measuring
-from jetwake.sources.store import Store, Table
+from jetwake.sources.store import Store, Table, read_table
 from jetwake.warehouse.staging import enrich
 from jetwake.warehouse.tables import STAGING
 
@@ -92,7 +92,7 @@ def restate_demand(delivery: DataFrame, folder: str) -> DataFrame:
 
 def read_demand(spark: SparkSession, folder: str) -> DataFrame:
     """The stored hourly demand as last committed."""
-    return Store(spark, folder).read(DEMAND).drop("day")
+    return read_table(spark, folder, DEMAND).drop("day")
 
 
 def _departures(flights: DataFrame) -> DataFrame:

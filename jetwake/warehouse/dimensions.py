@@ -7,7 +7,7 @@ from jetwake.operators.trajectory import TRACK_ENDS
 from jetwake.sources.merges import insert_new
 from jetwake.sources.store import Store, Table
 from jetwake.warehouse.constraints import enforce
-from jetwake.warehouse.staging import describe
+from jetwake.warehouse.staging import departure_dates, describe
 from jetwake.warehouse.star import airport_dimension, date_dimension, merge_airport_dimensions
 from jetwake.warehouse.tables import AIRPORTS, DATES, FACTS, POSITION_WEIGHTS, STAGING
 
@@ -17,7 +17,7 @@ MERGED = Table("merged_flights", {name: STAGING.columns[name] for name in _MERGE
 
 def load_dates(raw: DataFrame, folder: str, language: str = "es") -> DataFrame:
     """Create or replace the date dimension from raw rows, and return it as stored."""
-    return _publish(_open(raw, folder), DATES, date_dimension(_flights_with_ends(raw), language))
+    return _publish(_open(raw, folder), DATES, date_dimension(departure_dates(raw), language))
 
 
 def load_airports(raw: DataFrame, folder: str) -> DataFrame:

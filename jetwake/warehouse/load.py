@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jetwake.session import run_together
 from jetwake.sources.export import read_export
-from jetwake.sources.scratch import materialize_measuring
+from jetwake.sources.scratch import materialize, materialize_measuring, stored_size
 from jetwake.sources.store import Store
 from jetwake.warehouse import star
 from jetwake.warehouse.constraints import enforce
@@ -44,7 +44,8 @@ def add_delivery(delivery: DataFrame, warehouse_dir: str, language: str = "es")
     day_ids = f"collect_set({star.date_id('fecha_vuelo')})"
     staged, days = materialize_measuring(STAGING.conform(enrich(delivery)), day_ids)
     stored = store.read(FACTS, days)
-    added, count = materialize_measuring(staged.join(stored, list(FACTS.key), "left_anti"), "count(*)")
+    added = materialize(staged.join(stored, list(FACTS.key), "left_anti"))
+    count = stored_size(added).rows
     log.info("Delivery: %d new flights on %d days", count, len(days))
     if not count:
         return 0

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jetwake.functions.clock import utc_date, utc_timestamp
 from jetwake.functions.labels import confidence
-from jetwake.operators.cleaning import clean
+from jetwake.operators.cleaning import clean, valid_rows
 from jetwake.operators.trajectory import track_metrics
 from jetwake.schemas import DELIVERY_ORDER
-from jetwake.sources.store import Store
+from jetwake.sources.store import Store, read_table
 from jetwake.warehouse.tables import STAGING
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,11 @@ def describe(flights: DataFrame) -> DataFrame:
     )
 
 
+def departure_dates(raw: DataFrame) -> DataFrame:
+    """The ``fecha_vuelo`` of every valid raw row. Copies share it, so finding the dates needs no cleaning."""
+    return valid_rows(raw).selectExpr(f"{utc_date('firstseen')} AS fecha_vuelo")
+
+
 def enrich(raw: DataFrame, latest: bool = False) -> DataFrame:
     """The flights of raw rows with all staging columns.
 
@@ -54,4 +59,4 @@ def write_staging(raw: DataFrame, staging_dir: str) -> DataFrame:
 
 def read_staging(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The staged flights as last committed."""
-    return Store(spark, staging_dir).read(STAGING)
+    return read_table(spark, staging_dir, STAGING)

@@ -12,6 +12,7 @@ from jetwake.functions import exprs
 from jetwake.functions.clock import day_name, epoch_seconds, is_weekend
 from jetwake.operators.cleaning import flight_ends
 from jetwake.sources.store import Store
+from jetwake.warehouse.staging import departure_dates, enrich
 from jetwake.warehouse.tables import AIRPORTS, DATES, FACTS, POSITION_WEIGHTS
 
 SERIALS_PER_DAY = 10**11
@@ -66,15 +67,15 @@ class StoredStar(Star):
 
 
 class DerivedStar(Star):
-    """The star schema as views over ``staging.enrich``, to ask a question of an export without loading it."""
+    """The star schema as views over raw rows, to ask a question of an export without loading it."""
 
-    def __init__(self, enriched: DataFrame, language: str = "es"):
-        self._enriched, self._language = enriched, language
-        self.flights = enriched.selectExpr("*", *_calendar("fecha_vuelo", language))
+    def __init__(self, raw: DataFrame, language: str = "es"):
+        self._raw, self._enriched, self._language = raw, enrich(raw), language
+        self.flights = self._enriched.selectExpr("*", *_calendar("fecha_vuelo", language))
 
     @cached_property
     def dates(self) -> DataFrame:
-        return date_dimension(self._enriched, self._language)
+        return date_dimension(departure_dates(self._raw), self._language)
 
     @cached_property
     def airports(self) -> DataFrame:

@@ -33,6 +33,7 @@ def data_dirs(data_dirs, tmp_path_factory):
 
     planted = [flown(row_id, PLANTED_BOWS[row_id % 3]) for row_id in range(90)]
     planted += [flown(DIVERTED, 4), flown(TOO_LOW, 0, top_m=2500), flown(CIRCLING, 0, zigzag=0.17)]
+    planted.append(flight("barely heard", row_id=903, track=flown(903, 0)["track"][::40]))
 
     export = plain.flights(data_dirs["sf0.01"])
     airports = pq.read_table(f"{data_dirs['sf0.01']}/airports.parquet").to_pylist()
@@ -177,7 +178,7 @@ def test_planted_corridors_are_found_across_the_antimeridian(result):
 @pytest.mark.parametrize(("plan", "data"), [("unusual_trajectory_scores", "planted")])
 def test_planted_anomalies_rank_first_for_the_right_reason(result):
     rows = result.to_pandas().set_index("row_id").sort_values("rank")
-    assert rows["rank"].tolist() == list(range(1, 94))
+    assert rows["rank"].tolist() == list(range(1, 95))
     assert rows.score.is_monotonic_decreasing
     assert set(rows.index[:3]) == {DIVERTED, TOO_LOW, CIRCLING}
     assert rows.reason[[TOO_LOW, CIRCLING]].tolist() == ["altitude", "detour"]

@@ -10,8 +10,8 @@ from jetwake.schemas import REQUIRED_EXPORT_COLUMNS
 from jetwake.sources import merges
 from jetwake.sources.export import MissingColumnsError, read_export
 from jetwake.sources.merges import accumulate, insert_new, upsert
-from jetwake.sources.scratch import materialize, scratch_path
-from jetwake.sources.store import Store, Table
+from jetwake.sources.scratch import materialize, scratch_path, stored_size
+from jetwake.sources.store import Store, Table, read_table
 from tests.rows import arrow, flight, values, write_export_file
 
 COUNTS = Table("counts", {"name": "string", "amount": "bigint", "day": "date"}, ("name",), "day")
@@ -53,6 +53,13 @@ def test_an_export_without_files_is_an_error(spark, tmp_path):
             read_export(spark, str(folder))
 
 
+def test_a_file_name_may_not_repeat(spark, tmp_path):
+    for day in (1, 2):
+        write_export_file(tmp_path / f"day={day}" / "part.snappy.parquet", [flight()])
+    with pytest.raises(ValueError, match="repeat a file name"):
+        read_export(spark, str(tmp_path))
+
+
 def test_one_incomplete_file_among_complete_ones_is_an_error(spark, tmp_path):
     write_export_file(tmp_path / "a.snappy.parquet", [flight()])
     write_export_file(tmp_path / "b.snappy.parquet", [], without=["callsign"])
@@ -64,14 +71,15 @@ def test_one_incomplete_file_among_complete_ones_is_an_error(spark, tmp_path):
 def test_writes_are_seen_by_others_only_once_committed(spark, tmp_path, counts):
     writer = Store(spark, tmp_path)
     writer.replace(COUNTS, counts(a=1))
-    assert not Store(spark, tmp_path).has(COUNTS)
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, tmp_path, COUNTS)
     writer.commit()
-    earlier, rival = Store(spark, tmp_path).read(COUNTS), Store(spark, tmp_path)
+    earlier, rival = read_table(spark, tmp_path, COUNTS), Store(spark, tmp_path)
 
     writer.replace(COUNTS, counts(bb=2))
-    assert values(Store(spark, tmp_path).read(COUNTS), "name") == ["a"]
+    assert values(read_table(spark, tmp_path, COUNTS), "name") == ["a"]
     writer.commit()
-    assert values(Store(spark, tmp_path).read(COUNTS), "name") == ["bb"]
+    assert values(read_table(spark, tmp_path, COUNTS), "name") == ["bb"]
     assert values(earlier, "name") == ["a"]
     with pytest.raises(FileExistsError):
         rival.commit()
@@ -107,6 +115,12 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+@pytest.mark.parametrize("files", [1, 12])
+def test_stored_frames_know_their_size(spark, files):
+    size = stored_size(materialize(spark.range(0, 1200, 1, files).selectExpr("xxhash64(id) AS noise")))
+    assert size.rows == 1200 and 8 * 1200 <= size.stored_bytes <= 16 * 1200
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

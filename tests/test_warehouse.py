@@ -17,7 +17,7 @@ from jetwake.warehouse.constraints import IntegrityError, integrity_report
 from jetwake.warehouse.dashboard import PANELS, read_panel, refresh_dashboard
 from jetwake.warehouse.kpis import KPIS, run_kpi
 from jetwake.warehouse.load import add_delivery, load_star, run_batch
-from jetwake.warehouse.staging import enrich, read_staging
+from jetwake.warehouse.staging import read_staging
 from jetwake.warehouse.star import DerivedStar, StoredStar, WarehouseNotBuiltError
 from jetwake.warehouse.summaries import totals_by_file, totals_by_origin
 from tests.comparison import assert_same_rows
@@ -175,7 +175,7 @@ def test_restated_demand_moves_a_flight_and_drops_the_emptied_slot(spark, tmp_pa
 
 
 def test_every_kpi_is_the_same_on_the_stored_and_the_derived_star(spark, loaded):
-    stored, derived = StoredStar(spark, loaded.warehouse), DerivedStar(enrich(read_export(spark, loaded.raw)))
+    stored, derived = StoredStar(spark, loaded.warehouse), DerivedStar(read_export(spark, loaded.raw))
 
     def compare(name: str) -> None:
         answer = run_kpi(name, stored).toArrow()
@@ -209,3 +209,13 @@ def test_the_command_line(spark, loaded, data_dirs, tmp_path, capsys):
 
     main(["--out", str(tmp_path / "answer"), "kpi", "top_airports", loaded.warehouse, "--top", "1"])
     assert pq.read_table(tmp_path / "answer")["codigo_icao"].to_pylist() == ["BBBB"]
+
+
+def test_streamed_and_corrected_flights_reach_the_warehouse_from_staging(spark, loaded, tmp_path):
+    write_export_file(tmp_path / "new" / "day2.snappy.parquet", DELIVERY)
+    main(["stream", "ingest", str(tmp_path / "new"), loaded.staging])
+    assert values(read_staging(spark, loaded.staging).where("icao24 = 'a0'"), "aeropuerto_origen") == ["AAAA"]
+    main(["correct", str(tmp_path / "new"), loaded.staging])
+    main(["rebuild", loaded.staging, loaded.warehouse])
+    delivered = StoredStar(spark, loaded.warehouse).flights.where("archivo_origen LIKE 'day2%'")
+    assert values(delivered, "icao24", "origin") == [("a0", "CCCC"), ("late", "AAAA"), ("next", "NEW1")]
