@@ -7,6 +7,7 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from jetwake.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-_FOOTERS_PER_TASK = 200
+FOOTERS_PER_TASK = 100
 
 
 class MissingColumnsError(ValueError):
@@ -41,11 +42,10 @@ def read_export(
     if len({file.rpartition("/")[2] for file in files}) < len(files):
         raise ValueError(f"Subfolders of {raw_dir} repeat a file name, so their rows could not be told apart")
 
-    footers = _inspect_footers(spark, files, list(columns))
-    found = footers.selectExpr("sum(row_count) AS rows", "min(fault) AS fault").first()
-    if found.fault:
-        raise MissingColumnsError(found.fault)
-    log.info("Extract: %d files with %d rows in %s", len(files), found.rows, raw_dir)
+    row_count, fault = _inspect_footers(spark, files, list(columns))
+    if fault:
+        raise MissingColumnsError(fault)
+    log.info("Extract: %d files with %d rows in %s", len(files), row_count, raw_dir)
     return with_provenance(rows)
 
 
@@ -58,8 +58,11 @@ def with_provenance(file_rows: DataFrame) -> DataFrame:
     )
 
 
-def _inspect_footers(spark: SparkSession, files: list[str], required: list[str]) -> DataFrame:
-    """Each file's row count and what it lacks, read by executors. A scan would fill a missing column with nulls."""
+def _inspect_footers(spark: SparkSession, files: list[str], required: list[str]) -> tuple[int, str | None]:
+    """The files' rows, and what the first incomplete one lacks. A scan would fill a missing column with nulls.
+
+    Executors read the footers, unless there are too few to be worth a job.
+    """
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,5 +74,10 @@ def _inspect_footers(spark: SparkSession, files: list[str], required: list[str])
                 fault = f"{uri} lacks the required columns {', '.join(missing)}" if missing else None
                 yield pa.record_batch({"row_count": [footer.num_rows], "fault": pa.array([fault], pa.string())})
 
-    uris = spark.createDataFrame(pa.table({"uri": files})).coalesce(math.ceil(len(files) / _FOOTERS_PER_TASK))
-    return uris.mapInArrow(inspect, "row_count bigint, fault string")
+    uris = pa.table({"uri": files})
+    if len(files) <= FOOTERS_PER_TASK:
+        found = pa.Table.from_batches(inspect(uris.to_batches()))
+        return pc.sum(found["row_count"]).as_py(), pc.min(found["fault"]).as_py()
+    spread = spark.createDataFrame(uris).repartition(math.ceil(len(files) / FOOTERS_PER_TASK))
+    found = spread.mapInArrow(inspect, "row_count bigint, fault string")
+    return tuple(found.selectExpr("sum(row_count)", "min(fault)").first())

@@ -9,6 +9,7 @@ from jetwake.functions.labels import confidence
 from jetwake.operators.cleaning import clean, valid_rows
 from jetwake.operators.trajectory import track_metrics
 from jetwake.schemas import DELIVERY_ORDER
+from jetwake.session import run_together
 from jetwake.sources.store import Store, read_table
 from jetwake.warehouse.tables import STAGING
 
@@ -51,7 +52,7 @@ def write_staging(raw: DataFrame, staging_dir: str) -> DataFrame:
     staged = store.replace(STAGING, enrich(raw))
     store.commit()
     if log.isEnabledFor(logging.INFO):
-        received, written = raw.count(), staged.count()
+        received, written = run_together(raw.sparkSession, raw.count, staged.count)
         log.info("Cleaning: %d rows in, %d removed", received, received - written)
         log.info("Staging: %d rows written to %s", written, staging_dir)
     return staged

@@ -1,72 +1,91 @@
 """What Spark would do with inputs too large to broadcast."""
 
 import re
+from collections.abc import Iterator
+from functools import partial
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from jetwake.session import run_together
 
+POSITION = {"latitude", "longitude"}
 TRACK_FIELDS_READ = {
     "top_airports": set(),
     "relative_delay": set(),
     "traffic_cube": set(),
+    "overlapping_flights": set(),
+    "hub_connections": set(),
     "track_length_stats": {"latitude"},
-    "airport_dimension_load": {"latitude", "longitude"},
-    "staging_build": {"latitude", "longitude", "altitude"},
-    "unknown_airport_recovery": {"latitude", "longitude", "altitude"},
-    "track_quality_report": {"time", "latitude", "longitude"},
+    "airport_dimension_load": POSITION,
+    "staging_build": POSITION | {"altitude"},
+    "unknown_airport_recovery": POSITION | {"altitude"},
+    "track_quality_report": POSITION | {"time"},
+    "terminal_area_times": POSITION | {"time"},
     "flight_phase_times": {"time", "altitude", "onground"},
     "holding_detection": {"time", "heading", "onground"},
-    "sector_crossings": {"time", "latitude", "longitude", "altitude"},
-    "close_encounters": {"time", "latitude", "longitude", "altitude"},
-    "overlapping_flights": set(),
-    "hub_connections": set(),
+    "track_resample": POSITION | {"time", "altitude"},
+    "sector_crossings": POSITION | {"time", "altitude"},
+    "close_encounters": POSITION | {"time", "altitude"},
+    "destination_prediction": POSITION | {"time", "heading"},
 }
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def nodes(plan) -> Iterator:
+    yield plan
+    for place in range(plan.children().size()):
+        yield from nodes(plan.children().apply(place))
+
+
+def text(plans: list) -> str:
+    return "\n".join(plan.toString() for plan in plans)
 
 
 @pytest.fixture(scope="module")
-def physical_plans(spark, plans, data_dirs) -> dict[str, str]:
+def physical_plans(spark, plans, data_dirs) -> dict[str, list]:
     """For each job the plans of its result and of everything that it writes on the way."""
     sessions = {name: spark.newSession() for name in TRACK_FIELDS_READ}
-    texts, write = {session: [] for session in sessions.values()}, DataFrameWriter.parquet
+    noted, write = {session: [] for session in sessions.values()}, DataFrameWriter.parquet
 
     def note_and_write(writer: DataFrameWriter, path: str) -> None:
-        texts[writer._spark].append(physical_plan(writer._df))
+        noted[writer._spark].append(writer._df._jdf.queryExecution().executedPlan())
         write(writer, path)
 
     def run(name: str) -> None:
         session = sessions[name]
+        session.conf.set("spark.sql.adaptive.enabled", False)
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
         session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
-        texts[session].append(physical_plan(plans[name](session, data_dirs["sf0.001"])))
+        noted[session].append(plans[name](session, data_dirs["sf0.001"])._jdf.queryExecution().executedPlan())
 
     with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
-        run_together(spark, *(lambda name=name: run(name) for name in sessions))
-    return {name: "\n".join(texts[session]) for name, session in sessions.items()}
+        run_together(spark, *(partial(run, name) for name in sessions))
+    return {name: noted[session] for name, session in sessions.items()}
 
 
 @pytest.mark.parametrize("name", TRACK_FIELDS_READ)
 def test_only_the_needed_track_fields_are_read(physical_plans, name):
-    read = re.findall(r"ReadSchema: .*track:array<struct<(.*?)>>", physical_plans[name])
+    read = re.findall(r"ReadSchema: .*track:array<struct<(.*?)>>", text(physical_plans[name]))
     assert set(re.findall(r"(\w+):", ",".join(read))) == TRACK_FIELDS_READ[name]
 
 
+@pytest.mark.parametrize("name", TRACK_FIELDS_READ)
+def test_no_track_enters_a_shuffle(physical_plans, name):
+    shuffles = [node for plan in physical_plans[name] for node in nodes(plan) if node.nodeName() == "Exchange"]
+    assert shuffles and not any("array<" in shuffle.schema().catalogString() for shuffle in shuffles)
+
+
 @pytest.mark.parametrize("name", TRACK_FIELDS_READ)
 def test_no_job_pairs_all_rows_or_leaves_the_jvm(physical_plans, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Arrow", physical_plans[name])
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Arrow", text(physical_plans[name]))
 
 
 def test_copies_are_dropped_before_the_shuffle_and_null_keys_in_the_scan(physical_plans):
-    plan = physical_plans["top_airports"]
+    plan = text(physical_plans["top_airports"])
     assert re.search(r"Exchange hashpartitioning\(icao24.*\n.*WindowGroupLimit.*Partial", plan)
     assert "PushedFilters: [IsNotNull(icao24), IsNotNull(firstseen)" in plan
 
 
 def test_flights_stay_where_they_are_while_route_baselines_are_few(physical_plans):
-    assert re.search(r"BroadcastHashJoin \[origin", physical_plans["relative_delay"])
+    assert re.search(r"BroadcastHashJoin \[origin", text(physical_plans["relative_delay"]))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from jetwake.schemas import REQUIRED_EXPORT_COLUMNS
-from jetwake.sources import merges
+from jetwake.sources import export, merges
 from jetwake.sources.export import MissingColumnsError, read_export
 from jetwake.sources.merges import accumulate, insert_new, upsert
 from jetwake.sources.scratch import materialize, scratch_path, stored_size
@@ -28,6 +28,12 @@ def counts(spark):
     return rows
 
 
+@pytest.fixture(params=[1, 100], ids=["many files", "few files"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(export, "FOOTERS_PER_TASK", request.param)
+
+
+@pytest.mark.usefixtures("either_way")
 def test_export_files_are_read_by_name_whatever_their_layout(spark, tmp_path, caplog):
     write_export_file(tmp_path / "b c+1%.snappy.parquet", [flight("b0"), flight("b1")], without=["serials"])
     write_export_file(tmp_path / "ignored.parquet", [flight("no")], without=["track"])
@@ -60,6 +66,7 @@ def test_a_file_name_may_not_repeat(spark, tmp_path):
         read_export(spark, str(tmp_path))
 
 
+@pytest.mark.usefixtures("either_way")
 def test_one_incomplete_file_among_complete_ones_is_an_error(spark, tmp_path):
     write_export_file(tmp_path / "a.snappy.parquet", [flight()])
     write_export_file(tmp_path / "b.snappy.parquet", [], without=["callsign"])
