@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from jetwake.functions.geo import on_globe
 from jetwake.functions.numbers import finite
 
-TRACK_LENGTH = "coalesce(array_size(track.latitude), 0)"
+
+def length(counting: str = "onground") -> str:
+    """The number of entries, 0 without a track. Any field tells it: the smallest, or one that is read anyway."""
+    return f"coalesce(array_size(track.{counting}), 0)"
 
 
 def first_listed(field: str) -> str:

@@ -65,7 +65,7 @@ def track_metrics(raw: DataFrame, identity: Sequence[str] = ("row_id",)) -> Data
     arrays = track_rows(raw).selectExpr(
         *identity,
         *(f"{position} AS {name}" for name, position in TRACK_ENDS.items()),
-        f"{track.TRACK_LENGTH} AS entries",
+        f"{track.length('latitude')} AS entries",
         "track.latitude AS lat",
         "track.longitude AS lon",
         "track.altitude AS altitude",

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from jetwake.functions import exprs, track
 from jetwake.functions.clock import utc_timestamp
@@ -37,7 +37,7 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def track_length_stats(raw: DataFrame) -> DataFrame:
     """Exact summary statistics of the entries per track. The quantiles keep one counter per distinct length."""
     quantiles = "percentile(length, array(0.25, 0.5, 0.75, 0.99))"
-    return raw.selectExpr(f"{track.TRACK_LENGTH} AS length").selectExpr(
+    return raw.selectExpr(f"{track.length()} AS length").selectExpr(
         "count(*) AS filas",
         "avg(length) AS media",
         "stddev_samp(length) AS desviacion",
@@ -49,7 +49,7 @@ def track_length_stats(raw: DataFrame) -> DataFrame:
 
 def track_length_histogram(raw: DataFrame, bins: int = 50, clip_quantile: float = 0.99) -> DataFrame:
     """The distribution of entries per track."""
-    return histogram(raw, track.TRACK_LENGTH, bins, clip_quantile)
+    return histogram(raw, track.length(), bins, clip_quantile)
 
 
 def duration_histogram(flights: DataFrame, bins: int = 50, clip_quantile: float = 0.99) -> DataFrame:
@@ -60,7 +60,7 @@ def duration_histogram(flights: DataFrame, bins: int = 50, clip_quantile: float
 def example_trajectory(raw: DataFrame, longer_than: int = 50) -> DataFrame:
     """The entries, in list order, of the first delivered track with more than ``longer_than`` of them."""
     return (
-        _first_delivered(raw, raw.where(f"{track.TRACK_LENGTH} > {longer_than}"), 1)
+        _first_delivered(raw, raw.where(f"{track.length()} > {longer_than}"), 1)
         .selectExpr("*", f"posexplode({track.entries('latitude', 'longitude')}) AS (punto, entry)")
         .selectExpr(
             "row_id",
@@ -113,5 +113,6 @@ def _narrowest(field: StructField) -> str:
     """A list of structs is null exactly if the list of one of its fields is, and that is far less to read."""
     kind = field.dataType
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-        return f"`{field.name}`.`{kind.elementType.names[0]}`"
+        flags_first = sorted(kind.elementType, key=lambda inner: inner.dataType != BooleanType())
+        return f"`{field.name}`.`{flags_first[0].name}`"
     return f"`{field.name}`"

@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame
 from jetwake.functions import exprs, track
 from jetwake.functions.geo import km_between, wrap_degrees
 from jetwake.functions.numbers import double, is_finite
-from jetwake.operators.cleaning import clean_with, of_flights
+from jetwake.operators.cleaning import of_flights
 from jetwake.operators.trajectory import track_legs, track_metrics, track_rows
 from jetwake.settings import JUMP_KMH
 
-_PHASES = {"G": "ground_s", "C": "climb_s", "L": "level_s", "D": "descent_s"}
-
 
 def trajectory_metrics(raw: DataFrame) -> DataFrame:
     """Each flight's point count, travelled and direct distance, altitude figures and end positions."""
@@ -23,7 +21,7 @@ def quality_report(raw: DataFrame, gap_s: int = 600, jump_kmh: float = JUMP_KMH)
     legs = track_legs(
         raw,
         carry=[
-            f"{track.TRACK_LENGTH} AS entries",
+            f"{track.length('time')} AS entries",
             f"coalesce(array_size(filter({steps_back}, back -> back)), 0) AS backward_steps",
         ],
     ).selectExpr("*", "bigint(next.time) - point.time AS seconds", f"{km_between('point', 'next')} AS km")
@@ -44,33 +42,41 @@ def quality_report(raw: DataFrame, gap_s: int = 600, jump_kmh: float = JUMP_KMH)
 def phase_times(raw: DataFrame, level_m_per_s: float = 1.5) -> DataFrame:
     """Each flight's seconds on the ground, climbing, level and descending, and its level-offs on the way down.
 
-    The legs spell a word with one letter per phase, in which a level-off is a run of L between two D.
+    Only the samples at which the phase changes are shuffled. The last sample is one of them, and has no phase.
     """
-    rate = "(b.altitude - a.altitude) / (bigint(b.time) - a.time)"
-    phase = f"""CASE WHEN a.onground AND b.onground THEN 'G'
-                     WHEN {rate} > {double(level_m_per_s)} THEN 'C'
-                     WHEN {rate} < {double(-level_m_per_s)} THEN 'D'
-                     WHEN b IS NOT NULL THEN 'L' END"""
-    leg = f"struct({phase} AS phase, bigint(b.time) - a.time AS seconds)"
-    with_legs = (
+
+    def phase(start: str, end: str) -> str:
+        rate = f"({end}.altitude - {start}.altitude) / (bigint({end}.time) - {start}.time)"
+        return f"""CASE WHEN {start} IS NULL OR {end} IS NULL THEN NULL
+                        WHEN {start}.onground AND {end}.onground THEN 'ground'
+                        WHEN {rate} > {double(level_m_per_s)} THEN 'climb'
+                        WHEN {rate} < {double(-level_m_per_s)} THEN 'descent'
+                        ELSE 'level' END"""
+
+    with_neighbours = f"arrays_zip(array_prepend(samples, NULL), samples, {track.successors('samples')})"
+    in_order = "OVER (PARTITION BY row_id ORDER BY time)"
+    runs = (
         track_rows(raw)
-        .selectExpr("*", f"{track.timeline(['altitude', 'onground'], is_finite('entry.altitude'))} AS samples")
-        .selectExpr("*", f"zip_with(samples, {track.successors('samples')}, (a, b) -> {leg}) AS legs")
-    )
-    flights = clean_with(
-        with_legs,
-        "array_size(legs) AS sample_count",
-        *(
-            f"aggregate(legs, 0L, (total, leg) -> if(leg.phase = '{letter}', total + leg.seconds, total)) AS {name}"
-            for letter, name in _PHASES.items()
-        ),
-        "regexp_count(array_join(legs.phase, ''), 'DL+(?=D)') AS level_offs",
+        .selectExpr("row_id", f"{track.timeline(['altitude', 'onground'], is_finite('entry.altitude'))} AS samples")
+        .selectExpr("row_id", f"inline({with_neighbours}) AS (previous, sample, next)")
+        .where(f"{phase('previous', 'sample')} IS DISTINCT FROM {phase('sample', 'next')}")
+        .selectExpr("row_id", "bigint(sample.time) AS time", f"{phase('sample', 'next')} AS phase")
+        .selectExpr(
+            "*",
+            f"lead(time) {in_order} - time AS seconds",
+            f"lag(phase) {in_order} = 'descent' AND lead(phase) {in_order} = 'descent' AS between_descents",
+        )
     )
-    return flights.where("sample_count >= 2").selectExpr("row_id", *_PHASES.values(), "level_offs")
+    per_row = runs.where("phase IS NOT NULL").groupBy("row_id")
+    totals = (f"sum(if(phase = '{name}', seconds, 0)) AS {name}_s" for name in ("ground", "climb", "level", "descent"))
+    level_offs = "int(count_if(phase = 'level' AND between_descents)) AS level_offs"
+    return of_flights(per_row.agg(*exprs(*totals, level_offs)), raw)
 
 
 def detect_holding(raw: DataFrame, circle_degrees: float = 330, within_s: int = 420) -> DataFrame:
     """The flights that turn through nearly a full circle in a short time, as they do when made to wait to land."""
+    # Between headings less than a half turn apart, the turns never add up to more than their difference.
+    may_circle = f"array_max(track.heading) >= array_min(track.heading) + {double(min(circle_degrees, 180))}"
     airborne = track.timeline(["heading", "onground"], "entry.heading BETWEEN 0 AND 360 AND entry.onground IS NOT TRUE")
     turn = wrap_degrees("(double(sample.heading) - get(samples, place - 1).heading)")
     turns = f"transform(samples, (sample, place) -> struct(sample.time, coalesce({turn}, 0) AS turn))"
@@ -83,7 +89,7 @@ def detect_holding(raw: DataFrame, circle_degrees: float = 330, within_s: int =
     recent = f"(PARTITION BY row_id ORDER BY second RANGE BETWEEN {within_s} PRECEDING AND CURRENT ROW)"
     closings = (
         track_rows(raw)
-        .selectExpr("row_id", f"{airborne} AS samples")
+        .selectExpr("row_id", f"if({may_circle}, {airborne}, NULL) AS samples")
         .selectExpr("row_id", f"{turns} AS turns")
         .selectExpr("row_id", f"inline(if({swings_far}, turns, NULL))")
         .selectExpr("*", "bigint(time) AS second")

@@ -17,7 +17,8 @@ TRACK_FIELDS_READ = {
     "traffic_cube": set(),
     "overlapping_flights": set(),
     "hub_connections": set(),
-    "track_length_stats": {"latitude"},
+    "track_length_stats": {"onground"},
+    "null_profile": {"onground"},
     "airport_dimension_load": POSITION,
     "staging_build": POSITION | {"altitude"},
     "unknown_airport_recovery": POSITION | {"altitude"},
