@@ -18,6 +18,9 @@ _HABITS = {"by_operator": "operator", "by_aircraft": "icao24", "by_service": "fl
 _FEATURES = [*_HABITS, "inbound", "route_variation", "route_novelty", "weekend"]
 _INBOUND_WINDOW_S = 8 * HOUR
 
+# The weights are pulled towards zero with a fixed force, which matters only while the training flights are few.
+_PRIOR_FLIGHTS = 10
+
 
 def predict_slow_flights(flights: DataFrame, airports: DataFrame, cutoff: date) -> DataFrame:
     """For the flights from ``cutoff`` on whose route has a training baseline: were they ``slow``, and how likely so.
@@ -37,7 +40,7 @@ def predict_slow_flights(flights: DataFrame, airports: DataFrame, cutoff: date)
             "row_id", "training", "slow", "double(slow) AS label", *_FEATURES
         )
     )
-    log_odds = fit_linear(LogisticRegression(regParam=1e-3, tol=1e-4), features, _FEATURES)
+    log_odds = fit_linear(LogisticRegression(regParam=_PRIOR_FLIGHTS / trained_on, tol=1e-4), features, _FEATURES)
     return features.where("NOT training").selectExpr("row_id", "slow", f"1 / (1 + exp(-{log_odds})) AS probability")
 
 

@@ -150,4 +150,16 @@ entries_in_sectors AS (
     WHERE longitude < (b_lon - a_lon) * (latitude - a_lat) / (b_lat - a_lat) + a_lon
     GROUP BY ALL HAVING count(*) % 2 = 1
 ),
+crossings AS (
+    SELECT row_id, sector_id, min(time) AS entry_time, max(time) AS exit_time, count(*)::INT AS points
+    FROM (
+        SELECT *, step - row_number() OVER (PARTITION BY row_id, sector_id ORDER BY step) AS run
+        FROM (
+            SELECT row_id, place, row_number() OVER (PARTITION BY row_id ORDER BY time) AS step
+            FROM points WHERE altitude IS NOT NULL
+        )
+        JOIN entries_in_sectors USING (row_id, place)
+    )
+    GROUP BY row_id, sector_id, run
+),
 reports AS (SELECT DISTINCT ON (report_id) * FROM position_reports)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jetwake.sources.datasets import airports, new_flights, raw_flights, sectors
-from jetwake.tracks import airspace, behaviour, encounters, resample, similarity, simplify, terminal
+from jetwake.tracks import airspace, behaviour, encounters, resample, similarity, simplify, terminal, winds
 
 
 def trajectory_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,18 @@ def arrival_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directions from which each airport's arrivals come."""
     passages = terminal.terminal_passages(raw_flights(spark, data_dir), airports(spark, data_dir))
     return terminal.arrival_directions(passages)
+
+
+def sector_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most flights in each sector at once, day by day."""
+    return airspace.sector_peak_occupancy(sector_crossings(spark, data_dir))
+
+
+def continuous_descent_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each airport's arrivals that descend without levelling off."""
+    return behaviour.continuous_descents(raw_flights(spark, data_dir))
+
+
+def cruise_wind_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean wind at cruising height on a five-degree grid, from ground speeds and courses."""
+    return winds.cruise_winds(raw_flights(spark, data_dir))

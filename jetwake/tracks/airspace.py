@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetwake.functions import exprs, track
-from jetwake.functions.clock import HOUR, period, period_start
+from jetwake.functions.clock import DAY, HOUR, day_date, period, period_start, utc_timestamp
 from jetwake.functions.numbers import is_finite
 from jetwake.operators.cleaning import of_flights
 from jetwake.operators.demand import estimate_capacity
@@ -101,6 +101,35 @@ def sector_handovers(raw: DataFrame, sectors: DataFrame) -> DataFrame:
     )
 
 
+def sector_peak_occupancy(crossings: DataFrame) -> DataFrame:
+    """From ``sector_crossings``, the most flights in each sector at once on each day, and when that first happened.
+
+    Controllers' workload follows this count more closely than the hourly one. Crossings are cut at midnight and their
+    ends are counted per second, so each day of a sector is swept on its own.
+    """
+    days = f"sequence({period('entry_time', DAY)}, {period('exit_time', DAY)})"
+    enters, has_left = f"greatest(entry_time, day * {DAY})", f"least(exit_time + 1L, (day + 1) * {DAY})"
+    return (
+        crossings.selectExpr("*", f"explode({days}) AS day")
+        .selectExpr("sector_id", "day", f"stack(2, {enters}, 1, {has_left}, -1) AS (second, change)")
+        .groupBy("sector_id", "day", "second")
+        .agg(F.expr("sum(change) AS change"))
+        .selectExpr("*", "sum(change) OVER (PARTITION BY sector_id, day ORDER BY second) AS inside")
+        .groupBy("sector_id", "day")
+        .agg(
+            F.expr("max(struct(inside, -second AS earliness)) AS peak"),
+            F.expr(f"sum(change * (day * {DAY} - second)) AS flight_s"),
+        )
+        .selectExpr(
+            "sector_id",
+            f"{day_date('day')} AS traffic_date",
+            "peak.inside AS peak_flights",
+            f"{utc_timestamp('-peak.earliness')} AS peak_time",
+            "flight_s",
+        )
+    )
+
+
 def sector_saturation(raw: DataFrame, sectors: DataFrame) -> DataFrame:
     """The distinct flights in each sector and clock hour, against a capacity estimated as for airports."""
     entries = (

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 
 from jetwake.functions import exprs, track
 from jetwake.functions.geo import km_between, wrap_degrees
+from jetwake.functions.labels import known
 from jetwake.functions.numbers import double, is_finite
 from jetwake.operators.cleaning import of_flights
 from jetwake.operators.trajectory import track_legs, track_metrics, track_rows
 from jetwake.settings import JUMP_KMH
 
+# A flight that climbs or sinks no faster than this is level.
+LEVEL_M_PER_S = 1.5
+
 
 def trajectory_metrics(raw: DataFrame) -> DataFrame:
     """Each flight's point count, travelled and direct distance, altitude figures and end positions."""
@@ -39,38 +43,25 @@ def quality_report(raw: DataFrame, gap_s: int = 600, jump_kmh: float = JUMP_KMH)
     return of_flights(per_row, raw)
 
 
-def phase_times(raw: DataFrame, level_m_per_s: float = 1.5) -> DataFrame:
-    """Each flight's seconds on the ground, climbing, level and descending, and its level-offs on the way down.
+def phase_times(raw: DataFrame, level_m_per_s: float = LEVEL_M_PER_S) -> DataFrame:
+    """Each flight's seconds on the ground, climbing, level and descending, and its level-offs on the way down."""
+    return of_flights(_phases(raw, level_m_per_s), raw)
 
-    Only the samples at which the phase changes are shuffled. The last sample is one of them, and has no phase.
-    """
 
-    def phase(start: str, end: str) -> str:
-        rate = f"({end}.altitude - {start}.altitude) / (bigint({end}.time) - {start}.time)"
-        return f"""CASE WHEN {start} IS NULL OR {end} IS NULL THEN NULL
-                        WHEN {start}.onground AND {end}.onground THEN 'ground'
-                        WHEN {rate} > {double(level_m_per_s)} THEN 'climb'
-                        WHEN {rate} < {double(-level_m_per_s)} THEN 'descent'
-                        ELSE 'level' END"""
-
-    with_neighbours = f"arrays_zip(array_prepend(samples, NULL), samples, {track.successors('samples')})"
-    in_order = "OVER (PARTITION BY row_id ORDER BY time)"
-    runs = (
-        track_rows(raw)
-        .selectExpr("row_id", f"{track.timeline(['altitude', 'onground'], is_finite('entry.altitude'))} AS samples")
-        .selectExpr("row_id", f"inline({with_neighbours}) AS (previous, sample, next)")
-        .where(f"{phase('previous', 'sample')} IS DISTINCT FROM {phase('sample', 'next')}")
-        .selectExpr("row_id", "bigint(sample.time) AS time", f"{phase('sample', 'next')} AS phase")
-        .selectExpr(
-            "*",
-            f"lead(time) {in_order} - time AS seconds",
-            f"lag(phase) {in_order} = 'descent' AND lead(phase) {in_order} = 'descent' AS between_descents",
+def continuous_descents(raw: DataFrame) -> DataFrame:
+    """How many of each known airport's descending arrivals came down without levelling off, which saves fuel."""
+    descending = of_flights(_phases(raw, LEVEL_M_PER_S).where("descent_s > 0"), raw, "destination AS airport")
+    return (
+        descending.where(known("airport"))
+        .groupBy("airport")
+        .agg(
+            *exprs(
+                "count(*) AS arrivals",
+                "count_if(level_offs = 0) / count(*) AS continuous_share",
+                "avg(level_offs) AS mean_level_offs",
+            )
         )
     )
-    per_row = runs.where("phase IS NOT NULL").groupBy("row_id")
-    totals = (f"sum(if(phase = '{name}', seconds, 0)) AS {name}_s" for name in ("ground", "climb", "level", "descent"))
-    level_offs = "int(count_if(phase = 'level' AND between_descents)) AS level_offs"
-    return of_flights(per_row.agg(*exprs(*totals, level_offs)), raw)
 
 
 def detect_holding(raw: DataFrame, circle_degrees: float = 330, within_s: int = 420) -> DataFrame:
@@ -102,3 +93,34 @@ def detect_holding(raw: DataFrame, circle_degrees: float = 330, within_s: int =
     return of_flights(closings, raw, "destination").selectExpr(
         "row_id", "destination", "closing_samples", "first_closed", "last_closed"
     )
+
+
+def _phases(raw: DataFrame, level_m_per_s: float) -> DataFrame:
+    """Only the samples at which the phase changes are shuffled. The last sample is one of them, and has no phase."""
+
+    def phase(start: str, end: str) -> str:
+        rate = f"({end}.altitude - {start}.altitude) / (bigint({end}.time) - {start}.time)"
+        return f"""CASE WHEN {start} IS NULL OR {end} IS NULL THEN NULL
+                        WHEN {start}.onground AND {end}.onground THEN 'ground'
+                        WHEN {rate} > {double(level_m_per_s)} THEN 'climb'
+                        WHEN {rate} < {double(-level_m_per_s)} THEN 'descent'
+                        ELSE 'level' END"""
+
+    with_neighbours = f"arrays_zip(array_prepend(samples, NULL), samples, {track.successors('samples')})"
+    in_order = "OVER (PARTITION BY row_id ORDER BY time)"
+    runs = (
+        track_rows(raw)
+        .selectExpr("row_id", f"{track.timeline(['altitude', 'onground'], is_finite('entry.altitude'))} AS samples")
+        .selectExpr("row_id", f"inline({with_neighbours}) AS (previous, sample, next)")
+        .where(f"{phase('previous', 'sample')} IS DISTINCT FROM {phase('sample', 'next')}")
+        .selectExpr("row_id", "bigint(sample.time) AS time", f"{phase('sample', 'next')} AS phase")
+        .selectExpr(
+            "*",
+            f"lead(time) {in_order} - time AS seconds",
+            f"lag(phase) {in_order} = 'descent' AND lead(phase) {in_order} = 'descent' AS between_descents",
+        )
+    )
+    per_row = runs.where("phase IS NOT NULL").groupBy("row_id")
+    totals = (f"sum(if(phase = '{name}', seconds, 0)) AS {name}_s" for name in ("ground", "climb", "level", "descent"))
+    level_offs = "int(count_if(phase = 'level' AND between_descents)) AS level_offs"
+    return per_row.agg(*exprs(*totals, level_offs))

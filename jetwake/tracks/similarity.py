@@ -19,6 +19,7 @@ from jetwake.session import run_together
 from jetwake.sources.scratch import materialize, stored_size
 from jetwake.tracks.shape_tree import Boxes, ShapeTree, worthwhile_km
 
+# Executors receive the functions below with the task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHAPE_POINTS = 5
@@ -56,7 +57,8 @@ def similar_flights(queries_raw: DataFrame, history_raw: DataFrame, k: int = 3)
     route = partial(_route, guide, _block_boxes(blocks, depth), depth, k)
     probes = materialize(queries.mapInArrow(route, f"{_SHAPED}, limit_km double, block bigint"))
 
-    # A block that many queries probe is searched by several tasks, each with a copy of it.
+    # A block that many queries probe is searched by several tasks, each with a copy of it. The broadcast has
+    # one row per block.
     shards = F.broadcast(probes.groupBy("block").agg(F.expr(f"ceil(count(*) / {PROBES_PER_TASK}) AS shards")))
     asking = probes.join(shards, "block").selectExpr(*probes.columns, "pmod(xxhash64(row_id), shards) AS shard")
     searched = blocks.join(shards, "block").selectExpr(*blocks.columns, "explode(sequence(0L, shards - 1)) AS shard")
@@ -116,13 +118,14 @@ def _route(
 ) -> Iterator[pa.RecordBatch]:
     """Each query once for its own block, the blocks of its first answer, and the blocks that could improve on that."""
     for queries in (part for batch in batches for part in _in_parts(batch)):
-        found, km = guide.nearest(_matrix(queries), queries["aircraft"].to_numpy(), k)
-        asking, block, _ = boxes.within(_matrix(queries), worthwhile_km(km[:, -1]))
-        everyone = np.arange(len(queries))
-        certain = guide.branch_of(np.concatenate([_untied(queries), guide.shapes[found.ravel()]]), depth)
-        pairs = np.unique([np.concatenate([asking, everyone, everyone.repeat(k)]), np.append(block, certain)], axis=1)
+        shapes, everyone = _matrix(queries), np.arange(len(queries))
+        found, km = guide.nearest(shapes, queries["aircraft"].to_numpy(), k)
+        own = everyone, guide.branch_of(_untied(queries), depth)
+        of_first_answer = everyone.repeat(k), guide.branch_of(guide.shapes[found.ravel()], depth)
+        promising = boxes.within(shapes, worthwhile_km(km[:, -1]))[:2]
+        asking, block = np.unique(np.hstack([own, of_first_answer, promising]), axis=1)
         limited = queries.append_column("limit_km", pa.array(km[:, -1] + 2 * _JITTER_KM))
-        yield limited.take(pairs[0]).append_column("block", pa.array(pairs[1]))
+        yield limited.take(asking).append_column("block", pa.array(block))
 
 
 def _search(probes: pa.Table, block: pa.Table, k: int) -> pa.Table:

@@ -1,10 +1 @@
-WITH numbered AS (
-    SELECT row_id, place, row_number() OVER (PARTITION BY row_id ORDER BY time) AS step
-    FROM points WHERE altitude IS NOT NULL
-)
-SELECT row_id, sector_id, min(time) AS entry_time, max(time) AS exit_time, count(*)::INT AS points
-FROM (
-    SELECT *, step - row_number() OVER (PARTITION BY row_id, sector_id ORDER BY step) AS run
-    FROM numbered JOIN entries_in_sectors USING (row_id, place)
-)
-GROUP BY row_id, sector_id, run
+SELECT row_id, sector_id, entry_time, exit_time, points FROM crossings

@@ -97,7 +97,7 @@ def delay_under_saturation(flights: DataFrame, late_minutes: float = 15) -> Data
 
 
 def capacity_envelope(flights: DataFrame, min_hours: int = MIN_CAPACITY_HOURS) -> DataFrame:
-    """The mixes of hourly arrivals and departures at each airport that no other hour has matched and beaten.
+    """The mixes of hourly arrivals and departures at each airport that no hour with at least as many of both beats.
 
     Arrivals and departures share the runways, so capacity is a trade-off curve rather than one number (Gilbo, 1993).
     """
