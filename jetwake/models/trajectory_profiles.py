@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from jetwake.functions import exprs, track
 from jetwake.functions.geo import bearing, haversine_km, km_between, short_way
-from jetwake.functions.numbers import double, is_finite
+from jetwake.functions.numbers import array_mean, double, is_finite
 from jetwake.operators.cleaning import of_flights
 from jetwake.operators.trajectory import track_rows
 from jetwake.settings import EARTH_RADIUS_KM, JUMP_KMH
@@ -25,23 +25,21 @@ def trajectory_profiles(raw: DataFrame) -> DataFrame:
     overlaps a station; ``observed`` is false for a station that mostly lies in gaps of coverage. ``detour`` is the
     extra distance flown as a share of the length. Impossible jumps in position or height are skipped.
     """
-    radius, to_station = double(EARTH_RADIUS_KM), ("from_lat", "from_lon", "latitude", "longitude")
-    angle_off = f"radians({bearing(*to_station)} - {bearing(*_DIRECT_LINE)})"
+    radius, to_station = double(EARTH_RADIUS_KM), ("from_lat", "from_lon", "it.latitude", "it.longitude")
+    angle_off = f"radians({bearing(*to_station)} - direct_course)"
     aside_km = f"{radius} * asin(sin({haversine_km(*to_station)} / {radius}) * sin({angle_off}))"
-    observed = (f"bool_or(station = {place} AND heard >= 0.5)" for place in range(STATIONS))
     profiles = (
         _station_means(_leg_parts(raw))
-        .selectExpr("*", f"{haversine_km(*_DIRECT_LINE)} AS direct_km", f"{aside_km} AS aside_km")
+        .selectExpr("*", f"{haversine_km(*_DIRECT_LINE)} AS direct_km", f"{bearing(*_DIRECT_LINE)} AS direct_course")
         .selectExpr("*", f"greatest(direct_km, {_MIN_LENGTH_KM}) AS length_km")
-        .groupBy("row_id")
-        .agg(
-            *exprs(
-                "max(length_km) AS length_km",
-                "greatest(sum(km) - max(direct_km), 0) / max(length_km) AS detour",
-                f"{_per_station('100 * aside_km / length_km')} AS offsets",
-                f"{_per_station('altitude')} AS altitudes",
-                f"array({', '.join(observed)}) AS observed",
-            )
+        .selectExpr("*", f"transform(stations, it -> 100 * {aside_km} / length_km) AS offsets")
+        .selectExpr(
+            "row_id",
+            "length_km",
+            "greatest(km - direct_km, 0) / length_km AS detour",
+            f"{_filled('offsets')} AS offsets",
+            f"{_filled('stations.altitude')} AS altitudes",
+            "stations.observed AS observed",
         )
     )
     return of_flights(profiles, raw, "origin", "destination", "callsign")
@@ -83,17 +81,29 @@ def _station_means(parts: DataFrame) -> DataFrame:
         "altitude": "point.altitude + along * (next.altitude - point.altitude)",
     }
     line = ("opening.latitude", "opening.longitude", "closing.latitude", "closing.longitude")
-    return parts.groupBy("row_id", "station").agg(
-        *exprs(
-            *(f"max({value}) AS {name}" for name, value in zip(_DIRECT_LINE, line)),
-            *(f"sum(weight * ({value})) / sum(weight) AS {name}" for name, value in middle.items()),
-            "sum(km * weight / (ends - begins)) AS km",
-            f"sum(if(seconds <= {_LONGEST_OBSERVED_LEG_S}, weight, 0)) AS heard",
+
+    def station(place: int) -> str:
+        there = f"FILTER (WHERE station = {place})"
+        means = (f"sum(weighted_{name}) {there} / sum(weight) {there} AS {name}" for name in middle)
+        return f"struct({', '.join(means)}, coalesce(sum(heard) {there} >= 0.5, false) AS observed)"
+
+    return (
+        parts.selectExpr(
+            "*",
+            *(f"weight * ({value}) AS weighted_{name}" for name, value in middle.items()),
+            f"if(seconds <= {_LONGEST_OBSERVED_LEG_S}, weight, 0) AS heard",
+        )
+        .groupBy("row_id")
+        .agg(
+            *exprs(
+                *(f"max({value}) AS {name}" for name, value in zip(_DIRECT_LINE, line)),
+                "sum(km * weight / (ends - begins)) AS km",
+                f"array({', '.join(map(station, range(STATIONS)))}) AS stations",
+            )
         )
     )
 
 
-def _per_station(value: str) -> str:
-    """The value at each station. A station that holds only jumps gets the flight's mean."""
-    filled = (f"coalesce(max(if(station = {place}, {value}, NULL)), avg({value}))" for place in range(STATIONS))
-    return f"array({', '.join(filled)})"
+def _filled(values: str) -> str:
+    """A station that holds only jumps has no value, and gets the mean of the flight's others."""
+    return f"transform({values}, own -> coalesce(own, {array_mean(f'array_compact({values})')}))"

@@ -1,6 +1,7 @@
 """Aircraft observed close to each other."""
 
 import math
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,17 @@ from jetwake.sources.scratch import materialize
 
 # Two entries are close within five nautical miles, about a thousand feet and half a minute.
 CLOSE_KM, CLOSE_M, CLOSE_S = 9.26, 300, 30
-CROWDED_ENTRIES = 1024
+CROWDED_ENTRIES = 4096
 
 _CHORD_KM = 2 * EARTH_RADIUS_KM * math.sin(CLOSE_KM / (2 * EARTH_RADIUS_KM))
+_REACH = {"time": CLOSE_S, "altitude": CLOSE_M, **dict.fromkeys("xyz", _CHORD_KM)}
 
-# Cells are so small that any two entries in one are close; 1.75 is a little more than the diagonal of a unit cube.
-_CELL_SIDES = {"time": CLOSE_S + 1, "altitude": CLOSE_M, **dict.fromkeys("xyz", _CHORD_KM / 1.75)}
-
-# For each axis that blocks divide: how many cells away a close entry can be, and how many cells make a block.
-_BLOCKS = {"time": (1, 10), "x": (2, 24), "y": (2, 24), "z": (2, 24)}
-_ENTRY = ("row_id", "time")
+# The sides of three grids. Rooms divide blocks evenly. Cells are so small that any two entries in one are close:
+# 1.75 is a little more than the diagonal of a unit cube.
+_BLOCK = {"time": 360, **dict.fromkeys("xyz", 120)}
+_ROOM = {"time": 120, "altitude": 1500, **dict.fromkeys("xyz", 60)}
+_CELL = {"time": CLOSE_S + 1, "altitude": CLOSE_M, **dict.fromkeys("xyz", _CHORD_KM / 1.75)}
+_ENTRY = ("row_id", "icao24", "time")
 
 
 def close_encounters(raw: DataFrame, floor_m: float = 3000) -> DataFrame:
@@ -37,15 +39,15 @@ def close_encounters(raw: DataFrame, floor_m: float = 3000) -> DataFrame:
     is settled cell by cell. Both ways are exact.
     """
     entries = _entries_above(raw, floor_m)
-    own_block = (f"floor({_cell(axis)} / {width})" for axis, (_, width) in _BLOCKS.items())
-    residents, visitors = entries.selectExpr("*", f"xxhash64({', '.join(own_block)}) AS block"), _visits(entries)
+    residents = entries.selectExpr("*", f"{_key(_indexes(_BLOCK))} AS block")
+    visitors = _visits(entries, "block", _BLOCK)
     crowded = Lookup(residents.groupBy("block").count().where(f"count > {CROWDED_ENTRIES}").drop("count"), ["block"])
     if crowded.size.rows:
         ordinary = (crowded.join(side, _ENTRY, "left_anti") for side in (visitors, residents))
         in_crowds = (crowded.join(side, _ENTRY, "left_semi") for side in (visitors, residents))
-        exposed = _near_a_resident(*ordinary, "block").union(_exposed_in_crowds(*in_crowds))
+        exposed = _near_a_resident(*ordinary, ["block"]).union(_exposed_in_crowds(*in_crowds))
     else:
-        exposed = _near_a_resident(visitors, residents, "block")
+        exposed = _near_a_resident(visitors, residents, ["block"])
     return exposed.groupBy("row_id", "icao24").agg(
         *exprs("int(count(DISTINCT time)) AS exposed_times", "min(time) AS first_time", "max(time) AS last_time")
     )
@@ -58,52 +60,57 @@ def _entries_above(raw: DataFrame, floor_m: float) -> DataFrame:
         .where(f"time IS NOT NULL AND {on_globe()} AND {is_finite('altitude')} AND altitude >= {floor_m}")
     )
     return materialize(of_flights(positions, raw, "icao24")).selectExpr(
-        "row_id", "icao24", "time", "altitude", *(f"{value} AS {axis}" for axis, value in cartesian().items())
+        *_ENTRY, "altitude", *(f"{value} AS {axis}" for axis, value in cartesian().items())
     )
 
 
-def _visits(entries: DataFrame) -> DataFrame:
-    visits = entries
-    for axis, (reach, width) in _BLOCKS.items():
-        visits = cells_within(visits, f"block_{axis}", _cell(axis), reach, width)
-    return visits.selectExpr(*entries.columns, f"xxhash64({', '.join(f'block_{axis}' for axis in _BLOCKS)}) AS block")
-
-
-def _near_a_resident(visitors: DataFrame, residents: DataFrame, place: str) -> DataFrame:
-    close = _close({axis: f"abs(double(own.{axis}) - other.{axis})" for axis in _CELL_SIDES})
-    meets = F.expr(f"own.{place} = other.{place} AND {close} AND own.icao24 <> other.icao24")
-    exposed = visitors.alias("own").join(residents.hint("merge").alias("other"), meets, "left_semi")
-    return exposed.selectExpr("row_id", "icao24", "time")
+def _near_a_resident(visitors: DataFrame, residents: DataFrame, place: Iterable[str]) -> DataFrame:
+    close = _close({axis: f"abs(double(own.{axis}) - other.{axis})" for axis in _REACH})
+    meets = exprs(*(f"own.{column} = other.{column}" for column in place), close, "own.icao24 <> other.icao24")
+    return visitors.alias("own").join(residents.hint("merge").alias("other"), meets, "left_semi").selectExpr(*_ENTRY)
 
 
 def _exposed_in_crowds(visitors: DataFrame, residents: DataFrame) -> DataFrame:
     """Where a cell holds two aircraft, all its entries are exposed without any comparison.
 
-    Every other visitor is compared with one summary of each of the block's cells, whose number is fixed, and with
-    single entries only in the cells whose summary comes close enough.
+    Every other visitor goes on to the rooms of the block that it can reach. There it is compared with one summary of
+    each cell, whose number is fixed, and with single entries only in the cells whose summary comes close enough.
     """
-    own_cell = f"struct({', '.join(f'{_cell(axis)} AS {axis}' for axis in _CELL_SIDES)}) AS cell"
-    visitors, residents = visitors.selectExpr("*", own_cell), residents.selectExpr("*", own_cell)
-    extents = (f"{side}({axis}) AS {side}_{axis}" for axis in ("icao24", *_CELL_SIDES) for side in ("min", "max"))
-    cells = materialize(residents.groupBy("block", "cell").agg(*exprs(*extents)))
-    shared = Lookup(cells.where("min_icao24 <> max_icao24").selectExpr("cell"), ["cell"])
-
+    cell = [f"cell_{axis}" for axis in _CELL]
+    own_cell = [f"{index} AS {name}" for index, name in zip(_indexes(_CELL), cell)]
+    visitors, residents = visitors.selectExpr("*", *own_cell), residents.selectExpr("*", *own_cell)
+    extents = (f"{side}({axis}) AS {side}_{axis}" for axis in ("icao24", *_CELL) for side in ("min", "max"))
+    cells = materialize(residents.groupBy(F.expr(f"{_key(_indexes(_ROOM))} AS room"), *cell).agg(*exprs(*extents)))
+    shared = Lookup(cells.where("min_icao24 <> max_icao24").selectExpr(*cell), cell)
+
+    in_this_block = (f"floor(room_{axis} / {side // _ROOM[axis]}) = block_{axis}" for axis, side in _BLOCK.items())
+    in_rooms = _visits(shared.join(visitors, _ENTRY, "left_anti").drop(*cell), "room", _ROOM)
+    in_rooms = in_rooms.where(" AND ".join(in_this_block))
     to_summary = "greatest(min_{0} - double({0}), double({0}) - max_{0}, 0)"
-    close = _close({axis: to_summary.format(axis) for axis in _CELL_SIDES})
-    near_cells = (
-        shared.join(visitors, _ENTRY, "left_anti")
-        .drop("cell")
-        .join(cells, "block")
-        .where(f"{close} AND (icao24 <> min_icao24 OR icao24 <> max_icao24)")
+    close = _close({axis: to_summary.format(axis) for axis in _CELL})
+    near_cells = in_rooms.join(cells.hint("merge"), "room").where(
+        f"{close} AND (icao24 <> min_icao24 OR icao24 <> max_icao24)"
     )
-    in_shared_cells = shared.join(residents, _ENTRY, "left_semi").selectExpr("row_id", "icao24", "time")
-    return in_shared_cells.union(_near_a_resident(near_cells, residents.drop("row_id").distinct(), "cell"))
+    in_shared_cells = shared.join(visitors, _ENTRY, "left_semi").selectExpr(*_ENTRY)
+    return in_shared_cells.union(_near_a_resident(near_cells, residents.drop("row_id").distinct(), cell))
+
+
+def _visits(entries: DataFrame, name: str, grid: Mapping[str, float]) -> DataFrame:
+    """Each entry once for every part of the grid that it can reach, with that part's key and indexes."""
+    for axis, side in grid.items():
+        entries = cells_within(entries, f"{name}_{axis}", axis, _REACH[axis], side)
+    return entries.selectExpr("*", f"{_key(f'{name}_{axis}' for axis in grid)} AS {name}")
+
+
+def _indexes(grid: Mapping[str, float]) -> list[str]:
+    return [f"floor({axis} / {double(side)})" for axis, side in grid.items()]
 
 
-def _cell(axis: str) -> str:
-    return f"floor({axis} / {double(_CELL_SIDES[axis])})"
+def _key(indexes: Iterable[str]) -> str:
+    """One number sorts faster than several. A collision only adds comparisons."""
+    return f"xxhash64({', '.join(indexes)})"
 
 
-def _close(gap: dict[str, str]) -> str:
+def _close(gap: Mapping[str, str]) -> str:
     chord_squared = " + ".join(f"pow({gap[axis]}, 2)" for axis in "xyz")
-    return f"{gap['time']} <= {CLOSE_S} AND {gap['altitude']} < {CLOSE_M} AND {chord_squared} < {double(_CHORD_KM**2)}"
+    return f"{gap['altitude']} < {CLOSE_M} AND {gap['time']} <= {CLOSE_S} AND {chord_squared} < {double(_CHORD_KM**2)}"

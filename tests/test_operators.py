@@ -171,3 +171,13 @@ def test_encounters_in_crowded_blocks_are_found_just_the_same(spark, data_dirs,
     monkeypatch.setattr(encounters, "CROWDED_ENTRIES", crowded_from)
     expected = duckdb_result(statements()["close_encounters"], data_dirs["awkward"])
     assert_same_rows(plans["close_encounters"](spark, data_dirs["awkward"]).toArrow(), expected)
+
+
+@pytest.mark.parametrize("crowded_from", [1, 1000])
+def test_encounters_at_the_limits_and_at_the_edge_of_a_crowded_block(spark, monkeypatch, crowded_from):
+    monkeypatch.setattr(encounters, "CROWDED_ENTRIES", crowded_from)
+    close = [point(0, 0, 179.99), point(0, 0, 179.99), point(-1, 0, 179.99), point(30, 0, -179.93, 5299)]
+    apart = [point(61, 0, 179.99), point(0, 0, 179.99, 4700), point(0, 0.084, 179.99), point(0, 0, 179.99, 2999)]
+    rows = [flight(f"a{place}", track=[entry]) for place, entry in enumerate(close + apart)]
+    rows += [flight("alone", leaves, track=[point(0, 5, 5)]) for leaves in (0, 1)]
+    assert values(encounters.close_encounters(frame(spark, rows)), "row_id") == [0, 1, 2, 3]
