@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 
 from jetwake.functions.geo import bearing, haversine_km
 from jetwake.functions.labels import OTHER_OPERATOR
 from jetwake.functions.numbers import clamp, double
-from jetwake.models.features import fit_linear, with_departure_features, with_group_effects
+from jetwake.models.features import with_departure_features, with_group_effects
 from jetwake.operators.register import located
 from jetwake.sources.scratch import materialize, materialize_measuring
 
@@ -33,6 +33,9 @@ _HABITS = {
 # Residuals are logarithms. Beyond these sizes a flight weighs less in a fit, and no longer adds to a habit.
 _USUAL_RESIDUAL, _LARGEST_HABIT = 0.1, 0.5
 
+# Just enough to keep the equations solvable when a feature is constant.
+_RIDGE = 1e-6
+
 
 def predict_durations(flights: DataFrame, airports: DataFrame, cutoff: date) -> DataFrame:
     """The actual and predicted minutes of the flights from ``cutoff`` on between two registered airports.
@@ -71,13 +74,18 @@ def _described(flights: DataFrame, airports: DataFrame, cutoff: date) -> DataFra
 
 
 def _regress(flights: DataFrame, features: Sequence[str], label: str, residual: str) -> str:
-    """Fit a line to the training flights in one pass, and return it as a SQL expression.
+    """Fit a line to the training flights by weighted least squares, and return it as a SQL expression.
 
-    Flights with a large ``residual`` so far weigh less, so that broken records do not bend the line.
+    One aggregate sums the normal equations. Flights with a large ``residual`` so far weigh less, so that broken
+    records do not bend the line.
     """
+    terms = ["1", *features]
     weight = f"1 / greatest(abs({residual}), {double(_USUAL_RESIDUAL)})"
-    weighted = flights.selectExpr("*", f"{label} AS label", f"{weight} AS weight")
-    return fit_linear(LinearRegression(solver="normal", regParam=1e-5, weightCol="weight"), weighted, features)
+    products = (f"sum(weight * {term} * {other}) / sum(weight)" for term in terms for other in [*terms, "label"])
+    training = flights.where("training").selectExpr(*features, f"{label} AS label", f"{weight} AS weight")
+    system = np.reshape(training.selectExpr(*products).first(), (len(terms), -1))
+    slopes = np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(terms)), system[:, -1])
+    return f"({' + '.join(f'{double(slope)} * {term}' for slope, term in zip(slopes, terms))})"
 
 
 def _scored(flights: DataFrame, minutes: str) -> DataFrame:

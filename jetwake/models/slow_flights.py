@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jetwake.functions.clock import HOUR
 from jetwake.functions.numbers import clamp, double
-from jetwake.models.features import fit_linear, with_departure_features, with_group_effects
+from jetwake.models.features import with_departure_features, with_group_effects
 from jetwake.operators.delay import ROUTE, route_baselines, score_against
 from jetwake.operators.lookup import Lookup
 from jetwake.operators.ordered import window_totals
@@ -40,7 +42,11 @@ def predict_slow_flights(flights: DataFrame, airports: DataFrame, cutoff: date)
             "row_id", "training", "slow", "double(slow) AS label", *_FEATURES
         )
     )
-    log_odds = fit_linear(LogisticRegression(regParam=_PRIOR_FLIGHTS / trained_on, tol=1e-4), features, _FEATURES)
+    vector = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
+    regression = LogisticRegression(regParam=_PRIOR_FLIGHTS / trained_on, tol=1e-4)
+    model = regression.fit(features.where("training").withColumn("features", vector))
+    terms = (f"{double(weight)} * {name}" for weight, name in zip(model.coefficients.toArray(), _FEATURES))
+    log_odds = f"({' + '.join([double(model.intercept), *terms])})"
     return features.where("NOT training").selectExpr("row_id", "slow", f"1 / (1 + exp(-{log_odds})) AS probability")
 
 

@@ -72,7 +72,8 @@ def read_flights(spark: SparkSession, folder: str) -> DataFrame:
 def _absorb(store: Store, batch: DataFrame, max_gap_s: int) -> None:
     compact(store, POSITIONS)
     # A repeated batch stores its positions twice, which is harmless: only one per second is ever used.
-    arrived = store.append(POSITIONS, batch)
+    # Each feed file spans only a day or two, so it needs no shuffle to be stored by day.
+    arrived = store.append(POSITIONS, batch, clustered=True)
     spans = arrived.groupBy("icao24", "day").agg(*exprs("min(seen) AS firstseen", "max(seen) AS lastseen"))
     with cached(spans) as touched:
         days, earliest = touched.selectExpr("collect_set(day)", "min(firstseen)").first()
