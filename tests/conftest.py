@@ -52,6 +52,8 @@ def running_plans(request, spark, data_dirs, plans):
     tests = (item for item in request.session.items if item.module is request.module and "result" in item.fixturenames)
     wanted = [(test.callspec.params["plan"], test.callspec.params["data"]) for test in tests]
     sessions = {data: spark.newSession() for data in data_dirs}
+    # This way every plan is also tested without adaptive execution.
+    sessions["awkward"].conf.set("spark.sql.adaptive.enabled", False)
 
     def run(plan: str, data: str) -> pa.Table:
         return plans[plan](sessions[data], data_dirs[data]).toArrow()
