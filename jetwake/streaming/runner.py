@@ -20,6 +20,8 @@ def start(
     """
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
+        # This session is the stream's own. Without the setting, even a tiny cached batch keeps all shuffle partitions.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
         store = Store(batch.sparkSession, folder)
         absorb(store, batch)
         store.commit()
