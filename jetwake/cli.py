@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +80,8 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _kpi(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one KPI from the warehouse."""
+    if options.top is not None and "k" not in signature(KPIS[options.name]).parameters:
+        raise SystemExit(f"{options.name} is not a ranking, so --top does not apply")
     parameters = {} if options.top is None else {"k": options.top}
     return run_kpi(options.name, StoredStar(spark, options.warehouse_dir), **parameters)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jetwake.functions import track
+from jetwake.functions import exprs, track
 from jetwake.functions.geo import cartesian, haversine_km
 from jetwake.functions.numbers import clamp, double, is_finite
 from jetwake.operators.lookup import Lookup
@@ -84,26 +84,15 @@ def _trapezoids(sectors: DataFrame) -> DataFrame:
     The polygon is sliced at the latitude of every corner and wherever it crosses itself. Within a slice the edges keep
     their order, so by the even-odd rule the inside lies between the first and second, the third and fourth, and so on.
     """
-
-    def slices(latitudes: str) -> str:
-        cuts = f"sort_array(array_distinct({latitudes}))"
-        return f"inline(arrays_zip({cuts}, {track.successors(cuts)}))"
-
-    complete = f"forall(boundary, corner -> {is_finite('corner.latitude + corner.longitude')})"
-    edge = """struct(a.latitude, a.longitude, b.latitude AS until,
-                     try_divide(b.longitude - a.longitude, b.latitude - a.latitude) AS slope)"""
-    outline = f"zip_with(boundary, concat({track.successors('boundary')}, slice(boundary, 1, 1)), (a, b) -> {edge})"
     meeting = f"low + try_divide({_longitude_at('b', 'low')} - {_longitude_at('a', 'low')}, a.slope - b.slope)"
     meetings = f"flatten(transform(edges, a -> transform(edges, b -> {meeting})))"
-    crossings = f"filter({meetings}, at -> at > low AND at < high)"
+    cuts = f"sort_array(array_union(array(low, high), filter({meetings}, cut -> cut > low AND cut < high)))"
     west_to_east = f"sort_array(transform(edges, edge -> struct({_longitude_at('edge', '(south + north) / 2')}, edge)))"
     in_pairs = ", ".join(f"filter(ordered, (edge, place) -> place % 2 = {parity})" for parity in (0, 1))
     return (
-        sectors.where(f"array_size(boundary) > 0 AND {complete}")
-        .selectExpr("*", f"{outline} AS outline")
-        .selectExpr("*", f"{slices('boundary.latitude')} AS (low, high)")
-        .selectExpr("*", "filter(outline, edge -> (edge.latitude > low) <> (edge.until > low)) AS edges")
-        .selectExpr("*", f"{slices(f'concat(array(low, high), {crossings})')} AS (south, north)")
+        _slices(sectors)
+        .selectExpr("*", f"{cuts} AS cuts")
+        .selectExpr("*", f"inline(arrays_zip(cuts, {track.successors('cuts')})) AS (south, north)")
         .where("south < north")
         .selectExpr("*", f"{west_to_east}.edge AS ordered")
         .selectExpr("*", f"inline(arrays_zip({in_pairs})) AS (west, east)")
@@ -111,6 +100,23 @@ def _trapezoids(sectors: DataFrame) -> DataFrame:
     )
 
 
+def _slices(sectors: DataFrame) -> DataFrame:
+    """The ``edges`` that run through each band between two successive corner latitudes, ``low`` and ``high``."""
+    complete = f"forall(boundary, corner -> {is_finite('corner.latitude + corner.longitude')})"
+    following = f"concat({track.successors('boundary')}, slice(boundary, 1, 1))"
+    first, last = (f"int(array_position(levels, {side}(a.latitude, b.latitude)))" for side in ("least", "greatest"))
+    edge = "struct(a.latitude, a.longitude, (b.longitude - a.longitude) / (b.latitude - a.latitude) AS slope)"
+    return (
+        sectors.where(complete)
+        .selectExpr("*", "sort_array(array_distinct(boundary.latitude)) AS levels")
+        .selectExpr("*", f"inline(arrays_zip(boundary, {following})) AS (a, b)")
+        .where("a.latitude <> b.latitude")
+        .selectExpr("*", f"explode(sequence({first}, {last} - 1)) AS band")
+        .groupBy(*exprs("sector_id", "floor_m", "ceiling_m", "levels[band - 1] AS low", "levels[band] AS high"))
+        .agg(F.expr(f"collect_list({edge}) AS edges"))
+    )
+
+
 def _longitude_at(edge: str, latitude: str) -> str:
     return f"({edge}.longitude + {edge}.slope * ({latitude} - {edge}.latitude))"
 
