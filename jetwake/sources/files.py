@@ -28,6 +28,10 @@ class Folder:
         """Whether the folder is there."""
         return self._system.exists(self._new_path(self.path))
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine and to readers other than Hadoop's."""
+        return self._system.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         stream = self._system.open(self._child(name))

@@ -10,9 +10,7 @@ from functools import cache
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from jetwake.sources.files import Folder, Size, row_groups
-
-_FEW_FILES = 8
+from jetwake.sources.files import Folder, Size
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -34,13 +32,9 @@ def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple:
 
 
 def stored_size(stored: DataFrame) -> Size:
-    """The rows and bytes of a materialized frame. A few footers tell them sooner than a job would."""
-    files = stored.inputFiles()
-    if len(files) > _FEW_FILES:
-        per_file = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
-        return Size(*per_file.selectExpr("nvl(sum(count), 0)", "nvl(sum(file_size), 0)").first())
-    groups = [group for file in files for group in row_groups(stored.sparkSession, file)]
-    return Size(sum(group.rows for group in groups), sum(group.stored_bytes for group in groups))
+    """The rows and bytes of a materialized frame."""
+    file_bytes = "nvl(sum(_metadata.file_size) FILTER (WHERE _metadata.row_index = 0), 0)"
+    return Size(*stored.selectExpr("count(*)", file_bytes).first())
 
 
 def _shared_folder(spark: SparkSession) -> str:
