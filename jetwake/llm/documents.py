@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from jetwake.operators.lookup import Lookup
 
-# Rows that share a doc_id are told apart by their text, so that a finding never lands on the wrong one.
-ROW_KEY = ("doc_id", "version")
-KEY_COLUMNS = ("doc_id", "xxhash64(text) AS version")
+# Rows that share a doc_id, or have none, are told apart by their text, so that a finding never lands on the wrong one.
+ROW_KEY = ("row_id", "version")
+KEY_COLUMNS = ("nvl(bigint(doc_id), 0) AS row_id", "xxhash64(doc_id IS NULL, text) AS version")
 
 
 def beside(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:

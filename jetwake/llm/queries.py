@@ -8,13 +8,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jetwake.llm.decontamination import find_leaks
 from jetwake.llm.embeddings import embedding_groups
+from jetwake.llm.extraction import extract_main_text
+from jetwake.llm.language import identify_languages, train_language_model
+from jetwake.llm.lines import deduplicate_lines
 from jetwake.llm.packing import pack
+from jetwake.llm.quotations import thread_conversations
 from jetwake.llm.simhash import simhash_groups
 from jetwake.llm.token_store import write_token_store
 from jetwake.llm.warc import read_archives, write_archives
 from jetwake.sources.scratch import scratch_path
 
+HELD_OUT = "nvl(crc32(string(doc_id)) % 5 = 0, false)"
+
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
@@ -41,6 +48,33 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and spans, by a model that has not seen the held-out fifth of them."""
+    documents = read_table(spark, data_dir, "documents")
+    found = identify_languages(documents, train_language_model(documents.where(f"NOT {HELD_OUT}")))
+    return found.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "spans")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that occur earlier in the same or a similar form."""
+    return deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
+def threaded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message without its quotations, numbered in reply order."""
+    return thread_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain a benchmark item, each with that item."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near duplicates with the same label, and its group."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)

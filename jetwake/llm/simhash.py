@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from jetwake.functions import exprs
 from jetwake.llm.components import component_roots
-from jetwake.llm.documents import KEY_COLUMNS, without
+from jetwake.llm.documents import KEY_COLUMNS, ROW_KEY, without
 from jetwake.llm.expressions import long_array
 from jetwake.llm.tiles import TILE_SIDE, in_tiles, verified_links
 from jetwake.operators.lookup import Lookup
@@ -57,7 +57,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: i
     Repeated rows are returned as often as they occur, and rows that share an id share a component. A row without an
     id links with nothing and has no component. No rows give no rows. Other columns are ignored.
     """
-    return hamming_components(_fingerprints(documents, shingle_words), max_distance).drop("version")
+    return hamming_components(_fingerprints(documents, shingle_words), max_distance).drop(*ROW_KEY)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -136,7 +136,8 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
 
-    return documents.select(*exprs(*KEY_COLUMNS), fingerprint(F.col("text").cast("binary")).alias("fingerprint"))
+    text = F.col("text").cast("binary")
+    return documents.select("doc_id", *exprs(*KEY_COLUMNS), fingerprint(text).alias("fingerprint"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
