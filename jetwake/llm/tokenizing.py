@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_MEMO_BYTES = 64 * 2**20
-_MEMO_ENTRY_BYTES = 150
-_WORDS_PER_CALL = 4096
+_MEMO = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+_MEMO_BYTES = 32 * 2**20
+_WORDS_PER_CALL = 256
 _PROBE = "It's one, two.  Three!?\n\n 4.5 café   x\ty: (z); 世界 end. "
 
 
@@ -51,8 +52,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _MEMO.empty_table()
         self._by_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._by_words = self.encode(pa.array([_PROBE])).ids[:-1].tolist() == whole
@@ -69,7 +69,7 @@ class Encoder:
 
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         pieces = pieces.dictionary_encode()
-        id_offsets, id_bytes = _buffers(self._ids_of(pieces.dictionary.to_pylist()).take(pieces.indices))
+        id_offsets, id_bytes = _buffers(self._ids_of(pieces.dictionary).take(pieces.indices))
         ends = id_offsets[np.searchsorted(cuts, offsets[1:])] // 4
 
         inner = cuts[1:-1]
@@ -80,16 +80,19 @@ class Encoder:
             stops + np.searchsorted(ends, stops, side="right"),
         )
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = [word for word in words if word not in self._memo]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self._memo.nbytes > _MEMO_BYTES:
+            self._memo = _MEMO.empty_table()
+        place = pc.index_in(words, self._memo["word"]).fill_null(-1).to_numpy().copy()
+        is_new = place < 0
+        place[is_new] = len(self._memo) + np.arange(is_new.sum())
+        new, ids = words.filter(is_new), []
         for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            for word, encoding in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._memo[word] = ids = array("I", encoding.ids).tobytes()
-                self._memo_bytes += len(word) + len(ids) + _MEMO_ENTRY_BYTES
-        return pa.array([self._memo[word] for word in words], pa.large_binary())
+            some = new[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
+        self._memo = pa.concat_tables([self._memo, pa.table([new, ids], schema=_MEMO)]).combine_chunks()
+        return self._memo["ids"].take(place).combine_chunks()
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
