@@ -107,19 +107,24 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, shingle_words: int, min_c
         .groupBy(*ROW_KEY, "item", "needed_hits")
         .agg(F.expr("size(collect_set(hash)) AS hits"))
         .where("hits >= needed_hits")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_list("item").alias("items"))
+        .select(*ROW_KEY)
+        .distinct()
     )
+    return _contained(beside(documents.select("doc_id", "text"), candidates, "inner"), items, widths)
+
+
+def _contained(candidates: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """Count the shared shingles by their text. A document is shingled once, however many items it holds."""
     shingles = ", ".join(_shingles(width, "concat_ws(' ', {})") for width in widths)
-    paired = beside(documents.select("doc_id", "text"), candidates, "inner").selectExpr(
-        *ROW_KEY, "row.doc_id AS doc_id", "row.text AS text", "explode(items) AS item"
+    own = candidates.selectExpr(*ROW_KEY, "row.doc_id AS doc_id", f"{words('row.text')} AS words").selectExpr(
+        "* EXCEPT (words)", f"explode(concat({shingles})) AS shingle"
     )
+    wanted = items.selectExpr("item", "item_id", "needed", "size(shingles) AS total", "posexplode(shingles)")
     return (
-        Lookup(items.select("item", "item_id", "shingles", "needed"), ["item"])
-        .join(paired, spread_by=ROW_KEY)
-        .selectExpr("* EXCEPT (text)", f"explode(array({words('text')})) AS words")
-        .selectExpr("*", f"explode(array(size(array_intersect(concat({shingles}), shingles)))) AS found")
+        Lookup(wanted.withColumnRenamed("col", "shingle"), ["shingle"])
+        .join(own, spread_by=ROW_KEY)
+        .groupBy(*ROW_KEY, "doc_id", "item", "item_id", "needed", "total")
+        .agg(F.expr("size(collect_set(pos)) AS found"))
         .where("found >= needed")
-        .selectExpr(*ROW_KEY, "doc_id", "item", "item_id", "found / size(shingles) AS containment")
-        .distinct()
+        .selectExpr("*", "found / total AS containment")
     )
