@@ -7,14 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
-def slices(texts: pa.Array) -> list[slice]:
+def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive stretches of the texts, each of at most ``SLICE_BYTES`` plus one text."""
     stretch = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
     firsts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
-    return [slice(first, end) for first, end in pairwise([*firsts, len(texts)])]
+    for first, end in pairwise([*firsts, len(texts)]):
+        yield slice(first, end)
+        # Arrow would otherwise keep what the work on this stretch has freed, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

@@ -114,7 +114,8 @@ def _pack_shard(batches, new_encoder, window: int, penalties: Penalties) -> Iter
         encoded, base = encoder.encode(batch["text"]), positions[-1]
         # Copied, so that the texts which share the batch's memory are let go.
         doc_ids = pa.concat_arrays([batch["doc_id"]])
-        parts.append((doc_ids, encoded, base, batch["shard"][0].as_py()))
+        narrow = encoded._replace(ids=encoded.ids.astype(np.min_scalar_type(encoded.ids.max())))
+        parts.append((doc_ids, narrow, base, batch["shard"][0].as_py()))
         possible, penalty = _possible_cuts(encoded, window, penalties)
         positions += (base + possible).tolist()
         costs += penalty.tolist()
@@ -130,7 +131,7 @@ def _pieces(doc_ids: pa.Array, encoded: Encoded, cuts: np.ndarray, first_sequenc
     starts = edges[:-1]
     document = np.searchsorted(documents, starts, side="right") - 1
     sequence = np.searchsorted(cuts, starts, side="right") - 1
-    buffers = [None, pa.py_buffer((edges * 4).astype(np.int32)), pa.py_buffer(encoded.ids)]
+    buffers = [None, pa.py_buffer((edges * 4).astype(np.int32)), pa.py_buffer(encoded.ids.astype("<u4"))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),

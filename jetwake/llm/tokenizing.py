@@ -5,6 +5,7 @@ Texts are cut at such places, and the ids of the pieces are remembered and strun
 whole text, several times faster.
 """
 
+import os
 import string
 from array import array
 from typing import NamedTuple
@@ -48,6 +49,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int):
+        # A task has one core. The library would start a thread, each with its own cache, for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -83,16 +86,18 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._memo.nbytes > _MEMO_BYTES:
             self._memo = _MEMO.empty_table()
-        place = pc.index_in(words, self._memo["word"]).fill_null(-1).to_numpy().copy()
-        is_new = place < 0
-        place[is_new] = len(self._memo) + np.arange(is_new.sum())
-        new, ids = words.filter(is_new), []
+        places = pc.index_in(self._memo["word"], words)
+        known, known_ids = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
+        unknown = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        new, ids = words.take(unknown), []
         for first in range(0, len(new), _WORDS_PER_CALL):
             some = new[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        self._memo = pa.concat_tables([self._memo, pa.table([new, ids], schema=_MEMO)]).combine_chunks()
-        return self._memo["ids"].take(place).combine_chunks()
+        learned = pa.table([new, ids], schema=_MEMO)
+        self._memo = pa.concat_tables([self._memo, learned])
+        both = pa.concat_arrays([*known_ids.chunks, *learned["ids"].chunks])
+        return both.take(np.argsort(np.concatenate([known, unknown])))
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
