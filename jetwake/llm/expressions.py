@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 def words(text: str) -> str:
     """The lower-case runs of letters and digits in a text; none if it is null."""
-    return rf"array_remove(split(lower(nvl({text}, '')), r'[^\p{{L}}\p{{N}}\p{{M}}]+'), '')"
+    return rf"array_remove(split(lower(nvl({text}, '')), r'(?U)\P{{Alnum}}+'), '')"
 
 
 def long_array(values: Iterable[int]) -> str:

@@ -24,9 +24,18 @@ from jetwake.sources.scratch import materialize
 
 _BITS = 64
 # One sum of 64 bits counts two fingerprint bits at a time, one in each half.
-_HALF = 32
+_HALF, _TOP_BIT = 32, 30
+_IN_BOTH_HALVES = f"{1 << _HALF | 1}L"
 _PLACE = "struct(row_id, version, line_number)"
 
+# Deleting and inserting whatever a greedy alignment of the words leaves unmatched bounds the edit distance from above.
+# That takes linear time, and settles most pairs without the quadratic search.
+_EDITS_AT_MOST = """length(one) + length(other) + 2 - 2 * transform(array(split(other, ' ')), theirs ->
+    aggregate(split(one, ' '), struct(1 AS next, 0 AS matched), (so_far, word) ->
+        transform(array(int(array_position(slice(theirs, so_far.next, 4), word))), ahead -> struct(
+            so_far.next + ahead AS next, so_far.matched + if(ahead > 0, length(word) + 1, 0) AS matched))[0]
+    ))[0].matched"""
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -92,24 +101,34 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
         .selectExpr(*ROW_KEY, "line_number", f"{words('raw')} AS words")
         .selectExpr("*", "concat_ws(' ', words) AS normalised")
         .selectExpr("* EXCEPT (normalised)", "xxhash64(normalised) AS line", "length(normalised) AS length")
-        .selectExpr("* EXCEPT (words)", "explode(array_distinct(words)) AS word")
-        .selectExpr("* EXCEPT (word)", "xxhash64(word) AS hash")
+        .selectExpr("* EXCEPT (words)", "explode(array_distinct(transform(words, word -> xxhash64(word)))) AS hash")
     )
-    counters = (f"sum(shiftright(hash, {bit}) & {1 << _HALF | 1}L) AS votes_{bit}" for bit in range(_HALF))
+    counters = (f"sum(shiftright(hash, {bit}) & {_IN_BOTH_HALVES}) AS votes_{bit}" for bit in range(_HALF))
     votes = hashes.groupBy(*ROW_KEY, "line_number", "line", "length").agg(*exprs("count(*) AS voters", *counters))
+    # Adding this carries a count into the top bit exactly if it is a majority.
+    shortfall = f"({2**_TOP_BIT - 1} - voters DIV 2) * {_IN_BOTH_HALVES} AS shortfall"
     bits = (
-        f"shiftleft(bigint(2 * (shiftright(votes_{bit % _HALF}, {bit - bit % _HALF}) & {2**_HALF - 1}) > voters), {bit})"
-        for bit in range(_BITS)
+        f"shiftleft(shiftright(votes_{bit} + shortfall, {_TOP_BIT}) & {_IN_BOTH_HALVES}, {bit})" for bit in range(_HALF)
+    )
+    return votes.selectExpr("*", shortfall).selectExpr(
+        *ROW_KEY, "line_number", "line", "length", f"{' | '.join(bits)} AS fingerprint"
     )
-    return votes.selectExpr(*ROW_KEY, "line_number", "line", "length", f"{' | '.join(bits)} AS fingerprint")
 
 
 def _rewritten(documents: DataFrame, likeness: Likeness) -> DataFrame:
     occurrences = materialize(line_fingerprints(documents))
-    grouped = _with_group(occurrences, _line_roots(documents, occurrences, likeness), "row_id", "line_number")
-    firsts = grouped.groupBy("group").agg(*exprs(f"min({_PLACE}) AS first", "count(*) AS uses")).where("uses > 1")
+    lines = materialize(occurrences.groupBy("line", "fingerprint", "length").count())
+    roots = _line_roots(documents, occurrences, lines.drop("count"), likeness).table
+    repeated = (
+        roots.selectExpr("explode(array(node, root)) AS line", "root")
+        .union(lines.where("count > 1").selectExpr("line", "line AS root"))
+        .groupBy("line")
+        .agg(F.min("root").alias("group"))
+    )
+    grouped = Lookup(repeated, ["line"]).join(occurrences, spread_by=["row_id", "line_number"])
+    firsts = grouped.groupBy("group").agg(F.expr(f"min({_PLACE}) AS first"))
     removed = (
-        Lookup(firsts.drop("uses"), ["group"])
+        Lookup(firsts, ["group"])
         .join(grouped, spread_by=["row_id", "line_number"])
         .where(f"{_PLACE} != first")
         .groupBy(*ROW_KEY)
@@ -129,19 +148,15 @@ def _rewritten(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _with_group(rows: DataFrame, roots: Lookup, *spread_by: str) -> DataFrame:
-    joined = roots.join(rows.withColumn("node", F.col("line")), spread_by, "left")
-    return joined.selectExpr("* EXCEPT (node, root)", "nvl(root, line) AS group")
-
-
-def _line_roots(documents: DataFrame, occurrences: DataFrame, likeness: Likeness) -> Lookup:
-    members = materialize(_shared_buckets(occurrences, likeness))
+def _line_roots(documents: DataFrame, occurrences: DataFrame, lines: DataFrame, likeness: Likeness) -> Lookup:
+    members = materialize(_shared_buckets(lines, likeness))
     leaders = members.groupBy("bucket").agg(F.expr("min(struct(line, fingerprint, length)) AS other"))
-    with_leader = Lookup(leaders, ["bucket"]).join(members, spread_by=["line"])
-    first_links = _verified(with_leader, documents, occurrences, likeness)
-    roots = component_roots(first_links)
+    followers = Lookup(leaders, ["bucket"]).join(members, spread_by=["line"]).where("line != other.line")
+    roots = component_roots(_verified(followers, documents, occurrences, likeness))
 
-    grouped = _with_group(members, roots)
+    grouped = roots.join(followers.where("size > 2").selectExpr("*", "line AS node"), how="left").selectExpr(
+        "bucket", "line", "fingerprint", "length", "nvl(root, line) AS group"
+    )
     sizes = grouped.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(*exprs("max(struct(count, group)).group AS largest", "count(*) AS groups"))
     divided = materialize(Lookup(largest.where("groups > 1"), ["bucket"]).join(grouped, spread_by=["line"]))
@@ -151,20 +166,29 @@ def _line_roots(documents: DataFrame, occurrences: DataFrame, likeness: Likeness
     return component_roots(roots.table.toDF("node", "neighbour").union(further_links))
 
 
-def _shared_buckets(occurrences: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each distinct line in every bucket that holds another one too."""
-    lines = materialize(occurrences.select("line", "fingerprint", "length").distinct())
+def _shared_buckets(lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each line in every bucket that may hold a close pair, with the bucket's ``size``.
+
+    Most shared buckets hold two or three lines that met by chance. Their fingerprints follow from the smallest, the
+    largest and the XOR of all, so these buckets are dismissed in the aggregate.
+    """
     buckets = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in likeness.masks())
     entered = lines.selectExpr("*", f"explode(array({buckets})) AS bucket")
-    shared = entered.groupBy("bucket").count().where("count > 1").drop("count")
-    return entered.join(shared, "bucket", "left_semi")
+    summary = "count(*) AS size", "min(fingerprint) AS low", "max(fingerprint) AS high", "bit_xor(fingerprint) AS mixed"
+    closest = "least(bit_count(low ^ high), bit_count(mixed ^ low), bit_count(mixed ^ high))"
+    shared = (
+        entered.groupBy("bucket")
+        .agg(*exprs(*summary))
+        .where(f"size > 3 OR (size > 1 AND {closest} <= {likeness.max_distance})")
+    )
+    return Lookup(shared.select("bucket", "size"), ["bucket"]).join(entered, spread_by=["line"])
 
 
 def _verified(candidates: DataFrame, documents: DataFrame, occurrences: DataFrame, likeness: Likeness) -> DataFrame:
     """The links among pairs of a line and an ``other``. Only lines that pass the cheap tests are read again."""
     pairs = materialize(
         candidates.where(
-            f"""line != other.line AND bit_count(fingerprint ^ other.fingerprint) <= {likeness.max_distance}
+            f"""bit_count(fingerprint ^ other.fingerprint) <= {likeness.max_distance}
                 AND abs(length - other.length) <= {likeness.allowed_edits("length", "other.length")}"""
         )
         .selectExpr("greatest(line, other.line) AS node", "least(line, other.line) AS neighbour")
@@ -186,13 +210,10 @@ def _verified(candidates: DataFrame, documents: DataFrame, occurrences: DataFram
         .dropDuplicates(["line"])
         .selectExpr("line", f"concat_ws(' ', {words('raw')}) AS normalised")
     )
-    # Replacing the words that differ in place bounds the distance from above, and mostly spares the quadratic search.
-    in_place = """aggregate(zip_with(split(one, ' '), split(other, ' '),
-        (a, b) -> if(a = b, 0, greatest(length(a), length(b)) + 1)), 0, (sum, edits) -> sum + edits)"""
     allowed = likeness.allowed_edits("length(one)", "length(other)")
     return (
         pairs.join(texts.toDF("neighbour", "other"), "neighbour")
         .join(texts.toDF("node", "one"), "node")
-        .where(f"{in_place} <= {allowed} OR levenshtein(one, other, {allowed}) >= 0")
+        .where(f"{_EDITS_AT_MOST} <= {allowed} OR levenshtein(one, other, {allowed}) >= 0")
         .select("node", "neighbour")
     )
