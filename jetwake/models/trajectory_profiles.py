@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from jetwake.functions import exprs, track
 from jetwake.functions.geo import bearing, haversine_km, km_between, short_way
 from jetwake.functions.numbers import array_mean, double, is_finite
-from jetwake.operators.cleaning import of_flights
-from jetwake.operators.trajectory import track_rows
+from jetwake.operators.cleaning import of_flights, valid_rows
 from jetwake.settings import EARTH_RADIUS_KM, JUMP_KMH
 
 STATIONS = 7
+UNUSABLE_TRACK = "unusable_track"
 
 # Shorter flights are measured as if they were this long, so that a circuit's few kilometres do not look enormous.
 _MIN_LENGTH_KM = 50
@@ -54,7 +54,7 @@ def _leg_parts(raw: DataFrame) -> DataFrame:
     climb = "abs(next.altitude - point.altitude)"
     plausible = f"km * 3600 <= {JUMP_KMH} * seconds AND {climb} <= {_MAX_CLIMB_M_PER_S} * seconds"
     return (
-        track_rows(raw)
+        valid_rows(raw)
         .selectExpr("row_id", f"filter({track.points('altitude')}, point -> {is_finite('point.altitude')}) AS points")
         .selectExpr("*", "try_element_at(points, 1) AS opening", "try_element_at(points, -1) AS closing")
         .selectExpr("*", f"inline(arrays_zip(points, {track.successors('points')})) AS (point, next)")

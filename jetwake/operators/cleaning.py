@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from jetwake.functions.labels import airport_or_unknown, known
+from jetwake.operators.lookup import Lookup
 from jetwake.schemas import DELIVERY_ORDER, FLIGHT_KEY
 
 HAS_KEY = "(" + " AND ".join(f"{column} IS NOT NULL" for column in FLIGHT_KEY) + ")"
+BETWEEN_AIRPORTS = f"({known('origin', 'destination')} AND origin <> destination)"
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:
@@ -53,9 +55,20 @@ def of_flights(rows: DataFrame, raw: DataFrame, *flight_columns: str) -> DataFra
     return rows.join(clean(raw).selectExpr("row_id", *flight_columns), "row_id")
 
 
+def kept_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that survive cleaning, for track jobs whose result is about as large as the tracks themselves.
+
+    Only the ids of the few repeats are joined, while each flight is still one row, so no single point is ever shuffled
+    for the sake of cleaning.
+    """
+    rows = valid_rows(raw)
+    repeats = rows.select("row_id").join(clean(raw).select("row_id"), "row_id", "left_anti")
+    return Lookup(repeats, ["row_id"]).join(rows, how="left_anti")
+
+
 def between_airports(flights: DataFrame) -> DataFrame:
     """The flights from one known airport to another."""
-    return flights.where(f"{known('origin', 'destination')} AND origin <> destination")
+    return flights.where(BETWEEN_AIRPORTS)
 
 
 def flight_ends(flights: DataFrame, **columns: tuple[str, str]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jetwake.functions import exprs
 from jetwake.sources.scratch import materialize, stored_size
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -30,12 +31,17 @@ class Lookup:
         self.table = materialize(table)
         self.size = stored_size(self.table)
 
-    def join(self, rows: DataFrame, spread_by: Sequence[str] = (), how: str = "inner") -> DataFrame:
-        """The rows joined to the table. ``spread_by`` names columns that vary within a key, if keys repeat at all."""
+    def join(
+        self, rows: DataFrame, spread_by: Sequence[str] = (), how: str = "inner", condition: str | None = None
+    ) -> DataFrame:
+        """The rows joined to the table on its keys and any further ``condition``.
+
+        ``spread_by`` names columns that vary within a key, if keys repeat at all.
+        """
         if self.size.rows <= MAX_BROADCAST_ROWS and self.size.stored_bytes <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            return _join(rows, F.broadcast(self.table), self.keys, how, condition)
         if not spread_by:
-            return rows.join(self.table, self.keys, how)
+            return _join(rows, self.table, self.keys, how, condition)
 
         counts = rows.groupBy(*self.keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
         # The limit bounds the broadcast. A key that misses it is joined all the same, only without salt.
@@ -46,4 +52,12 @@ class Lookup:
         copies = self.table.join(crowded, self.keys, "left").selectExpr(
             "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
         )
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return _join(salted, copies, [*self.keys, "_salt"], how, condition).drop("_salt")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: str | None) -> DataFrame:
+    if condition is None:
+        return rows.join(table, keys, how)
+    theirs = {key: f"_their_{key}" for key in keys}
+    meets = exprs(*(f"{key} = {their}" for key, their in theirs.items()), condition)
+    return rows.join(table.withColumnsRenamed(theirs), meets, how).drop(*theirs.values())

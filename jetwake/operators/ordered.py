@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from jetwake.functions import exprs
 from jetwake.functions.clock import HOUR, period
+from jetwake.sources.scratch import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -60,6 +61,12 @@ def with_earlier_totals(
     )
 
 
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over the key's earlier rows, for an order that has no natural stretches."""
+    ranged = materialize(rows).repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _range")
+    return with_earlier_totals(ranged, keys, ", ".join(order), "_range", {"before": ("sum", value)}).drop("_range")
+
+
 def window_totals(events: DataFrame, probes: DataFrame, keys: Sequence[str], first: int, last: int) -> DataFrame:
     """For each probe, total the events of its key from ``first`` to ``last`` seconds after it, both inclusive.
 

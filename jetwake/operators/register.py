@@ -6,6 +6,7 @@ import zoneinfo
 from pyspark.sql import DataFrame
 
 from jetwake.functions.numbers import is_finite
+from jetwake.operators.lookup import Lookup
 
 
 def located(airports: DataFrame) -> DataFrame:
@@ -13,6 +14,12 @@ def located(airports: DataFrame) -> DataFrame:
     return airports.where(is_finite("latitude + longitude"))
 
 
+def with_airport_position(flights: DataFrame, airports: DataFrame, code: str, how: str = "inner") -> DataFrame:
+    """Add ``<code>_position``, a struct of the ``latitude`` and ``longitude`` of the airport in the column ``code``."""
+    positions = located(airports).selectExpr(f"airport_code AS {code}", f"struct(latitude, longitude) AS {code}_position")
+    return Lookup(positions, [code]).join(flights, ["row_id"], how)
+
+
 def time_zones(airports: DataFrame) -> DataFrame:
     """Each ``airport`` whose ``time_zone`` is an IANA name that the JVM knows. Any other would fail a conversion."""
     zone_id = getattr(airports.sparkSession._jvm, "java.time.ZoneId")

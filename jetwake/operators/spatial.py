@@ -40,8 +40,8 @@ def with_nearby_airports(positions: DataFrame, airports: DataFrame, reach_km: fl
     measured = f"transform(listed, it -> struct({distance} AS distance_km, it.airport_code, it.elevation_m))"
     own_cube = (f"floor({value} / {double(width)}) AS {cube}" for cube, value in zip(CUBE, cartesian().values()))
     return (
-        positions.selectExpr("*", *own_cube)
-        .join(by_cube, list(CUBE), "left")
+        Lookup(by_cube, CUBE)
+        .join(positions.selectExpr("*", *own_cube), ["latitude", "longitude"], "left")
         .selectExpr(
             *positions.columns,
             f"coalesce(sort_array(filter({measured}, it -> it.distance_km <= {double(reach_km)})), array()) AS nearby",
@@ -70,12 +70,22 @@ class SectorIndex:
 
     def locate(self, positions: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """One row per position and ``sector_id`` that holds its ``latitude``, ``longitude`` and ``altitude``."""
-        in_cells = positions.where(is_finite("latitude + longitude + altitude")).selectExpr(
-            "*", f"{_cell('latitude')} AS cell_row", f"{_cell('longitude')} AS cell_column"
-        )
-        inside = f"""latitude >= south AND latitude < north AND altitude >= floor_m AND altitude < ceiling_m
-            AND longitude >= {_longitude_at("west", "latitude")} AND longitude < {_longitude_at("east", "latitude")}"""
-        return self._cells.join(in_cells, spread_by).where(inside).selectExpr(*positions.columns, "sector_id")
+        in_cells = _in_cells(positions.where(is_finite("latitude + longitude + altitude")))
+        return self._cells.join(in_cells, spread_by).where(_inside()).selectExpr(*positions.columns, "sector_id")
+
+    def outside(self, positions: DataFrame, sector: str, spread_by: Sequence[str]) -> DataFrame:
+        """The rows whose position is missing, or is not in the sector that their column ``sector`` names."""
+        holds = f"sector_id = {sector} AND {_inside()}"
+        return self._cells.join(_in_cells(positions), spread_by, "left_anti", holds).selectExpr(*positions.columns)
+
+
+def _in_cells(positions: DataFrame) -> DataFrame:
+    return positions.selectExpr("*", f"{_cell('latitude')} AS cell_row", f"{_cell('longitude')} AS cell_column")
+
+
+def _inside() -> str:
+    return f"""latitude >= south AND latitude < north AND altitude >= floor_m AND altitude < ceiling_m
+        AND longitude >= {_longitude_at("west", "latitude")} AND longitude < {_longitude_at("east", "latitude")}"""
 
 
 def _trapezoids(sectors: DataFrame) -> DataFrame:

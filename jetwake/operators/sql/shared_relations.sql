@@ -113,20 +113,30 @@ points AS (
     WINDOW in_order AS (PARTITION BY row_id ORDER BY time)
 ),
 
--- Flights that enter the 40 nautical miles around their destination and end near it.
+-- Flights that are heard to cross the ring of 40 nautical miles around their destination, and end near it.
 approaching AS (
-    SELECT row_id, destination AS airport, time, radians(a.latitude) AS home, radians(p.latitude) AS here,
-           radians(p.longitude - a.longitude) AS span,
+    SELECT row_id, destination AS airport, time, next_time - time AS leg_s, radians(a.latitude) AS home,
+           radians(p.latitude) AS here, radians(p.longitude - a.longitude) AS span,
+           radians(next_latitude) - here AS northward,
+           radians((next_longitude - p.longitude + 540) % 360 - 180) AS eastward,
            12742 * asin(least(1, sqrt(sin((here - home) / 2) ^ 2 + cos(home) * cos(here) * sin(span / 2) ^ 2))) AS km,
-           degrees(atan2(sin(span) * cos(here), cos(home) * sin(here) - sin(home) * cos(here) * cos(span))) AS bearing
+           12742 * asin(least(1, sqrt(
+               sin(northward / 2) ^ 2 + cos(here) * cos(here + northward) * sin(eastward / 2) ^ 2
+           ))) AS leg_km
     FROM points p JOIN flights USING (row_id)
     JOIN (FROM airports WHERE isfinite(latitude + longitude)) a ON airport_code = estarrivalairport
 ),
+ring_crossings AS (
+    SELECT *, lead(km) OVER (PARTITION BY row_id ORDER BY time) AS next_km, (km - 74.08) / (km - next_km) AS along,
+           max(time) OVER (PARTITION BY row_id) AS landed, arg_max(km, time) OVER (PARTITION BY row_id) AS landed_km
+    FROM approaching QUALIFY km > 74.08 AND next_km <= 74.08 AND leg_km * 3600 <= 1500 * leg_s
+),
 terminal_passages AS (
-    SELECT row_id, airport, (max(time)::BIGINT - min(time) FILTER (enters)) / 60 AS minutes,
-           arg_min(bearing, time) FILTER (enters) AS bearing
-    FROM (SELECT *, km <= 74.08 AND lag(km) OVER (PARTITION BY row_id ORDER BY time) > 74.08 AS enters FROM approaching)
-    GROUP BY row_id, airport HAVING bool_or(enters) AND arg_max(km, time) <= 15
+    SELECT row_id, airport, (landed::BIGINT - time - along * leg_s) / 60 AS minutes,
+           here + along * northward AS lat, span + along * eastward AS lon,
+           degrees(atan2(sin(lon) * cos(lat), cos(home) * sin(lat) - sin(home) * cos(lat) * cos(lon))) AS bearing
+    FROM (SELECT DISTINCT ON (row_id) * FROM ring_crossings ORDER BY row_id, time)
+    WHERE leg_s <= 600 AND landed_km <= 15 AND (74.08 - landed_km) * 60 <= 1500 * minutes
 ),
 
 -- The edges of the sectors whose boundary is complete, once for each whole degree of longitude the sector covers.

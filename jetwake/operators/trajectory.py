@@ -13,7 +13,6 @@ from jetwake.functions import exprs, track
 from jetwake.functions.geo import haversine_km
 from jetwake.functions.numbers import finite
 from jetwake.operators.cleaning import valid_rows
-from jetwake.sources.files import row_groups
 
 TRACK_ENDS = {
     "lat_origen": track.first_listed("latitude"),
@@ -22,25 +21,6 @@ TRACK_ENDS = {
     "lon_destino": track.last_listed("longitude"),
 }
 
-_WORTH_SPREADING_BYTES = 4 * 2**20
-
-
-def track_rows(raw: DataFrame) -> DataFrame:
-    """The valid raw rows, ready for work on every track point.
-
-    An export with far fewer row groups than there are cores would leave most cores idle, and is spread first. A large
-    export always has enough of them and is never shuffled.
-    """
-    spark, rows = raw.sparkSession, valid_rows(raw)
-    cores = spark.sparkContext.defaultParallelism
-    files = [file for file in raw.inputFiles() if file.endswith(".parquet")]
-    if 2 * len(files) >= cores:
-        return rows
-    sizes = [group.stored_bytes for file in files for group in row_groups(spark, file)]
-    if 2 * len(sizes) >= cores or sum(sizes) < _WORTH_SPREADING_BYTES:
-        return rows
-    return rows.repartition(cores, "row_id")
-
 
 def track_legs(raw: DataFrame, *more_fields: str, carry: Sequence[str] = ()) -> DataFrame:
     """One row per ``point`` of each valid row beside the ``next`` in time, which is null after the last.
@@ -48,7 +28,7 @@ def track_legs(raw: DataFrame, *more_fields: str, carry: Sequence[str] = ()) ->
     A row without points gives one row in which both are null. ``carry`` adds expressions over the raw row.
     """
     return (
-        track_rows(raw)
+        valid_rows(raw)
         .selectExpr("row_id", *carry, f"{track.points(*more_fields)} AS points")
         .selectExpr(
             "* EXCEPT (points)", f"inline_outer(arrays_zip(points, {track.successors('points')})) AS (point, next)"
@@ -56,19 +36,20 @@ def track_legs(raw: DataFrame, *more_fields: str, carry: Sequence[str] = ()) ->
     )
 
 
-def track_metrics(raw: DataFrame, identity: Sequence[str] = ("row_id",)) -> DataFrame:
+def track_metrics(raw: DataFrame, identity: Sequence[str] = ("row_id",), altitudes: bool = True) -> DataFrame:
     """Point count, distances, altitudes and end positions of each valid row, which ``identity`` must identify.
 
     Entries count in list order and are not range-checked; ``all_on_globe`` tells whether they would all pass. A leg
-    with a missing coordinate adds nothing to the distance. Both distances are null below two entries.
+    with a missing coordinate adds nothing to the distance. Both distances are null below two entries. Without
+    ``altitudes`` those are not read, and their figures are null.
     """
-    arrays = track_rows(raw).selectExpr(
+    arrays = valid_rows(raw).selectExpr(
         *identity,
         *(f"{position} AS {name}" for name, position in TRACK_ENDS.items()),
         f"{track.length('latitude')} AS entries",
         "track.latitude AS lat",
         "track.longitude AS lon",
-        "track.altitude AS altitude",
+        "track.altitude AS altitude" if altitudes else "array(double(NULL)) AS altitude",
     )
     legs = arrays.selectExpr(
         "* EXCEPT (lat, lon, altitude)",

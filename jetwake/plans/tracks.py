@@ -94,7 +94,7 @@ def sector_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_descent_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each airport's arrivals that descend without levelling off."""
+    """The share of each airport's well observed descents that have no level-off."""
     return behaviour.continuous_descents(raw_flights(spark, data_dir))
 
 

@@ -25,6 +25,9 @@ MEDIUM_CONFIDENCE_METRES = 15_000
 # No aircraft in the data flies faster, so a faster leg means a faulty position.
 JUMP_KMH = 1500
 
+# A flight that goes unheard for longer was out of coverage, and nothing is known of what it did meanwhile.
+COVERAGE_GAP_S = 600
+
 # The export has no schedules and no declared capacities, so both are estimated from enough history.
 MIN_ROUTE_FLIGHTS = 5
 MIN_CAPACITY_HOURS = 10

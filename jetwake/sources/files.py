@@ -1,7 +1,5 @@
 """The few file operations that DataFrames do not cover, done through the cluster's own Hadoop file systems."""
 
-from typing import NamedTuple
-
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -62,23 +60,3 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
-
-
-class Size(NamedTuple):
-    """The size of some Parquet data."""
-
-    rows: int
-    stored_bytes: int
-
-
-def row_groups(spark: SparkSession, file_uri: str) -> list[Size]:
-    """The row groups of one Parquet file, from its footer. A row group is the least that a task can read."""
-    jvm = spark._jvm
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
-    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(spark._jsc.hadoopConfiguration(), path)
-    try:
-        listed = reader.getRowGroups()
-        groups = map(listed.get, range(listed.size()))
-        return [Size(group.getRowCount(), group.getCompressedSize()) for group in groups]
-    finally:
-        reader.close()

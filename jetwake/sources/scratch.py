@@ -6,11 +6,19 @@ A written table cuts the lineage, survives the loss of any executor, and gives t
 import tempfile
 import uuid
 from functools import cache
+from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from jetwake.sources.files import Folder, Size
+from jetwake.sources.files import Folder
+
+
+class Size(NamedTuple):
+    """The size of some Parquet data."""
+
+    rows: int
+    stored_bytes: int
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from jetwake.functions import exprs, track
 from jetwake.functions.clock import DAY, HOUR, day_date, period, period_start, utc_timestamp
+from jetwake.functions.geo import km_between
 from jetwake.functions.numbers import is_finite
-from jetwake.operators.cleaning import of_flights
+from jetwake.operators.cleaning import kept_rows, of_flights, valid_rows
 from jetwake.operators.demand import estimate_capacity
 from jetwake.operators.spatial import SectorIndex
-from jetwake.operators.trajectory import track_legs, track_rows
+from jetwake.operators.trajectory import track_legs
+from jetwake.settings import COVERAGE_GAP_S, JUMP_KMH
 from jetwake.sources.scratch import materialize, materialize_measuring
 
 _MAP_CELL = ("int(floor(point.latitude)) AS lat_cell", "int(floor(point.longitude)) AS lon_cell")
@@ -44,16 +46,16 @@ def busy_corridors(raw: DataFrame, min_share: float = 0.001) -> DataFrame:
         "to_lon": "next.longitude",
     }
     moves = (
-        track_legs(raw)
-        .selectExpr("row_id", *(f"CAST(floor({degrees}) AS INT) AS {name}" for name, degrees in pair.items()))
+        track_legs(kept_rows(raw))
+        .selectExpr(*(f"CAST(floor({degrees}) AS INT) AS {name}" for name, degrees in pair.items()))
         .where("from_lat <> to_lat OR from_lon <> to_lon")
     )
-    per_pair = of_flights(moves, raw).groupBy(*pair).agg(F.expr("count(*) AS moves"))
+    per_pair = moves.groupBy(*pair).agg(F.expr("count(*) AS moves"))
     counts, total = materialize_measuring(per_pair, "coalesce(sum(moves), 0)")
     return counts.selectExpr("*", f"{total}L AS total_moves").where(f"moves >= {min_share} * total_moves")
 
 
-def coverage_gaps(raw: DataFrame, gap_s: int = 600) -> DataFrame:
+def coverage_gaps(raw: DataFrame, gap_s: int = COVERAGE_GAP_S) -> DataFrame:
     """The one-degree cells in which airborne flights go unheard for long, and so where a receiver would help most."""
     legs = (
         track_legs(raw, "onground")
@@ -84,13 +86,18 @@ def coverage_gaps(raw: DataFrame, gap_s: int = 600) -> DataFrame:
 
 def sector_crossings(raw: DataFrame, sectors: DataFrame) -> DataFrame:
     """Every unbroken run of a flight's points within one sector, with its entry and exit time."""
-    return _runs_in_sectors(raw, sectors).drop("first_place")
+    return _runs_in_sectors(raw, sectors).select("row_id", "sector_id", "entry_time", "exit_time", "points")
 
 
-def sector_handovers(raw: DataFrame, sectors: DataFrame) -> DataFrame:
-    """How often a flight leaves one sector and is in another at its next point: in all, and in the busiest hour."""
+def sector_handovers(raw: DataFrame, sectors: DataFrame, max_gap_s: int = COVERAGE_GAP_S) -> DataFrame:
+    """How often a flight leaves one sector and is in another at its next point: in all, and in the busiest hour.
+
+    A step across a gap in coverage or an impossible jump is no handover, since other sectors may lie between.
+    """
     runs = materialize(_runs_in_sectors(raw, sectors))
-    leaving = runs.selectExpr("row_id", "first_place + points AS place", "sector_id AS from_sector_id")
+    leaving = runs.where(f"onward_s <= {max_gap_s} AND onward_km * 3600 <= {JUMP_KMH} * onward_s").selectExpr(
+        "row_id", "first_place + points AS place", "sector_id AS from_sector_id"
+    )
     entering = runs.selectExpr("row_id", "first_place AS place", "sector_id AS to_sector_id", "entry_time")
     return (
         leaving.join(entering, ["row_id", "place"])
@@ -133,7 +140,7 @@ def sector_peak_occupancy(crossings: DataFrame) -> DataFrame:
 def sector_saturation(raw: DataFrame, sectors: DataFrame) -> DataFrame:
     """The distinct flights in each sector and clock hour, against a capacity estimated as for airports."""
     entries = (
-        track_rows(raw)
+        valid_rows(raw)
         .selectExpr("row_id", f"inline({track.entries('time', 'latitude', 'longitude', 'altitude')})")
         .where("time IS NOT NULL")
     )
@@ -151,23 +158,31 @@ def sector_saturation(raw: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 def _runs_in_sectors(raw: DataFrame, sectors: DataFrame) -> DataFrame:
-    with_altitude = f"filter({track.points('altitude')}, point -> {is_finite('point.altitude')})"
+    """Only the ends of runs are shuffled: the points in a sector whose previous or next point is not in it."""
+    index = SectorIndex(sectors)
+    with_neighbours = f"arrays_zip(array_prepend(points, NULL), points, {track.successors('points')})"
     positions = (
-        track_rows(raw)
-        .selectExpr("row_id", f"posexplode({with_altitude}) AS (place, point)")
-        .selectExpr("row_id", "place", "point.time", "point.latitude", "point.longitude", "point.altitude")
+        valid_rows(raw)
+        .selectExpr("row_id", f"filter({track.points('altitude')}, point -> {is_finite('point.altitude')}) AS points")
+        .selectExpr("row_id", f"posexplode({with_neighbours}) AS (place, three)")
+        .selectExpr("row_id", "place", "three.`0` AS previous", "three.points AS point", "three.`2` AS next")
+    )
+    neighbours = (
+        index.locate(positions.selectExpr("*", "point.*"), ["row_id"])
+        .selectExpr("* EXCEPT (sector_id)", "sector_id AS crossed", "explode(array(false, true)) AS leaves")
+        .selectExpr("row_id", "crossed", "place", "point", "leaves", "if(leaves, next, previous) AS neighbour")
     )
-    inside = SectorIndex(sectors).locate(positions, ["row_id"])
+    in_order = "OVER (PARTITION BY row_id ORDER BY crossed, place, leaves)"
     runs = (
-        inside.selectExpr("*", "place - row_number() OVER (PARTITION BY row_id ORDER BY sector_id, place) AS run")
-        .groupBy("row_id", "sector_id", "run")
-        .agg(
-            *exprs(
-                "min(time) AS entry_time",
-                "max(time) AS exit_time",
-                "CAST(count(*) AS INT) AS points",
-                "min(place) AS first_place",
-            )
+        index.outside(neighbours.selectExpr("*", "neighbour.*"), "crossed", ["row_id"])
+        .selectExpr(
+            "row_id", "crossed", "place", "leaves",
+            "point.time AS exit_time",
+            "bigint(neighbour.time) - point.time AS onward_s",
+            f"{km_between('point', 'neighbour')} AS onward_km",
         )
+        .selectExpr("*", f"lag(exit_time) {in_order} AS entry_time", f"lag(place) {in_order} AS first_place")
+        .where("leaves")
+        .selectExpr("* EXCEPT (crossed, place, leaves)", "crossed AS sector_id", "place - first_place + 1 AS points")
     )
-    return of_flights(runs.drop("run"), raw)
+    return of_flights(runs, raw)

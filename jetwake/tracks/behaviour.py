@@ -6,8 +6,8 @@ from jetwake.functions import exprs, track
 from jetwake.functions.geo import km_between, wrap_degrees
 from jetwake.functions.labels import known
 from jetwake.functions.numbers import double, is_finite
-from jetwake.operators.cleaning import of_flights
-from jetwake.operators.trajectory import track_legs, track_metrics, track_rows
+from jetwake.operators.cleaning import of_flights, valid_rows
+from jetwake.operators.trajectory import track_legs, track_metrics
 from jetwake.settings import JUMP_KMH
 
 # A flight that climbs or sinks no faster than this is level.
@@ -48,9 +48,20 @@ def phase_times(raw: DataFrame, level_m_per_s: float = LEVEL_M_PER_S) -> DataFra
     return of_flights(_phases(raw, level_m_per_s), raw)
 
 
-def continuous_descents(raw: DataFrame) -> DataFrame:
-    """How many of each known airport's descending arrivals came down without levelling off, which saves fuel."""
-    descending = of_flights(_phases(raw, LEVEL_M_PER_S).where("descent_s > 0"), raw, "destination AS airport")
+def continuous_descents(raw: DataFrame, max_step_s: int = 120, min_steps: int = 5) -> DataFrame:
+    """How many of each known airport's well observed descents had no level-off, which saves fuel.
+
+    A level-off would go unseen between distant samples. So a flight counts only if, from its first sinking step to its
+    last, it has at least ``min_steps`` steps and none of over ``max_step_s``.
+    """
+    step = f"""struct(bigint(b.time) - a.time AS seconds,
+        (b.altitude - a.altitude) / (bigint(b.time) - a.time) < {double(-LEVEL_M_PER_S)} AS sinking)"""
+    first, from_end = (f"int(array_position({order}(steps.sinking), true))" for order in ("", "reverse"))
+    descent = f"if({first} > 0, slice(steps.seconds, {first}, size(steps) + 2 - {first} - {from_end}), array())"
+    observed = f"""forall(transform(array(zip_with(samples, {track.successors("samples")}, (a, b) -> {step})),
+        steps -> {descent}), descent -> size(descent) >= {min_steps} AND array_max(descent) <= {max_step_s})"""
+    phases = _phases(raw, LEVEL_M_PER_S, observed).where("descent_s > 0")
+    descending = of_flights(phases, raw, "destination AS airport")
     return (
         descending.where(known("airport"))
         .groupBy("airport")
@@ -79,7 +90,7 @@ def detect_holding(raw: DataFrame, circle_degrees: float = 330, within_s: int =
         swing -> swing.high - swing.low >= {circle_degrees})"""
     recent = f"(PARTITION BY row_id ORDER BY second RANGE BETWEEN {within_s} PRECEDING AND CURRENT ROW)"
     closings = (
-        track_rows(raw)
+        valid_rows(raw)
         .selectExpr("row_id", f"if({may_circle}, {airborne}, NULL) AS samples")
         .selectExpr("row_id", f"{turns} AS turns")
         .selectExpr("row_id", f"inline(if({swings_far}, turns, NULL))")
@@ -95,8 +106,11 @@ def detect_holding(raw: DataFrame, circle_degrees: float = 330, within_s: int =
     )
 
 
-def _phases(raw: DataFrame, level_m_per_s: float) -> DataFrame:
-    """Only the samples at which the phase changes are shuffled. The last sample is one of them, and has no phase."""
+def _phases(raw: DataFrame, level_m_per_s: float, wanted: str = "true") -> DataFrame:
+    """The phase totals of the rows whose ``samples`` are ``wanted``.
+
+    Only the samples at which the phase changes are shuffled. The last sample is one of them, and has no phase.
+    """
 
     def phase(start: str, end: str) -> str:
         rate = f"({end}.altitude - {start}.altitude) / (bigint({end}.time) - {start}.time)"
@@ -109,9 +123,9 @@ def _phases(raw: DataFrame, level_m_per_s: float) -> DataFrame:
     with_neighbours = f"arrays_zip(array_prepend(samples, NULL), samples, {track.successors('samples')})"
     in_order = "OVER (PARTITION BY row_id ORDER BY time)"
     runs = (
-        track_rows(raw)
+        valid_rows(raw)
         .selectExpr("row_id", f"{track.timeline(['altitude', 'onground'], is_finite('entry.altitude'))} AS samples")
-        .selectExpr("row_id", f"inline({with_neighbours}) AS (previous, sample, next)")
+        .selectExpr("row_id", f"inline(if({wanted}, {with_neighbours}, NULL)) AS (previous, sample, next)")
         .where(f"{phase('previous', 'sample')} IS DISTINCT FROM {phase('sample', 'next')}")
         .selectExpr("row_id", "bigint(sample.time) AS time", f"{phase('sample', 'next')} AS phase")
         .selectExpr(

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from jetwake.functions import exprs, track
 from jetwake.functions.geo import cartesian, on_globe
 from jetwake.functions.numbers import double, is_finite
-from jetwake.operators.cleaning import of_flights
+from jetwake.operators.cleaning import kept_rows
 from jetwake.operators.lookup import Lookup
 from jetwake.operators.spatial import cells_within
-from jetwake.operators.trajectory import track_rows
 from jetwake.settings import EARTH_RADIUS_KM
 from jetwake.sources.scratch import materialize
 
@@ -55,11 +54,12 @@ def close_encounters(raw: DataFrame, floor_m: float = 3000) -> DataFrame:
 
 def _entries_above(raw: DataFrame, floor_m: float) -> DataFrame:
     positions = (
-        track_rows(raw)
-        .selectExpr("row_id", f"inline({track.entries('time', 'latitude', 'longitude', 'altitude')})")
+        kept_rows(raw)
+        .selectExpr("row_id", "icao24", f"{track.entries('time', 'latitude', 'longitude', 'altitude')} AS entries")
+        .selectExpr("row_id", "icao24", "inline_outer(entries)")
         .where(f"time IS NOT NULL AND {on_globe()} AND {is_finite('altitude')} AND altitude >= {floor_m}")
     )
-    return materialize(of_flights(positions, raw, "icao24")).selectExpr(
+    return materialize(positions).selectExpr(
         *_ENTRY, "altitude", *(f"{value} AS {axis}" for axis, value in cartesian().items())
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from jetwake.functions.geo import short_way, wrap_degrees
 from jetwake.functions.numbers import finite
-from jetwake.operators.cleaning import of_flights
+from jetwake.operators.cleaning import kept_rows
 from jetwake.operators.trajectory import track_legs
 
 
@@ -16,7 +16,7 @@ def resample_tracks(raw: DataFrame, every_s: int = 300, max_gap_s: int = 900) ->
         return f"if(epoch_s = point.time, point.{field}, point.{field} + {change} * ((epoch_s - point.time) / gap))"
 
     samples = (
-        track_legs(raw, "altitude")
+        track_legs(kept_rows(raw), "altitude")
         .selectExpr("*", "bigint(next.time) - point.time AS gap")
         .selectExpr(
             "*",
@@ -33,7 +33,7 @@ def resample_tracks(raw: DataFrame, every_s: int = 300, max_gap_s: int = 900) ->
             f"{moved('altitude')} AS altitude",
         )
     )
-    return of_flights(samples, raw).selectExpr(
+    return samples.selectExpr(
         "row_id",
         "epoch_s",
         "latitude",

@@ -1,37 +1,32 @@
-"""Nearest-neighbour search over the shapes of tracks, as a partitioned join."""
+"""Nearest-neighbour search over the shapes of tracks, as a chain of joins.
 
-import sys
-from collections.abc import Iterator
-from functools import partial
+Flights are sorted by a grid key over the coordinates of their shapes, so that similar ones lie close together. A few
+consecutive flights form a block, a few blocks a larger one, and so on, each with its bounding box. A busy route simply
+gets more blocks, and no block has more than a fixed number of members at any size.
+"""
+
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jetwake.functions import exprs, track
 from jetwake.functions.geo import cartesian, on_globe
+from jetwake.functions.numbers import double
 from jetwake.operators.cleaning import clean_with
-from jetwake.operators.trajectory import track_rows
-from jetwake.session import run_together
-from jetwake.sources.scratch import materialize, stored_size
-from jetwake.tracks.shape_tree import Boxes, ShapeTree, worthwhile_km
-
-# Executors receive the functions below with the task, so they need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from jetwake.operators.lookup import Lookup
+from jetwake.operators.ordered import with_running_total
+from jetwake.settings import EARTH_RADIUS_KM
+from jetwake.sources.scratch import materialize
 
 SHAPE_POINTS = 5
-FLIGHTS_PER_BLOCK = 8192
-PROBES_PER_TASK = 100_000
+FLIGHTS_PER_BLOCK = 16
+SLACK_KM, SLACK_FACTOR = 1, 1.25
 
-# These two bound all that is sent to every task, whatever the number of flights.
-_MAX_SAMPLE, _MAX_DEPTH = 2**19, 14
-_MIN_SAMPLE, _FLIGHTS_PER_SAMPLED = 2**12, 16
-_JITTER_KM = 1e-3
-_QUERIES_AT_ONCE = 256
-_SHAPED = "row_id bigint, aircraft bigint, shape array<double>"
+_AXES = range(3 * SHAPE_POINTS)
+_QUERY = ("query_row_id", "icao24", "shape")
+_MATCH = ("query_row_id", "match_row_id", "distance_km")
+_BEST_FIRST = "PARTITION BY query_row_id ORDER BY distance_km, match_row_id"
+_PROMISING = f"{double(SLACK_KM)} + {double(SLACK_FACTOR)} * least_km < limit_km"
 
 
 def similar_flights(queries_raw: DataFrame, history_raw: DataFrame, k: int = 3) -> DataFrame:
@@ -40,116 +35,104 @@ def similar_flights(queries_raw: DataFrame, history_raw: DataFrame, k: int = 3)
     A shape is five evenly placed track entries, and two shapes are as far apart as their entries are on average. Every
     match is within 1 km plus 1.25 times the true distance at its rank.
 
-    A sample of the history cuts the space of shapes into blocks of equal size, so a busy route simply gets more
-    blocks. The same sample gives each query a first answer, and the query is then sent to just those blocks whose
-    bounding box could improve on it. The sample only steers: all flights are searched.
+    A query takes a first answer from the flights next to it in the sort order. It then descends from the largest blocks
+    to the flights, one join per level, and opens only the blocks whose box could improve on its answer by more than that
+    slack. Each block offers one of its flights on the way, which tightens the answer.
     """
-    spark = queries_raw.sparkSession
-    queries, history = run_together(spark, partial(_shapes, queries_raw), partial(_shapes, history_raw))
-    size = stored_size(history).rows
-    if not size:
-        return spark.createDataFrame([], "query_row_id bigint, match_rank int, match_row_id bigint, distance_km double")
-
-    depth = min((size // FLIGHTS_PER_BLOCK).bit_length(), _MAX_DEPTH)
-    guide = _sample_tree(history, size)
-    depth = min(depth, guide.depth)
-    blocks = materialize(history.mapInArrow(partial(_place, guide, depth), f"{_SHAPED}, block bigint"))
-    route = partial(_route, guide, _block_boxes(blocks, depth), depth, k)
-    probes = materialize(queries.mapInArrow(route, f"{_SHAPED}, limit_km double, block bigint"))
-
-    # A block that many queries probe is searched by several tasks, each with a copy of it. The broadcast has
-    # one row per block.
-    shards = F.broadcast(probes.groupBy("block").agg(F.expr(f"ceil(count(*) / {PROBES_PER_TASK}) AS shards")))
-    asking = probes.join(shards, "block").selectExpr(*probes.columns, "pmod(xxhash64(row_id), shards) AS shard")
-    searched = blocks.join(shards, "block").selectExpr(*blocks.columns, "explode(sequence(0L, shards - 1)) AS shard")
-    rank = "row_number() OVER (PARTITION BY query_row_id ORDER BY distance_km, match_row_id)"
+    shapes = _shapes(history_raw, searched=True).union(_shapes(queries_raw, searched=False))
+    placed = materialize(with_running_total(shapes, [], ["grid_key", "searched", "row_id"], "int(searched)"))
+    levels = _levels(placed.where("searched"))
+    queries = placed.where("NOT searched").withColumnRenamed("row_id", "query_row_id")
+
+    nearer_block = f"(before + {FLIGHTS_PER_BLOCK // 2}) DIV {FLIGHTS_PER_BLOCK}"
+    own_blocks = f"explode(array({nearer_block} - 1, {nearer_block})) AS parent"
+    visits = [_visit(queries.selectExpr(*_QUERY, own_blocks, "double('inf') AS limit_km"), levels[0], k)]
+    limits = visits[0].where("rank = 1").select("query_row_id", "limit_km")
+    opened = queries.join(limits, "query_row_id", "left").selectExpr(
+        *_QUERY, "0L AS parent", "nvl(limit_km, double('inf')) AS limit_km"
+    )
+    for level in reversed(levels):
+        visits.append(_visit(opened, level, k))
+        opened = visits[-1].where(_PROMISING).selectExpr(*_QUERY, "block AS parent", "limit_km")
+
     return (
-        asking.groupBy("block", "shard")
-        .cogroup(searched.groupBy("block", "shard"))
-        .applyInArrow(
-            lambda left, right: _search(left, right, k), "query_row_id bigint, match_row_id bigint, distance_km double"
-        )
-        .selectExpr("query_row_id", f"{rank} AS match_rank", "match_row_id", "distance_km")
+        reduce(DataFrame.union, visits)
+        .where(f"rank <= {k}")
+        .select(*_MATCH)
+        .distinct()
+        .selectExpr("query_row_id", f"row_number() OVER ({_BEST_FIRST}) AS match_rank", "match_row_id", "distance_km")
         .where(f"match_rank <= {k}")
     )
 
 
-def _shapes(raw: DataFrame) -> DataFrame:
+def _shapes(raw: DataFrame, searched: bool) -> DataFrame:
     """The flights that have enough usable track entries for a ``shape``."""
     usable = f"filter({track.entries('latitude', 'longitude')}, it -> {on_globe('it.latitude', 'it.longitude')})"
     places = range(SHAPE_POINTS)
     picks = ", ".join(f"get(usable, int({place} * (array_size(usable) - 1) div {places[-1]}))" for place in places)
     flights = clean_with(
-        track_rows(raw).selectExpr("*", f"{usable} AS usable"),
+        raw.selectExpr("*", f"{usable} AS usable"),
         f"if(array_size(usable) >= {SHAPE_POINTS}, array({picks}), NULL) AS picked",
     )
     points = (cartesian(f"picked[{place}].latitude", f"picked[{place}].longitude") for place in places)
     shape = f"array({', '.join(value for point in points for value in point.values())})"
-    shaped = flights.where("picked IS NOT NULL").selectExpr(
-        "row_id", "xxhash64(icao24) AS aircraft", f"{shape} AS shape"
+    return (
+        flights.where("picked IS NOT NULL")
+        .selectExpr("row_id", "icao24", f"{shape} AS shape", f"{searched} AS searched")
+        .selectExpr("*", f"{_grid_key()} AS grid_key")
     )
-    return materialize(shaped)
-
-
-def _sample_tree(history: DataFrame, size: int) -> ShapeTree:
-    """A tree over the flights with the lowest hashes, so that the same flights always give the same tree."""
-    wanted = min(max(size // _FLIGHTS_PER_SAMPLED, _MIN_SAMPLE), _MAX_SAMPLE)
-    draw = "0.5D + xxhash64(row_id) / pow(2, 64)"
-    drawn = history.where(f"{draw} <= {wanted} / {size}").orderBy(F.expr(draw)).limit(wanted).toArrow()
-    return ShapeTree(_untied(drawn), drawn["aircraft"].to_numpy())
-
-
-def _block_boxes(blocks: DataFrame, depth: int) -> Boxes:
-    coordinates = range(3 * SHAPE_POINTS)
-    corners = (f"array({', '.join(f'{side}(shape[{axis}])' for axis in coordinates)})" for side in ("min", "max"))
-    low, high = (np.full((2**depth, len(coordinates)), empty) for empty in (np.inf, -np.inf))
-    for block, lowest, highest in blocks.groupBy("block").agg(*exprs(*corners)).collect():
-        low[block], high[block] = lowest, highest
-    return Boxes(low, high)
 
 
-def _place(guide: ShapeTree, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for flights in batches:
-        yield flights.append_column("block", pa.array(guide.branch_of(_untied(flights), depth)))
+def _grid_key() -> str:
+    """The cells of 200 m along all axes with their 16 bits interleaved, coarsest first, four bits to a number."""
+    copies, picked = (sum(1 << bit * stride for bit in range(4)) for stride in (len(_AXES) - 1, len(_AXES)))
+    cells = (f"bigint((shape[{axis}] + {double(EARTH_RADIUS_KM)}) * 5)" for axis in _AXES)
+    spread = (f"((shiftright({cell}, finer) & 15) * {copies}L & {picked}L)" for cell in cells)
+    interleaved = " | ".join(f"shiftleft({bits}, {axis})" for axis, bits in enumerate(spread))
+    return f"transform(array(12, 8, 4, 0), finer -> {interleaved})"
 
 
-def _route(
-    guide: ShapeTree, boxes: Boxes, depth: int, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each query once for its own block, the blocks of its first answer, and the blocks that could improve on that."""
-    for queries in (part for batch in batches for part in _in_parts(batch)):
-        shapes, everyone = _matrix(queries), np.arange(len(queries))
-        found, km = guide.nearest(shapes, queries["aircraft"].to_numpy(), k)
-        own = everyone, guide.branch_of(_untied(queries), depth)
-        of_first_answer = everyone.repeat(k), guide.branch_of(guide.shapes[found.ravel()], depth)
-        promising = boxes.within(shapes, worthwhile_km(km[:, -1]))[:2]
-        asking, block = np.unique(np.hstack([own, of_first_answer, promising]), axis=1)
-        limited = queries.append_column("limit_km", pa.array(km[:, -1] + 2 * _JITTER_KM))
-        yield limited.take(asking).append_column("block", pa.array(block))
+def _levels(history: DataFrame) -> list[Lookup]:
+    """The flights and then ever larger blocks, by their ``parent``.
 
-
-def _search(probes: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    matches = [pa.schema({"query_row_id": "int64", "match_row_id": "int64", "distance_km": "double"}).empty_table()]
-    if len(block):
-        block = block.sort_by("row_id")
-        tree, row_ids = ShapeTree(_matrix(block), block["aircraft"].to_numpy()), block["row_id"].to_numpy()
-        for queries in _in_parts(probes):
-            aircraft, limit_km = queries["aircraft"].to_numpy(), queries["limit_km"].to_numpy()
-            found, km = tree.nearest(_matrix(queries), aircraft, k, limit_km)
-            asking, rank = np.nonzero(np.isfinite(km))
-            columns = [queries["row_id"].take(asking), row_ids[found[asking, rank]], km[asking, rank]]
-            matches.append(pa.table(columns, schema=matches[0].schema))
-    return pa.concat_tables(matches)
-
-
-def _in_parts(rows: pa.Table | pa.RecordBatch) -> Iterator:
-    return (rows.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(rows), _QUERIES_AT_ONCE))
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["shape"]).to_numpy().reshape(len(rows), 3 * SHAPE_POINTS)
+    A block names its ``first`` and ``last`` flight by address, so it can offer any query another aircraft if it has one.
+    """
+    flight = "struct(icao24, row_id, shape)"
+    blocks = history.selectExpr(
+        "before AS block", "shape AS low", "shape AS high", f"{flight} AS first", f"{flight} AS last"
+    )
+    low, high = (", ".join(f"{corner}[{axis}])" for axis in _AXES) for corner in ("min(low", "max(high"))
+    summary = exprs(f"array({low}) AS low", f"array({high}) AS high", "min(first) AS first", "max(last) AS last")
+    levels = []
+    while not levels or levels[-1].size.rows > FLIGHTS_PER_BLOCK:
+        levels.append(Lookup(blocks.selectExpr("*", f"block DIV {FLIGHTS_PER_BLOCK} AS parent"), ["parent"]))
+        blocks = levels[-1].table.groupBy(*exprs("parent AS block")).agg(*summary)
+    return levels
+
+
+def _visit(opened: DataFrame, level: Lookup, k: int) -> DataFrame:
+    """The members of the opened blocks that offer a query one of its ``k`` best flights, or may hold a better one."""
+    to_box = _mean_km("greatest(low[{0}] - shape[{0}], shape[{0}] - high[{0}], 0D)")
+    kth_km = f"nth_value(distance_km, {k}) OVER ({_BEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND {k} FOLLOWING)"
+    return materialize(
+        level.join(opened, ["query_row_id"])
+        .selectExpr("*", f"{to_box} AS least_km", "if(first.icao24 <> icao24, first, last) AS offer")
+        .where(f"offer.icao24 <> icao24 AND {_PROMISING}")
+        .selectExpr(
+            *_QUERY, "block", "least_km", "limit_km",
+            "offer.row_id AS match_row_id",
+            f"{_mean_km('shape[{0}] - offer.shape[{0}]')} AS distance_km",
+        )
+        .selectExpr(
+            "* EXCEPT (limit_km)", f"least(limit_km, {kth_km}) AS limit_km", f"row_number() OVER ({_BEST_FIRST}) AS rank"
+        )
+        .where(f"rank <= {k} OR {_PROMISING}")
+    )
 
 
-def _untied(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The shapes, each moved by a metre or so according to its id, so that even identical ones spread over blocks."""
-    return _matrix(rows) + _JITTER_KM * np.sin(rows["row_id"].to_numpy() % 1_000_003)[:, None]
+def _mean_km(gap: str) -> str:
+    """The mean great-circle distance over a shape's points, from the gap along each earth-centred axis."""
+    diameter = double(2 * EARTH_RADIUS_KM)
+    squares = [f"({gap}) * ({gap})".format(axis) for axis in _AXES]
+    chords = (f"sqrt({' + '.join(squares[first : first + 3])})" for first in _AXES[::3])
+    return f"({' + '.join(f'asin(least({chord} / {diameter}, 1))' for chord in chords)}) * {diameter} / {SHAPE_POINTS}"

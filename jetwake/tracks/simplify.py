@@ -14,8 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from jetwake.functions import track
-from jetwake.operators.cleaning import of_flights
-from jetwake.operators.trajectory import track_rows
+from jetwake.operators.cleaning import kept_rows
 from jetwake.settings import EARTH_RADIUS_KM
 
 # Executors receive the functions below with the task, so they need not have this package installed.
@@ -24,11 +23,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def simplify_tracks(raw: DataFrame, tolerance_km: float = 2) -> DataFrame:
     """The points to keep so that interpolating between them puts every other point within the tolerance."""
-    tracks = track_rows(raw).selectExpr("row_id", f"{track.points()} AS points")
-    kept = tracks.mapInArrow(
+    tracks = kept_rows(raw).selectExpr("row_id", f"{track.points()} AS points")
+    return tracks.mapInArrow(
         partial(_simplify_batches, tolerance_km), "row_id bigint, epoch_s int, latitude double, longitude double"
     )
-    return of_flights(kept, raw)
 
 
 def _simplify_batches(tolerance_km: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

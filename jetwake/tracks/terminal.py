@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from jetwake.functions import exprs
-from jetwake.functions.geo import bearing, km_between
+from jetwake.functions.geo import bearing, km_between, short_way
 from jetwake.operators.cleaning import of_flights
 from jetwake.operators.distribution import exact_quantiles
 from jetwake.operators.lookup import Lookup
 from jetwake.operators.register import located
 from jetwake.operators.trajectory import track_legs
+from jetwake.settings import COVERAGE_GAP_S, JUMP_KMH
 from jetwake.sources.scratch import materialize
 
 TERMINAL_AREA_KM = 74.08
@@ -16,35 +17,44 @@ LANDED_WITHIN_KM = 15
 COMPASS_POINTS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 
-def terminal_passages(raw: DataFrame, airports: DataFrame) -> DataFrame:
+def terminal_passages(raw: DataFrame, airports: DataFrame, max_gap_s: int = COVERAGE_GAP_S) -> DataFrame:
     """The flights seen to enter the terminal area of a registered destination and to end near that ``airport``.
 
-    ``minutes`` runs from the first point inside that follows one outside to the last point. ``direction`` is the
-    compass point, seen from the airport, at which the flight came in.
+    ``minutes`` runs from the first crossing of the ring, interpolated between the points on either side, to the last
+    point. ``direction`` is the compass point of that crossing, seen from the airport. An impossible jump is no crossing,
+    and a flight that came in unheard, or that reached the airport impossibly fast, has no measurable passage.
     """
     register = located(airports).selectExpr("airport_code AS airport", "struct(latitude, longitude) AS runway")
-    legs = Lookup(register, ["airport"]).join(track_legs(raw, carry=["estarrivalairport AS airport"]), ["row_id"])
-    here_km, next_km = km_between("point", "runway"), km_between("next", "runway")
-    entered = f"if({next_km} <= {TERMINAL_AREA_KM} AND {here_km} > {TERMINAL_AREA_KM}, next.time, NULL)"
-    from_runway = bearing("runway.latitude", "runway.longitude", "next.latitude", "next.longitude")
+    crosses = f"here_km > {TERMINAL_AREA_KM} AND next_km <= {TERMINAL_AREA_KM}"
+    flown = f"{km_between('point', 'next')} * 3600 <= {JUMP_KMH} * leg_s"
+    latitude = "point.latitude + along * (next.latitude - point.latitude)"
+    longitude = f"point.longitude + along * {short_way('point.longitude', 'next.longitude')}"
+    from_runway = bearing("runway.latitude", "runway.longitude", latitude, longitude)
+    crossing = f"struct(bigint(point.time) AS time, along * leg_s AS later_s, leg_s, {from_runway} AS bearing)"
     passages = (
-        legs.selectExpr("*", f"{entered} AS entered")
+        Lookup(register, ["airport"])
+        .join(track_legs(raw, carry=["estarrivalairport AS airport"]), ["row_id"])
+        .selectExpr(
+            "*",
+            f"{km_between('point', 'runway')} AS here_km",
+            f"{km_between('next', 'runway')} AS next_km",
+            "bigint(next.time) - point.time AS leg_s",
+        )
+        .where(f"next IS NULL OR ({crosses} AND {flown})")
+        .selectExpr("*", f"(here_km - {TERMINAL_AREA_KM}) / (here_km - next_km) AS along")
         .groupBy("row_id", "airport")
         .agg(
             *exprs(
-                f"max(if(next IS NULL AND {here_km} <= {LANDED_WITHIN_KM}, point.time, NULL)) AS landed",
-                "min(entered) AS entered",
-                f"min_by(if(entered IS NULL, NULL, {from_runway}), entered) AS entry_bearing",
+                f"min({crossing}) FILTER (WHERE next IS NOT NULL) AS entry",
+                "max(struct(point.time, here_km AS km)) AS landing",
             )
         )
-        .where("entered IS NOT NULL AND landed IS NOT NULL")
-    )
-    return of_flights(passages, raw).selectExpr(
-        "row_id",
-        "airport",
-        "(bigint(landed) - entered) / 60 AS minutes",
-        f"array{COMPASS_POINTS}[int(pmod(floor(entry_bearing / 45 + 0.5), 8))] AS direction",
+        .selectExpr("*", "(landing.time - entry.time - entry.later_s) / 60 AS minutes")
+        .where(f"entry.leg_s <= {max_gap_s} AND landing.km <= {LANDED_WITHIN_KM}")
+        .where(f"({TERMINAL_AREA_KM} - landing.km) * 60 <= {JUMP_KMH} * minutes")
     )
+    direction = f"array{COMPASS_POINTS}[int(pmod(floor(entry.bearing / 45 + 0.5), 8))]"
+    return of_flights(passages, raw).selectExpr("row_id", "airport", "minutes", f"{direction} AS direction")
 
 
 def terminal_area_times(passages: DataFrame, min_arrivals: int = 5) -> DataFrame:

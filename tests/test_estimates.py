@@ -8,6 +8,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from jetwake.operators import lookup
 from jetwake.plans.tracks import similar_flight_search
 from jetwake.tracks import similarity
 from tests import plain
@@ -105,8 +106,9 @@ def test_duration_quantiles_are_within_one_percent_of_rank(result, data, data_di
 
 
 def test_similar_flights_across_many_blocks_and_identical_shapes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(similarity, "FLIGHTS_PER_BLOCK", 40)
-    monkeypatch.setattr(similarity, "PROBES_PER_TASK", 25)
+    monkeypatch.setattr(similarity, "FLIGHTS_PER_BLOCK", 6)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 25)
     chance = random.Random(3)
 
     def flown(number: int) -> dict:
