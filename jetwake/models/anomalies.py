@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from jetwake.functions import exprs
 from jetwake.functions.labels import OTHER_OPERATOR, known, operator_code
 from jetwake.functions.numbers import array_mean, double
-from jetwake.models.trajectory_profiles import STATIONS, trajectory_profiles
+from jetwake.models.trajectory_profiles import STATIONS, UNUSABLE_TRACK, trajectory_profiles
+from jetwake.operators.cleaning import clean
 from jetwake.operators.lookup import Lookup
 from jetwake.operators.ordered import with_earlier_totals
 from jetwake.sources.scratch import materialize
@@ -26,11 +27,13 @@ def score_trajectories(raw: DataFrame, min_peers: int = 10) -> DataFrame:
     themselves hardly move. The peers are its route if that has ``min_peers`` flights, and otherwise all flights of
     about its length and the same kind: airline or not, and with the same ends known. An aspect's score is its root
     mean square distance from normal in standard deviations, in which unobserved parts of the flight count as normal.
+
+    Every flight is returned. One without a plausible leg has no scores and no rank, and the reason ``unusable_track``.
     """
     kind = f"{operator_code()} = '{OTHER_OPERATOR}', {known('origin')}, {known('destination')}"
     profiles = materialize(
         trajectory_profiles(raw).selectExpr(
-            "row_id", "origin", "destination", "detour", _where_observed("offsets"), _where_observed("altitudes"),
+            "row_id", "detour", _where_observed("offsets"), _where_observed("altitudes"),
             f"if({known('origin', 'destination')}, xxhash64(origin, destination), NULL) AS route",
             f"xxhash64(floor(2 * log2(length_km)), {kind}) AS length_band",
         )
@@ -45,7 +48,7 @@ def score_trajectories(raw: DataFrame, min_peers: int = 10) -> DataFrame:
     scored = (
         profiles.selectExpr("*", "coalesce(route_normal, length_band_normal) AS normal")
         .selectExpr(
-            "row_id", "origin", "destination", "if(route_normal IS NULL, 'similar_length', 'route') AS peer_group",
+            "row_id", "if(route_normal IS NULL, 'similar_length', 'route') AS peer_group",
             *(f"{_aspect_score(aspect)} AS {aspect}_score" for aspect in _ASPECTS),
         )
         .selectExpr(
@@ -56,7 +59,9 @@ def score_trajectories(raw: DataFrame, min_peers: int = 10) -> DataFrame:
     )
     score_band = "floor(-1e4 * log1p(score))"
     ranked = with_earlier_totals(scored, [], "score DESC, row_id", score_band, totals={"ahead": ("sum", "1")})
-    return ranked.selectExpr("* EXCEPT (ahead)", "ahead + 1 AS rank")
+    ranked = ranked.selectExpr("* EXCEPT (ahead)", "ahead + 1 AS rank")
+    flights = clean(raw).select("row_id", "origin", "destination")
+    return flights.join(ranked, "row_id", "left").fillna({"reason": UNUSABLE_TRACK})
 
 
 def _where_observed(values: str) -> str:

@@ -5,43 +5,46 @@ from pyspark.sql import functions as F
 
 from jetwake.functions import exprs
 from jetwake.functions.numbers import array_mean, clamp, double
-from jetwake.models.trajectory_profiles import STATIONS, trajectory_profiles
-from jetwake.operators.cleaning import between_airports
+from jetwake.models.trajectory_profiles import STATIONS, UNUSABLE_TRACK, trajectory_profiles
+from jetwake.operators.cleaning import BETWEEN_AIRPORTS, between_airports, clean
 from jetwake.operators.delay import ROUTE
 from jetwake.operators.lookup import Lookup
-from jetwake.sources.scratch import materialize
+from jetwake.sources.scratch import materialize, materialize_measuring
 
 _MEAN_OFFSETS = f"array({', '.join(f'avg(offsets[{place}])' for place in range(STATIONS))})"
 _LAST_CELL = 100
 
 
-def cluster_route_flows(
-    raw: DataFrame, cell_percent: float = 1, min_share: float = 0.05, refinements: int = 1
-) -> DataFrame:
+def cluster_route_flows(raw: DataFrame, cell_percent: float = 1, min_share: float = 0.05) -> DataFrame:
     """Each flight's ``corridor`` on its route, numbered from the left, and its mean distance from that corridor.
 
     All routes are clustered at once and each finds its own number of corridors. Flights are counted on a grid of how
     far they bow to one side and how lopsided that bow is. Each local peak of this density that gathers ``min_share``
-    of the route seeds a corridor, which k-means steps on the full profiles then refine. Flights are only ever compared
-    with their route's few centres.
+    of the route seeds a corridor, which k-means on the full profiles then refines until no flight moves. Flights are
+    only ever compared with their route's few centres.
+
+    Every flight is returned. One without a corridor has the ``reason`` ``no_route`` or ``unusable_track``.
     """
     profiles = between_airports(trajectory_profiles(raw))
     profiles = materialize(profiles.selectExpr("row_id", *ROUTE, "length_km", "offsets"))
-    centres = _density_peaks(profiles, cell_percent, min_share)
-    for _ in range(refinements):
-        centres = _assign(profiles, centres).groupBy(*ROUTE, "corridor").agg(F.expr(f"{_MEAN_OFFSETS} AS centre"))
+    centres, groupings_seen = _density_peaks(profiles, cell_percent, min_share), set()
+    summary = exprs(f"{_MEAN_OFFSETS} AS centre", "count(*) AS corridor_flights", "bit_xor(xxhash64(row_id)) AS members")
+    while True:
+        assigned = _assign(profiles, centres)
+        centres, grouping = materialize_measuring(
+            assigned.groupBy(*ROUTE, "corridor").agg(*summary), "bit_xor(xxhash64(members))"
+        )
+        if grouping in groupings_seen:
+            break
+        groupings_seen.add(grouping)
 
-    assigned = _assign(profiles, centres)
-    sizes = (
-        assigned.groupBy(*ROUTE, "corridor")
-        .agg(F.expr("count(*) AS corridor_flights"))
-        .selectExpr("*", "corridor_flights / sum(corridor_flights) OVER (PARTITION BY origin, destination) AS share")
-    )
-    return (
-        Lookup(sizes, [*ROUTE, "corridor"])
-        .join(assigned, ["row_id"])
-        .selectExpr("row_id", *ROUTE, "corridor", "corridor_flights", "share", "corridor_offset_km", "distance_km")
+    share = "corridor_flights / sum(corridor_flights) OVER (PARTITION BY origin, destination)"
+    sizes = Lookup(centres.selectExpr(*ROUTE, "corridor", "corridor_flights", f"{share} AS share"), [*ROUTE, "corridor"])
+    placed = sizes.join(assigned, ["row_id"]).selectExpr(
+        "row_id", "corridor", "corridor_flights", "share", "corridor_offset_km", "distance_km"
     )
+    reason = f"CASE WHEN NOT {BETWEEN_AIRPORTS} THEN 'no_route' WHEN corridor IS NULL THEN '{UNUSABLE_TRACK}' END"
+    return clean(raw).select("row_id", *ROUTE).join(placed, "row_id", "left").selectExpr("*", f"{reason} AS reason")
 
 
 def _density_peaks(profiles: DataFrame, cell_percent: float, min_share: float) -> DataFrame:

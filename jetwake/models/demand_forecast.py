@@ -15,6 +15,8 @@ from jetwake.sources.scratch import materialize
 
 # An airport's own daily pattern outweighs that of its time zone from this many departures on.
 _REGIONAL_PRIOR = 20
+# In judging what is usual at some hour, its busiest day weighs this much. With no other day it is thus usual itself.
+_PEAK_WEIGHT = 0.25
 
 
 def forecast_demand(
@@ -57,8 +59,8 @@ def forecast_demand(
 
 def _daily_patterns(history: DataFrame, airports: DataFrame, days: float) -> DataFrame:
     """Each airport's departures by hour of day, without one-off surges and shrunk towards its time zone's pattern."""
-    on_other_days = f"(sum(demand) - max(demand)) / {double(max(days - 1, 1))}"
-    surge = f"greatest(max(demand) - ({on_other_days} + 3 * sqrt({on_other_days}) + 2), 0)" if days >= 3 else "0D"
+    usual = f"(sum(demand) - {double(1 - _PEAK_WEIGHT)} * max(demand)) / {double(days - 1 + _PEAK_WEIGHT)}"
+    surge = f"greatest(max(demand) - ({usual} + 3 * sqrt({usual}) + 2), 0)"
     by_hour_of_day = history.groupBy(*exprs("airport", "pmod(hour, 24) AS hour_of_day")).agg(
         *exprs(f"sum(demand) - {surge} AS regular", "count(*) AS busy_hours")
     )

@@ -59,10 +59,10 @@ def predict_destinations(raw: DataFrame, airports: DataFrame, cutoff: date, open
     places = located(airports).selectExpr("airport_code AS candidate", "latitude AS to_lat", "longitude AS to_lon")
     off_course = f"radians(course - {bearing('latitude', 'longitude', 'to_lat', 'to_lon')})"
     on_course = f"coalesce(exp({_COURSE_CONCENTRATION} * (cos({off_course}) - 1)), if(candidate = origin, 0, 0.3))"
+    candidates = Lookup(rules, ["clue"]).join(_clues(flights.where(f"NOT {training}")), ["row_id"], "left")
     return (
-        Lookup(rules, ["clue"])
-        .join(_clues(flights.where(f"NOT {training}")), ["row_id"], "left")
-        .join(places, "candidate", "left")
+        Lookup(places, ["candidate"])
+        .join(candidates, ["row_id"], "left")
         .groupBy("row_id", "actual_destination", "candidate")
         .agg(F.expr(f"sum(bigint(1e12 * weight * reliability * ({on_course} + {_OFF_COURSE_SHARE}))) AS votes"))
         .groupBy("row_id", "actual_destination")

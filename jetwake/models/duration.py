@@ -10,16 +10,17 @@ from jetwake.functions.geo import bearing, haversine_km
 from jetwake.functions.labels import OTHER_OPERATOR
 from jetwake.functions.numbers import clamp, double
 from jetwake.models.features import with_departure_features, with_group_effects
-from jetwake.operators.register import located
-from jetwake.sources.scratch import materialize, materialize_measuring
+from jetwake.operators.register import with_airport_position
+from jetwake.sources.scratch import materialize
 
-# Assumed only when there is nothing to learn from: a quarter of an hour plus the distance at 780 km/h.
-_UNTRAINED_MINUTES = "15 + km / 13"
+# What is assumed before any flight is seen: a quarter of an hour plus the distance at 780 km/h.
+_PRIOR = "ln(15 + km / 13)"
+_ENDS = [f"{end}_position.{axis}" for end in ("origin", "destination") for axis in ("latitude", "longitude")]
 
 _PHYSICS = {
     "log_km": "ln(km + 50)",
     "log_km_squared": "pow(ln(km + 50), 2)",
-    "eastward": f"sin(radians({bearing('origin_lat', 'origin_lon', 'destination_lat', 'destination_lon')}))",
+    "eastward": f"sin(radians({bearing(*_ENDS)}))",
     "private": f"int(operator <=> '{OTHER_OPERATOR}')",
     "private_log_km": f"int(operator <=> '{OTHER_OPERATOR}') * ln(km + 50)",
 }
@@ -33,37 +34,36 @@ _HABITS = {
 # Residuals are logarithms. Beyond these sizes a flight weighs less in a fit, and no longer adds to a habit.
 _USUAL_RESIDUAL, _LARGEST_HABIT = 0.1, 0.5
 
-# Just enough to keep the equations solvable when a feature is constant.
-_RIDGE = 1e-6
+# Pulls every slope towards zero with a tenth of one flight's weight. Without training flights the prior remains.
+_RIDGE = 1.0
 
 
 def predict_durations(flights: DataFrame, airports: DataFrame, cutoff: date) -> DataFrame:
     """The actual and predicted minutes of the flights from ``cutoff`` on between two registered airports.
 
-    Two regressions on the logarithm of the duration are stacked. The first knows distance, direction and kind of
-    aviation; the second weighs how the operator, aircraft, route, service and hour have differed from the first.
+    Two ridge regressions on the logarithm of the duration are stacked on a rule of thumb. The first knows distance,
+    direction and kind of aviation; the second weighs how the operator, aircraft, route, service and hour have differed
+    from the first.
     """
-    described, trained_on = materialize_measuring(_described(flights, airports, cutoff), "count_if(training)")
-    if trained_on <= len(_PHYSICS) + len(_HABITS):
-        return _scored(described, _UNTRAINED_MINUTES)
-
-    rough = _regress(described, list(_PHYSICS), "ln(minutes)", "0")
-    physical = _regress(described, list(_PHYSICS), "ln(minutes)", f"ln(minutes) - {rough}")
+    described, beyond_prior = materialize(_described(flights, airports, cutoff)), f"ln(minutes) - {_PRIOR}"
+    rough = _regress(described, list(_PHYSICS), beyond_prior, "0")
+    physical = f"({_PRIOR} + {_regress(described, list(_PHYSICS), beyond_prior, f'{beyond_prior} - {rough}')})"
     residuals = described.selectExpr("*", f"{physical} AS physical", f"ln(minutes) - {physical} AS residual")
     habit = clamp("residual", -_LARGEST_HABIT, _LARGEST_HABIT)
     with_habits = materialize(with_group_effects(residuals, habit, _HABITS))
     habitual = _regress(with_habits, [*_HABITS, "weekend"], "residual", "residual")
-    return _scored(with_habits, f"exp({clamp(f'physical + {habitual}', -5, 20)})")
+    return with_habits.where("NOT training").selectExpr(
+        "row_id", "minutes AS actual_minutes", f"exp({clamp(f'physical + {habitual}', -5, 20)}) AS predicted_minutes"
+    )
 
 
 def _described(flights: DataFrame, airports: DataFrame, cutoff: date) -> DataFrame:
     flights = flights.where("estdepartureairport <> estarrivalairport")
     for end in ("origin", "destination"):
-        position = (f"airport_code AS {end}", f"latitude AS {end}_lat", f"longitude AS {end}_lon")
-        flights = flights.join(located(airports).selectExpr(*position), end)
+        flights = with_airport_position(flights, airports, end)
     return (
         with_departure_features(flights, airports, cutoff)
-        .selectExpr("*", f"{haversine_km('origin_lat', 'origin_lon', 'destination_lat', 'destination_lon')} AS km")
+        .selectExpr("*", f"{haversine_km(*_ENDS)} AS km")
         .selectExpr(
             "row_id", "training", "icao24", "operator", "flown_as", "origin", "destination", "local_hour", "weekend",
             "km",
@@ -81,13 +81,8 @@ def _regress(flights: DataFrame, features: Sequence[str], label: str, residual:
     """
     terms = ["1", *features]
     weight = f"1 / greatest(abs({residual}), {double(_USUAL_RESIDUAL)})"
-    products = (f"sum(weight * {term} * {other}) / sum(weight)" for term in terms for other in [*terms, "label"])
+    products = (f"nvl(sum(weight * {term} * {other}), 0)" for term in terms for other in [*terms, "label"])
     training = flights.where("training").selectExpr(*features, f"{label} AS label", f"{weight} AS weight")
     system = np.reshape(training.selectExpr(*products).first(), (len(terms), -1))
     slopes = np.linalg.solve(system[:, :-1] + _RIDGE * np.eye(len(terms)), system[:, -1])
     return f"({' + '.join(f'{double(slope)} * {term}' for slope, term in zip(slopes, terms))})"
-
-
-def _scored(flights: DataFrame, minutes: str) -> DataFrame:
-    scored = flights.where("NOT training")
-    return scored.selectExpr("row_id", "minutes AS actual_minutes", f"{minutes} AS predicted_minutes")

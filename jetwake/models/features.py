@@ -21,7 +21,8 @@ def with_departure_features(flights: DataFrame, airports: DataFrame, cutoff: dat
     """Add whether a flight is for ``training``, and what is known of it when it leaves."""
     wall_clock = f"convert_timezone('UTC', coalesce(time_zone, 'UTC'), {utc_timestamp('firstseen')})"
     return (
-        flights.join(time_zones(airports).withColumnRenamed("airport", "origin"), "origin", "left")
+        Lookup(time_zones(airports).withColumnRenamed("airport", "origin"), ["origin"])
+        .join(flights, ["row_id"], "left")
         .selectExpr("*", f"{wall_clock} AS wall_clock", f"{ascii_upper(trimmed_callsign())} AS flown_as")
         .selectExpr(
             "*",

@@ -15,6 +15,7 @@ from tests.rows import DAY, HOUR, MONDAY, flight, point, write_data_folder
 CUTOFF = MONDAY + 10 * DAY
 PLANTED_BOWS = (-0.7, 0.0, 0.9)
 DIVERTED, TOO_LOW, CIRCLING = 900, 901, 902
+WITHOUT_RESULT = ("no_route", "unusable_track")
 
 
 @pytest.fixture(scope="module")
@@ -162,7 +163,7 @@ def test_predictions_do_not_see_how_the_scored_flights_end(result, running_plans
     ],
 )
 def test_odd_or_few_rows_still_give_sane_numbers(result, column, highest):
-    assert all(0 <= value <= highest for value in result[column].to_pylist())
+    assert all(0 <= row[column] <= highest for row in result.to_pylist() if row.get("reason") not in WITHOUT_RESULT)
 
 
 @pytest.mark.parametrize(("plan", "data"), [("route_flow_clusters", "planted")])
@@ -183,3 +184,13 @@ def test_planted_anomalies_rank_first_for_the_right_reason(result):
     assert set(rows.index[:3]) == {DIVERTED, TOO_LOW, CIRCLING}
     assert rows.reason[[TOO_LOW, CIRCLING]].tolist() == ["altitude", "detour"]
     assert rows.path_score.idxmax() == DIVERTED
+
+
+@pytest.mark.parametrize("data", ["awkward", "sf0.001"])
+@pytest.mark.parametrize(
+    ("plan", "column"), [("route_flow_clusters", "corridor"), ("unusual_trajectory_scores", "rank")]
+)
+def test_every_flight_is_returned_with_a_result_or_a_reason(result, column, data, data_dirs):
+    assert sorted(result["row_id"].to_pylist()) == sorted(row["row_id"] for row in plain.flights(data_dirs[data]))
+    for row in result.to_pylist():
+        assert (row[column] is None) == (row["reason"] in WITHOUT_RESULT)
