@@ -10,21 +10,17 @@ from jetwake.functions.clock import HOUR, hour_of_day, period_start
 from jetwake.functions.labels import known
 from jetwake.functions.numbers import clamp, round_half_up, rounded_ratio
 from jetwake.operators.cleaning import flight_ends
-from jetwake.operators.delay import with_delay
+from jetwake.operators.delay import ROUTE, with_delay
 from jetwake.operators.demand import demand_and_capacity
 from jetwake.operators.distribution import histogram
+from jetwake.operators.lookup import Lookup
 from jetwake.settings import CAPACITY_PERCENTILE, MIN_CAPACITY_HOURS, MIN_ROUTE_FLIGHTS
 from jetwake.warehouse.star import Star
 
 
 def warehouse_totals(star: Star) -> DataFrame:
     """The headline numbers: how many flights, airports and days the warehouse holds."""
-    sizes = (
-        star.facts.selectExpr("count(*) AS vuelos", "0L AS aeropuertos", "0L AS dias")
-        .union(star.airports.selectExpr("0L", "count(*)", "0L"))
-        .union(star.dates.selectExpr("0L", "0L", "count(*)"))
-    )
-    return sizes.selectExpr("sum(vuelos) AS vuelos", "sum(aeropuertos) AS aeropuertos", "sum(dias) AS dias")
+    return star.sizes()
 
 
 def top_airports(star: Star, k: int = 25) -> DataFrame:
@@ -43,16 +39,20 @@ def top_airports(star: Star, k: int = 25) -> DataFrame:
 
 def top_routes(star: Star, k: int = 25) -> DataFrame:
     """The most flown routes between known airports, with their mean duration and mean travelled distance."""
+    mean_minutes = rounded_ratio("sum(seconds)", "60 * count(*)", 1)
+    ranked = Lookup(
+        star.flights.where(known(*ROUTE))
+        .groupBy(*ROUTE)
+        .agg(*exprs("count(*) AS num_vuelos", f"{mean_minutes} AS duracion_promedio_min"))
+        .orderBy(F.desc("num_vuelos"), *ROUTE)
+        .limit(k),
+        ROUTE,
+    )
+    mean_km = F.expr(f"{round_half_up('avg(distancia_recorrida_km)', 1)} AS distancia_promedio_km")
     return (
-        star.flights.where(known("origin", "destination"))
-        .groupBy(*exprs("origin AS origen", "destination AS destino"))
-        .agg(
-            *exprs(
-                "count(*) AS num_vuelos",
-                f"{rounded_ratio('sum(seconds)', '60 * count(*)', 1)} AS duracion_promedio_min",
-                f"{round_half_up('avg(distancia_recorrida_km)', 1)} AS distancia_promedio_km",
-            )
-        )
+        ranked.join(star.travelled_on(ranked).groupBy(*ROUTE).agg(mean_km))
+        .select(*ranked.table.columns, "distancia_promedio_km")
+        .withColumnsRenamed({"origin": "origen", "destination": "destino"})
         .orderBy(F.desc("num_vuelos"), "origen", "destino")
         .limit(k)
     )

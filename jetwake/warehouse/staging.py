@@ -15,6 +15,9 @@ from jetwake.warehouse.tables import STAGING
 
 log = logging.getLogger(__name__)
 
+ORIGIN_CONFIDENCE = confidence("estdepartureairporthorizdistance", "departureairportcandidatescount")
+DESTINATION_CONFIDENCE = confidence("estarrivalairporthorizdistance", "arrivalairportcandidatescount")
+
 
 def describe(flights: DataFrame) -> DataFrame:
     """Add the staging columns that need no track."""
@@ -26,8 +29,8 @@ def describe(flights: DataFrame) -> DataFrame:
         "seconds / 60 AS duracion_minutos",
         "origin AS aeropuerto_origen",
         "destination AS aeropuerto_destino",
-        f"{confidence('estdepartureairporthorizdistance', 'departureairportcandidatescount')} AS calidad_origen",
-        f"{confidence('estarrivalairporthorizdistance', 'arrivalairportcandidatescount')} AS calidad_destino",
+        f"{ORIGIN_CONFIDENCE} AS calidad_origen",
+        f"{DESTINATION_CONFIDENCE} AS calidad_destino",
         "source_file AS archivo_origen",
     )
 

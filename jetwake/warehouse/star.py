@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jetwake.functions import exprs
 from jetwake.functions.clock import day_name, epoch_seconds, is_weekend
-from jetwake.operators.cleaning import flight_ends
+from jetwake.operators.cleaning import flight_ends, of_flights
+from jetwake.operators.lookup import Lookup, broadcast_if_small
+from jetwake.operators.trajectory import track_metrics
 from jetwake.sources.store import Store
 from jetwake.warehouse.staging import departure_dates, enrich
 from jetwake.warehouse.tables import AIRPORTS, DATES, FACTS, POSITION_WEIGHTS
@@ -40,21 +42,37 @@ class Star:
         """The three tables by name."""
         return {DATES.name: self.dates, AIRPORTS.name: self.airports, FACTS.name: self.facts}
 
+    def sizes(self) -> DataFrame:
+        """One row with the numbers of facts, airports and dates: ``vuelos``, ``aeropuertos`` and ``dias``."""
+        counts = (
+            self.facts.selectExpr("count(*) AS vuelos", "0L AS aeropuertos", "0L AS dias")
+            .union(self.airports.selectExpr("0L", "count(*)", "0L"))
+            .union(self.dates.selectExpr("0L", "0L", "count(*)"))
+        )
+        return counts.selectExpr("sum(vuelos) AS vuelos", "sum(aeropuertos) AS aeropuertos", "sum(dias) AS dias")
+
+    def travelled_on(self, routes: Lookup) -> DataFrame:
+        """The ``origin``, ``destination`` and ``distancia_recorrida_km`` of the flights on some routes."""
+        return routes.join(self.flights, ["vuelo_id"], "left_semi")
+
 
 class StoredStar(Star):
     """A warehouse as last committed. Its ``flights`` also tell the ``load_number`` that brought them."""
 
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         store = open_store(spark, warehouse_dir)
-        facts = store.read_with_load_number(FACTS)
+        self._loaded = store.read_with_load_number(FACTS)
         self.dates = store.read(DATES)
         self.airports = store.read(AIRPORTS).drop(*POSITION_WEIGHTS)
-        self.facts = facts.drop("load_number")
+        self.facts = self._loaded.drop("load_number")
 
-        origins = self.airports.selectExpr("aeropuerto_id AS aeropuerto_origen_id", "codigo_icao AS origin")
-        destinations = self.airports.selectExpr("aeropuerto_id AS aeropuerto_destino_id", "codigo_icao AS destination")
-        self.flights = (
-            facts.join(self.dates, "fecha_id", "left")
+    @cached_property
+    def flights(self) -> DataFrame:
+        dates, airports = (broadcast_if_small(table, table.count()) for table in (self.dates, self.airports))
+        origins = airports.selectExpr("aeropuerto_id AS aeropuerto_origen_id", "codigo_icao AS origin")
+        destinations = airports.selectExpr("aeropuerto_id AS aeropuerto_destino_id", "codigo_icao AS destination")
+        return (
+            self._loaded.join(dates, "fecha_id", "left")
             .join(origins, "aeropuerto_origen_id", "left")
             .join(destinations, "aeropuerto_destino_id", "left")
             .selectExpr(
@@ -85,6 +103,21 @@ class DerivedStar(Star):
     def facts(self) -> DataFrame:
         return _numbered(_with_dimension_ids(self._enriched), 0)
 
+    def sizes(self) -> DataFrame:
+        """All three from one pass, since each view would clean the rows anew."""
+        per_day = flight_ends(self._enriched).groupBy("airport", "fecha_vuelo").agg(*exprs("count_if(departs) AS flights"))
+        return per_day.selectExpr(
+            "nvl(sum(flights), 0) AS vuelos",
+            "count(DISTINCT airport) AS aeropuertos",
+            "count(DISTINCT fecha_vuelo) AS dias",
+        )
+
+    def travelled_on(self, routes: Lookup) -> DataFrame:
+        """Only the positions of those routes' tracks are measured."""
+        routed = self._raw.selectExpr("*", "estdepartureairport AS origin", "estarrivalairport AS destination")
+        measured = track_metrics(routes.join(routed, ["row_id"], "left_semi"), altitudes=False)
+        return of_flights(measured, self._raw, "origin", "destination")
+
 
 def open_store(spark: SparkSession, warehouse_dir: str) -> Store:
     """The store of a warehouse that has been loaded at least once."""

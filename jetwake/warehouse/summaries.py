@@ -5,23 +5,6 @@ from pyspark.sql import DataFrame
 from jetwake.functions import exprs
 from jetwake.warehouse.star import Star
 
-# The inner query leaves one row per aircraft and cell, so the cube multiplies those rather than the flights.
-_TRAFFIC_CUBE = """
-    SELECT fecha, origen, calidad_origen,
-           sum(flights) AS flights,
-           count(DISTINCT icao24) AS aircraft,
-           sum(minutes) / sum(flights) AS mean_minutes
-    FROM (
-        SELECT fecha_id, aeropuerto_origen_id AS aeropuerto_id, calidad_origen, icao24,
-               count(*) AS flights, sum(duracion_minutos) AS minutes
-        FROM fact_vuelo
-        GROUP BY ALL
-    )
-    LEFT JOIN dim_fecha USING (fecha_id)
-    LEFT JOIN (SELECT aeropuerto_id, codigo_icao AS origen FROM dim_aeropuerto) USING (aeropuerto_id)
-    GROUP BY CUBE (fecha, origen, calidad_origen)
-"""
-
 
 def totals_by_origin(star: Star) -> DataFrame:
     """What is stored for each day and origin."""
@@ -51,7 +34,17 @@ def totals_by_file(star: Star) -> DataFrame:
 def traffic_cube(star: Star) -> DataFrame:
     """Traffic for every combination of day, origin and origin confidence, where null stands for all.
 
-    It is plain SQL on the registered tables, which stay available for queries of one's own.
+    Flights are first reduced to one row per aircraft and cell, so the cube multiplies those. The three tables are also
+    registered, and stay available for SQL of one's own.
     """
     star.register_views()
-    return star.facts.sparkSession.sql(_TRAFFIC_CUBE)
+    return (
+        star.flights.groupBy(*exprs("fecha", "origin AS origen", "calidad_origen", "icao24"))
+        .agg(*exprs("count(*) AS flown", "sum(duracion_minutos) AS minutes"))
+        .cube("fecha", "origen", "calidad_origen")
+        .agg(
+            *exprs(
+                "sum(flown) AS flights", "count(DISTINCT icao24) AS aircraft", "sum(minutes) / sum(flown) AS mean_minutes"
+            )
+        )
+    )

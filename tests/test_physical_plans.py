@@ -15,6 +15,9 @@ TRACK_FIELDS_READ = {
     "top_airports": set(),
     "relative_delay": set(),
     "traffic_cube": set(),
+    "warehouse_totals": set(),
+    "top_routes": POSITION,
+    "approx_busy_air_corridors": POSITION | {"time"},
     "overlapping_flights": set(),
     "hub_connections": set(),
     "track_length_stats": {"onground"},
@@ -58,7 +61,7 @@ def physical_plans(spark, plans, data_dirs) -> dict[str, list]:
         session.conf.set("spark.sql.adaptive.enabled", False)
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
         session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
-        noted[session].append(plans[name](session, data_dirs["sf0.001"])._jdf.queryExecution().executedPlan())
+        noted[session].append(plans[name](session, data_dirs["sf0.1" if name == "staging_build" else "sf0.001"])._jdf.queryExecution().executedPlan())
 
     with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
         run_together(spark, *(partial(run, name) for name in sessions))
@@ -90,3 +93,34 @@ def test_copies_are_dropped_before_the_shuffle_and_null_keys_in_the_scan(physica
 
 def test_flights_stay_where_they_are_while_route_baselines_are_few(physical_plans):
     assert re.search(r"BroadcastHashJoin \[origin", text(physical_plans["relative_delay"]))
+
+
+def shuffle_keys(plans: list) -> list[tuple]:
+    """The hash shuffles, each as the names of its keys and the plan that feeds it."""
+    shuffles = (node for plan in plans for node in nodes(plan) if node.nodeName() == "Exchange")
+    described = ((shuffle.outputPartitioning().toString(), shuffle.child()) for shuffle in shuffles)
+    return [(re.findall(r"(\w+)#", keys), child) for keys, child in described if keys.startswith("hash")]
+
+
+@pytest.mark.parametrize("name", ["approx_busy_air_corridors", "track_resample", "close_encounters"])
+def test_no_point_is_shuffled_in_order_to_drop_repeated_flights(physical_plans, name):
+    by_row = [child.toString() for keys, child in shuffle_keys(physical_plans[name]) if keys == ["row_id"]]
+    assert by_row and not any("Generate" in child for child in by_row)
+
+
+def test_only_the_ends_of_sector_crossings_are_shuffled(physical_plans):
+    feeding = [child.toString() for _, child in shuffle_keys(physical_plans["sector_crossings"])]
+    of_points = [child for child in feeding if "posexplode" in child]
+    assert len(of_points) == 1 and re.search("BroadcastHashJoin .* LeftAnti", of_points[0])
+
+
+def test_only_the_tracks_of_ranked_routes_are_measured(physical_plans):
+    (measuring,) = (node for node in nodes(physical_plans["top_routes"][-1]) if node.nodeName() == "Generate")
+    assert re.search(r"BroadcastHashJoin .*origin.* LeftSemi", measuring.toString())
+
+
+@pytest.mark.parametrize("name", ["traffic_cube", "warehouse_totals"])
+def test_summaries_scan_and_clean_once_and_join_nothing(physical_plans, name):
+    plan = text(physical_plans[name])
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert [keys for keys, _ in shuffle_keys(physical_plans[name])].count(["icao24", "firstseen", "lastseen"]) == 1
