@@ -2,82 +2,110 @@
 
 import logging
 import math
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 from string import punctuation
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from jetwake.schemas import REQUIRED_EXPORT_COLUMNS, ddl
+from jetwake.functions import exprs
+from jetwake.operators.lookup import broadcast_if_small
+from jetwake.schemas import DELIVERY_ORDER, REQUIRED_EXPORT_COLUMNS, ddl
 from jetwake.settings import EXPORT_FILE_PATTERN
 from jetwake.sources.files import Folder
 
+# Executors receive the functions below with the task, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 log = logging.getLogger(__name__)
 
 FOOTERS_PER_TASK = 100
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
+_IDS_PER_FILE = 2**36
 
 
 class MissingColumnsError(ValueError):
-    """An export file lacks a column that the load needs."""
+    """A file lacks a column that its reader needs."""
 
 
 def read_export(
-    spark: SparkSession, raw_dir: str, pattern: str = EXPORT_FILE_PATTERN, own_row_ids: bool = False
+    spark: SparkSession,
+    raw_dir: str,
+    pattern: str = EXPORT_FILE_PATTERN,
+    own_row_ids: bool = False,
+    all_columns: bool = False,
 ) -> DataFrame:
     """The required columns of every matching file, with each row's ``source_file`` and ``row_id``.
 
-    The id is the row's place in its file or, with ``own_row_ids``, a column that the files hold.
+    The id is unique in the folder, and rises with the file's name and the row's place in it. With ``own_row_ids`` it
+    is a column that the files hold. ``all_columns`` adds whatever else they hold, under names in lower case.
     Raises ``FileNotFoundError`` if no file matches and ``MissingColumnsError`` if any file is incomplete.
     """
     if not Folder(spark, raw_dir).exists():
         raise FileNotFoundError(f"The export folder {raw_dir} does not exist")
     columns = {"row_id": "bigint", **REQUIRED_EXPORT_COLUMNS} if own_row_ids else REQUIRED_EXPORT_COLUMNS
-    rows = spark.read.schema(ddl(columns)).option("pathGlobFilter", pattern).parquet(str(raw_dir))
+    rows = spark.read.schema(ddl(columns)).parquet(str(raw_dir), pathGlobFilter=pattern)
     files = rows.inputFiles()
+    names = sorted({unquote(file.rpartition("/")[2]) for file in files})
     if not files:
         raise FileNotFoundError(f"No file in {raw_dir} matches {pattern}")
-    if len({file.rpartition("/")[2] for file in files}) < len(files):
+    if len(names) < len(files):
         raise ValueError(f"Subfolders of {raw_dir} repeat a file name, so their rows could not be told apart")
 
-    row_count, fault = _inspect_footers(spark, files, list(columns))
-    if fault:
-        raise MissingColumnsError(fault)
-    log.info("Extract: %d files with %d rows in %s", len(files), row_count, raw_dir)
-    return with_provenance(rows)
+    layouts = _layouts(spark, files)
+    for layout in layouts:
+        require_columns(layout.example, layout.names, columns)
+    log.info("Extract: %d files with %d rows in %s", len(files), sum(layout.rows for layout in layouts), raw_dir)
+
+    shown = list(REQUIRED_EXPORT_COLUMNS)
+    if all_columns:
+        schema = rows.select(*columns).schema
+        for field in (field for layout in layouts for field in spark.read.parquet(unquote(layout.example)).schema):
+            if field.name.lower() not in (*shown, *DELIVERY_ORDER):
+                shown.append(field.name.lower())
+                schema.add(shown[-1], field.dataType)
+        rows = spark.read.schema(schema).parquet(str(raw_dir), pathGlobFilter=pattern)
+
+    numbers = spark.createDataFrame(pa.table({"source_file": names, "_file_number": range(len(names))}))
+    return (
+        rows.selectExpr("*", f"{FILE_NAME} AS source_file", "_metadata.row_index AS _place")
+        .join(broadcast_if_small(numbers, len(names)), "source_file", "left")
+        .selectExpr(
+            "row_id" if own_row_ids else f"_file_number * {_IDS_PER_FILE} + _place AS row_id",
+            "source_file",
+            *(f"`{name}`" for name in shown),
+        )
+    )
 
 
-def with_provenance(file_rows: DataFrame) -> DataFrame:
-    """Add to rows straight from a file scan the base name of their file and, unless they have one, a ``row_id``."""
-    return file_rows.selectExpr(
-        "row_id" if "row_id" in file_rows.columns else "_metadata.row_index AS row_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
-        *REQUIRED_EXPORT_COLUMNS,
-    )
+def read_footer(uri: str) -> tuple[list[str], int]:
+    """A Parquet file's column names in lower case, and its number of rows."""
+    # Arrow accepts only ASCII addresses, and knows Hadoop's s3a scheme as s3.
+    footer = pq.read_metadata(quote(uri, safe=punctuation).replace("s3a://", "s3://", 1))
+    return [name.lower() for name in footer.schema.to_arrow_schema().names], footer.num_rows
 
 
-def _inspect_footers(spark: SparkSession, files: list[str], required: list[str]) -> tuple[int, str | None]:
-    """The files' rows, and what the first incomplete one lacks. A scan would fill a missing column with nulls.
+def require_columns(uri: str, present: list[str], required: Iterable[str]) -> None:
+    """Refuse an incomplete file. A scan would silently fill what it lacks with nulls."""
+    missing = [name for name in required if name not in present]
+    if missing:
+        raise MissingColumnsError(f"{uri} lacks the required columns {', '.join(missing)}")
 
-    Executors read the footers, unless there are too few to be worth a job.
-    """
+
+def _layouts(spark: SparkSession, files: list[str]) -> list:
+    """Each distinct list of column ``names`` in the files, with its ``rows`` and its first file as an ``example``."""
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri in batch["uri"].to_pylist():
-                # Arrow accepts only ASCII addresses, and knows Hadoop's s3a scheme as s3.
-                footer = pq.read_metadata(quote(uri, safe=punctuation).replace("s3a://", "s3://", 1))
-                present = {name.lower() for name in footer.schema.to_arrow_schema().names}
-                missing = [name for name in required if name not in present]
-                fault = f"{uri} lacks the required columns {', '.join(missing)}" if missing else None
-                yield pa.record_batch({"row_count": [footer.num_rows], "fault": pa.array([fault], pa.string())})
-
-    uris = pa.table({"uri": files})
-    if len(files) <= FOOTERS_PER_TASK:
-        found = pa.Table.from_batches(inspect(uris.to_batches()))
-        return pc.sum(found["row_count"]).as_py(), pc.min(found["fault"]).as_py()
-    spread = spark.createDataFrame(uris).repartition(math.ceil(len(files) / FOOTERS_PER_TASK))
-    found = spread.mapInArrow(inspect, "row_count bigint, fault string")
-    return tuple(found.selectExpr("sum(row_count)", "min(fault)").first())
+            names, rows = zip(*map(read_footer, batch["uri"].to_pylist()))
+            yield pa.record_batch({"uri": batch["uri"], "names": list(names), "rows": list(rows)})
+
+    uris = spark.createDataFrame(pa.table({"uri": files})).repartition(math.ceil(len(files) / FOOTERS_PER_TASK))
+    footers = uris.mapInArrow(inspect, "uri string, names array<string>, rows bigint")
+    layouts = footers.groupBy("names").agg(*exprs("min(uri) AS example", "sum(rows) AS rows"))
+    return sorted(layouts.collect(), key=lambda layout: layout.example)

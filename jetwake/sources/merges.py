@@ -22,7 +22,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list | None:
-    """The partitions into which the rows fall, at most one per calendar day; None for a table in one piece."""
+    """The partitions into which the rows fall, at most one per hour of the calendar; None for a table in one piece."""
     if not table.partition_by:
         return None
     return [row[0] for row in rows.selectExpr(table.partition_by).distinct().collect()]

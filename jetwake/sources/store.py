@@ -20,7 +20,7 @@ from jetwake.sources.files import Folder
 
 @dataclass(frozen=True)
 class Table:
-    """The definition of a stored table. ``partition_by`` names a date-like column that the key determines."""
+    """The definition of a stored table. ``partition_by`` names a day or an hour that the key determines."""
 
     name: str
     columns: Mapping[str, str]

@@ -1,29 +1,34 @@
-"""Folders in which Parquet files keep arriving, as streams with a declared schema."""
+"""Folders in which Parquet files keep arriving, as streams with a declared schema.
 
-from collections.abc import Mapping
+A file that lacks a column fails its batch with a ``MissingColumnsError``, so nothing of that batch is committed.
+"""
 
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from jetwake import schemas
 from jetwake.settings import EXPORT_FILE_PATTERN
-from jetwake.sources.export import with_provenance
+from jetwake.sources.export import FILE_NAME, read_footer, require_columns
 
 
 def export_files(spark: SparkSession, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw export files as the supplier delivers them. Each row gets its file's name and its place in the file."""
     rows = _arriving(spark, raw_dir, schemas.REQUIRED_EXPORT_COLUMNS, EXPORT_FILE_PATTERN, files_per_batch)
-    return with_provenance(rows)
+    return rows.selectExpr("_place AS row_id", "_file AS source_file", *schemas.REQUIRED_EXPORT_COLUMNS)
 
 
 def delivered_rows(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Export rows that carry their ``source_file`` and ``row_id`` as columns, as the ``raw_flights`` table does."""
-    rows = _arriving(spark, folder, schemas.DELIVERY_COLUMNS, "*.parquet", files_per_batch)
-    return rows.selectExpr(*schemas.DELIVERY_ORDER, *schemas.REQUIRED_EXPORT_COLUMNS)
+    columns = {"source_file": "string", "row_id": "bigint", **schemas.REQUIRED_EXPORT_COLUMNS}
+    return _arriving(spark, folder, columns, "*.parquet", files_per_batch).select(*columns)
 
 
 def position_reports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The live feed of single positions."""
-    return _arriving(spark, folder, schemas.POSITION_REPORT_COLUMNS, "*.parquet", files_per_batch)
+    columns = schemas.POSITION_REPORT_COLUMNS
+    return _arriving(spark, folder, columns, "*.parquet", files_per_batch).select(*columns)
 
 
 def _arriving(
@@ -34,4 +39,14 @@ def _arriving(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    scan = reader.parquet(str(folder))
+    rows = scan.selectExpr(*columns, f"{FILE_NAME} AS _file", "_metadata.row_index AS _place")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            require_columns(uri, read_footer(uri)[0], columns)
+        return iter(())
+
+    # This branch sees the same files in every batch. It reads none of their columns and adds no rows.
+    files = scan.where("_metadata.row_index = 0").selectExpr("_metadata.file_path AS uri")
+    return rows.union(files.mapInArrow(check, rows.schema))

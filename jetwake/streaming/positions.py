@@ -1,4 +1,7 @@
-"""Live tables kept from the stream of position reports. Neither arrival order nor repeats affect them."""
+"""Live tables kept from the stream of position reports. Neither arrival order nor repeats affect them.
+
+What must be remembered is stored by the hour, so a batch reads and rewrites only the hours that its reports fall in.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +18,8 @@ from jetwake.streaming.runner import start
 
 IDENTIFIED = "icao24 IS NOT NULL AND seen IS NOT NULL"
 
-_WINDOW_COLUMNS = {"sector_id": "bigint", "window_start": "timestamp_ntz", "day": "date"}
-_RECEIVER_HOUR_COLUMNS = {"receiver_id": "bigint", "hour_start": "timestamp_ntz", "day": "date"}
+_WINDOW_COLUMNS = {"sector_id": "bigint", "window_start": "timestamp_ntz", "hour": "bigint"}
+_RECEIVER_HOUR_COLUMNS = {"receiver_id": "bigint", "hour_start": "timestamp_ntz", "hour": "bigint"}
 
 AIRCRAFT = Table(
     "aircraft_state",
@@ -32,13 +35,13 @@ AIRCRAFT = Table(
     },
     ("icao24",),
 )
-PRESENCE = Table("presence", {**_WINDOW_COLUMNS, "icao24": "string"}, ("sector_id", "window_start", "icao24"), "day")
-OCCUPANCY = Table("occupancy", {**_WINDOW_COLUMNS, "aircraft": "bigint"}, ("sector_id", "window_start"), "day")
+PRESENCE = Table("presence", {**_WINDOW_COLUMNS, "icao24": "string"}, ("sector_id", "window_start", "icao24"), "hour")
+OCCUPANCY = Table("occupancy", {**_WINDOW_COLUMNS, "aircraft": "bigint"}, ("sector_id", "window_start"), "hour")
 RECEIVED = Table(
     "received_reports",
     {"report_id": "bigint", **_RECEIVER_HOUR_COLUMNS, "lag_s": "double", "incomplete": "boolean"},
     ("report_id",),
-    "day",
+    "hour",
 )
 LATENCY = Table(
     "latency",
@@ -50,7 +53,7 @@ LATENCY = Table(
         "max_lag_s": "double",
     },
     ("receiver_id", "hour_start"),
-    "day",
+    "hour",
 )
 
 
@@ -96,7 +99,7 @@ def count_sector_occupancy(
             sectors.locate(batch, ["icao24", "seen"])
             .selectExpr("sector_id", "icao24", f"explode({windows}) AS slide")
             .distinct()
-            .selectExpr("*", f"{window_start} AS window_start", f"CAST({window_start} AS DATE) AS day")
+            .selectExpr("*", f"{window_start} AS window_start", f"{period(f'slide * {slide_s}', HOUR)} AS hour")
         )
         entered = insert_new(store, PRESENCE, present).groupBy(*_WINDOW_COLUMNS).agg(F.expr("count(*) AS aircraft"))
         accumulate(store, OCCUPANCY, entered, {"aircraft": "sum"})
@@ -107,7 +110,7 @@ def count_sector_occupancy(
 
 def read_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``count_sector_occupancy`` keeps."""
-    return read_table(spark, folder, OCCUPANCY).drop("day")
+    return read_table(spark, folder, OCCUPANCY).drop("hour")
 
 
 def monitor_latency(reports: DataFrame, folder: str, every: str | None = None, late_s: float = 60) -> StreamingQuery:
@@ -132,7 +135,7 @@ def monitor_latency(reports: DataFrame, folder: str, every: str | None = None, l
         "report_id",
         "receiver_id",
         f"{period_start(received_hour, HOUR)} AS hour_start",
-        "CAST(received_at AS DATE) AS day",
+        f"{received_hour} AS hour",
         f"double({received_s} - seen) AS lag_s",
         f"NOT ({IDENTIFIED} AND latitude IS NOT NULL AND longitude IS NOT NULL) AS incomplete",
     )
@@ -141,4 +144,4 @@ def monitor_latency(reports: DataFrame, folder: str, every: str | None = None, l
 
 def read_latency(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``monitor_latency`` keeps."""
-    return read_table(spark, folder, LATENCY).drop("day")
+    return read_table(spark, folder, LATENCY).drop("hour")

@@ -1,12 +1,13 @@
 """Flight records rebuilt from the stream of single position reports.
 
 A session is a run of one aircraft's reports without a long gap. A late report can fall into the middle of one or join
-two, and a parked transponder's session never ends. So sessions are built in two steps: a batch rebuilds the *pieces*
-of the aircraft and days that it touches from the stored positions, and then rejoins the sessions around it from
-pieces. No task ever holds more than one day of one aircraft's positions.
+two, and a parked transponder's session never ends. So a session is kept as *pieces*, its parts within each hour, and
+every piece also carries the totals of its session so far. A batch rebuilds the pieces of the aircraft and hours that it
+touches and continues the totals from the piece before, however long ago the session began. The piece that closes a
+session describes it whole. No task ever holds more than one hour of one aircraft's positions.
 """
 
-from collections.abc import Sequence
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jetwake.functions import exprs
-from jetwake.functions.clock import utc_date
+from jetwake.functions.clock import HOUR, period
 from jetwake.functions.geo import km_between, on_globe
 from jetwake.functions.numbers import finite
 from jetwake.operators.cleaning import first_per_key
@@ -24,16 +25,7 @@ from jetwake.streaming.positions import IDENTIFIED
 from jetwake.streaming.runner import start
 
 _POSITION = "struct<latitude:double,longitude:double>"
-_SESSION_COLUMNS = {
-    "icao24": "string",
-    "firstseen": "int",
-    "lastseen": "int",
-    "points": "bigint",
-    "travelled_km": "double",
-    "max_altitude_m": "double",
-    "day": "date",
-}
-_SPAN = ("icao24", "day", "firstseen", "lastseen")
+_AIRCRAFT_HOUR = ["icao24", "hour"]
 
 POSITIONS = Table(
     "positions",
@@ -43,12 +35,28 @@ POSITIONS = Table(
         "report_id": "bigint",
         "position": _POSITION,
         "altitude": "double",
-        "day": "date",
+        "hour": "bigint",
     },
-    partition_by="day",
+    partition_by="hour",
+)
+PIECES = Table(
+    "pieces",
+    {
+        "icao24": "string",
+        "firstseen": "int",
+        "lastseen": "int",
+        "points": "bigint",
+        "km": "double",
+        "top_m": "double",
+        "begins": _POSITION,
+        "ends": _POSITION,
+        "so_far": "struct<firstseen:int,points:bigint,km:double,top_m:double>",
+        "closes": "boolean",
+        "hour": "bigint",
+    },
+    ("icao24", "firstseen"),
+    "hour",
 )
-PIECES = Table("pieces", {**_SESSION_COLUMNS, "begins": _POSITION, "ends": _POSITION}, ("icao24", "firstseen"), "day")
-SESSIONS = Table("sessions", _SESSION_COLUMNS, ("icao24", "firstseen"), "day")
 
 
 def rebuild_flights(reports: DataFrame, folder: str, every: str | None = None, max_gap_s: int = 900) -> StreamingQuery:
@@ -59,91 +67,107 @@ def rebuild_flights(reports: DataFrame, folder: str, every: str | None = None, m
         "report_id",
         "struct(latitude, longitude) AS position",
         f"{finite('altitude')} AS altitude",
-        f"{utc_date('seen')} AS day",
+        f"{period('seen', HOUR)} AS hour",
     )
     return start(positions, folder, partial(_absorb, max_gap_s=max_gap_s), every)
 
 
 def read_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions that ``rebuild_flights`` keeps."""
-    return read_table(spark, folder, SESSIONS).drop("day")
+    return (
+        read_table(spark, folder, PIECES)
+        .where("closes")
+        .selectExpr(
+            "icao24",
+            "so_far.firstseen",
+            "lastseen",
+            "so_far.points",
+            "if(so_far.points > 1, so_far.km, NULL) AS travelled_km",
+            "so_far.top_m AS max_altitude_m",
+        )
+    )
 
 
 def _absorb(store: Store, batch: DataFrame, max_gap_s: int) -> None:
     compact(store, POSITIONS)
     # A repeated batch stores its positions twice, which is harmless: only one per second is ever used.
-    # Each feed file spans only a day or two, so it needs no shuffle to be stored by day.
-    arrived = store.append(POSITIONS, batch, clustered=True)
-    spans = arrived.groupBy("icao24", "day").agg(*exprs("min(seen) AS firstseen", "max(seen) AS lastseen"))
-    with cached(spans) as touched:
-        days, earliest = touched.selectExpr("collect_set(day)", "min(firstseen)").first()
-        if days:
-            _rebuild_pieces(store, touched, days, max_gap_s)
-            _rebuild_sessions(store, touched, earliest, max_gap_s)
-
-
-def _rebuild_pieces(store: Store, touched: DataFrame, days: list, max_gap_s: int) -> None:
-    heard = store.read(POSITIONS, days).join(touched, ["icao24", "day"], "left_semi")
-    single_points = first_per_key(heard, ["icao24", "seen"], ["report_id"]).selectExpr(
-        "icao24",
-        "day",
-        "seen AS firstseen",
-        "seen AS lastseen",
-        "1L AS points",
-        "0D AS travelled_km",
-        "altitude AS max_altitude_m",
-        "position AS begins",
-        "position AS ends",
-    )
-    untouched = store.read(PIECES, days).join(touched, ["icao24", "day"], "left_anti")
-    store.replace(PIECES, untouched.unionByName(_join_up(single_points, ["icao24", "day"], max_gap_s)), days)
+    arrived = store.append(POSITIONS, _one_per_second(batch))
+    with cached(arrived.select(*_AIRCRAFT_HOUR).distinct()) as touched:
+        hours = partitions_of(POSITIONS, touched)
+        if not hours:
+            return
+        rebuilt = _pieces(store.read(POSITIONS, hours).join(touched, _AIRCRAFT_HOUR, "left_semi"), max_gap_s)
 
+        reach = math.ceil(max_gap_s / HOUR)
+        since = touched.groupBy(F.expr("icao24 AS aircraft")).agg(F.expr(f"min(hour) - {reach} AS since"))
+        affected = F.expr("icao24 = aircraft AND hour >= since")
+        later_hours = [hour for hour in store.folders_per_partition(PIECES) if int(hour) >= min(hours) - reach]
+        around = store.read(PIECES, later_hours).join(since, affected, "left_semi")
+        pieces = rebuilt.unionByName(around.join(touched, _AIRCRAFT_HOUR, "left_anti"), allowMissingColumns=True)
 
-def _rebuild_sessions(store: Store, touched: DataFrame, earliest: int, max_gap_s: int) -> None:
-    recent = store.read(SESSIONS).where(f"lastseen >= {earliest - max_gap_s}")
-    stale = _meeting(recent, touched, max_gap_s, "left_semi")
-    # Sessions only grow or merge, so each new one lies within these spans and starts on one of their days.
-    with cached(touched.selectExpr(*_SPAN).union(stale.selectExpr(*_SPAN))) as changing:
-        days = partitions_of(SESSIONS, changing)
-        pieces = _meeting(store.read(PIECES).where(F.col("day") >= min(days)), changing, 0, "left_semi")
-        unchanged = _meeting(store.read(SESSIONS, days), changing, 0, "left_anti")
-        store.replace(SESSIONS, unchanged.unionByName(SESSIONS.conform(_join_up(pieces, ["icao24"], max_gap_s))), days)
+        with cached(_continued(pieces, max_gap_s)) as continued:
+            changed_hours = partitions_of(PIECES, continued.where("changed"))
+            others = store.read(PIECES, changed_hours).join(since, affected, "left_anti")
+            own = PIECES.conform(continued.where(f"hour IN ({', '.join(map(str, changed_hours))})"))
+            store.replace(PIECES, others.unionByName(own), changed_hours)
 
 
-def _meeting(rows: DataFrame, spans: DataFrame, margin_s: int, how: str) -> DataFrame:
-    """Keep or drop the rows that come within ``margin_s`` of the range which their aircraft's spans cover."""
-    ranges = spans.groupBy(F.expr("icao24 AS aircraft")).agg(
-        *exprs(f"min(firstseen) - {margin_s}L AS range_start", f"max(lastseen) + {margin_s}L AS range_end")
-    )
-    return rows.join(ranges, F.expr("icao24 = aircraft AND lastseen >= range_start AND firstseen <= range_end"), how)
+def _one_per_second(positions: DataFrame) -> DataFrame:
+    return first_per_key(positions, ["icao24", "seen"], ["report_id"])
 
 
-def _join_up(parts: DataFrame, within: Sequence[str], max_gap_s: int) -> DataFrame:
-    """Merge the parts of each group that follow each other closely enough, adding the distance between them."""
-    in_order = f"(PARTITION BY {', '.join(within)} ORDER BY firstseen)"
+def _pieces(positions: DataFrame, max_gap_s: int) -> DataFrame:
+    in_order = "OVER (PARTITION BY icao24, hour ORDER BY seen)"
     return (
-        parts.selectExpr(
-            "*",
-            f"bigint(firstseen) - lag(lastseen) OVER {in_order} <= {max_gap_s} AS continues",
-            f"lag(ends) OVER {in_order} AS before",
-        )
+        _one_per_second(positions)
         .selectExpr(
-            "*",
-            f"sum(if(continues, 0, 1)) OVER {in_order} AS run",
-            f"coalesce(travelled_km, 0) + if(continues, {km_between('before', 'begins')}, 0) AS km",
+            "*", f"seen - lag(seen) {in_order} <= {max_gap_s} AS continues", f"lag(position) {in_order} AS before"
         )
-        .groupBy(*within, "run")
+        .selectExpr("*", f"count_if(continues IS NOT TRUE) {in_order} AS run")
+        .groupBy(*_AIRCRAFT_HOUR, "run")
         .agg(
             *exprs(
-                "min(firstseen) AS firstseen",
-                "max(lastseen) AS lastseen",
-                "sum(points) AS points",
-                "if(sum(points) > 1, sum(km), NULL) AS travelled_km",
-                "max(max_altitude_m) AS max_altitude_m",
-                "min_by(begins, firstseen) AS begins",
-                "max_by(ends, lastseen) AS ends",
+                "min(seen) AS firstseen",
+                "max(seen) AS lastseen",
+                "count(*) AS points",
+                f"sum(if(continues, {km_between('before', 'position')}, 0)) AS km",
+                "max(altitude) AS top_m",
+                "min_by(position, seen) AS begins",
+                "max_by(position, seen) AS ends",
             )
         )
-        .withColumn("day", F.expr(utc_date("firstseen")))
         .drop("run")
     )
+
+
+def _continued(pieces: DataFrame, max_gap_s: int) -> DataFrame:
+    """Work out ``so_far`` and ``closes`` anew, and whether they ``changed``.
+
+    An aircraft's first piece here was either just rebuilt, and then nothing earlier is near enough to join it, or lies
+    before all changes, and then its stored totals still hold.
+    """
+    in_order = "OVER (PARTITION BY icao24 ORDER BY firstseen)"
+    in_session = "OVER (PARTITION BY icao24, run ORDER BY firstseen)"
+    totals = f"""struct(min(part.firstseen) {in_session} AS firstseen, sum(part.points) {in_session} AS points,
+        sum(part.km + step_km) {in_session} AS km, max(part.top_m) {in_session} AS top_m)"""
+    return (
+        pieces.selectExpr(
+            "*",
+            f"bigint(firstseen) - lag(lastseen) {in_order} <= {max_gap_s} AS continues",
+            f"nvl(lead(firstseen) {in_order} - bigint(lastseen) > {max_gap_s}, true) AS is_last",
+            f"lag(ends) {in_order} AS before",
+        )
+        .selectExpr(
+            "*",
+            f"count_if(continues IS NOT TRUE) {in_order} AS run",
+            f"if(continues, {km_between('before', 'begins')}, 0) AS step_km",
+            "nvl(if(continues IS NULL, so_far, NULL), struct(firstseen, points, km, top_m)) AS part",
+        )
+        .selectExpr("*", f"{totals} AS totals")
+        .selectExpr(
+            "* EXCEPT (so_far, closes)",
+            "NOT (totals <=> so_far AND is_last <=> closes) AS changed",
+            "totals AS so_far",
+            "is_last AS closes",
+        )
+    )

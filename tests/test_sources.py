@@ -46,8 +46,8 @@ def test_export_files_are_read_by_name_whatever_their_layout(spark, tmp_path, ca
     assert rows.columns == ["row_id", "source_file", *REQUIRED_EXPORT_COLUMNS]
     assert values(rows.where("firstseen > 0"), "icao24", "source_file", "row_id") == [
         ("a0", "añ.snappy.parquet", 0),
-        ("b0", "b c+1%.snappy.parquet", 0),
-        ("b1", "b c+1%.snappy.parquet", 1),
+        ("b0", "b c+1%.snappy.parquet", 2**36),
+        ("b1", "b c+1%.snappy.parquet", 2**36 + 1),
     ]
     assert "2 files with 3 rows" in caplog.text
 

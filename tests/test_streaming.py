@@ -153,3 +153,37 @@ def test_a_repeated_report_counts_once_however_late(spark, feed, folder):
     feed(positions.monitor_latency, [on_time, on_time], [on_time, report(2, 0, lag_s=60.5), report(3, 0, seen=None)])
     shown = ("reports", "late_reports", "incomplete_reports", "max_lag_s")
     assert values(positions.read_latency(spark, folder), *shown) == [(3, 1, 1, 60.5)]
+
+
+@pytest.mark.parametrize("column", ["icao24", "track"])
+def test_an_incomplete_file_stops_a_stream_before_anything_is_committed(spark, tmp_path, folder, column):
+    write_export_file(tmp_path / "inbox" / "a.snappy.parquet", [flight("a")])
+    write_export_file(tmp_path / "inbox" / "b ñ.snappy.parquet", [flight("b")], without=[column])
+    with pytest.raises(StreamingQueryException, match=f"MissingColumnsError: .* lacks .* {column}"):
+        flights.count_movements(feeds.export_files(spark, tmp_path / "inbox"), folder).awaitTermination()
+    assert Store(spark, folder).version == 0
+
+
+@pytest.mark.parametrize("name", ["latency", "occupancy", "flights"])
+def test_a_batch_costs_the_same_however_many_hours_came_before(spark, tmp_path, folder, name):
+    sectors = SectorIndex(frame(spark, [sector(1, [(9, 9), (9, 11), (11, 11), (11, 9)])], "sectors"))
+    occupancy = partial(positions.count_sector_occupancy, sectors=sectors)
+    job = {"latency": positions.monitor_latency, "occupancy": occupancy, "flights": sessions.rebuild_flights}[name]
+    inbox, scan = tmp_path / "inbox", Store._scan
+    inbox.mkdir()
+
+    def rows_read_and_written(hours: range) -> int:
+        times = range(hours.start * HOUR, hours.stop * HOUR, 300)
+        pq.write_table(arrow([report(at, at) for at in times], "position_reports"), inbox / f"{hours.start}.parquet")
+        scans = []
+
+        def note_and_scan(*arguments):
+            scans.append(scan(*arguments))
+            return scans[-1]
+
+        with mock.patch.object(Store, "_scan", note_and_scan):
+            job(feeds.position_reports(spark, inbox), folder).awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for rows in scans for file in rows.inputFiles())
+
+    _, third_hour, _, last_hour = map(rows_read_and_written, [range(2), range(2, 3), range(3, 23), range(23, 24)])
+    assert 0 < last_hour <= third_hour
