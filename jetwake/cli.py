@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jetwake.operators.spatial import SectorIndex
 from jetwake.plans.catalog import all_plans
 from jetwake.quality.audit import check_delivery
+from jetwake.quality.review import review_export
 from jetwake.session import build_session, log_to_console
 from jetwake.sources import datasets
 from jetwake.sources.export import read_export
@@ -53,6 +54,16 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     run_batch(spark, options.raw_dir, options.staging_dir, options.warehouse_dir)
 
 
+def _review(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store all profiles of a folder of export files, and give the figures of each file."""
+    return review_export(spark, options.raw_dir, options.reports_dir)["files"].orderBy("archivo_origen")
+
+
+def _gather(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather a folder of export files into a new table of a data folder, on which plans can then run."""
+    read_export(spark, options.raw_dir, all_columns=True).write.parquet(f"{options.data_dir}/{options.name}.parquet")
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the rows of new export files that break the warehouse's rules."""
     return check_delivery(read_export(spark, options.raw_dir), StoredStar(spark, options.warehouse_dir))
@@ -141,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     register(_load, "raw_dir", "staging_dir", "warehouse_dir")
+    register(_review, "raw_dir", "reports_dir")
+    register(_gather, "raw_dir", "data_dir", names=["raw_flights", "new_flights"])
     register(_check, "raw_dir", "warehouse_dir")
     register(_add, "raw_dir", "warehouse_dir")
     register(_correct, "raw_dir", "staging_dir")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jetwake.plans.inputs import derived_star, flights
-from jetwake.quality import airport_estimates, audit, profile, receivers, records
+from jetwake.quality import airport_estimates, audit, drift, profile, receivers, records
 from jetwake.schemas import FLIGHT_KEY
 from jetwake.sources.datasets import airports, new_flights, position_reports, raw_flights, raw_flights_as_delivered
 from jetwake.sources.scratch import scratch_path
@@ -67,6 +67,11 @@ def delivery_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.check_delivery(new_flights(spark, data_dir), derived_star(spark, data_dir))
 
 
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the next delivery's durations, tracks, airports and confidence lie from the history's."""
+    return drift.delivery_drift(raw_flights(spark, data_dir), new_flights(spark, data_dir))
+
+
 def overlapping_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights whose transponder address is in another flight at the same time."""
     return records.overlapping_flights(flights(spark, data_dir))
@@ -114,7 +119,7 @@ def feed_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_leg_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport pairs between which aircraft moved without being heard."""
-    return records.missing_legs(flights(spark, data_dir))
+    return records.missing_legs(flights(spark, data_dir), airports(spark, data_dir))
 
 
 def flight_confidence_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from jetwake.network import communities, pagerank, reach
 from jetwake.plans.inputs import flights
 from jetwake.sources import datasets
 from jetwake.sources.scratch import scratch_path
-from jetwake.traffic import aircraft, airports, capacity, fleet_sketches, routes, services
+from jetwake.tracks.airspace import sector_crossings
+from jetwake.traffic import aircraft, airports, capacity, fleet_sketches, ground_delay, routes, services
 
 
 def airport_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,12 @@ def departure_slot_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.allocate_departure_slots(flights(spark, data_dir))
 
 
+def network_ground_delay_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ground delay of each flight that keeps all airports and sectors within capacity at once."""
+    crossings = sector_crossings(datasets.raw_flights(spark, data_dir), datasets.sectors(spark, data_dir))
+    return ground_delay.plan_ground_delays(flights(spark, data_dir), crossings)
+
+
 def delay_under_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative delay in saturated hours against that in other hours."""
     return capacity.delay_under_saturation(flights(spark, data_dir))

@@ -10,6 +10,7 @@ from jetwake.functions.numbers import is_finite
 from jetwake.operators.cleaning import clean_with, flight_ends
 from jetwake.operators.distribution import exact_quantiles
 from jetwake.operators.graph import connected_components
+from jetwake.operators.lookup import Lookup
 from jetwake.operators.register import located
 from jetwake.operators.spatial import with_nearby_airports
 from jetwake.settings import MEDIUM_CONFIDENCE_METRES
@@ -48,7 +49,8 @@ def recover_unknown_airports(
 def position_error(raw: DataFrame, airports: DataFrame, far_km: float = 15) -> DataFrame:
     """How far the mean and the median of the track ends at each airport lie from its registered position."""
     register = located(airports).selectExpr("airport_code AS airport", "latitude AS true_lat", "longitude AS true_lon")
-    ends = materialize(_listed_ends(raw).where(on_globe()).drop("altitude").join(register, "airport"))
+    ends = _listed_ends(raw).where(on_globe()).drop("altitude")
+    ends = materialize(Lookup(register, ["airport"]).join(ends, ["latitude", "longitude"]))
 
     def error_km(latitude: str, longitude: str) -> str:
         return haversine_km("true_lat", "true_lon", latitude, longitude)

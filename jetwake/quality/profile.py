@@ -30,10 +30,19 @@ def overview(raw: DataFrame) -> DataFrame:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """The top-level columns that have nulls, most nulls first."""
-    counts = rows.selectExpr(*(f"count_if({_narrowest(field)} IS NULL) AS `{field.name}`" for field in rows.schema))
+    counts = rows.selectExpr(*(f"count_if({is_null(field)}) AS `{field.name}`" for field in rows.schema))
     return counts.unpivot([], None, "columna", "nulos").where("nulos > 0").orderBy(F.desc("nulos"), "columna")
 
 
+def is_null(field: StructField) -> str:
+    """The test for a null column. A list of structs is tested by one of its fields, which is far less to read."""
+    kind = field.dataType
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        flags_first = sorted(kind.elementType, key=lambda inner: inner.dataType != BooleanType())
+        return f"`{field.name}`.`{flags_first[0].name}` IS NULL"
+    return f"`{field.name}` IS NULL"
+
+
 def track_length_stats(raw: DataFrame) -> DataFrame:
     """Exact summary statistics of the entries per track. The quantiles keep one counter per distinct length."""
     quantiles = "percentile(length, array(0.25, 0.5, 0.75, 0.99))"
@@ -107,12 +116,3 @@ def _first_delivered(raw: DataFrame, eligible: DataFrame, count: int) -> DataFra
     for row in eligible.selectExpr(*DELIVERY_ORDER).orderBy(*DELIVERY_ORDER).take(count):
         chosen |= (raw.source_file == row.source_file) & F.expr(f"row_id = {row.row_id}")
     return raw.where(chosen)
-
-
-def _narrowest(field: StructField) -> str:
-    """A list of structs is null exactly if the list of one of its fields is, and that is far less to read."""
-    kind = field.dataType
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-        flags_first = sorted(kind.elementType, key=lambda inner: inner.dataType != BooleanType())
-        return f"`{field.name}`.`{flags_first[0].name}`"
-    return f"`{field.name}`"

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 
 from jetwake.functions import exprs
 from jetwake.functions.clock import DAY, HOUR, period
+from jetwake.functions.geo import km_between
 from jetwake.functions.labels import known, trimmed_callsign
+from jetwake.operators.lookup import Lookup
 from jetwake.operators.ordered import with_adjacent_flights, with_earlier_totals
+from jetwake.operators.register import with_airport_position
+from jetwake.settings import JUMP_KMH
+from jetwake.sources.scratch import materialize
 
 
 def overlapping_flights(flights: DataFrame) -> DataFrame:
@@ -90,13 +95,46 @@ def stitch_broken_flights(flights: DataFrame, max_gap_s: int = 2400) -> DataFram
     )
 
 
-def missing_legs(flights: DataFrame, max_gap_s: int = DAY) -> DataFrame:
-    """The trips that must have happened unheard, because an aircraft soon left another airport than it had reached."""
-    gap_s = "(bigint(firstseen) - previous.lastseen)"
+def missing_legs(flights: DataFrame, airports: DataFrame, max_gap_s: int = DAY, nearby_km: float = 30) -> DataFrame:
+    """The pairs of registered airports between which an aircraft moved unheard: it reached one and soon left the other.
+
+    ``trips`` counts only the moves that need a flight and allow one. The others are counted apart, by the first
+    explanation that fits: ``neighbour_mixups`` where the airports are so close that an estimate is probably wrong,
+    ``shared_address_moves`` of an address that was ever in two flights on different routes at once, and
+    ``impossible_moves`` that no aircraft is fast enough for.
+    """
+    gap_s, places = "(bigint(firstseen) - previous.lastseen)", ("last_seen_at", "next_seen_at")
+    steps = materialize(
+        with_adjacent_flights(flights, "lastseen", "origin", "destination")
+        .where(f"{gap_s} <= {max_gap_s}")
+        .selectExpr(
+            "row_id",
+            "icao24",
+            "previous.destination AS last_seen_at",
+            "origin AS next_seen_at",
+            f"{gap_s} AS gap_s",
+            "previous.origin <> origin AND previous.destination <> destination AS other_route",
+        )
+        .where(f"{known(*places)} AND last_seen_at <> next_seen_at")
+    )
+    shared = steps.where("gap_s < 0 AND other_route").selectExpr("icao24", "true AS shared").distinct()
+    moves = Lookup(shared, ["icao24"]).join(steps.where("gap_s > 0"), ["row_id"], "left")
+    for place in places:
+        moves = with_airport_position(moves, airports, place)
+    kind = f"""CASE WHEN apart_km <= {nearby_km} THEN 'neighbour_mixups'
+                    WHEN shared THEN 'shared_address_moves'
+                    WHEN apart_km * 3600 > {JUMP_KMH} * gap_s THEN 'impossible_moves'
+                    ELSE 'trips' END"""
+    counts = ("trips", "neighbour_mixups", "shared_address_moves", "impossible_moves")
     return (
-        with_adjacent_flights(flights, "lastseen", "destination")
-        .where(f"{known('previous.destination', 'origin')} AND previous.destination <> origin")
-        .where(f"{gap_s} BETWEEN 1 AND {max_gap_s}")
-        .groupBy(*exprs("previous.destination AS last_seen_at", "origin AS next_seen_at"))
-        .agg(*exprs("count(*) AS trips", "count(DISTINCT icao24) AS aircraft", f"min({gap_s}) AS shortest_gap_s"))
+        moves.selectExpr("*", f"{km_between(*(f'{place}_position' for place in places))} AS apart_km")
+        .selectExpr("*", f"{kind} AS kind")
+        .groupBy(*places, "apart_km")
+        .agg(
+            *exprs(
+                *(f"count_if(kind = '{name}') AS {name}" for name in counts),
+                "count(DISTINCT icao24) FILTER (WHERE kind = 'trips') AS aircraft",
+                "min(gap_s) FILTER (WHERE kind = 'trips') AS shortest_gap_s",
+            )
+        )
     )

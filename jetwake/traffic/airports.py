@@ -12,6 +12,7 @@ from jetwake.functions.clock import HOUR, day_date, is_weekend, period, period_s
 from jetwake.functions.labels import known
 from jetwake.operators.cleaning import between_airports
 from jetwake.operators.demand import hourly_movements, movements
+from jetwake.operators.lookup import Lookup
 from jetwake.operators.ordered import window_totals
 from jetwake.operators.register import time_zones
 
@@ -58,8 +59,8 @@ def flow_balance(flights: DataFrame) -> DataFrame:
 def local_hour_demand(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Departures by local hour of day, weekends apart, for the airports whose time zone is known."""
     return (
-        flights.selectExpr("estdepartureairport AS airport", "firstseen")
-        .join(time_zones(airports), "airport")
+        Lookup(time_zones(airports), ["airport"])
+        .join(flights.selectExpr("estdepartureairport AS airport", "firstseen"), ["firstseen"])
         .selectExpr("airport", f"convert_timezone('UTC', time_zone, {utc_timestamp('firstseen')}) AS wall_clock")
         .groupBy(*exprs("airport", "hour(wall_clock) AS local_hour", f"{is_weekend('wall_clock')} AS weekend"))
         .agg(F.expr("count(*) AS departures"))

@@ -8,10 +8,11 @@ from jetwake.functions.clock import HOUR, period, period_start
 from jetwake.functions.labels import known
 from jetwake.operators.delay import ROUTE, with_delay
 from jetwake.operators.demand import demand_and_capacity, hourly_departures, hourly_movements
+from jetwake.operators.lookup import Lookup
 from jetwake.operators.ordered import EARLIER_ROWS
 from jetwake.schemas import FLIGHT_KEY
 from jetwake.settings import MIN_CAPACITY_HOURS
-from jetwake.sources.scratch import materialize
+from jetwake.sources.scratch import materialize, materialize_measuring
 
 _HOURS_OF_AIRPORT = "PARTITION BY airport ORDER BY hour"
 
@@ -116,33 +117,45 @@ def capacity_envelope(flights: DataFrame, min_hours: int = MIN_CAPACITY_HOURS) -
     )
 
 
-def ground_stops(flights: DataFrame, min_missed: float = 7) -> DataFrame:
-    """The runs of hours without a departure in which an airport usually has at least ``min_missed``.
+def ground_stops(flights: DataFrame, min_missed: float = 7, min_hourly: float = 1) -> DataFrame:
+    """The runs of hours in which an airport had no departure although it is usually busy then.
 
-    Usual is the airport's mean at each hour of day, so its quiet nights do not count. ``rebound`` is the demand of the
-    hour in which departures resumed.
+    Usual is the demand that the airport reaches at that hour of day on most of the days with traffic, so neither quiet
+    nights nor one-off surges count. An episode reaches from its first usually busy hour to its last. It must miss
+    ``min_missed`` departures, and ``min_hourly`` on average over its whole length. ``rebound`` is the demand of the hour
+    in which departures resumed; it is null if the episode is still ``ongoing`` when the data ends.
     """
-    whole_airport = "(PARTITION BY airport)"
-    pattern = ", ".join(f"sum(if(pmod(hour, 24) = {hour}, demand, 0)) OVER {whole_airport}" for hour in range(24))
-    times_missed = "floor((hour - 1 - of_day) / 24) - floor((before - of_day) / 24)"
-    missed = f"aggregate(sequence(0, 23), 0L, (total, of_day) -> total + pattern[of_day] * ({times_missed}))"
+    day = period("hour", 24)
+    demand, days, last_hour = materialize_measuring(
+        hourly_departures(flights), f"count(DISTINCT {day})", "nvl(max(hour), 0)"
+    )
+    busy = (
+        demand.groupBy(*exprs("airport", "pmod(hour, 24) AS of_day"))
+        .agg(F.expr(f"get(sort_array(collect_list(demand), false), {days // 2}) AS usual"))
+        .where("usual IS NOT NULL")
+    )
+    calendar = demand.selectExpr(f"{day} AS day").distinct().selectExpr("day", "explode(sequence(0L, 23L)) AS of_day")
+    expected = Lookup(calendar, ["of_day"]).join(busy, ["airport"]).selectExpr("*", "day * 24 + of_day AS hour")
     return (
-        hourly_departures(flights)
+        demand.join(expected.where(f"hour <= {last_hour}"), ["airport", "hour"], "full")
         .selectExpr(
             "*",
-            f"lag(hour) OVER ({_HOURS_OF_AIRPORT}) AS before",
-            f"array({pattern}) AS pattern",
-            f"ceil((max(hour) OVER {whole_airport} - min(hour) OVER {whole_airport} + 1) / 24) AS days",
+            f"count(demand) OVER ({_HOURS_OF_AIRPORT}) AS active_hours",
+            f"last(demand, true) OVER ({_HOURS_OF_AIRPORT} DESC) AS rebound",
         )
-        .where("hour > before + 1")
-        .selectExpr(
-            "airport",
-            f"{period_start('before + 1', HOUR)} AS stop_start",
-            "int(hour - before - 1) AS hours",
-            f"{missed} / days AS missed_departures",
-            "demand AS rebound",
+        .where("demand IS NULL AND active_hours > 0")
+        .groupBy("airport", "active_hours")
+        .agg(
+            *exprs(
+                f"{period_start('min(hour)', HOUR)} AS stop_start",
+                "int(max(hour) - min(hour) + 1) AS hours",
+                "sum(usual) AS missed_departures",
+                "max(rebound) AS rebound",
+                "max(rebound) IS NULL AS ongoing",
+            )
         )
-        .where(f"missed_departures >= {min_missed}")
+        .where(f"missed_departures >= greatest({min_missed}, {min_hourly} * hours)")
+        .drop("active_hours")
     )
 
 

@@ -8,31 +8,32 @@ from jetwake.functions.clock import DAY, period, utc_timestamp
 from jetwake.functions.geo import km_between
 from jetwake.functions.labels import known, trimmed_callsign
 from jetwake.operators.lookup import Lookup
-from jetwake.operators.register import located
+from jetwake.operators.register import with_airport_position
 from jetwake.sources.scratch import materialize
 
 
 def schedule_punctuality(
-    flights: DataFrame, min_days: int = 4, min_regularity: float = 0.9, tolerance_minutes: int = 15
+    flights: DataFrame, min_days: int = 4, min_share: float = 0.5, tolerance_minutes: int = 15
 ) -> DataFrame:
-    """Each service's usual UTC ``departure_minute`` of the day, and how many of its flights kept to it.
+    """Each regular service's usual UTC ``departure_minute`` of the day, and how many of its flights kept to it.
 
-    Times of day are averaged as directions on a clock face, so that a service around midnight works. The length of
-    that mean tells how regular the service is, from 0 to 1.
+    The usual time is the mode: the mean of the largest group of departures within the tolerance of one of them, on a
+    clock that wraps at midnight. Flights outside that group do not move it, however late they are. A service is regular
+    if it flies on ``min_days`` days and at least ``min_share`` of its flights are on time.
     """
-    service = ["callsign", "origin", "destination"]
-    flown, angle = _named_legs(flights), f"2 * pi() * pmod(firstseen, {DAY}) / {DAY}"
+    service, flown = ["callsign", "origin", "destination"], _named_legs(flights)
+    days = flown.groupBy(*service).agg(F.expr(f"count(DISTINCT {period('firstseen', DAY)}) AS days"))
+    around = f"""OVER (PARTITION BY {", ".join(service)} ORDER BY minute + turn
+        RANGE BETWEEN {tolerance_minutes} PRECEDING AND {tolerance_minutes} FOLLOWING)"""
     timetable = (
-        flown.groupBy(*service)
-        .agg(
-            *exprs(
-                f"count(DISTINCT {period('firstseen', DAY)}) AS days",
-                f"avg(sin({angle})) AS across",
-                f"avg(cos({angle})) AS upward",
-            )
-        )
-        .where(f"days >= {min_days} AND hypot(across, upward) >= {min_regularity}")
-        .selectExpr(*service, "days", "int(pmod(rint(4 * degrees(atan2(across, upward))), 1440)) AS departure_minute")
+        flown.groupBy(*service, F.expr(f"int(pmod(firstseen, {DAY}) DIV 60) AS minute"))
+        .agg(F.expr("count(*) AS flights"))
+        .join(days.where(f"days >= {min_days}"), service)
+        .selectExpr("*", "explode(array(-1440, 0, 1440)) AS turn")
+        .selectExpr("*", f"sum(flights) {around} AS near", f"sum(flights * (minute + turn)) {around} AS minutes")
+        .where("turn = 0")
+        .groupBy(*service, "days")
+        .agg(F.expr("int(pmod(floor(max_by(minutes / near, struct(near, -minute)) + 0.5), 1440)) AS departure_minute"))
     )
     late_s = f"(pmod(firstseen - 60L * departure_minute + {DAY // 2}, {DAY}) - {DAY // 2})"
     return (
@@ -47,6 +48,7 @@ def schedule_punctuality(
                 f"max({late_s}) / 60 AS worst_delay_minutes",
             )
         )
+        .where(f"on_time_flights >= {min_share} * flights")
     )
 
 
@@ -69,9 +71,8 @@ def diverted_flights(
     )
     strays = Lookup(habits, service).join(flown, ["row_id"]).where("destination <> usual_destination")
     for code in ("destination", "usual_destination"):
-        places = located(airports).selectExpr(f"airport_code AS {code}", f"struct(latitude, longitude) AS {code}_place")
-        strays = strays.join(places, code, "left")
-    apart_km = km_between("destination_place", "usual_destination_place")
+        strays = with_airport_position(strays, airports, code, "left")
+    apart_km = km_between("destination_position", "usual_destination_position")
     return strays.selectExpr(
         "row_id",
         *service,

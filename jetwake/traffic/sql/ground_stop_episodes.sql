@@ -1,11 +1,18 @@
-WITH silences AS (
-    SELECT airport, lag(hour_start) OVER (PARTITION BY airport ORDER BY hour_start) + INTERVAL 1 HOUR AS stop_start,
-           hour_start AS resumed, demand AS rebound,
-           ceil((date_diff('hour', min(hour_start) OVER whole, max(hour_start) OVER whole) + 1) / 24) AS days
-    FROM slots WINDOW whole AS (PARTITION BY airport)
+WITH extent AS (SELECT count(DISTINCT hour_start::DATE) AS days, max(hour_start) + INTERVAL 1 HOUR AS over FROM slots),
+silences AS (
+    SELECT airport, hour_start + INTERVAL 1 HOUR AS since, lead(hour_start) OVER in_order AS resumed,
+           lead(demand) OVER in_order AS rebound
+    FROM slots WINDOW in_order AS (PARTITION BY airport ORDER BY hour_start)
+),
+silent_hours AS (
+    SELECT *, unnest(range(since, coalesce(resumed, extent.over), INTERVAL 1 HOUR)) AS silent FROM silences, extent
 )
-SELECT airport, stop_start, count(*)::INT AS hours, sum(usual) / days AS missed_departures, rebound
-FROM (SELECT *, hour(unnest(range(stop_start, resumed, INTERVAL 1 HOUR))) AS of_day FROM silences)
-LEFT JOIN (SELECT airport, hour(hour_start) AS of_day, sum(demand) AS usual FROM slots GROUP BY ALL)
-    USING (airport, of_day)
-GROUP BY airport, stop_start, rebound, days HAVING missed_departures >= 7
+SELECT s.airport, min(silent) AS stop_start, (date_diff('hour', min(silent), max(silent)) + 1)::INT AS hours,
+       sum(usual)::BIGINT AS missed_departures, rebound, resumed IS NULL AS ongoing
+FROM silent_hours s
+JOIN (
+    SELECT airport, hour(hour_start) AS of_day, demand AS usual FROM slots, extent
+    QUALIFY row_number() OVER (PARTITION BY airport, of_day ORDER BY demand DESC) = days // 2 + 1
+) u ON u.airport = s.airport AND of_day = hour(silent)
+WHERE silent::DATE IN (SELECT hour_start::DATE FROM slots)
+GROUP BY s.airport, since, resumed, rebound HAVING missed_departures >= greatest(7, hours)

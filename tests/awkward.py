@@ -7,6 +7,7 @@ the antimeridian and touches a pole. The garbled callsigns and faulty coordinate
 
 import math
 import random
+from itertools import product
 from pathlib import Path
 
 from tests.rows import DAY, INF, MONDAY, NAN, airport, flight, point, report, sector, write_data_folder
@@ -47,6 +48,7 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     history += [_another_copy(chance, history[0]) for _ in range(300)]
     delivery = [_flight(chance) for _ in range(150)]
     delivery += [_another_copy(chance, chance.choice(history + delivery)) for _ in range(120)]
+    history += _regular_flights()
     for rows in (history, delivery):
         for row, row_id in zip(rows, chance.sample(range(-500, 5000), len(rows))):
             row["row_id"] = row_id
@@ -61,6 +63,18 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     )
 
 
+def _regular_flights() -> list[dict]:
+    """Eight daily services around midnight with well sampled descents, none of which flies on the seventh day."""
+    rows = []
+    for day, number in product(set(range(14)) - {6}, range(8)):
+        leaves = day * DAY + 60 * number - 50 * (day % 3 == 0)
+        heights = [3000, 2500, 2000, 2000 - 500 * (number % 2), 1000, 500, 0]
+        track = [point(leaves + 90 * step, 14 + number, -176.0, height) for step, height in enumerate(heights)]
+        columns = {"callsign": f"REG{number}", "track": track, "source_file": _FILES[0]}
+        rows.append(flight(f"r{number}", leaves, 600, "DAY1", "FAR1", **columns))
+    return rows
+
+
 def _flight(chance: random.Random, leaves: int | None = None) -> dict:
     if leaves is None:
         day = chance.choice([0, 5, 6, 6, 7, 12, 13])

@@ -16,10 +16,14 @@ WITH_OPEN_IDS = {
     "incremental_load": "vuelo_id",
 }
 WITHOUT_STATEMENT = sorted(set(all_plans()) - set(COMPLETE) - set(WITH_OPEN_IDS))
+# In the smaller folders no airport is busy enough for a closure to show.
+ORDINARY_DATA = {"ground_stop_episodes": "sf0.1"}
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
-@pytest.mark.parametrize("plan", COMPLETE)
+@pytest.mark.parametrize(
+    ("plan", "data"),
+    [(plan, data) for plan in COMPLETE for data in (ORDINARY_DATA.get(plan, "sf0.01"), "awkward", "empty")],
+)
 def test_plan_equals_its_statement(result, plan, data, data_dirs):
     assert_same_rows(result, duckdb_result(STATEMENTS[plan], data_dirs[data]))
     assert result.num_rows or data == "empty"
