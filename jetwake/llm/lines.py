@@ -27,6 +27,7 @@ _BITS = 64
 _HALF, _TOP_BIT = 32, 30
 _IN_BOTH_HALVES = f"{1 << _HALF | 1}L"
 _PLACE = "struct(row_id, version, line_number)"
+_OUTSIDERS_PER_SALT = 256
 
 # Deleting and inserting whatever a greedy alignment of the words leaves unmatched bounds the edit distance from above.
 # That takes linear time, and settles most pairs without the quadratic search.
@@ -158,10 +159,14 @@ def _line_roots(documents: DataFrame, occurrences: DataFrame, lines: DataFrame,
         "bucket", "line", "fingerprint", "length", "nvl(root, line) AS group"
     )
     sizes = grouped.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(*exprs("max(struct(count, group)).group AS largest", "count(*) AS groups"))
-    divided = materialize(Lookup(largest.where("groups > 1"), ["bucket"]).join(grouped, spread_by=["line"]))
-    others = divided.selectExpr("bucket", "group AS other_group", "struct(line, fingerprint, length) AS other")
-    across_groups = divided.where("group != largest").join(others, "bucket").where("group != other_group")
+    outside = f"ceil((sum(count) - max(count)) / {_OUTSIDERS_PER_SALT}) AS salts"
+    largest = sizes.groupBy("bucket").agg(*exprs("max(struct(count, group)).group AS largest", outside))
+    divided = materialize(Lookup(largest.where("salts > 0"), ["bucket"]).join(grouped, spread_by=["line"]))
+    outsiders = divided.where("group != largest").selectExpr("*", "pmod(line, salts) AS salt")
+    others = divided.selectExpr(
+        "bucket", "explode(sequence(0L, salts - 1)) AS salt", "struct(line, fingerprint, length, group) AS other"
+    )
+    across_groups = outsiders.join(others, ["bucket", "salt"]).where("group != other.group")
     further_links = _verified(across_groups, documents, occurrences, likeness)
     return component_roots(roots.table.toDF("node", "neighbour").union(further_links))
 
