@@ -84,7 +84,7 @@ def extract_main_text(
         texts = []
         for site, html, removed in zip(sites.to_pylist(), sources, map(set, removals.to_pylist())):
             blocks = Outline(site, html.as_py(), trust_markup).blocks
-            texts.append(" ".join(block.text for block in blocks if removed.isdisjoint(_branch(block.leaf))))
+            texts.append(" ".join(block.text for block in blocks if removed.isdisjoint(block.leaf.branch)))
         return pa.array(texts, pa.string())
 
     return (
@@ -111,7 +111,9 @@ def style_tree(nodes: DataFrame, presentation_weight: float) -> DataFrame:
         .groupBy("node", "feature")
         .agg(*exprs("count(DISTINCT content) AS uses", "max(chars) AS chars", "max(plain_chars) AS plain"))
         .groupBy("node")
-        .agg(*exprs("sum(uses * chars) AS chars", "sum(uses * plain) AS plain", "sum(uses * plain * ln(uses)) AS spread"))
+        .agg(
+            *exprs("sum(uses * chars) AS chars", "sum(uses * plain) AS plain", "sum(uses * plain * ln(uses)) AS spread")
+        )
     )
     own = presentation.join(features, "node", "left").selectExpr(
         "node AS descendant",
@@ -134,11 +136,6 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) - 2**63
 
 
-def _branch(node) -> list[int]:
-    """A leaf may be furniture on some pages of a layout and not on others, so those two are kept apart."""
-    return [*node.branch[:-1], ~node.branch[-1]] if node.furniture and node.tag == "#text" else node.branch
-
-
 def _outline_pages(batches, trust_markup: bool) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html"):
         rows = []
@@ -152,6 +149,6 @@ def _outline_pages(batches, trust_markup: bool) -> Iterator[pa.RecordBatch]:
                     content.update(text)
             identity = page, _hash(content.digest())
             rows += [
-                (*identity, _branch(node), _hash(" ".join(node.style).encode()), blocks[node]) for node in outline.nodes
+                (*identity, node.branch, _hash(" ".join(node.style).encode()), blocks[node]) for node in outline.nodes
             ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_NODES)))

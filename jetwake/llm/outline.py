@@ -39,6 +39,8 @@ _FURNITURE_WORDS = set(
     consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar""".split()
 )
+# Within these a header holds the article's title and not the site's.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 # Containers below this depth count as part of their ancestor, which bounds the length of a branch.
 _MAX_DEPTH = 48
@@ -118,7 +120,8 @@ class Outline:
         """The node that the element's content belongs to: a new one, or the parent if it is only part of the prose."""
         names, hidden = _described(attributes) if attributes and (tag != "a" or "class" in attributes) else ([], False)
         signs = _FURNITURE_WORDS.intersection(names) | _FURNITURE_TAGS.intersection([tag])
-        furniture = hidden or (self._trust_markup and bool(signs - {"header"} if parent.in_article else signs))
+        in_article = parent.in_article or not _ARTICLE_WORDS.isdisjoint([tag, *names]) or tag == "main"
+        furniture = hidden or (self._trust_markup and bool(signs - {"header"} if in_article else signs))
         parent.has_title |= tag == "h1"
         if tag in _INLINE and not furniture:
             return parent
@@ -131,7 +134,7 @@ class Outline:
         parent.style.append(label)
         parent.children[label] = ordinal = parent.children.get(label, 0) + 1
         node = self._child(parent, tag, f"{label}[{ordinal}]")
-        node.furniture, node.in_article = furniture, parent.in_article or tag in ("article", "main")
+        node.furniture, node.in_article = furniture, in_article
         return node
 
     def _child(self, parent: Node, tag: str, step: str) -> Node:
@@ -169,16 +172,28 @@ class Outline:
             wraps_page = (node.has_title or node.tag == "main") and 2 * chars[node] > chars[root]
             node.furniture = node.parent.furniture or (node.furniture and not wraps_page)
 
-        chars = self._chars_below()
-        for tag in ("article", "main") if self._trust_markup else ():
-            marked = (node for node in others if node.tag == tag and not node.furniture)
-            inside = {node for node in marked if node.has_title or 3 * chars[node] >= chars[root]}
-            if inside:
-                for node in others:
-                    if node.parent in inside:
-                        inside.add(node)
-                    node.furniture |= node.tag == "#text" and node not in inside
-                return
+        inside = set(self._article()) if self._trust_markup else {root}
+        for node in others:
+            if node.parent in inside:
+                inside.add(node)
+            if node.tag == "#text" and (node.furniture or node not in inside):
+                # The same leaf may be furniture on some pages of a layout and not on others, so it gets another key.
+                node.furniture, node.branch[-1] = True, ~node.branch[-1]
+
+    def _article(self) -> list[Node]:
+        """The elements marked as the article, or else the smallest that holds both the title and the longest text."""
+        root, chars = self.nodes[0], self._chars_below()
+        usable = [node for node in self.nodes if not node.furniture]
+        large = [node for node in usable if 3 * chars[node] >= chars[root]]
+        titled = max((node for node in usable if node.tag == "#text"), key=chars.__getitem__, default=root)
+        while titled.parent and not titled.has_title:
+            titled = titled.parent
+        return (
+            [node for node in usable if node.tag == "article" and node.has_title]
+            or [node for node in large if node.tag == "article"]
+            or [node for node in large if node.tag == "main" and not node.has_title]
+            or [titled]
+        )
 
 
 def _described(attributes: str) -> tuple[list[str], bool]:

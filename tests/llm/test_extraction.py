@@ -48,6 +48,13 @@ def test_a_single_page_is_cleaned_by_what_its_markup_declares(spark):
     assert texts_of(spark, [(1, "https://one.example/", html)]) == [expected]
 
 
+def test_unmarked_comments_lie_outside_the_branch_with_the_title_and_the_longest_text(spark):
+    body = prose(random.Random(1), 50)
+    html = f"""<div><div><div class="entry-header"><h1>Title</h1></div><div><p>{body}</div><div>The end</div></div>
+        <div><div><b>Ann</b><p>Nice one</div><div><b>Bob</b><p>I disagree</div></div></div>"""
+    assert texts_of(spark, [(1, "https://blog.example/", html)]) == [f"Title {body} The end"]
+
+
 def test_near_copies_keep_their_article(spark, nothing_broadcast):
     body = prose(random.Random(16), 60)
     pages = [f"<nav>Menu</nav><article><h1>Same</h1><p>{body}</p><p>{'x' * n}</p></article>" for n in range(1, 13)]
