@@ -36,6 +36,23 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM originals
 """
 
+BENCHMARK_LEAKS_SQL = r"""
+WITH worded AS (
+    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\p{Nd}]+') AS words
+    FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark UNION SELECT false, doc_id, text FROM documents)
+), shingled AS (
+    SELECT is_item, id,
+           list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingles
+    FROM worded
+), shingles AS (
+    SELECT is_item, id, len(shingles) AS total, unnest(shingles) AS shingle FROM shingled
+)
+SELECT document.id AS doc_id, item.id AS item_id, count(*) / item.total AS containment
+FROM shingles document JOIN shingles item USING (shingle)
+WHERE item.is_item AND NOT document.is_item
+GROUP BY document.id, item.id, item.total HAVING 5 * count(*) >= 4 * item.total
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""

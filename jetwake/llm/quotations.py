@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from jetwake.functions import exprs
 from jetwake.llm.expressions import words
-from jetwake.llm.shards import with_running_total
 from jetwake.operators.lookup import Lookup
+from jetwake.operators.ordered import with_running_total
 from jetwake.sources.scratch import materialize
 
 _MARKERS = r"r'^[ \t]*>[> \t]*'"
@@ -40,15 +40,18 @@ def thread_conversations(messages: DataFrame) -> DataFrame:
     )
     rows = rows.selectExpr("*", "struct(turn IS NULL AS undated, turn, message) AS sent")
     links = materialize(_links(rows))
-    tree = rows.select("message", "conv_id", "sent").distinct().join(links.select("message", "parent"), "message", "left")
-    unquoted = rf"""regexp_replace(regexp_replace(regexp_replace(text, {_ATTRIBUTION}, ''), {_QUOTED_LINE}, ''),
-        r'\A[\r\n]+|(?<!\s)\s+\z', '')"""
+    parents = links.select("message", "parent")
+    tree = materialize(rows.select("message", "conv_id", "sent").distinct().join(parents, "message", "left"))
+    unquoted = rf"""if(text NOT RLIKE {_QUOTED_LINE}, text, regexp_replace(
+        regexp_replace(regexp_replace(text, {_ATTRIBUTION}, ''), {_QUOTED_LINE}, ''), r'\A[\r\n]+|(?<!\s)\s+\z', ''))"""
     return (
-        rows.selectExpr("message", "conv_id", "turn", "role", f"if(text RLIKE {_QUOTED_LINE}, {unquoted}, text) AS text")
+        rows.selectExpr("message", "conv_id", "turn", "role", f"{unquoted} AS text")
         .dropDuplicates(["message"])
-        .join(_reply_order(materialize(tree)), "message")
+        .join(_reply_order(tree), "message")
         .join(links, "message", "left")
-        .selectExpr("conv_id", "position", "turn", "role", "text", "reply_to", "depth", "nvl(quotes, array()) AS quotes")
+        .selectExpr(
+            "conv_id", "position", "turn", "role", "text", "reply_to", "depth", "nvl(quotes, array()) AS quotes"
+        )
     )
 
 
@@ -66,7 +69,8 @@ def transcripts(threaded: DataFrame, messages_per_part: int = 256) -> DataFrame:
 def _passages(rows: DataFrame, wanted_levels: str) -> DataFrame:
     """The hash and length of each distinct normalised line and sentence, at the levels that meet a condition."""
     parsed = rf"""transform(split(text, '\n'), line -> struct(
-        regexp_count(regexp_extract(line, {_MARKERS}, 0), '>') AS level, regexp_replace(line, {_MARKERS}, '') AS body))"""
+        regexp_count(regexp_extract(line, {_MARKERS}, 0), '>') AS level,
+        regexp_replace(line, {_MARKERS}, '') AS body))"""
     levels = f"""transform(filter(array_distinct(parsed.level), level -> {wanted_levels}),
         level -> struct(level AS level, filter(parsed, line -> line.level = level).body AS lines))"""
     passages = f"array_union(lines, split(concat_ws(' ', lines), {_SENTENCE_GAP}))"

@@ -1,13 +1,10 @@
 """Putting a whole table in order without passing it through one task."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetwake.llm.expressions import long_array
-from jetwake.operators.ordered import with_earlier_totals
-from jetwake.sources.scratch import materialize
+from jetwake.operators.ordered import with_running_total
 
 SHARD_BYTES = 32 * 2**20
 
@@ -15,18 +12,12 @@ SHARD_BYTES = 32 * 2**20
 _ROW_BYTES = 128
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Add ``before``, the sum of ``value`` over the key's earlier rows. A large key is spread over many ranges."""
-    ranged = materialize(rows).repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    return with_earlier_totals(ranged, keys, ", ".join(order), "_range", {"before": ("sum", value)}).drop("_range")
-
-
 def in_shards(rows: DataFrame, key: str, content: str, shard_bytes: int) -> DataFrame:
     """Range-sort the rows by an integer key into partitions of about ``shard_bytes`` of content, and add ``shard``.
 
     The ranges come from exact running sizes rather than a sample, so they depend on the rows alone and not on their
-    files or the cluster. Only the first key of each shard is collected. Null keys come first, and rows with equal keys
-    are ordered by their other columns.
+    files or the cluster. Only the first key of each shard is collected. Null keys come first. Rows with equal keys
+    share a shard, and are ordered by their other columns.
     """
     sizes = rows.selectExpr(key, f"nvl(octet_length({content}), 0) + {_ROW_BYTES}L AS size")
     firsts = (

@@ -98,7 +98,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     files = archive_files(spark, path)
     read = partial(_read_files, uri=Folder(spark, path).uri())
-    return files.repartition(max(files.count(), 1)).mapInArrow(read, from_arrow_schema(_RECORDS))
+    return files.repartitionByRange(max(files.count(), 1), "file").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -3,10 +3,15 @@
 import random
 import re
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
+from jetwake.llm.__main__ import main
 from jetwake.llm.decontamination import drop_contaminated, find_leaks
+from jetwake.llm.queries import BENCHMARK_LEAKS_SQL
 from jetwake.sources.scratch import materialize
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import edited, plain_words, prose, table
 
 ITEMS = "item_id long, text string"
@@ -40,13 +45,24 @@ def test_leaks_equal_brute_force(spark, written_plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_the_command_finds_in_the_given_documents_what_the_plain_statement_finds(spark, data_dirs, tmp_path):
+    main(["benchmark_leaks", data_dirs["sf0.01"], str(tmp_path / "leaks")])
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dirs['sf0.01']}/{name}.parquet").create_view(name)
+        expected = connection.sql(BENCHMARK_LEAKS_SQL).to_arrow_table()
+    assert expected.num_rows
+    assert_same_rows(pq.read_table(tmp_path / "leaks"), expected)
+
+
 def test_odd_rows(spark, nothing_broadcast):
     question = "what is the airspeed of an unladen swallow"
     items = table(spark, [(1, question), (1, question), (None, "Red herring?"), (3, None), (4, ""), (5, "?!")], ITEMS)
     long = f"{prose(random.Random(13), 60_000)} {question}"
     rows = [(1, None), (2, ""), (3, question), (3, question), (4, "a red herring"), (5, "red or herring"), (6, long)]
     documents = table(spark, [*rows, (None, question), (None, "clean"), (4, "same id, but clean")])
-    assert find_leaks(documents, items).orderBy("doc_id").collect() == [(None, 1, 1), (3, 1, 1), (4, None, 1), (6, 1, 1)]
+    found = find_leaks(documents, items).orderBy("doc_id").collect()
+    assert found == [(None, 1, 1), (3, 1, 1), (4, None, 1), (6, 1, 1)]
 
     kept = drop_contaminated(documents, items)
     assert kept.dtypes == documents.dtypes

@@ -58,7 +58,8 @@ def test_a_cut_prefers_the_end_of_a_document_and_then_of_a_sentence(spark):
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [5, 6, 7, 8])]
     rows = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes()) for sequence, offset, ids in pieces]
-    sequences = padded_sequences(spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary"), 300, 6)
+    columns = "sequence_id long, offset long, length long, ids binary"
+    sequences = padded_sequences(spark.createDataFrame(rows, columns), pad_id=300, window=6)
     assert [ids_of(row.ids) for row in sorted(sequences.collect())] == [[5, 6, 7, 300, 300, 300], [5, 6, 7, 8]]
 
 

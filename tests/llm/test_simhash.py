@@ -29,7 +29,8 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     chance = random.Random(2)
     originals = [prose(chance, 500) for _ in range(8)]
     texts = [edited(chance, chance.choice(originals), chance.randrange(4)) for _ in range(90)]
-    texts += [None, "", " \t\n", "One", "one", "one two", "É a b", "é a b", "a\xa0b c", "a b c d", prose(chance, 40_000)]
+    texts += [None, "", " \t\n", "One", "one", "one two", "É a b", "é a b", "a\xa0b c", "a b c d"]
+    texts.append(prose(chance, 40_000))
     rows = [*enumerate(texts), (3, texts[3]), (None, texts[0])]
     fingerprints = {doc_id: plain_fingerprint(text) for doc_id, text in enumerate(texts)}
     groups = plain_groups(fingerprints, 3)

@@ -19,7 +19,8 @@ def rows():
     chance = random.Random(18)
     sentences = [prose(chance, 8) for _ in range(30)]
     ordinary = [(number, ". ".join(chance.sample(sentences, 3))) for number in range(10, 400)]
-    return [(None, "no id"), (-1, None), (2, ""), (3, "a"), (3, "a"), (3, "b 😀"), (4, prose(chance, 20_000)), *ordinary]
+    odd = [(None, "no id"), (-1, None), (2, ""), (3, "a"), (3, "a"), (3, "b 😀"), (4, prose(chance, 20_000))]
+    return odd + ordinary
 
 
 @pytest.fixture(scope="module")

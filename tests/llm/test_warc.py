@@ -26,7 +26,8 @@ def rows():
     tricky = [(8, "http://a.example/é\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n")]
     odd = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, prose(chance, 20_000)]
     pool = [prose(chance, 150) for _ in range(80)]
-    ordinary = [(number, f"http://a.example/{number}", chance.choice(pool + pool[:1] * 40)) for number in range(10, 150)]
+    pool += pool[:1] * 40
+    ordinary = [(number, f"http://a.example/{number}", chance.choice(pool)) for number in range(10, 150)]
     return [*((number, None, html) for number, html in enumerate(odd)), *tricky, *ordinary, *ordinary[:2]]
 
 
