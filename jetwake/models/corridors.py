@@ -28,19 +28,19 @@ def cluster_route_flows(raw: DataFrame, cell_percent: float = 1, min_share: floa
     profiles = between_airports(trajectory_profiles(raw))
     profiles = materialize(profiles.selectExpr("row_id", *ROUTE, "length_km", "offsets"))
     centres, groupings_seen = _density_peaks(profiles, cell_percent, min_share), set()
-    summary = exprs(f"{_MEAN_OFFSETS} AS centre", "count(*) AS corridor_flights", "bit_xor(xxhash64(row_id)) AS members")
+    summary = f"{_MEAN_OFFSETS} AS centre", "count(*) AS corridor_flights", "bit_xor(xxhash64(row_id)) AS members"
     while True:
         assigned = _assign(profiles, centres)
         centres, grouping = materialize_measuring(
-            assigned.groupBy(*ROUTE, "corridor").agg(*summary), "bit_xor(xxhash64(members))"
+            assigned.groupBy(*ROUTE, "corridor").agg(*exprs(*summary)), "bit_xor(xxhash64(members))"
         )
         if grouping in groupings_seen:
             break
         groupings_seen.add(grouping)
 
     share = "corridor_flights / sum(corridor_flights) OVER (PARTITION BY origin, destination)"
-    sizes = Lookup(centres.selectExpr(*ROUTE, "corridor", "corridor_flights", f"{share} AS share"), [*ROUTE, "corridor"])
-    placed = sizes.join(assigned, ["row_id"]).selectExpr(
+    sizes = centres.selectExpr(*ROUTE, "corridor", "corridor_flights", f"{share} AS share")
+    placed = Lookup(sizes, [*ROUTE, "corridor"]).join(assigned, ["row_id"]).selectExpr(
         "row_id", "corridor", "corridor_flights", "share", "corridor_offset_km", "distance_km"
     )
     reason = f"CASE WHEN NOT {BETWEEN_AIRPORTS} THEN 'no_route' WHEN corridor IS NULL THEN '{UNUSABLE_TRACK}' END"

@@ -16,7 +16,8 @@ def located(airports: DataFrame) -> DataFrame:
 
 def with_airport_position(flights: DataFrame, airports: DataFrame, code: str, how: str = "inner") -> DataFrame:
     """Add ``<code>_position``, a struct of the ``latitude`` and ``longitude`` of the airport in the column ``code``."""
-    positions = located(airports).selectExpr(f"airport_code AS {code}", f"struct(latitude, longitude) AS {code}_position")
+    position = f"struct(latitude, longitude) AS {code}_position"
+    positions = located(airports).selectExpr(f"airport_code AS {code}", position)
     return Lookup(positions, [code]).join(flights, ["row_id"], how)
 
 

@@ -38,5 +38,6 @@ shifts AS (
     WHERE present AND history_values * delivery_values > 0 GROUP BY measure, number, label
 )
 SELECT * FROM totals LEFT JOIN (
-    SELECT measure, if(count(number) > 0, max(abs(cumulative)), sum(abs(shift)) / 2) AS drift FROM shifts GROUP BY measure
+    SELECT measure, if(count(number) > 0, max(abs(cumulative)), sum(abs(shift)) / 2) AS drift
+    FROM shifts GROUP BY measure
 ) USING (measure)

@@ -36,8 +36,8 @@ def similar_flights(queries_raw: DataFrame, history_raw: DataFrame, k: int = 3)
     match is within 1 km plus 1.25 times the true distance at its rank.
 
     A query takes a first answer from the flights next to it in the sort order. It then descends from the largest blocks
-    to the flights, one join per level, and opens only the blocks whose box could improve on its answer by more than that
-    slack. Each block offers one of its flights on the way, which tightens the answer.
+    to the flights, one join per level, and opens only the blocks whose box could improve on its answer by more than
+    that slack. Each block offers one of its flights on the way, which tightens the answer.
     """
     shapes = _shapes(history_raw, searched=True).union(_shapes(queries_raw, searched=False))
     placed = materialize(with_running_total(shapes, [], ["grid_key", "searched", "row_id"], "int(searched)"))
@@ -95,7 +95,7 @@ def _grid_key() -> str:
 def _levels(history: DataFrame) -> list[Lookup]:
     """The flights and then ever larger blocks, by their ``parent``.
 
-    A block names its ``first`` and ``last`` flight by address, so it can offer any query another aircraft if it has one.
+    A block names its ``first`` and ``last`` flight by address, so it can offer another aircraft if it has one.
     """
     flight = "struct(icao24, row_id, shape)"
     blocks = history.selectExpr(
@@ -124,7 +124,9 @@ def _visit(opened: DataFrame, level: Lookup, k: int) -> DataFrame:
             f"{_mean_km('shape[{0}] - offer.shape[{0}]')} AS distance_km",
         )
         .selectExpr(
-            "* EXCEPT (limit_km)", f"least(limit_km, {kth_km}) AS limit_km", f"row_number() OVER ({_BEST_FIRST}) AS rank"
+            "* EXCEPT (limit_km)",
+            f"least(limit_km, {kth_km}) AS limit_km",
+            f"row_number() OVER ({_BEST_FIRST}) AS rank",
         )
         .where(f"rank <= {k} OR {_PROMISING}")
     )

@@ -21,8 +21,8 @@ def terminal_passages(raw: DataFrame, airports: DataFrame, max_gap_s: int = COVE
     """The flights seen to enter the terminal area of a registered destination and to end near that ``airport``.
 
     ``minutes`` runs from the first crossing of the ring, interpolated between the points on either side, to the last
-    point. ``direction`` is the compass point of that crossing, seen from the airport. An impossible jump is no crossing,
-    and a flight that came in unheard, or that reached the airport impossibly fast, has no measurable passage.
+    point. ``direction`` is the compass point of that crossing, seen from the airport. An impossible jump is no
+    crossing, and a flight that came in unheard, or reached the airport impossibly fast, has no measurable passage.
     """
     register = located(airports).selectExpr("airport_code AS airport", "struct(latitude, longitude) AS runway")
     crosses = f"here_km > {TERMINAL_AREA_KM} AND next_km <= {TERMINAL_AREA_KM}"

@@ -122,8 +122,8 @@ def ground_stops(flights: DataFrame, min_missed: float = 7, min_hourly: float =
 
     Usual is the demand that the airport reaches at that hour of day on most of the days with traffic, so neither quiet
     nights nor one-off surges count. An episode reaches from its first usually busy hour to its last. It must miss
-    ``min_missed`` departures, and ``min_hourly`` on average over its whole length. ``rebound`` is the demand of the hour
-    in which departures resumed; it is null if the episode is still ``ongoing`` when the data ends.
+    ``min_missed`` departures, and ``min_hourly`` on average over its whole length. ``rebound`` is the demand of the
+    hour in which departures resumed; it is null if the episode is still ``ongoing`` when the data ends.
     """
     day = period("hour", 24)
     demand, days, last_hour = materialize_measuring(

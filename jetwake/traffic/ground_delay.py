@@ -51,7 +51,9 @@ def plan_ground_delays(flights: DataFrame, crossings: DataFrame) -> DataFrame:
 
 def _uses(flights: DataFrame, crossings: DataFrame) -> DataFrame:
     ends = flight_ends(flights, second=("firstseen", "lastseen"), kind=("'departures '", "'arrivals '"))
-    at_airports = ends.where(known("airport")).selectExpr("row_id", "firstseen", "kind || airport AS resource", "second")
+    at_airports = ends.where(known("airport")).selectExpr(
+        "row_id", "firstseen", "kind || airport AS resource", "second"
+    )
     in_sectors = (
         crossings.groupBy("row_id", F.expr("'sector ' || sector_id AS resource"))
         .agg(F.min("entry_time").alias("second"))

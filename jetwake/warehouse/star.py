@@ -105,8 +105,8 @@ class DerivedStar(Star):
 
     def sizes(self) -> DataFrame:
         """All three from one pass, since each view would clean the rows anew."""
-        per_day = flight_ends(self._enriched).groupBy("airport", "fecha_vuelo").agg(*exprs("count_if(departs) AS flights"))
-        return per_day.selectExpr(
+        per_day = flight_ends(self._enriched).groupBy("airport", "fecha_vuelo")
+        return per_day.agg(*exprs("count_if(departs) AS flights")).selectExpr(
             "nvl(sum(flights), 0) AS vuelos",
             "count(DISTINCT airport) AS aeropuertos",
             "count(DISTINCT fecha_vuelo) AS dias",

@@ -44,7 +44,9 @@ def traffic_cube(star: Star) -> DataFrame:
         .cube("fecha", "origen", "calidad_origen")
         .agg(
             *exprs(
-                "sum(flown) AS flights", "count(DISTINCT icao24) AS aircraft", "sum(minutes) / sum(flown) AS mean_minutes"
+                "sum(flown) AS flights",
+                "count(DISTINCT icao24) AS aircraft",
+                "sum(minutes) / sum(flown) AS mean_minutes",
             )
         )
     )

@@ -61,7 +61,8 @@ def physical_plans(spark, plans, data_dirs) -> dict[str, list]:
         session.conf.set("spark.sql.adaptive.enabled", False)
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
         session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
-        noted[session].append(plans[name](session, data_dirs["sf0.1" if name == "staging_build" else "sf0.001"])._jdf.queryExecution().executedPlan())
+        data_dir = data_dirs["sf0.1" if name == "staging_build" else "sf0.001"]
+        noted[session].append(plans[name](session, data_dir)._jdf.queryExecution().executedPlan())
 
     with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
         run_together(spark, *(partial(run, name) for name in sessions))

@@ -75,7 +75,8 @@ def test_the_capacity_envelope_leaves_out_beaten_hours(spark):
 def test_neither_a_gap_nor_a_jump_is_a_handover(spark):
     steps = {"direct": (120, 1.1), "gap": (HOUR, 1.1), "jump": (120, 8)}
     rows = [flight(name, track=[point(0, 0, 0.9), point(at, 0, east)]) for name, (at, east) in steps.items()]
-    assert values(airspace.sector_handovers(frame(spark, rows), frame(spark, [WEST, EAST], "sectors"))) == [(1, 2, 1, 1)]
+    found = airspace.sector_handovers(frame(spark, rows), frame(spark, [WEST, EAST], "sectors"))
+    assert values(found) == [(1, 2, 1, 1)]
 
 
 def test_peak_occupancy_counts_flights_at_once_and_not_in_turn(spark):

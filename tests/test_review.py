@@ -46,7 +46,9 @@ def test_each_report_equals_that_of_the_table(reports, name, data_dirs):
     assert_same_but_for_ids(reports[name], name, data_dirs)
 
 
-@pytest.mark.parametrize(("name", "job"), [("trajectory_metrics", trajectory_metrics), ("traffic_density_grid", density_grid)])
+@pytest.mark.parametrize(
+    ("name", "job"), [("trajectory_metrics", trajectory_metrics), ("traffic_density_grid", density_grid)]
+)
 def test_track_jobs_keep_the_rows_of_different_files_apart(spark, raw_dir, name, job, data_dirs):
     assert_same_but_for_ids(job(read_export(spark, raw_dir)), name, data_dirs)
 
