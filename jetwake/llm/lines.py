@@ -84,13 +84,12 @@ def deduplicate_lines(documents: DataFrame, likeness: Likeness = Likeness()) ->
 def drop_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The documents with all their columns, their text as ``deduplicate_lines`` leaves it.
 
-    ``n_chars``, if present, follows the new text. Documents of which only white space is left are dropped.
+    ``n_chars``, if present, follows the new text. No row is dropped, not even one that loses every line.
     """
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    remaining = _rewritten(documents, likeness).where(r"lines_removed = 0 OR text RLIKE r'\S'")
-    return remaining.select(row.alias("row")).select("row.*")
+    return _rewritten(documents, likeness).select(row.alias("row")).select("row.*")
 
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:

@@ -82,12 +82,13 @@ def test_odd_rows(spark):
     ]
 
 
-def test_documents_keep_their_columns_and_emptied_ones_go(spark, nothing_broadcast):
+def test_documents_keep_their_rows_and_columns(spark, nothing_broadcast):
     rows = [(1, "Home\nOne", 8), (2, "Two\nhome", 8), (3, None, None), *((n, "HOME\n", 5) for n in range(4, 30))]
     documents = table(spark, rows, "doc_id long, text string, n_chars long")
     kept = drop_repeated_lines(documents)
     assert kept.dtypes == documents.dtypes
-    assert sorted(row[:3] for row in kept.collect()) == [(1, "Home\nOne", 8), (2, "Two", 3), (3, None, None)]
+    emptied = [(number, "", 0) for number in range(4, 30)]
+    assert sorted(row[:3] for row in kept.collect()) == [(1, "Home\nOne", 8), (2, "Two", 3), (3, None, None), *emptied]
 
 
 def test_no_documents(spark):

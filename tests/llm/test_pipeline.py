@@ -38,11 +38,12 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         kept[name] = {row.doc_id: row for row in docs.collect()}
     assert {name: sorted(rows) for name, rows in kept.items()} == {
         "language_id": [1, 4, 5, 6, 7, 8],
-        "line_dedup": [1, 5, 6, 7, 8],
+        "line_dedup": [1, 4, 5, 6, 7, 8],
         "simhash_near_dedup": [1, 6, 7, 8],
         "benchmark_decontamination": [1, 7, 8],
         "packing": [1, 7, 8],
     }
+    assert kept["line_dedup"][4].text == ""
     shortened = kept["line_dedup"][8]
     assert (shortened.text, shortened.n_chars, kept["packing"][8].doc_tokens) == ("own words", 9, 3)
 
