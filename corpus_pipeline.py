@@ -20,7 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each group of similar lines, and drop the documents of which nothing is left."""
+    """Keep one of each group of similar lines. Emptied documents stay, and are one group in the next stage."""
     return drop_repeated_lines(docs)
 
 
