@@ -18,25 +18,18 @@ from pyspark.sql import functions as F
 from jetwake.functions import exprs
 from jetwake.llm.components import component_roots
 from jetwake.llm.documents import KEY_COLUMNS, ROW_KEY, beside
+from jetwake.llm.edit_distance import within_edits
 from jetwake.llm.expressions import words
 from jetwake.operators.lookup import Lookup
 from jetwake.sources.scratch import materialize
 
 _BITS = 64
-# One sum of 64 bits counts two fingerprint bits at a time, one in each half.
-_HALF, _TOP_BIT = 32, 30
-_IN_BOTH_HALVES = f"{1 << _HALF | 1}L"
+# The votes for several bits share one number: those of a few words lie in its nibbles, and a line's in its halves.
+_WORDS_PER_ROW, _HALF, _TOP_BIT = 7, 32, 30
+_IN_EVERY_NIBBLE, _IN_BOTH_HALVES = f"{0x1111_1111_1111_1111}L", f"{0x1_0000_0001}L"
 _PLACE = "struct(row_id, version, line_number)"
 _OUTSIDERS_PER_SALT = 256
 
-# Deleting and inserting whatever a greedy alignment of the words leaves unmatched bounds the edit distance from above.
-# That takes linear time, and settles most pairs without the quadratic search.
-_EDITS_AT_MOST = """length(one) + length(other) + 2 - 2 * transform(array(split(other, ' ')), theirs ->
-    aggregate(split(one, ' '), struct(1 AS next, 0 AS matched), (so_far, word) ->
-        transform(array(int(array_position(slice(theirs, so_far.next, 4), word))), ahead -> struct(
-            so_far.next + ahead AS next, so_far.matched + if(ahead > 0, length(word) + 1, 0) AS matched))[0]
-    ))[0].matched"""
-
 
 @dataclass(frozen=True)
 class Likeness:
@@ -94,17 +87,32 @@ def drop_repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
     """Every line that has a word: its place, and the hash ``line``, ``length`` and ``fingerprint`` of its words."""
-    hashes = (
+    line = [*ROW_KEY, "line_number", "line", "length"]
+    steps = range(_WORDS_PER_ROW)
+    hashes = (f"if({step} < voters, xxhash64(get(words, first + {step})), 0) AS hash_{step}" for step in steps)
+    tallies = (
+        " + ".join(f"(shiftright(hash_{step}, {bit}) & {_IN_EVERY_NIBBLE})" for step in steps) + f" AS tally_{bit}"
+        for bit in range(4)
+    )
+    sums = (
+        f"sum(shiftright(tally_{bit % 4}, {bit - bit % 4}) & 15 * {_IN_BOTH_HALVES}) AS votes_{bit}"
+        for bit in range(_HALF)
+    )
+    votes = (
         documents.where("doc_id IS NOT NULL")
         .selectExpr(*KEY_COLUMNS, "text")
         .selectExpr(*ROW_KEY, r"posexplode(split(text, '\n')) AS (line_number, raw)")
         .selectExpr(*ROW_KEY, "line_number", f"{words('raw')} AS words")
-        .selectExpr("*", "concat_ws(' ', words) AS normalised")
-        .selectExpr("* EXCEPT (normalised)", "xxhash64(normalised) AS line", "length(normalised) AS length")
-        .selectExpr("* EXCEPT (words)", "explode(array_distinct(transform(words, word -> xxhash64(word)))) AS hash")
+        .selectExpr("* EXCEPT (words)", "concat_ws(' ', words) AS normalised", "array_distinct(words) AS words")
+        .selectExpr("*", "xxhash64(normalised) AS line", "length(normalised) AS length")
+        .selectExpr(*line, "words", f"explode(sequence(0, size(words), {_WORDS_PER_ROW})) AS first")
+        .selectExpr("*", f"least(size(words) - first, {_WORDS_PER_ROW}) AS voters")
+        .where("voters > 0")
+        .selectExpr(*line, "voters", *hashes)
+        .selectExpr(*line, "voters", *tallies)
+        .groupBy(*line)
+        .agg(*exprs("sum(voters) AS voters", *sums))
     )
-    counters = (f"sum(shiftright(hash, {bit}) & {_IN_BOTH_HALVES}) AS votes_{bit}" for bit in range(_HALF))
-    votes = hashes.groupBy(*ROW_KEY, "line_number", "line", "length").agg(*exprs("count(*) AS voters", *counters))
     # Adding this carries a count into the top bit exactly if it is a majority.
     shortfall = f"({2**_TOP_BIT - 1} - voters DIV 2) * {_IN_BOTH_HALVES} AS shortfall"
     bits = (
@@ -218,6 +226,6 @@ def _verified(candidates: DataFrame, documents: DataFrame, occurrences: DataFram
     return (
         pairs.join(texts.toDF("neighbour", "other"), "neighbour")
         .join(texts.toDF("node", "one"), "node")
-        .where(f"{_EDITS_AT_MOST} <= {allowed} OR levenshtein(one, other, {allowed}) >= 0")
+        .where(within_edits("one", "other", allowed))
         .select("node", "neighbour")
     )

@@ -7,6 +7,7 @@ from itertools import combinations
 import duckdb
 import xxhash
 
+from jetwake.llm.edit_distance import within_edits
 from jetwake.llm.lines import Likeness, deduplicate_lines, drop_repeated_lines
 from jetwake.sources.scratch import materialize
 from tests.llm.corpus import edited, plain_words, prose, smallest_reachable, table
@@ -57,6 +58,18 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, written_plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_the_shortcuts_to_the_edit_distance_never_change_the_answer(spark):
+    chance, pairs = random.Random(12), []
+    for _ in range(1500):
+        vocabulary = prose(chance, 4).split() + ["a", "é"]
+        one = chance.choices(vocabulary, k=chance.randint(1, 20))
+        other = [new for word in one for new in chance.choice([[word]] * 9 + [[], chance.choices(vocabulary, k=2)])]
+        pairs.append((" ".join(one), " ".join(other) or "a"))
+    measured = spark.createDataFrame(pairs, "one string, other string").selectExpr("*", "levenshtein(one, other) AS d")
+    answers = (within_edits("one", "other", allowed) for allowed in ("d", "d - 1"))
+    assert measured.where("d > 0").selectExpr(*answers).distinct().collect() == [(True, False)]
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(11), 20_000)
     rows = [
