@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from jetwake.functions import exprs
 from jetwake.llm.batches import small_batches
 from jetwake.llm.shards import SHARD_BYTES, in_shards
-from jetwake.llm.tokenizing import Encoded, Encoder
+from jetwake.llm.tokenizing import Encoded, shared_encoder
 
 _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -55,9 +55,9 @@ def pack(
     repeated or not: null ids first, equal ids in the order of their texts. Of equally good cuts the later is taken. No
     rows give no pieces. Other columns are ignored.
     """
-    new_encoder = partial(Encoder, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+    get_encoder = shared_encoder(documents.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    pack_shard = partial(_pack_shard, new_encoder=new_encoder, window=window, penalties=penalties)
+    pack_shard = partial(_pack_shard, get_encoder=get_encoder, window=window, penalties=penalties)
     return in_shards(texts, "doc_id", "text", shard_bytes).mapInArrow(pack_shard, _PIECE_COLUMNS)
 
 
@@ -107,8 +107,8 @@ def _possible_cuts(encoded: Encoded, window: int, penalties: Penalties) -> tuple
     return positions, penalty[positions]
 
 
-def _pack_shard(batches, new_encoder, window: int, penalties: Penalties) -> Iterator[pa.RecordBatch]:
-    encoder = new_encoder()
+def _pack_shard(batches, get_encoder, window: int, penalties: Penalties) -> Iterator[pa.RecordBatch]:
+    encoder = get_encoder()
     parts, positions, costs = [], [0], [0]
     for batch in small_batches(batches, "text"):
         encoded, base = encoder.encode(batch["text"]), positions[-1]

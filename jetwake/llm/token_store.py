@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from jetwake.llm.batches import SLICE_BYTES, small_batches
 from jetwake.llm.outputs import DraftFile, commit, new_table_name, open_file, read_manifest, uncommitted_folder
 from jetwake.llm.shards import SHARD_BYTES, in_shards
-from jetwake.llm.tokenizing import Encoder
+from jetwake.llm.tokenizing import Encoder, shared_encoder
 from jetwake.operators.lookup import Lookup
 from jetwake.sources.files import Folder
 from jetwake.sources.scratch import materialize
@@ -82,17 +82,17 @@ def write_token_store(
     folder = uncommitted_folder(spark, path)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4"
-    new_encoder = partial(Encoder, definition, end_id)
+    get_encoder = shared_encoder(spark, definition, end_id)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
-    samples = new_encoder().encode(_sample(texts, sample_documents)).per_text()
+    samples = Encoder(definition, end_id).encode(_sample(texts, sample_documents)).per_text()
     dictionary = _train([ids.astype(id_type).tobytes() for ids in samples], dictionary_bytes, level)
     dictionary_file = DraftFile(folder.uri())
     dictionary_file.append(dictionary)
     dictionary_name = dictionary_file.publish("dictionary", ".zdict")
 
     write = partial(
-        _write_shard, uri=folder.uri(), new_encoder=new_encoder, dictionary=dictionary, id_type=id_type, level=level
+        _write_shard, uri=folder.uri(), get_encoder=get_encoder, dictionary=dictionary, id_type=id_type, level=level
     )
     entries = materialize(in_shards(texts, "doc_id", "text", shard_bytes).mapInArrow(write, _ENTRY_COLUMNS))
     index_name = new_table_name("index")
@@ -131,9 +131,9 @@ def _counted_across_shards(entries: DataFrame) -> DataFrame:
     return Lookup(bases, ["shard"]).join(entries).selectExpr("* EXCEPT (shard, base, start)", "base + start AS start")
 
 
-def _write_shard(batches, uri: str, new_encoder, dictionary: bytes, id_type: str, level: int):
+def _write_shard(batches, uri: str, get_encoder, dictionary: bytes, id_type: str, level: int):
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-    encoder = new_encoder()
+    encoder = get_encoder()
     for shard, parts in groupby(small_batches(batches, "text"), lambda batch: batch["shard"][0].as_py()):
         file = DraftFile(uri)
         file.append(hashlib.sha256(dictionary).digest())

@@ -8,15 +8,19 @@ whole text, several times faster.
 import os
 import string
 from array import array
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 _MEMO = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
-_MEMO_BYTES = 32 * 2**20
+_MEMO_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 256
 _PROBE = "It's one, two.  Three!?\n\n 4.5 café   x\ty: (z); 世界 end. "
 
@@ -100,6 +104,20 @@ class Encoder:
         return both.take(np.argsort(np.concatenate([known, unknown])))
 
 
+def shared_encoder(spark: SparkSession, definition: str, end_id: int) -> Callable[[], Encoder]:
+    """A function for tasks that returns their worker's encoder, so that one shard's words are known in the next.
+
+    The encoder lives in a broadcast, which a worker keeps only while its tasks go on using it.
+    """
+    return partial(_encoder_in, spark.sparkContext.broadcast({"arguments": (definition, end_id)}))
+
+
+def _encoder_in(shared: Broadcast) -> Encoder:
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(*shared.value["arguments"])
+    return shared.value["encoder"]
+
+
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets, from zero, and the bytes of a large string or binary array."""
     _, offsets, data = values.buffers()
