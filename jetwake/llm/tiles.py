@@ -16,18 +16,21 @@ from pyspark.sql import DataFrame
 from jetwake.functions import exprs
 from jetwake.operators.lookup import Lookup
 
-TILE_SIDE = 512
+TILE_SIDE = 1024
+_SMALLEST_SIDE = 64
 _LINKS_HELD = 500_000
 
 # Given a table of whole tiles, the function that tells which of a tile's probes match which of its entries.
 Verifier = Callable[[pa.Table], Callable[[slice, slice], np.ndarray]]
 
 
-def in_tiles(rows: DataFrame, side: int = TILE_SIDE) -> DataFrame:
+def in_tiles(rows: DataFrame, largest_side: int = TILE_SIDE) -> DataFrame:
     """Replace the ``bucket`` of rows that also have an ``id`` and the flag ``probing`` by each ``tile`` they are in.
 
-    A probe looks only for larger ids, so buckets that have none are dropped here.
+    A probe looks only for larger ids, so buckets that have none are dropped here. Tiles grow with the root of their
+    bucket's size: a fairly large bucket is then spread too, while the rows of a huge one are copied less often.
     """
+    side = f"least(greatest(4 * sqrt(count(*) / 2), {_SMALLEST_SIDE}), {largest_side})"
     blocks = rows.groupBy("bucket").agg(
         *exprs(
             f"ceil(count_if(probing) / {side}) AS probe_blocks",
