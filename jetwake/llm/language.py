@@ -103,8 +103,8 @@ def language_of(text: Column | str, model: LanguageModel, switch_penalty: float
 
     The score is the share of the letters that lie in spans of the predicted language, each span weighted by the
     probability of its label. A null text or one without letters is ``und`` with score 0 and no spans, as is any text if
-    the model knows no language. A script that no language writes favours none, and ties go to the first language in
-    sort order. Long texts are labelled whole.
+    the model knows no language. Letters of a script that no language writes count for none, and ties go to the first
+    language in sort order. Long texts are labelled whole.
     """
 
     @F.arrow_udf(_PREDICTION)
@@ -230,12 +230,13 @@ def _predict(texts: pa.Array, script_of: np.ndarray, model: LanguageModel, switc
 
     edges = np.flatnonzero(np.diff(labels, prepend=-1, append=-1) | np.diff(words.text, prepend=-1, append=-1))
     firsts, lasts = edges[:-1], edges[1:] - 1
-    text, label, letters = words.text[firsts], labels[firsts], np.add.reduceat(words.length, firsts)
+    text, label = words.text[firsts], labels[firsts]
+    letters = np.add.reduceat(words.length * model.writes[words.form_script[words.form], labels], firsts)
     totals = np.add.reduceat(scores, firsts).astype(np.float64)
     odds = np.exp(totals - totals.max(axis=1, keepdims=True))
     evidence = np.zeros((len(texts), len(model.languages)))
     np.add.at(evidence, (text, label), letters * (odds[np.arange(len(label)), label] / odds.sum(axis=1)))
-    all_letters = np.bincount(text, letters, len(texts))
+    all_letters = np.bincount(text, np.add.reduceat(words.length, firsts), len(texts))
 
     names = pa.array([*model.languages, UNDETERMINED])
     spans = [words.start[firsts], words.start[lasts] + words.length[lasts], names.take(label)]

@@ -56,14 +56,15 @@ def test_one_short_foreign_word_does_not_pay_for_two_switches(spark, model):
 
 def test_odd_texts(spark, model):
     long = prose(random.Random(9), 30_000, ALPHABETS["bb"])
-    rows = [(1, None), (2, ""), (3, "12 ?!"), (4, "世界"), (5, "KALE"), (5, "KALE"), (6, "İ где-то где"), (None, long)]
+    rows = [(1, None), (2, ""), (3, "12 ?!"), (4, "kale " + "世界" * 8)]
+    rows += [(5, "KALE"), (5, "KALE"), (6, "İ где-то где"), (None, long)]
     documents = table(spark, rows)
     found = language.identify_languages(documents, model).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "aa", "aa", "aa", "cc", "bb"]
-    assert [row.score for row in found[:4]] == [0, 0, 0, pytest.approx(1 / 3)]
+    assert [row.score for row in found[:4]] == [0, 0, 0, pytest.approx(0.2, abs=0.01)]
     assert found[-1].spans == [(0, len(long), "bb")]
 
-    kept = language.keep_identified(documents, model, min_score=0.5)
+    kept = language.keep_identified(documents, model)
     assert kept.columns == documents.columns and [row.doc_id for row in kept.collect()] == [5, 5, 6, None]
 
 
