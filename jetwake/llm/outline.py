@@ -78,7 +78,7 @@ class Outline:
         self._trust_markup = trust_markup
         self._stack, self._open = [("", self.nodes[0], "")], Counter()
         self._pending, self._link_chars = [], 0
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:

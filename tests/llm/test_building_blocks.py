@@ -16,7 +16,7 @@ from tests.llm.corpus import smallest_reachable, tokenizer_file
 
 FRAGMENTS = [
     *"ab É ß İ Σ 7 42 ' 's . , ! ?? ; < 世 😀 <|endoftext|>".split(),
-    *" \n\t\r\x0b\x1c\x85\xa0  　́﻿",
+    *" \n\t\r\x0b\x1c\x85\xa0  \u3000\u0301\ufeff",
     " ",
     "  ",
 ]
