@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving export files and the live position feed.
 
 Flights and reports come days late and must still count, which no watermark allows. So instead of state that would
-grow for ever on the executors, the jobs keep what they have seen in tables partitioned by day, and each batch reads
-and rewrites only the days that it touches.
+grow for ever on the executors, the jobs keep what they have seen in tables partitioned by day or hour, and each batch
+reads and rewrites only the partitions that it touches.
 """
