@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 _MEMO = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _MEMO_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 256
-_PROBE = "It's one, two.  Three!?\n\n 4.5 café   x\ty: (z); 世界 end. "
+_PROBE = "It's one, two.  Three!?\n\n 4.5 café \u00a0 x\ty: (z); 世界 end. "
 
 
 def _byte_set(characters: str) -> np.ndarray:
