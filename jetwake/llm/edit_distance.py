@@ -10,7 +10,15 @@ _LONGEST_INSERTION = 64
 def within_edits(one: str, other: str, allowed: str) -> str:
     """True if the texts, whose words are separated by single spaces, are at most ``allowed`` characters apart."""
     bounds = (f"{bound(one, other)} <= {allowed}" for bound in (_edits_in_place, _edits_with_shifts))
-    return f"({' OR '.join(bounds)} OR levenshtein({one}, {other}, {allowed}) >= 0)"
+    exact = f"levenshtein(concat_ws(' ', middles[0], ''), concat_ws(' ', middles[1], ''), {allowed}) >= 0"
+    return f"({' OR '.join(bounds)} OR exists(array({_middles(one, other)}), middles -> {exact}))"
+
+
+def _middles(one: str, other: str) -> str:
+    """Both texts' words without those that they share at either end, which take no part in the distance."""
+    first_difference = "int(greatest(array_position(zip_with(two[0], two[1], (a, b) -> a <=> b), false), 1))"
+    return f"""aggregate(array('front', 'back'), array(split({one}, ' '), split({other}, ' ')),
+        (two, side) -> transform(two, own -> reverse(slice(own, {first_difference}, size(own)))))"""
 
 
 def _edits_in_place(one: str, other: str) -> str:
