@@ -5,6 +5,7 @@ consecutive flights form a block, a few blocks a larger one, and so on, each wit
 gets more blocks, and no block has more than a fixed number of members at any size.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ SHAPE_POINTS = 5
 FLIGHTS_PER_BLOCK = 16
 SLACK_KM, SLACK_FACTOR = 1, 1.25
 
-_AXES = range(3 * SHAPE_POINTS)
+_AXES = [f"{axis}{place}" for place in range(SHAPE_POINTS) for axis in "xyz"]
 _QUERY = ("query_row_id", "icao24", "shape")
 _MATCH = ("query_row_id", "match_row_id", "distance_km")
 _BEST_FIRST = "PARTITION BY query_row_id ORDER BY distance_km, match_row_id"
@@ -75,7 +76,7 @@ def _shapes(raw: DataFrame, searched: bool) -> DataFrame:
         f"if(array_size(usable) >= {SHAPE_POINTS}, array({picks}), NULL) AS picked",
     )
     points = (cartesian(f"picked[{place}].latitude", f"picked[{place}].longitude") for place in places)
-    shape = f"array({', '.join(value for point in points for value in point.values())})"
+    shape = _by_axis(value for point in points for value in point.values())
     return (
         flights.where("picked IS NOT NULL")
         .selectExpr("row_id", "icao24", f"{shape} AS shape", f"{searched} AS searched")
@@ -83,10 +84,14 @@ def _shapes(raw: DataFrame, searched: bool) -> DataFrame:
     )
 
 
+def _by_axis(values: Iterable[str]) -> str:
+    return f"struct({', '.join(f'{value} AS {axis}' for value, axis in zip(values, _AXES))})"
+
+
 def _grid_key() -> str:
     """The cells of 200 m along all axes with their 16 bits interleaved, coarsest first, four bits to a number."""
     copies, picked = (sum(1 << bit * stride for bit in range(4)) for stride in (len(_AXES) - 1, len(_AXES)))
-    cells = (f"bigint((shape[{axis}] + {double(EARTH_RADIUS_KM)}) * 5)" for axis in _AXES)
+    cells = (f"bigint((shape.{axis} + {double(EARTH_RADIUS_KM)}) * 5)" for axis in _AXES)
     spread = (f"((shiftright({cell}, finer) & 15) * {copies}L & {picked}L)" for cell in cells)
     interleaved = " | ".join(f"shiftleft({bits}, {axis})" for axis, bits in enumerate(spread))
     return f"transform(array(12, 8, 4, 0), finer -> {interleaved})"
@@ -101,8 +106,8 @@ def _levels(history: DataFrame) -> list[Lookup]:
     blocks = history.selectExpr(
         "before AS block", "shape AS low", "shape AS high", f"{flight} AS first", f"{flight} AS last"
     )
-    low, high = (", ".join(f"{corner}[{axis}])" for axis in _AXES) for corner in ("min(low", "max(high"))
-    summary = exprs(f"array({low}) AS low", f"array({high}) AS high", "min(first) AS first", "max(last) AS last")
+    low, high = (_by_axis(map(corner.format, _AXES)) for corner in ("min(low.{})", "max(high.{})"))
+    summary = exprs(f"{low} AS low", f"{high} AS high", "min(first) AS first", "max(last) AS last")
     levels = []
     while not levels or levels[-1].size.rows > FLIGHTS_PER_BLOCK:
         levels.append(Lookup(blocks.selectExpr("*", f"block DIV {FLIGHTS_PER_BLOCK} AS parent"), ["parent"]))
@@ -112,17 +117,13 @@ def _levels(history: DataFrame) -> list[Lookup]:
 
 def _visit(opened: DataFrame, level: Lookup, k: int) -> DataFrame:
     """The members of the opened blocks that offer a query one of its ``k`` best flights, or may hold a better one."""
-    to_box = _mean_km("greatest(low[{0}] - shape[{0}], shape[{0}] - high[{0}], 0D)")
+    members = level.join(opened, ["query_row_id"]).selectExpr("*", "if(first.icao24 <> icao24, first, last) AS offer")
+    boxes = _with_mean_km(members, "greatest(low.{0} - shape.{0}, shape.{0} - high.{0}, 0D)", "least_km")
+    promising = boxes.where(f"offer.icao24 <> icao24 AND {_PROMISING}")
     kth_km = f"nth_value(distance_km, {k}) OVER ({_BEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND {k} FOLLOWING)"
     return materialize(
-        level.join(opened, ["query_row_id"])
-        .selectExpr("*", f"{to_box} AS least_km", "if(first.icao24 <> icao24, first, last) AS offer")
-        .where(f"offer.icao24 <> icao24 AND {_PROMISING}")
-        .selectExpr(
-            *_QUERY, "block", "least_km", "limit_km",
-            "offer.row_id AS match_row_id",
-            f"{_mean_km('shape[{0}] - offer.shape[{0}]')} AS distance_km",
-        )
+        _with_mean_km(promising, "shape.{0} - offer.shape.{0}", "distance_km")
+        .selectExpr(*_QUERY, "block", "least_km", "limit_km", "offer.row_id AS match_row_id", "distance_km")
         .selectExpr(
             "* EXCEPT (limit_km)",
             f"least(limit_km, {kth_km}) AS limit_km",
@@ -132,9 +133,12 @@ def _visit(opened: DataFrame, level: Lookup, k: int) -> DataFrame:
     )
 
 
-def _mean_km(gap: str) -> str:
-    """The mean great-circle distance over a shape's points, from the gap along each earth-centred axis."""
+def _with_mean_km(rows: DataFrame, gap: str, name: str) -> DataFrame:
+    """Add the mean great-circle distance over a shape's points, from the gap along each earth-centred axis."""
     diameter = double(2 * EARTH_RADIUS_KM)
-    squares = [f"({gap}) * ({gap})".format(axis) for axis in _AXES]
-    chords = (f"sqrt({' + '.join(squares[first : first + 3])})" for first in _AXES[::3])
-    return f"({' + '.join(f'asin(least({chord} / {diameter}, 1))' for chord in chords)}) * {diameter} / {SHAPE_POINTS}"
+    squares = [f"{axis} * {axis}" for axis in _AXES]
+    chords = (f"sqrt({' + '.join(squares[first : first + 3])})" for first in range(0, len(_AXES), 3))
+    km = f"({' + '.join(f'asin(least({chord} / {diameter}, 1))' for chord in chords)}) * {diameter} / {SHAPE_POINTS}"
+    gaps = rows.selectExpr("*", *(f"{gap.format(axis)} AS {axis}" for axis in _AXES))
+    # A plain column would be copied into every filter on it, making code that is too long for the JVM to compile.
+    return gaps.selectExpr(*rows.columns, f"explode(array({km})) AS {name}")
