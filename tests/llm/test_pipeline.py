@@ -28,6 +28,7 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         6: f"{prose(chance, 300)} {item}",
         7: f"{prose(chance, 50)}\n{footer}",
         8: f"{footer}\nown words",
+        9: footer,
     }
     folder = data_folder(spark, tmp_path, texts, [item])
     documents = docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -37,13 +38,14 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         docs = materialize(stage(spark, docs, folder))
         kept[name] = {row.doc_id: row for row in docs.collect()}
     assert {name: sorted(rows) for name, rows in kept.items()} == {
-        "language_id": [1, 4, 5, 6, 7, 8],
-        "line_dedup": [1, 4, 5, 6, 7, 8],
-        "simhash_near_dedup": [1, 6, 7, 8],
-        "benchmark_decontamination": [1, 7, 8],
-        "packing": [1, 7, 8],
+        "language_id": [1, 4, 5, 6, 7, 8, 9],
+        "line_dedup": [1, 4, 5, 6, 7, 8, 9],
+        "simhash_near_dedup": [1, 4, 6, 7, 8],
+        "benchmark_decontamination": [1, 4, 7, 8],
+        "packing": [1, 4, 7, 8],
     }
-    assert kept["line_dedup"][4].text == ""
+    # The two emptied documents form one group, of which the first stays.
+    assert kept["line_dedup"][4].text == kept["line_dedup"][9].text == ""
     shortened = kept["line_dedup"][8]
     assert (shortened.text, shortened.n_chars, kept["packing"][8].doc_tokens) == ("own words", 9, 3)
 
