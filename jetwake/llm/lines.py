@@ -1,16 +1,17 @@
 """Removing repeated and nearly repeated lines across a corpus, with built-in functions only.
 
-Each line is normalised to its lower-case words and gets a SimHash of the distinct ones. The fingerprint is divided into
-blocks, and by the pigeonhole principle lines that differ in few bits agree in several whole blocks. Lines are joined
-on every such choice of blocks, verified by edit similarity, and the first occurrence of each connected group stays.
+Each line is normalised to its lower-case words and gets a SimHash of the distinct ones. Lines meet if their lengths are
+alike and their fingerprints agree under one of several masks, which by the pigeonhole principle holds for every pair
+within the allowed distance. They are verified by edit similarity, and each connected group's first occurrence stays.
 
-The join never pairs up a whole bucket. Lines are first compared with their bucket's first line alone, which merges
-families of variants however large they are. Then only the lines outside a bucket's largest group are compared with the
-rest. That finds the same groups as comparing all candidates.
+Buckets are compared as arrays in tiles of bounded size, so only close pairs are ever shuffled. Where those are many, a
+share of them is verified first, which merges large families of variants. The last pass verifies all pairs that are left
+between groups. That finds the same groups as comparing all pairs of lines.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import cycle
+from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,39 +22,49 @@ from jetwake.llm.documents import KEY_COLUMNS, ROW_KEY, beside
 from jetwake.llm.edit_distance import within_edits
 from jetwake.llm.expressions import words
 from jetwake.operators.lookup import Lookup
-from jetwake.sources.scratch import materialize
+from jetwake.sources.scratch import materialize, materialize_measuring
 
 _BITS = 64
 # The votes for several bits share one number: those of a few words lie in its nibbles, and a line's in its halves.
 _WORDS_PER_ROW, _HALF, _TOP_BIT = 7, 32, 30
 _IN_EVERY_NIBBLE, _IN_BOTH_HALVES = f"{0x1111_1111_1111_1111}L", f"{0x1_0000_0001}L"
 _PLACE = "struct(row_id, version, line_number)"
-_OUTSIDERS_PER_SALT = 256
+_TILE_SIDE = 2**14
+# Lines that are similar enough lie at most so many bands of length apart.
+_BANDS_IN_REACH = 3
+# Entering a line in a bucket costs about as much as having so many more lines in that bucket.
+_LINES_PER_ENTRY = 6000
+_PAIRS_PER_LINE, _FEW_PAIRS = 4, 20_000
 
 
 @dataclass(frozen=True)
 class Likeness:
     """When two lines are linked.
 
-    Their fingerprints agree in ``agreeing_blocks`` of ``blocks``, which is certain if they differ in no more bits than
-    there are other blocks, and they differ in at most ``max_distance`` bits. Their normalised texts have an edit
-    similarity, one less the Levenshtein distance over the longer length, of at least ``min_similarity``.
-
-    The agreeing blocks together should have about log2 of the number of distinct lines in bits: two of five suit a
-    hundred million lines, three of six some billions, and five of eight a trillion.
+    Their fingerprints differ in at most ``max_distance`` bits, and their normalised texts have an edit similarity, one
+    less the Levenshtein distance over the longer length, of at least ``min_similarity``. Every such pair is found.
     """
 
-    blocks: int = 5
-    agreeing_blocks: int = 2
     max_distance: int = 10
     min_similarity: float = 0.8
 
-    def masks(self) -> list[int]:
-        """The bits of each choice of agreeing blocks, as signed integers."""
-        blocks = [sum(1 << bit for bit in range(block, _BITS, self.blocks)) for block in range(self.blocks)]
-        unsigned = map(sum, combinations(blocks, self.agreeing_blocks))
+    def masks(self, lines: int) -> list[int]:
+        """Signed masks, under at least one of which any two fingerprints within ``max_distance`` agree.
+
+        More ``lines`` call for more and wider masks. Their number only steers the work.
+        """
+
+        def work(masks: list[int]) -> float:
+            return sum(_LINES_PER_ENTRY + lines / 2 ** mask.bit_count() for mask in masks)
+
+        unsigned = min((_covering_masks(self.max_distance, rank) for rank in range(1, 7)), key=work)
         return [mask - (mask >> (_BITS - 1) << _BITS) for mask in unsigned]
 
+    def band(self, length: str) -> str:
+        """The length on a logarithmic scale, whose steps are a little wider than needed to allow for rounding."""
+        step = (1e-9 - log(max(self.min_similarity, 1e-12))) / _BANDS_IN_REACH
+        return f"floor(ln({length}) / {step}D)"
+
     def allowed_edits(self, length: str, other_length: str) -> str:
         """The largest edit distance that is similar enough, in exact decimal arithmetic."""
         return f"int(floor(greatest({length}, {other_length}) * (1 - {self.min_similarity}BD)))"
@@ -156,72 +167,115 @@ def _rewritten(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _line_roots(documents: DataFrame, occurrences: DataFrame, lines: DataFrame, likeness: Likeness) -> Lookup:
-    members = materialize(_shared_buckets(lines, likeness))
-    leaders = members.groupBy("bucket").agg(F.expr("min(struct(line, fingerprint, length)) AS other"))
-    followers = Lookup(leaders, ["bucket"]).join(members, spread_by=["line"]).where("line != other.line")
-    roots = component_roots(_verified(followers, documents, occurrences, likeness))
+def _covering_masks(max_distance: int, rank: int) -> list[int]:
+    """Masks of which one avoids any ``max_distance`` bits (Pagh, "Locality-sensitive Hashing without False Negatives").
 
-    grouped = roots.join(followers.where("size > 2").selectExpr("*", "line AS node"), how="left").selectExpr(
-        "bucket", "line", "fingerprint", "length", "nvl(root, line) AS group"
+    The bits are divided into parts that share ``max_distance + 1`` units, at most ``rank`` each, so some part has fewer
+    differing bits than units. A part's bits are labelled with binary vectors of one dimension per unit. The labels of
+    the differing bits are too few to span that space, so some vector is orthogonal to them all. Its mask omits them.
+    """
+    units, masks = max_distance + 1, []
+    for first in range(0, units, rank):
+        end = min(first + rank, units)
+        bits, vectors = range(_BITS * first // units, _BITS * end // units), range(1, 2 ** (end - first))
+        labelled = list(zip(bits, cycle(vectors)))
+        masks += [sum(1 << bit for bit, label in labelled if (label & vector).bit_count() % 2) for vector in vectors]
+    return masks
+
+
+def _line_roots(documents: DataFrame, occurrences: DataFrame, lines: DataFrame, likeness: Likeness) -> Lookup:
+    near, total = materialize_measuring(_with_close_fingerprints(lines, likeness), "count(*)")
+    texts = materialize(_texts(near, documents, occurrences))
+    nodes = near.withColumnRenamed("line", "node")
+    grouped, links = nodes.selectExpr("*", "node AS group"), nodes.selectExpr("node", "node AS neighbour").limit(0)
+    at_once = max(_PAIRS_PER_LINE * total, _FEW_PAIRS)
+    while True:
+        pairs = _across_groups(grouped, total, likeness)
+        shares = 1 + pairs.selectExpr("approx_count_distinct(xxhash64(node, neighbour))").first()[0] // at_once
+        share = pairs.where(f"pmod(xxhash64({at_once}, node, neighbour), {shares}) = 0").distinct()
+        roots = component_roots(links.union(_verified(materialize(share), texts, likeness)))
+        if shares == 1:
+            return roots
+        grouped = roots.join(nodes, how="left").selectExpr("*", "nvl(root, node) AS group")
+        links, at_once = roots.table.toDF("node", "neighbour"), 4 * at_once
+
+
+def _meetings(lines: DataFrame, total: int, member: str, likeness: Likeness) -> DataFrame:
+    """The ``member`` expression as ``one`` and ``other`` for all lines of like length that share a bucket.
+
+    Pairs come at least once, in either order, and lines also meet themselves. A crowded bucket is divided into blocks,
+    of which every two form a tile.
+    """
+    masks = ", ".join(f"fingerprint & {mask}L" for mask in likeness.masks(total))
+    entered = lines.selectExpr(
+        f"{member} AS member", f"{likeness.band('length')} AS band", f"posexplode(array({masks})) AS (mask, bits)"
     )
-    sizes = grouped.groupBy("bucket", "group").count()
-    outside = f"ceil((sum(count) - max(count)) / {_OUTSIDERS_PER_SALT}) AS salts"
-    largest = sizes.groupBy("bucket").agg(*exprs("max(struct(count, group)).group AS largest", outside))
-    divided = materialize(Lookup(largest.where("salts > 0"), ["bucket"]).join(grouped, spread_by=["line"]))
-    outsiders = divided.where("group != largest").selectExpr("*", "pmod(line, salts) AS salt")
-    others = divided.selectExpr(
-        "bucket", "explode(sequence(0L, salts - 1)) AS salt", "struct(line, fingerprint, length, group) AS other"
+    bucket, tile = ["mask", "bits"], ["bits", "mask", "tile"]
+    crowded = entered.groupBy(*bucket).agg(F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS blocks")).where("blocks > 2")
+    in_reach = f"PARTITION BY {', '.join(tile)} ORDER BY band RANGE BETWEEN CURRENT ROW AND {_BANDS_IN_REACH} FOLLOWING"
+    return (
+        Lookup(crowded, bucket)
+        .join(entered, spread_by=["member"], how="left")
+        .selectExpr("* EXCEPT (blocks)", "nvl(blocks, 2) AS blocks")
+        .selectExpr("*", "pmod(xxhash64(member), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS partner")
+        .where("own != partner")
+        .selectExpr(*bucket, "least(own, partner) * blocks + greatest(own, partner) AS tile", "band", "member")
+        .repartition(*tile)
+        # The aggregate sorts, which is fastest if its first key alone tells the groups apart.
+        .groupBy(F.xxhash64(*tile, "band"), *tile, "band")
+        .agg(F.collect_list("member").alias("members"))
+        .selectExpr("members", f"collect_list(members) OVER ({in_reach}) AS bands")
+        .selectExpr("members", "explode(bands) AS others")
+        .selectExpr("others", "explode(members) AS one")
+        .selectExpr("one", "explode(others) AS other")
     )
-    across_groups = outsiders.join(others, ["bucket", "salt"]).where("group != other.group")
-    further_links = _verified(across_groups, documents, occurrences, likeness)
-    return component_roots(roots.table.toDF("node", "neighbour").union(further_links))
 
 
-def _shared_buckets(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each line in every bucket that may hold a close pair, with the bucket's ``size``.
+def _with_close_fingerprints(lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """The lines that may have a link. Most have none, and are dismissed by moving nothing but their fingerprints."""
+    close = (
+        _meetings(lines, lines.count(), "fingerprint", likeness)
+        .where(f"bit_count(one ^ other) <= {likeness.max_distance} AND one != other")
+        .selectExpr("explode(array(one, other)) AS fingerprint")
+    )
+    equal = lines.groupBy("fingerprint").count().where("count > 1").drop("count")
+    return Lookup(close.union(equal).distinct(), ["fingerprint"]).join(lines, spread_by=["line"])
 
-    Most shared buckets hold two or three lines that met by chance. Their fingerprints follow from the smallest, the
-    largest and the XOR of all, so these buckets are dismissed in the aggregate.
-    """
-    buckets = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in likeness.masks())
-    entered = lines.selectExpr("*", f"explode(array({buckets})) AS bucket")
-    summary = "count(*) AS size", "min(fingerprint) AS low", "max(fingerprint) AS high", "bit_xor(fingerprint) AS mixed"
-    closest = "least(bit_count(low ^ high), bit_count(mixed ^ low), bit_count(mixed ^ high))"
-    shared = (
-        entered.groupBy("bucket")
-        .agg(*exprs(*summary))
-        .where(f"size > 3 OR (size > 1 AND {closest} <= {likeness.max_distance})")
-    )
-    return Lookup(shared.select("bucket", "size"), ["bucket"]).join(entered, spread_by=["line"])
-
-
-def _verified(candidates: DataFrame, documents: DataFrame, occurrences: DataFrame, likeness: Likeness) -> DataFrame:
-    """The links among pairs of a line and an ``other``. Only lines that pass the cheap tests are read again."""
-    pairs = materialize(
-        candidates.where(
-            f"""bit_count(fingerprint ^ other.fingerprint) <= {likeness.max_distance}
-                AND abs(length - other.length) <= {likeness.allowed_edits("length", "other.length")}"""
+
+def _across_groups(grouped: DataFrame, total: int, likeness: Likeness) -> DataFrame:
+    """Every ``node`` and ``neighbour`` of different groups whose fingerprints and lengths allow a link."""
+    return (
+        _meetings(grouped, total, "struct(node, fingerprint, length, group)", likeness)
+        .where(
+            f"""one.group != other.group AND bit_count(one.fingerprint ^ other.fingerprint) <= {likeness.max_distance}
+                AND abs(one.length - other.length) <= {likeness.allowed_edits("one.length", "other.length")}"""
         )
-        .selectExpr("greatest(line, other.line) AS node", "least(line, other.line) AS neighbour")
-        .distinct()
+        .selectExpr("greatest(one.node, other.node) AS node", "least(one.node, other.node) AS neighbour")
     )
-    wanted = Lookup(pairs.selectExpr("explode(array(node, neighbour)) AS line").distinct(), ["line"])
+
+
+def _texts(lines: DataFrame, documents: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``normalised`` text, read again from its first occurrence."""
     places = (
-        wanted.join(occurrences, spread_by=["row_id", "line_number"])
+        Lookup(lines.select("line"), ["line"])
+        .join(occurrences, spread_by=["row_id", "line_number"])
         .groupBy("line")
         .agg(F.expr(f"min({_PLACE}) AS place"))
         .select("line", "place.*")
         .groupBy(*ROW_KEY)
         .agg(F.expr("collect_list(struct(line, line_number)) AS wanted"))
     )
-    texts = materialize(
+    return (
         beside(documents.select("doc_id", "text"), places, "inner")
         .selectExpr("wanted", r"explode(array(split(row.text, '\n'))) AS lines")
         .selectExpr("inline(transform(wanted, it -> struct(it.line AS line, lines[it.line_number] AS raw)))")
         .dropDuplicates(["line"])
         .selectExpr("line", f"concat_ws(' ', {words('raw')}) AS normalised")
     )
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs whose texts are similar enough."""
     allowed = likeness.allowed_edits("length(one)", "length(other)")
     return (
         pairs.join(texts.toDF("neighbour", "other"), "neighbour")

@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import duckdb
+import pytest
 import xxhash
 
 from jetwake.llm.edit_distance import within_edits
@@ -20,11 +21,10 @@ def plain_fingerprint(line: str) -> int:
 
 def plainly_deduplicated(texts: list[str], likeness: Likeness) -> list[str]:
     normalised = {line: " ".join(plain_words(line)) for text in texts for line in text.split("\n")}
-    fingerprints, masks = {line: plain_fingerprint(line) for line in normalised.values() if line}, likeness.masks()
+    fingerprints = {line: plain_fingerprint(line) for line in normalised.values() if line}
 
     def linked(one: str, other: str) -> bool:
-        differing = fingerprints[one] ^ fingerprints[other]
-        if differing.bit_count() > likeness.max_distance or all(differing & mask for mask in masks):
+        if (fingerprints[one] ^ fingerprints[other]).bit_count() > likeness.max_distance:
             return False
         distance = duckdb.execute("SELECT levenshtein(?, ?)", [one, other]).fetchone()[0]
         return 1 - distance / max(len(one), len(other)) >= likeness.min_similarity - 1e-12
@@ -58,6 +58,39 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, written_plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
+@pytest.mark.parametrize("lines", [0, 10**6, 10**7, 10**8, 10**10])
+@pytest.mark.parametrize("distance", [0, 3, 10, 17, 64])
+def test_some_mask_avoids_any_bits_within_the_distance(distance, lines):
+    chance, masks = random.Random(23), Likeness(max_distance=distance).masks(lines)
+    for _ in range(2000):
+        differing = sum(1 << bit for bit in chance.sample(range(64), distance))
+        assert not all(differing & mask for mask in masks)
+
+
+def test_recall_against_edit_similarity_alone(spark):
+    chance = random.Random(24)
+    originals = [prose(chance, chance.randint(30, 60)) for _ in range(40)]
+    texts = originals + [edited(chance, line, chance.randint(1, 2)) for line in originals]
+    unfiltered = plainly_deduplicated(texts, Likeness(max_distance=64))
+    similar = {doc_id for doc_id, text in enumerate(unfiltered) if not text}
+    found = [row.text for row in deduplicate_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    removed = {doc_id for doc_id, text in enumerate(found) if not text}
+    assert len(similar) == 40 and removed <= similar and len(removed) >= 0.9 * len(similar)
+    assert found == plainly_deduplicated(texts, Likeness())
+
+
+def test_tiles_and_passes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("jetwake.llm.lines._TILE_SIDE", 4)
+    monkeypatch.setattr("jetwake.llm.lines._FEW_PAIRS", 1)
+    chance = random.Random(25)
+    common, *originals = (prose(chance, 40) for _ in range(31))
+    texts = [edited(chance, common, 1) for _ in range(80)] + originals
+    # Repeated words change the length, up to the limit of similarity and beyond, but not the fingerprint.
+    texts += [" ".join([line, *line.split()[: 7 + number % 6]]) for number, line in enumerate(originals)]
+    found = deduplicate_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == plainly_deduplicated(texts, Likeness())
+
+
 def test_the_shortcuts_to_the_edit_distance_never_change_the_answer(spark):
     chance, pairs = random.Random(12), []
     for _ in range(1500):
