@@ -4,7 +4,7 @@ import random
 
 import corpus_pipeline
 from jetwake.sources.scratch import materialize
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import edited, prose, table
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,5 +50,16 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert (shortened.text, shortened.n_chars, kept["packing"][8].doc_tokens) == ("own words", 9, 3)
 
 
+def test_a_near_copy_with_changes_in_every_line_is_emptied_or_dropped(spark, tmp_path):
+    chance = random.Random(26)
+    lines = [prose(chance, 90) for _ in range(12)]
+    texts = {1: "\n".join(lines), 2: "\n".join(edited(chance, line, chance.randint(1, 2)) for line in lines)}
+    folder, stages = data_folder(spark, tmp_path, texts, []), dict(corpus_pipeline.STAGES)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name in ("line_dedup", "simhash_near_dedup"):
+        docs = materialize(stages[name](spark, docs, folder))
+    assert {row.doc_id: row.text for row in docs.collect() if row.text} == {1: texts[1]}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, {}, [])).collect() == []
