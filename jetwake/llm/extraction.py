@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from jetwake.functions import exprs
 from jetwake.llm.batches import small_batches
-from jetwake.llm.outline import Outline
+from jetwake.llm.outline import Block, Outline
 from jetwake.operators.lookup import Lookup
 from jetwake.sources.scratch import materialize
 
@@ -52,7 +52,8 @@ def extract_main_text(
 
     Character references are decoded, white space becomes one space, and blocks are joined by a space in page order. The
     branch with a page's most informative text is never removed, and pages with the same text count as one, so copies
-    keep their article. Without ``trust_markup`` only entropy and links decide.
+    keep their article. Numbers in the marked article count as written, and a table in the article is template only if
+    all its text is repeated. Without ``trust_markup`` only entropy and links decide.
 
     A null or empty html gives an empty text, and a long or malformed one is read whole. A page whose url has no host is
     a site of its own. A branch exactly at ``min_importance`` stays. Repeated rows and null ids are returned as they
@@ -136,17 +137,30 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) - 2**63
 
 
+def _features(blocks: list[Block]) -> Iterator[int]:
+    """What each block is compared by. A cell stands with its whole table, since headings and values recur by chance."""
+    tables = defaultdict(xxhash.xxh64)
+    for block in blocks:
+        if block.leaf.table:
+            tables[block.leaf.table].update(f"{block.text}\n".encode())
+    for block in blocks:
+        text = block.text.encode()
+        if block.leaf.table:
+            text += tables[block.leaf.table].digest()
+        elif len(text) <= _TEMPLATE_LINE_BYTES and not block.leaf.parent.in_article:
+            text = _NUMBER.sub(b"0", text)
+        yield _hash(text)
+
+
 def _outline_pages(batches, trust_markup: bool) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html"):
         rows = []
         for site, page, html in zip(*batch.to_pydict().values()):
             outline, blocks, content = Outline(site, html, trust_markup), defaultdict(list), xxhash.xxh64()
-            for block in outline.blocks:
-                if not block.leaf.furniture:
-                    text = block.text.encode()
-                    feature = _hash(_NUMBER.sub(b"0", text) if len(text) <= _TEMPLATE_LINE_BYTES else text)
-                    blocks[block.leaf].append((feature, len(block.text), len(block.text) - block.link_chars))
-                    content.update(text)
+            counted = [block for block in outline.blocks if not block.leaf.furniture]
+            for block, feature in zip(counted, _features(counted)):
+                blocks[block.leaf].append((feature, len(block.text), len(block.text) - block.link_chars))
+                content.update(block.text.encode())
             identity = page, _hash(content.digest())
             rows += [
                 (*identity, node.branch, _hash(" ".join(node.style).encode()), blocks[node]) for node in outline.nodes

@@ -48,7 +48,10 @@ _MAX_DEPTH = 48
 
 @dataclass(eq=False)
 class Node:
-    """A container or a leaf. ``branch`` holds the keys from the root to it, equal on all pages of one layout."""
+    """A container or a leaf. ``branch`` holds the keys from the root to it, equal on all pages of one layout.
+
+    ``table`` is the innermost table of the article that it lies in.
+    """
 
     tag: str
     parent: "Node | None"
@@ -59,6 +62,7 @@ class Node:
     style: list[str] = field(default_factory=list)
     children: dict[str, int] = field(default_factory=dict)
     leaf: "Node | None" = None
+    table: "Node | None" = None
 
 
 @dataclass
@@ -176,6 +180,9 @@ class Outline:
         for node in others:
             if node.parent in inside:
                 inside.add(node)
+            of_article = node.in_article or (self._trust_markup and root.has_title and node in inside)
+            # A table around the title lays out the page.
+            node.table = node if node.tag == "table" and of_article and not node.has_title else node.parent.table
             if node.tag == "#text" and (node.furniture or node not in inside):
                 # The same leaf may be furniture on some pages of a layout and not on others, so it gets another key.
                 node.furniture, node.branch[-1] = True, ~node.branch[-1]

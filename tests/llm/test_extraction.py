@@ -62,6 +62,18 @@ def test_near_copies_keep_their_article(spark, nothing_broadcast):
     assert texts_of(spark, rows) == [f"Same {body} {'x' * number}" for number in range(1, 13)]
 
 
+def test_articles_of_one_host_keep_their_numbers_and_whole_tables(spark):
+    chance, rows, expected = random.Random(27), [], []
+    for number, (host, tag) in enumerate([("marked", "article")] * 2 + [("unmarked", "div")] * 2):
+        body, sold = prose(chance, 40), 120 + number
+        total = f"In all {sold + 7}" if tag == "article" else ""
+        html = f"""<{tag}><h1>Sales</h1><p>{body}</p><table><tr><th>Year<th>Sold<tr><td>2024<td>{sold}</table>
+            <div>{total}</div><table><tr><td>Print<td>Send</table></{tag}><div>Visitor {number}</div>"""
+        rows.append((number, f"https://{host}.example/{number}", html))
+        expected.append(f"Sales {body} Year Sold 2024 {sold} {total}".strip())
+    assert texts_of(spark, rows) == expected
+
+
 def test_odd_pages(spark):
     long = prose(random.Random(17), 50_000)
     pages = {
