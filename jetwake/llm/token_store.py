@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jetwake.llm.batches import SLICE_BYTES, small_batches
+from jetwake.llm.batches import SLICE_BYTES, slices, small_batches
 from jetwake.llm.outputs import DraftFile, commit, new_table_name, open_file, read_manifest, uncommitted_folder
 from jetwake.llm.shards import SHARD_BYTES, in_shards
 from jetwake.llm.tokenizing import Encoder, shared_encoder
@@ -33,7 +33,6 @@ from jetwake.operators.lookup import Lookup
 from jetwake.sources.files import Folder
 from jetwake.sources.scratch import materialize
 
-_SAMPLE_CHARS = 4096
 _ENTRY_COLUMNS = "doc_id long, shard long, file string, byte_offset long, byte_length long, n_tokens long, start long"
 
 
@@ -66,14 +65,14 @@ def write_token_store(
     tokenizer_file: str,
     end_id: int,
     dictionary_bytes: int = 112 * 1024,
-    sample_documents: int = 2000,
+    sample_bytes: int = 8 * 2**20,
     level: int = 3,
     shard_bytes: int = SHARD_BYTES,
 ) -> TokenStore:
     """Encode every ``text``, append ``end_id``, and store the ids by rising ``doc_id``.
 
-    The dictionary learns from the beginnings of at most ``sample_documents`` documents, picked by hash. That affects
-    only the size of the files; with too little to learn from, the dictionary is empty.
+    The dictionary learns from whole documents, picked by hash, that together fit in ``sample_bytes`` of text. That
+    affects only the size of the files; with too little to learn from, the dictionary is empty.
 
     A null or empty text is stored as the end id alone, and a long one whole. Every row is stored, repeated or not: null
     ids first, equal ids in the order of their texts. No rows give an empty store. Other columns are ignored.
@@ -85,7 +84,8 @@ def write_token_store(
     get_encoder = shared_encoder(spark, definition, end_id)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
-    samples = Encoder(definition, end_id).encode(_sample(texts, sample_documents)).per_text()
+    encoder, picked = Encoder(definition, end_id), _sample(texts, sample_bytes)
+    samples = (ids for stretch in slices(picked) for ids in encoder.encode(picked[stretch]).per_text())
     dictionary = _train([ids.astype(id_type).tobytes() for ids in samples], dictionary_bytes, level)
     dictionary_file = DraftFile(folder.uri())
     dictionary_file.append(dictionary)
@@ -109,12 +109,14 @@ def write_token_store(
     return TokenStore(spark, path)
 
 
-def _sample(texts: DataFrame, size: int) -> pa.Array:
-    picked = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(size)
-    beginnings = texts.join(F.broadcast(picked), "doc_id", "left_semi").selectExpr(
-        f"left(text, {_SAMPLE_CHARS}) AS text"
-    )
-    return beginnings.orderBy(F.xxhash64("text")).limit(size).toArrow()["text"].combine_chunks()
+def _sample(texts: DataFrame, budget: int) -> pa.Array:
+    """Whole texts in the order of their hashes, while they fit. Only about twice the budget is drawn and sorted."""
+    sized = texts.selectExpr("text", "octet_length(text) AS bytes", "xxhash64(doc_id, text) AS lot")
+    fitting = sized.where(f"bytes BETWEEN 1 AND {budget}")
+    share = 2 * budget / (fitting.selectExpr("sum(bytes)").first()[0] or 1)
+    drawn = fitting.where(f"lot / {2**64}D + 0.5 <= {share}D").distinct()
+    picked = drawn.selectExpr("*", "sum(bytes) OVER (ORDER BY lot) AS so_far").where(f"so_far <= {budget}")
+    return picked.orderBy("lot").toArrow()["text"].combine_chunks()
 
 
 def _train(samples: list[bytes], size: int, level: int) -> bytes:

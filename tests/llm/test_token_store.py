@@ -8,7 +8,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from jetwake.llm.token_store import TokenStore, write_token_store
+from jetwake.llm.token_store import TokenStore, _sample, write_token_store
 from tests.llm.corpus import prose, table, tokenizer_file
 
 TOKENIZER = tokenizer_file("byte_bpe_50k.json")
@@ -52,6 +52,21 @@ def test_a_frame_can_be_read_alone_and_the_dictionary_shrinks_it(spark, folder):
     assert len(frame) < len(zstandard.compress(serialized)) / 2
 
 
+def test_the_dictionary_learns_from_the_ends_of_long_documents(spark, tmp_path):
+    ending = prose(random.Random(28), 300)
+    rows = [(number, f"{number} {'and so on ' * 500}{ending}") for number in range(60)]
+    store = write_token_store(table(spark, rows), str(tmp_path), TOKENIZER, end_id=2)
+    ending_alone = zstandard.compress(np.array(Tokenizer.from_file(TOKENIZER).encode(ending).ids, "<u2").tobytes())
+    assert store.index.selectExpr("max(byte_length)").first()[0] < len(ending_alone) / 2
+
+
+def test_the_sample_fills_its_budget_with_whole_documents(spark):
+    chance = random.Random(29)
+    texts = [prose(chance, 1000) for _ in range(200)]
+    picked = _sample(table(spark, enumerate(texts)), 200_000).to_pylist()
+    assert set(picked) < set(texts) and 190_000 < sum(map(len, picked)) <= 200_000
+
+
 def test_finished_missing_and_tampered_stores_are_refused(spark, folder, tmp_path):
     with pytest.raises(FileExistsError):
         write_token_store(table(spark, []), str(folder), TOKENIZER, end_id=2)
