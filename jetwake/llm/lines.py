@@ -4,12 +4,13 @@ Each line is normalised to its lower-case words and gets a SimHash of the distin
 alike and their fingerprints agree under one of several masks, which by the pigeonhole principle holds for every pair
 within the allowed distance. They are verified by edit similarity, and each connected group's first occurrence stays.
 
-Buckets are compared as arrays in tiles of bounded size, so only close pairs are ever shuffled. Where those are many, a
-share of them is verified first, which merges large families of variants. The last pass verifies all pairs that are left
-between groups. That finds the same groups as comparing all pairs of lines.
+Where fingerprints crowd, each line is first verified against a few leaders, which merges a family of variants with a
+few pairs per line. The complete search then compares buckets as arrays and passes over each family's own pairs. Two
+groups are settled by their closest pair or else by all of them. That finds the same groups as comparing all pairs.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import cycle
 from math import log
 
@@ -22,19 +23,27 @@ from jetwake.llm.documents import KEY_COLUMNS, ROW_KEY, beside
 from jetwake.llm.edit_distance import within_edits
 from jetwake.llm.expressions import words
 from jetwake.operators.lookup import Lookup
-from jetwake.sources.scratch import materialize, materialize_measuring
+from jetwake.sources.scratch import materialize
 
 _BITS = 64
 # The votes for several bits share one number: those of a few words lie in its nibbles, and a line's in its halves.
 _WORDS_PER_ROW, _HALF, _TOP_BIT = 7, 32, 30
 _IN_EVERY_NIBBLE, _IN_BOTH_HALVES = f"{0x1111_1111_1111_1111}L", f"{0x1_0000_0001}L"
 _PLACE = "struct(row_id, version, line_number)"
-_TILE_SIDE = 2**14
+# So many fingerprints are divided into buckets as one array. A sort key's low bits hold the position in that array.
+_TILE_SIDE, _POSITION_BITS = 2**18, 24
+_MASKS_AT_ONCE = 24
+# So many fingerprints of a block are compared in one walk through another.
+_LANES = 8
 # Lines that are similar enough lie at most so many bands of length apart.
 _BANDS_IN_REACH = 3
 # Entering a line in a bucket costs about as much as having so many more lines in that bucket.
 _LINES_PER_ENTRY = 6000
-_PAIRS_PER_LINE, _FEW_PAIRS = 4, 20_000
+_RUN_STARTS, _SHORTEST_RUN, _SMALLEST_CROWD = (0, 21, 43), 10, 4
+# A smaller group's own pairs cost less than arrays of its own.
+_SMALLEST_FAMILY = 16
+_LINES_PER_PAIR, _FEW_PAIRS = 3, 20_000
+_GROUPS = ["group", "other_group"]
 
 
 @dataclass(frozen=True)
@@ -134,7 +143,7 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
     )
 
 
-def _rewritten(documents: DataFrame, likeness: Likeness) -> DataFrame:
+def _removed_lines(documents: DataFrame, likeness: Likeness) -> DataFrame:
     occurrences = materialize(line_fingerprints(documents))
     lines = materialize(occurrences.groupBy("line", "fingerprint", "length").count())
     roots = _line_roots(documents, occurrences, lines.drop("count"), likeness).table
@@ -146,24 +155,25 @@ def _rewritten(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
     grouped = Lookup(repeated, ["line"]).join(occurrences, spread_by=["row_id", "line_number"])
     firsts = grouped.groupBy("group").agg(F.expr(f"min({_PLACE}) AS first"))
-    removed = (
+    return (
         Lookup(firsts, ["group"])
         .join(grouped, spread_by=["row_id", "line_number"])
         .where(f"{_PLACE} != first")
         .groupBy(*ROW_KEY)
         .agg(F.expr("sort_array(collect_set(line_number)) AS removed"))
     )
+
+
+def _rewritten(documents: DataFrame, likeness: Likeness) -> DataFrame:
+    marked = beside(documents, _removed_lines(documents, likeness), "left")
     between_removed = """flatten(zip_with(array_prepend(removed, -1), array_append(removed, size(lines)),
         (after, until) -> slice(lines, after + 2, until - after - 1)))"""
-    return (
-        beside(documents, removed, "left")
-        .selectExpr("*", r"split(row.text, '\n') AS lines", "nvl(array_size(removed), 0) AS lines_removed")
-        .selectExpr(
-            "row",
-            rf"if(removed IS NULL, row.text, concat_ws('\n', {between_removed})) AS text",
-            "nvl(array_size(lines), 0) - lines_removed AS lines_kept",
-            "lines_removed",
-        )
+    split = marked.selectExpr("*", r"split(row.text, '\n') AS lines", "nvl(array_size(removed), 0) AS lines_removed")
+    return split.selectExpr(
+        "row",
+        rf"if(removed IS NULL, row.text, concat_ws('\n', {between_removed})) AS text",
+        "nvl(array_size(lines), 0) - lines_removed AS lines_kept",
+        "lines_removed",
     )
 
 
@@ -184,80 +194,170 @@ def _covering_masks(max_distance: int, rank: int) -> list[int]:
 
 
 def _line_roots(documents: DataFrame, occurrences: DataFrame, lines: DataFrame, likeness: Likeness) -> Lookup:
-    near, total = materialize_measuring(_with_close_fingerprints(lines, likeness), "count(*)")
-    texts = materialize(_texts(near, documents, occurrences))
-    nodes = near.withColumnRenamed("line", "node")
-    grouped, links = nodes.selectExpr("*", "node AS group"), nodes.selectExpr("node", "node AS neighbour").limit(0)
-    at_once = max(_PAIRS_PER_LINE * total, _FEW_PAIRS)
-    while True:
-        pairs = _across_groups(grouped, total, likeness)
-        shares = 1 + pairs.selectExpr("approx_count_distinct(xxhash64(node, neighbour))").first()[0] // at_once
-        share = pairs.where(f"pmod(xxhash64({at_once}, node, neighbour), {shares}) = 0").distinct()
-        roots = component_roots(links.union(_verified(materialize(share), texts, likeness)))
-        if shares == 1:
-            return roots
-        grouped = roots.join(nodes, how="left").selectExpr("*", "nvl(root, node) AS group")
-        links, at_once = roots.table.toDF("node", "neighbour"), 4 * at_once
-
-
-def _meetings(lines: DataFrame, total: int, member: str, likeness: Likeness) -> DataFrame:
-    """The ``member`` expression as ``one`` and ``other`` for all lines of like length that share a bucket.
-
-    Pairs come at least once, in either order, and lines also meet themselves. A crowded bucket is divided into blocks,
-    of which every two form a tile.
-    """
-    masks = ", ".join(f"fingerprint & {mask}L" for mask in likeness.masks(total))
-    entered = lines.selectExpr(
-        f"{member} AS member", f"{likeness.band('length')} AS band", f"posexplode(array({masks})) AS (mask, bits)"
+    nodes, total = lines.withColumnRenamed("line", "node"), lines.count()
+    at_once = max(total // _LINES_PER_PAIR, _FEW_PAIRS)
+    likely = materialize(_with_leaders(nodes, total, likeness))
+    merged = component_roots(_links(likely, _texts(likely, documents, occurrences), at_once, likeness))
+
+    pairs = materialize(_across_groups(_grouped(nodes, merged, likeness), total, likeness))
+    texts = _texts(pairs, documents, occurrences)
+    closest = materialize(
+        pairs.groupBy(*_GROUPS)
+        .agg(*exprs("min(struct(distance, node, neighbour)) AS tried", "count(*) AS pairs"))
+        .select("*", "tried.node", "tried.neighbour")
+    )
+    links = _links(closest, texts, at_once, likeness)
+    unsettled = closest.where("pairs > 1").join(links, ["node", "neighbour"], "left_anti").select(*_GROUPS, "tried")
+    rest = materialize(
+        Lookup(unsettled, _GROUPS)
+        .join(pairs, spread_by=["node", "neighbour"])
+        .where("node != tried.node OR neighbour != tried.neighbour")
+        .select("node", "neighbour")
+    )
+    return component_roots(links.union(_links(rest, texts, at_once, likeness)).union(merged.table))
+
+
+def _may_link(likeness: Likeness) -> str:
+    """Whether the fingerprints and lengths of the lines ``one`` and ``other`` allow a link."""
+    return f"""bit_count(one.fingerprint ^ other.fingerprint) <= {likeness.max_distance}
+        AND abs(one.length - other.length) <= {likeness.allowed_edits("one.length", "other.length")}"""
+
+
+def _with_leaders(nodes: DataFrame, total: int, likeness: Likeness) -> DataFrame:
+    """Each ``node`` of a crowd that shares a run of bits, with the crowd's leader as ``neighbour`` if they may link."""
+    # Runs are so long that few lines share one by chance.
+    beyond_run = _BITS - max(total.bit_length() - 2, _SHORTEST_RUN)
+    rotated = (f"shiftleft(fingerprint, {by}) | shiftrightunsigned(fingerprint, {_BITS - by})" for by in _RUN_STARTS)
+    runs = ", ".join(f"shiftright({bits}, {beyond_run})" for bits in rotated)
+    lines = nodes.selectExpr("*", "struct(node, fingerprint, length) AS one", f"{likeness.band('length')} AS band")
+    entered = lines.selectExpr("one", "band", f"posexplode(array({runs})) AS (run, bits)").selectExpr(
+        "one", f"xxhash64(run, bits, (band + run) DIV {2 * _BANDS_IN_REACH}) AS crowd"
+    )
+    leaders = (
+        entered.groupBy("crowd")
+        .agg(*exprs("min(one.node) AS node", "count(*) AS lines"))
+        .where(f"lines >= {_SMALLEST_CROWD}")
+        .join(lines, "node")
+        .selectExpr("crowd", "one AS other")
     )
-    bucket, tile = ["mask", "bits"], ["bits", "mask", "tile"]
-    crowded = entered.groupBy(*bucket).agg(F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS blocks")).where("blocks > 2")
-    in_reach = f"PARTITION BY {', '.join(tile)} ORDER BY band RANGE BETWEEN CURRENT ROW AND {_BANDS_IN_REACH} FOLLOWING"
     return (
-        Lookup(crowded, bucket)
-        .join(entered, spread_by=["member"], how="left")
-        .selectExpr("* EXCEPT (blocks)", "nvl(blocks, 2) AS blocks")
-        .selectExpr("*", "pmod(xxhash64(member), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS partner")
-        .where("own != partner")
-        .selectExpr(*bucket, "least(own, partner) * blocks + greatest(own, partner) AS tile", "band", "member")
-        .repartition(*tile)
-        # The aggregate sorts, which is fastest if its first key alone tells the groups apart.
-        .groupBy(F.xxhash64(*tile, "band"), *tile, "band")
-        .agg(F.collect_list("member").alias("members"))
-        .selectExpr("members", f"collect_list(members) OVER ({in_reach}) AS bands")
-        .selectExpr("members", "explode(bands) AS others")
-        .selectExpr("others", "explode(members) AS one")
-        .selectExpr("one", "explode(others) AS other")
+        Lookup(leaders, ["crowd"])
+        .join(entered, spread_by=["one"])
+        .where(f"one.node != other.node AND {_may_link(likeness)}")
+        .selectExpr("one.node AS node", "other.node AS neighbour")
+        .distinct()
     )
 
 
-def _with_close_fingerprints(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """The lines that may have a link. Most have none, and are dismissed by moving nothing but their fingerprints."""
-    close = (
-        _meetings(lines, lines.count(), "fingerprint", likeness)
-        .where(f"bit_count(one ^ other) <= {likeness.max_distance} AND one != other")
-        .selectExpr("explode(array(one, other)) AS fingerprint")
+def _grouped(nodes: DataFrame, merged: Lookup, likeness: Likeness) -> DataFrame:
+    """Add each line's ``band`` and ``group``, and its ``family``, which is the group if that is large and else 0."""
+    members = merged.table.union(merged.table.selectExpr("root AS node", "root").distinct())
+    large = members.groupBy("root").count().where(f"count >= {_SMALLEST_FAMILY}")
+    families = Lookup(large.selectExpr("root", "root AS family"), ["root"])
+    return materialize(
+        Lookup(families.join(members, spread_by=["node"], how="left"), ["node"])
+        .join(nodes, how="left")
+        .selectExpr(
+            *nodes.columns, f"{likeness.band('length')} AS band", "nvl(root, node) AS group", "nvl(family, 0) AS family"
+        )
     )
-    equal = lines.groupBy("fingerprint").count().where("count > 1").drop("count")
-    return Lookup(close.union(equal).distinct(), ["fingerprint"]).join(lines, spread_by=["line"])
 
 
 def _across_groups(grouped: DataFrame, total: int, likeness: Likeness) -> DataFrame:
-    """Every ``node`` and ``neighbour`` of different groups whose fingerprints and lengths allow a link."""
+    """Every ``node`` and ``neighbour`` of different groups that may link, with these groups and their ``distance``.
+
+    The search moves only fingerprints. It finds pairs of *points*, the lines of one band, family and fingerprint.
+    """
+    tiles, masks = materialize(_tiles(grouped, total)), likeness.masks(total)
+    waves = -(-len(masks) // _MASKS_AT_ONCE)
+    close = [materialize(_close_points(_blocks(tiles, masks[wave::waves]), likeness)) for wave in range(waves)]
+    placed = grouped.selectExpr("xxhash64(band, family, fingerprint) AS point", "*")
+    shared = placed.where("family = 0").groupBy("point").count().where("count > 1").select("point", "point")
+    points = materialize(reduce(DataFrame.union, [*close, shared]).distinct())
+    wanted = Lookup(points.selectExpr("explode(array(point, other_point)) AS point").distinct(), ["point"])
+    lines = materialize(
+        wanted.join(placed, spread_by=["node"]).selectExpr("point", "struct(node, fingerprint, length, group) AS line")
+    )
     return (
-        _meetings(grouped, total, "struct(node, fingerprint, length, group)", likeness)
-        .where(
-            f"""one.group != other.group AND bit_count(one.fingerprint ^ other.fingerprint) <= {likeness.max_distance}
-                AND abs(one.length - other.length) <= {likeness.allowed_edits("one.length", "other.length")}"""
+        points.join(lines.toDF("point", "one"), "point")
+        .join(lines.toDF("other_point", "other"), "other_point")
+        .where("one.group != other.group AND (point != other_point OR one.node < other.node)")
+        .where(_may_link(likeness))
+        .selectExpr(
+            "one.node AS node",
+            "other.node AS neighbour",
+            "least(one.group, other.group) AS group",
+            "greatest(one.group, other.group) AS other_group",
+            "bit_count(one.fingerprint ^ other.fingerprint) AS distance",
         )
-        .selectExpr("greatest(one.node, other.node) AS node", "least(one.node, other.node) AS neighbour")
     )
 
 
-def _texts(lines: DataFrame, documents: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Each ``line`` with its ``normalised`` text, read again from its first occurrence."""
+def _tiles(grouped: DataFrame, total: int) -> DataFrame:
+    """The distinct ``fingerprints`` of each ``band`` and ``family``, in numbered arrays of bounded size."""
+    kind = ["band", "family"]
+    crowded = grouped.groupBy(*kind).agg(F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS tiles")).where("tiles > 1")
+    tasks = max(int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _TILE_SIDE)
+    return (
+        Lookup(crowded, kind)
+        .join(grouped, spread_by=["node"], how="left")
+        .selectExpr(*kind, "pmod(xxhash64(fingerprint), nvl(tiles, 1)) AS tile", "fingerprint")
+        .distinct()
+        .repartition(tasks, *kind, "tile")
+        .groupBy(*kind, "tile")
+        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+    )
+
+
+def _blocks(tiles: DataFrame, masks: list[int]) -> DataFrame:
+    """Each tile's fingerprints in each ``bucket``, as a ``block``. Sorting the array spares a row per line and mask."""
+
+    def bucket(place: str) -> str:
+        return f"shiftright(get(keys, {place}), {_POSITION_BITS})"
+
+    key = f"shiftleft(xxhash64(mask, value & mask), {_POSITION_BITS}) + place"
+    starts = f"filter(sequence(0, size(keys)), place -> NOT {bucket('place')} <=> {bucket('place - 1')})"
+    block = f"transform(slice(keys, start + 1, until - start), key -> fingerprints[int(key & {2**_POSITION_BITS - 1})])"
+    blocks = f"""zip_with(slice(starts, 1, size(starts) - 1), slice(starts, 2, size(starts)),
+        (start, until) -> struct({bucket("start")} AS bucket, {block} AS block))"""
+    return (
+        tiles.selectExpr("*", f"explode(array({', '.join(f'{mask}L' for mask in masks)})) AS mask")
+        .selectExpr("*", f"sort_array(transform(fingerprints, (value, place) -> {key})) AS keys")
+        .selectExpr("*", f"{starts} AS starts")
+        .selectExpr("band", "family", "tile", f"inline({blocks})")
+    )
+
+
+def _close_points(blocks: DataFrame, likeness: Likeness) -> DataFrame:
+    """Every ``point`` and ``other_point`` of like length that are close and share a bucket, but not a family."""
+    ours, theirs = (f"struct({side}.band, {side}.family, {side}.tile)" for side in ("ours", "theirs"))
+    ones = [f"one_{lane}" for lane in range(_LANES)]
+    lanes = (f"get(ours.block, least(first + {lane}, size(ours.block) - 1)) AS {one}" for lane, one in enumerate(ones))
+    points = "xxhash64(ours.band, ours.family, one), xxhash64(theirs.band, theirs.family, other)"
+    return (
+        blocks.alias("ours")
+        .join(blocks.alias("theirs").hint("merge"), "bucket")
+        .where(f"theirs.band - ours.band BETWEEN 0 AND {_BANDS_IN_REACH}")
+        .where(f"(ours.band < theirs.band OR {ours} <= {theirs}) AND (ours.family = 0 OR ours.family != theirs.family)")
+        .selectExpr("*", f"explode(sequence(0, size(ours.block) - 1, {_LANES})) AS first")
+        .selectExpr("*", f"inline(array(struct({', '.join(lanes)})))")
+        # None is null, but asking reads the lanes once here and not in every step of the walk.
+        .where(" AND ".join(f"{one} IS NOT NULL" for one in ones))
+        # Exploding the bare column would add a filter to one side of the join, which then needs a shuffle of its own.
+        .selectExpr("*", "explode(nvl(theirs.block, array())) AS other")
+        .where(" OR ".join(f"bit_count({one} ^ other) <= {likeness.max_distance}" for one in ones))
+        .selectExpr("*", f"explode(array({', '.join(ones)})) AS one")
+        .where(f"bit_count(one ^ other) <= {likeness.max_distance} AND (one < other OR {ours} != {theirs})")
+        .selectExpr(f"least({points}) AS point", f"greatest({points}) AS other_point")
+        # This takes the pairs one by one. A writer or a sketch in its place would get all those of two blocks at once.
+        .distinct()
+    )
+
+
+def _texts(pairs: DataFrame, documents: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each ``line`` of the pairs with its ``normalised`` text, read again from its first occurrence."""
     places = (
-        Lookup(lines.select("line"), ["line"])
+        Lookup(pairs.selectExpr("explode(array(node, neighbour)) AS line").distinct(), ["line"])
         .join(occurrences, spread_by=["row_id", "line_number"])
         .groupBy("line")
         .agg(F.expr(f"min({_PLACE}) AS place"))
@@ -265,7 +365,7 @@ def _texts(lines: DataFrame, documents: DataFrame, occurrences: DataFrame) -> Da
         .groupBy(*ROW_KEY)
         .agg(F.expr("collect_list(struct(line, line_number)) AS wanted"))
     )
-    return (
+    return materialize(
         beside(documents.select("doc_id", "text"), places, "inner")
         .selectExpr("wanted", r"explode(array(split(row.text, '\n'))) AS lines")
         .selectExpr("inline(transform(wanted, it -> struct(it.line AS line, lines[it.line_number] AS raw)))")
@@ -274,6 +374,14 @@ def _texts(lines: DataFrame, documents: DataFrame, occurrences: DataFrame) -> Da
     )
 
 
+def _links(pairs: DataFrame, texts: DataFrame, at_once: int, likeness: Likeness) -> DataFrame:
+    """Verify all the stored pairs, in shares that bound how many texts are in a shuffle at once."""
+    pairs = pairs.select("node", "neighbour")
+    count = -(-pairs.count() // at_once)
+    shares = (pairs.where(f"pmod(xxhash64(node, neighbour), {count}) = {share}") for share in range(count))
+    return reduce(DataFrame.union, (materialize(_verified(share, texts, likeness)) for share in shares), pairs.limit(0))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs whose texts are similar enough."""
     allowed = likeness.allowed_edits("length(one)", "length(other)")

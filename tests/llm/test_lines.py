@@ -3,13 +3,14 @@
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import duckdb
 import pytest
 import xxhash
 
 from jetwake.llm.edit_distance import within_edits
-from jetwake.llm.lines import Likeness, deduplicate_lines, drop_repeated_lines
+from jetwake.llm.lines import Likeness, _verified, deduplicate_lines, drop_repeated_lines
 from jetwake.sources.scratch import materialize
 from tests.llm.corpus import edited, plain_words, prose, smallest_reachable, table
 
@@ -26,7 +27,7 @@ def plainly_deduplicated(texts: list[str], likeness: Likeness) -> list[str]:
     def linked(one: str, other: str) -> bool:
         if (fingerprints[one] ^ fingerprints[other]).bit_count() > likeness.max_distance:
             return False
-        distance = duckdb.execute("SELECT levenshtein(?, ?)", [one, other]).fetchone()[0]
+        distance = duckdb.execute("SELECT levenshtein(?, ?)", [one, other]).fetchall()[0][0]
         return 1 - distance / max(len(one), len(other)) >= likeness.min_similarity - 1e-12
 
     groups = smallest_reachable(fingerprints, (pair for pair in combinations(fingerprints, 2) if linked(*pair)))
@@ -91,6 +92,16 @@ def test_tiles_and_passes_lose_no_link(spark, monkeypatch):
     assert [row.text for row in found] == plainly_deduplicated(texts, Likeness())
 
 
+def test_a_family_of_variants_costs_a_few_pairs_per_line(spark):
+    chance = random.Random(27)
+    common = prose(chance, 120)
+    texts = [common, *(edited(chance, common, 1) for _ in range(1500))]
+    with mock.patch("jetwake.llm.lines._verified", wraps=_verified) as verify:
+        found = deduplicate_lines(table(spark, enumerate(texts))).where("lines_kept > 0").collect()
+    assert [row.text for row in found] == [common]
+    assert sum(call.args[0].count() for call in verify.call_args_list) <= 4 * len(texts)
+
+
 def test_the_shortcuts_to_the_edit_distance_never_change_the_answer(spark):
     chance, pairs = random.Random(12), []
     for _ in range(1500):
