@@ -23,7 +23,7 @@ from jetwake.llm.documents import KEY_COLUMNS, ROW_KEY, beside
 from jetwake.llm.edit_distance import within_edits
 from jetwake.llm.expressions import words
 from jetwake.operators.lookup import Lookup
-from jetwake.sources.scratch import materialize
+from jetwake.sources.scratch import materialize, shuffles_released
 
 _BITS = 64
 # The votes for several bits share one number: those of a few words lie in its nibbles, and a line's in its halves.
@@ -165,7 +165,8 @@ def _removed_lines(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _rewritten(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    marked = beside(documents, _removed_lines(documents, likeness), "left")
+    with shuffles_released(documents.sparkSession):
+        marked = beside(documents, _removed_lines(documents, likeness), "left")
     between_removed = """flatten(zip_with(array_prepend(removed, -1), array_append(removed, size(lines)),
         (after, until) -> slice(lines, after + 2, until - after - 1)))"""
     split = marked.selectExpr("*", r"split(row.text, '\n') AS lines", "nvl(array_size(removed), 0) AS lines_removed")

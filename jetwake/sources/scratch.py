@@ -5,6 +5,8 @@ A written table cuts the lineage, survives the loss of any executor, and gives t
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import NamedTuple
 
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jetwake.sources.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Size(NamedTuple):
     """The size of some Parquet data."""
@@ -39,6 +43,20 @@ def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple:
     return stored, *stored.selectExpr(*aggregates).first()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops an action's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def stored_size(stored: DataFrame) -> Size:
     """The rows and bytes of a materialized frame."""
     file_bytes = "nvl(sum(_metadata.file_size) FILTER (WHERE _metadata.row_index = 0), 0)"

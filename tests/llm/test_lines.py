@@ -2,7 +2,9 @@
 
 import random
 import re
+import time
 from itertools import combinations
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -11,7 +13,7 @@ import xxhash
 
 from jetwake.llm.edit_distance import within_edits
 from jetwake.llm.lines import Likeness, _verified, deduplicate_lines, drop_repeated_lines
-from jetwake.sources.scratch import materialize
+from jetwake.sources.scratch import materialize, shuffles_released
 from tests.llm.corpus import edited, plain_words, prose, smallest_reachable, table
 
 
@@ -102,6 +104,21 @@ def test_a_family_of_variants_costs_a_few_pairs_per_line(spark):
     assert sum(call.args[0].count() for call in verify.call_args_list) <= 4 * len(texts)
 
 
+def test_a_finished_step_leaves_no_shuffle_files(spark):
+    folders = [Path(folder.getPath()) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    settings, earlier, deadline = spark.conf.getAll, shuffle_files(), time.monotonic() + 30
+    with shuffles_released(spark):
+        materialize(spark.range(1000).repartition(3, "id"))
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert spark.conf.getAll == settings
+
+
 def test_the_shortcuts_to_the_edit_distance_never_change_the_answer(spark):
     chance, pairs = random.Random(12), []
     for _ in range(1500):
