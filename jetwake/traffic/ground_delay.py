@@ -3,33 +3,39 @@
 A flight uses three kinds of *resource*: its origin's departures, its destination's arrivals and each sector it crosses.
 Holding it on the ground shifts all of these uses together.
 
-The plan is made in passes. Every waiting flight asks for the least delay that fits beside the flights placed so far.
-Each hour of a resource grants its free places in order of departure, and a flight is placed if all its requests are
-granted. Placed flights never move, so no delay could be shorter. The earliest waiting flight is always placed, and the
-number of passes follows the longest queue in hours, not the number of flights.
+Flights are served first come, first served: in order of departure, each takes the least delay that fits beside the
+earlier ones. The days of departure are planned side by side, each given the places that earlier days have taken from
+it, and a day is planned again whenever these change. Each pass settles at least one more day, and all later days too
+once the changes have died out. The length of a queue within a day costs no pass.
 """
 
-from functools import reduce
+import sys
+from collections import Counter, defaultdict
+from itertools import islice
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jetwake.functions import exprs
-from jetwake.functions.clock import HOUR, period
+from jetwake.functions.clock import DAY, HOUR, period
 from jetwake.functions.labels import known
 from jetwake.operators.cleaning import flight_ends
 from jetwake.operators.demand import estimate_capacity
 from jetwake.operators.lookup import Lookup
-from jetwake.operators.ordered import with_earlier_totals
-from jetwake.sources.scratch import materialize, materialize_measuring
+from jetwake.sources.scratch import materialize
+
+# Executors receive the functions below with the task, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STEP_S = 900
 
 _SLOT = ["resource", "hour"]
 _STEPS_PER_HOUR = HOUR // STEP_S
-# A pass examines this many delays of a flight, as the bits of one number. If none fits, the next pass looks further.
-_STEPS_AHEAD = 48
-_DELAYED_HOUR = period(f"second + steps * {STEP_S}", HOUR)
+# A day's plan has a row for each delayed flight, and one for each slot in which its flights have taken places.
+_PLAN = ("day", "row_id", "delay_s", *_SLOT, "taken")
 
 
 def plan_ground_delays(flights: DataFrame, crossings: DataFrame) -> DataFrame:
@@ -39,14 +45,29 @@ def plan_ground_delays(flights: DataFrame, crossings: DataFrame) -> DataFrame:
     """
     uses = materialize(_uses(flights, crossings))
     demand = materialize(uses.groupBy(*_SLOT).agg(F.expr("count(*) AS demand")))
-    slots = demand.join(estimate_capacity(demand, "resource"), "resource").selectExpr(
-        *_SLOT, "ceil(capacity) AS places", "demand > ceil(capacity) AS overloaded"
+    limits = materialize(estimate_capacity(demand, "resource").withColumn("number", F.monotonically_increasing_id()))
+    slots = demand.join(limits, "resource").selectExpr(
+        *_SLOT, "number", "ceil(capacity) AS places", "demand > ceil(capacity) AS overloaded"
     )
-    limited = materialize(Lookup(slots, _SLOT).join(uses, ["row_id"]))
-    counts = limited.groupBy("row_id").agg(
-        *exprs("int(count(*)) AS limited_uses", "int(count_if(overloaded)) AS overloaded_uses")
+    use = f"struct(number AS resource, {period('second', STEP_S)} AS step, places, overloaded)"
+    queued = materialize(
+        Lookup(slots, _SLOT)
+        .join(uses, ["row_id"])
+        .repartition("row_id")
+        .groupBy("row_id")
+        .agg(*exprs("min(firstseen) AS firstseen", f"collect_list({use}) AS uses"))
+        .selectExpr(
+            "row_id",
+            "firstseen",
+            f"bigint({period('firstseen', DAY)}) AS day",
+            *(f"uses.{field} AS {field}" for field in ("resource", "step", "places")),
+            "size(uses) AS limited_uses",
+            "size(array_remove(uses.overloaded, false)) AS overloaded_uses",
+        )
     )
-    return flights.select("row_id").join(counts, "row_id", "left").join(_delays(limited), "row_id", "left").fillna(0)
+    counts = queued.select("row_id", "limited_uses", "overloaded_uses")
+    delays = _delays(queued.drop("limited_uses", "overloaded_uses"))
+    return flights.select("row_id").join(counts, "row_id", "left").join(delays, "row_id", "left").fillna(0)
 
 
 def _uses(flights: DataFrame, crossings: DataFrame) -> DataFrame:
@@ -62,46 +83,80 @@ def _uses(flights: DataFrame, crossings: DataFrame) -> DataFrame:
     return at_airports.unionByName(in_sectors).selectExpr("*", f"{period('second', HOUR)} AS hour")
 
 
-def _delays(limited: DataFrame) -> DataFrame:
-    waiting = limited.selectExpr("row_id", "firstseen", "resource", "second", "places", "0L AS steps")
-    taken, passes, left = limited.selectExpr(*_SLOT, "0L AS taken").limit(0), [], True
-    while left:
-        slots = Lookup(taken, _SLOT)
-        decided, left = materialize_measuring(_granted(_requests(waiting, slots), slots), "count_if(NOT placed)")
-        passes.append(decided.where("placed"))
-        waiting = decided.where("NOT placed").select(*waiting.columns)
-        taken = (
-            slots.table.union(passes[-1].selectExpr(*_SLOT, "1L"))
-            .groupBy(*_SLOT)
-            .agg(F.sum("taken").alias("taken"))
-            .join(waiting.select("resource").distinct(), "resource", "left_semi")
-        )
-    return reduce(DataFrame.union, passes).selectExpr("row_id", f"steps * {STEP_S} AS delay_s").distinct()
-
-
-def _requests(waiting: DataFrame, slots: Lookup) -> DataFrame:
-    """Advance each flight's ``steps`` past the delays that would put one of its uses in a full hour."""
-    hours = f"sequence({_DELAYED_HOUR}, {_DELAYED_HOUR} + {_STEPS_AHEAD // _STEPS_PER_HOUR})"
-    steps_to_end_of_hour = f"int((hour + 1) * {_STEPS_PER_HOUR} - {period('second', STEP_S)} - steps)"
-    in_this_hour = f"shiftright(shiftleft({2**_STEPS_PER_HOUR - 1}L, {steps_to_end_of_hour}), {_STEPS_PER_HOUR})"
-    blocked = (
-        slots.join(waiting.selectExpr("*", f"explode({hours}) AS hour"), ["row_id"])
-        .where("taken >= places")
-        .groupBy("row_id")
-        .agg(F.expr(f"bit_or({in_this_hour}) AS blocked"))
-        .selectExpr("row_id", f"least(bit_count(blocked & ~(blocked + 1)), {_STEPS_AHEAD}) AS skipped")
+def _delays(queued: DataFrame) -> DataFrame:
+    """The delayed flights, given each flight's uses as the arrays ``resource``, ``step`` and ``places``."""
+    later_days = "PARTITION BY resource ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    needs = materialize(
+        queued.selectExpr("day", "inline(arrays_zip(resource, step, places))")
+        .groupBy("day", "resource", "places")
+        .agg(F.expr(f"{period('min(step)', _STEPS_PER_HOUR)} AS first_hour"))
+        .selectExpr("*", f"min(first_hour) OVER ({later_days}) AS contested_from")
     )
+    inherited = needs.selectExpr("day", "resource", "0L AS hour", "places", "0L AS taken").limit(0)
+    plan = _planned(queued, inherited)
+    while True:
+        assumed, inherited = inherited, materialize(_inherited(plan, needs))
+        changes = assumed.union(inherited).groupBy(*inherited.columns).count().where("count = 1")
+        days = [row.day for row in changes.select("day").distinct().collect()]
+        if not days:
+            return plan.where("row_id IS NOT NULL").select("row_id", "delay_s")
+        stale = F.col("day").isin(days)
+        plan = plan.where(~stale).union(_planned(queued.where(stale), inherited.where(stale)))
+
+
+def _inherited(plan: DataFrame, needs: DataFrame) -> DataFrame:
+    """The places that earlier days have ``taken`` in the slots which each ``day`` may need."""
     return (
-        waiting.join(blocked, "row_id", "left")
-        .fillna({"skipped": 0})
-        .selectExpr("* EXCEPT (steps, skipped)", "steps + skipped AS steps")
-        .selectExpr("*", f"{_DELAYED_HOUR} AS hour")
+        plan.join(needs, ["day", "resource"])
+        .where("hour >= contested_from")
+        .selectExpr("day AS earlier", *_SLOT, "taken")
+        .join(needs, "resource")
+        .where("day > earlier AND hour >= first_hour")
+        .groupBy("day", *_SLOT, "places")
+        .agg(F.sum("taken").alias("taken"))
     )
 
 
-def _granted(requests: DataFrame, slots: Lookup) -> DataFrame:
-    batch = "struct(firstseen, shiftright(row_id, 16))"
-    queued = with_earlier_totals(requests, _SLOT, "firstseen, row_id", batch, {"ahead": ("sum", "1")})
-    return slots.join(queued, ["row_id"], "left").selectExpr(
-        *requests.columns, "bool_and(nvl(taken, 0) + ahead < places) OVER (PARTITION BY row_id) AS placed"
-    )
+def _planned(queued: DataFrame, inherited: DataFrame) -> DataFrame:
+    days = queued.groupBy("day").cogroup(inherited.toDF(*inherited.columns).groupBy("day"))
+    return materialize(days.applyInArrow(_plan_day, ", ".join(f"{column} long" for column in _PLAN)))
+
+
+def _plan_day(flights: pa.Table, inherited: pa.Table) -> pa.Table:
+    """Serve one day's flights in order of departure."""
+    earlier, full = Counter(), defaultdict(dict)
+    for resource, hour, taken, places in zip(*inherited.select([*_SLOT, "taken", "places"]).to_pydict().values()):
+        earlier[resource, hour] = taken
+        if taken >= places:
+            full[resource][hour] = hour + 1
+
+    day, load, rows = flights["day"][0].as_py(), defaultdict(int, earlier), []
+    for batch in flights.sort_by([("firstseen", "ascending"), ("row_id", "ascending")]).to_batches(2**14):
+        uses = zip(*(batch[column].flatten().to_numpy().tolist() for column in ("resource", "step", "places")))
+        for row_id, size in zip(batch["row_id"].to_numpy().tolist(), pc.list_value_length(batch["step"]).to_numpy()):
+            own = list(islice(uses, size))
+            delay = _least_delay(own, full)
+            if delay:
+                rows.append((day, row_id, delay * STEP_S, None, None, None))
+            for resource, step, places in own:
+                hour = (step + delay) // _STEPS_PER_HOUR
+                load[resource, hour] = taken = load[resource, hour] + 1
+                if taken >= places:
+                    full[resource][hour] = hour + 1
+    rows += [(day, None, None, *slot, taken - earlier[slot]) for slot, taken in load.items() if taken > earlier[slot]]
+    return pa.table([pa.array(column, pa.int64()) for column in zip(*rows)], names=_PLAN)
+
+
+def _least_delay(uses: list[tuple[int, int, int]], full: dict[int, dict[int, int]]) -> int:
+    """The fewest steps that keep all uses out of full hours. Each of these names a later hour that may have room."""
+    delay = 0
+    while True:
+        for resource, step, _ in uses:
+            onward, hour = full[resource], (step + delay) // _STEPS_PER_HOUR
+            if hour in onward:
+                # Pointing further ahead with every visit spares later flights the walk along a long queue.
+                onward[hour] = onward.get(onward[hour], onward[hour])
+                delay = onward[hour] * _STEPS_PER_HOUR - step
+                break
+        else:
+            return delay

@@ -3,11 +3,14 @@
 import math
 from collections import Counter, defaultdict
 from itertools import count
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from jetwake.crosscheck import statements
+from jetwake.traffic.ground_delay import plan_ground_delays
 from tests import plain
 from tests.comparison import duckdb_result
 from tests.rows import HOUR, flight, write_data_folder
@@ -66,3 +69,29 @@ def test_the_plan_fits_wastes_nothing_and_is_near_a_plain_queue(result, data, da
         queued_s += least_delay(row_id, queued)
         queued.update(slots(row_id, least_delay(row_id, queued)))
     assert 0 < sum(result["delay_s"].to_pylist()) <= 1.3 * queued_s
+
+
+def delays_in_one_sector(spark, times: list[tuple[int, int]]) -> list[int]:
+    """The delays of flights without airports, each given as its departure and its entry into the sector."""
+    rows = [(row_id, *both) for row_id, both in enumerate(times)]
+    given = spark.createDataFrame(rows, "row_id long, firstseen int, entry_time int")
+    airports = (f"string(NULL) AS {end}" for end in ("origin", "destination"))
+    flights = given.selectExpr("row_id", "firstseen", "firstseen + 60 AS lastseen", *airports)
+    plan = plan_ground_delays(flights, given.selectExpr("row_id", "1L AS sector_id", "entry_time"))
+    return [row.delay_s for row in plan.orderBy("row_id").collect()]
+
+
+def test_a_long_queue_costs_no_further_passes(spark):
+    quiet = [(second, second) for second in range(0, 12 * HOUR, HOUR)]
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        delays = delays_in_one_sector(spark, quiet + [(12 * HOUR, 12 * HOUR)] * 20)
+    assert delays == [0] * 12 + list(range(0, 20 * HOUR, HOUR))
+    assert write.call_count <= 10
+
+
+def test_queues_and_early_entries_reach_across_days(spark):
+    quiet = [(second, second) for second in range(0, 20 * HOUR, HOUR)]
+    # The queue lasts until hour 50. The last flight's track begins days before its departure, in a full hour.
+    later = [(24 * HOUR, 24 * HOUR), (48 * HOUR, 48 * HOUR + 900), (120 * HOUR, 3 * HOUR)]
+    delays = delays_in_one_sector(spark, quiet + [(20 * HOUR, 20 * HOUR)] * 30 + later)
+    assert delays == [0] * 20 + list(range(0, 30 * HOUR, HOUR)) + [26 * HOUR, 3 * HOUR - 900, 49 * HOUR]
