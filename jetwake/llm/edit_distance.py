@@ -1,17 +1,26 @@
 """Whether two normalised lines are within some number of edits, as a Spark SQL expression.
 
 The Levenshtein distance takes quadratic time. Any alignment of the words bounds it from above in linear time, so two
-simple alignments are tried first. They settle most near copies, and never change the answer.
+simple alignments are tried first on lines that share a passage. They settle most near copies, and never change the
+answer. Other lines go straight to the distance, which gives up as soon as it exceeds the allowed edits.
 """
 
 _LONGEST_INSERTION = 64
+_PASSAGES, _PASSAGE_LENGTH = 6, 14
 
 
 def within_edits(one: str, other: str, allowed: str) -> str:
     """True if the texts, whose words are separated by single spaces, are at most ``allowed`` characters apart."""
     bounds = (f"{bound(one, other)} <= {allowed}" for bound in (_edits_in_place, _edits_with_shifts))
     exact = f"levenshtein(concat_ws(' ', middles[0], ''), concat_ws(' ', middles[1], ''), {allowed}) >= 0"
-    return f"({' OR '.join(bounds)} OR exists(array({_middles(one, other)}), middles -> {exact}))"
+    by_words = f"{' OR '.join(bounds)} OR exists(array({_middles(one, other)}), middles -> {exact})"
+    return f"if({_share_a_passage(one, other)}, {by_words}, levenshtein({one}, {other}, {allowed}) >= 0)"
+
+
+def _share_a_passage(one: str, other: str) -> str:
+    """Whether the other text contains any of a few evenly spaced passages of the one."""
+    starts = (f"1 + int(length({one}) / {_PASSAGES} * {passage})" for passage in range(_PASSAGES))
+    return " OR ".join(f"contains({other}, substr({one}, {start}, {_PASSAGE_LENGTH}))" for start in starts)
 
 
 def _middles(one: str, other: str) -> str:

@@ -131,6 +131,13 @@ def test_the_shortcuts_to_the_edit_distance_never_change_the_answer(spark):
     assert measured.where("d > 0").selectExpr(*answers).distinct().collect() == [(True, False)]
 
 
+def test_unrelated_lines_are_not_aligned_word_by_word(spark, monkeypatch):
+    monkeypatch.setattr("jetwake.llm.edit_distance._edits_with_shifts", lambda *_: "int(raise_error('aligned'))")
+    chance = random.Random(28)
+    pairs = spark.createDataFrame([(prose(chance, 60), prose(chance, 60)) for _ in range(20)], ["one", "other"])
+    assert pairs.where(within_edits("one", "other", "70")).collect() == []
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(11), 20_000)
     rows = [
