@@ -45,7 +45,7 @@ def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple:
 
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark drops an action's shuffle files when it ends, and not at some later garbage collection."""
+    """Within the block, Spark drops an action's shuffle files when it ends, not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:

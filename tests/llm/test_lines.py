@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from jetwake.llm.edit_distance import within_edits
-from jetwake.llm.lines import Likeness, _verified, deduplicate_lines, drop_repeated_lines
+from jetwake.llm.lines import Likeness, _blocks, _close_points, _verified, deduplicate_lines, drop_repeated_lines
 from jetwake.sources.scratch import materialize, shuffles_released
 from tests.llm.corpus import edited, plain_words, prose, smallest_reachable, table
 
@@ -104,6 +104,15 @@ def test_a_family_of_variants_costs_a_few_pairs_per_line(spark):
     assert sum(call.args[0].count() for call in verify.call_args_list) <= 4 * len(texts)
 
 
+def test_the_search_skips_pairs_within_a_family_and_shuffles_its_blocks_once(spark):
+    variants = [1 << bit for bit in range(60)]
+    columns = "band long, family long, tile long, fingerprints array<long>"
+    tiles = materialize(spark.createDataFrame([(50, 7, 0, variants), (51, 0, 0, [0])], columns))
+    close = _close_points(_blocks(tiles, Likeness().masks(10**6)), Likeness())
+    assert len(close.collect()) == len(variants)
+    assert "ReusedExchange" in close._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_finished_step_leaves_no_shuffle_files(spark):
     folders = [Path(folder.getPath()) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
 
