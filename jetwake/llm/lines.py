@@ -5,8 +5,9 @@ alike and their fingerprints agree under one of several masks, which by the pige
 within the allowed distance. They are verified by edit similarity, and each connected group's first occurrence stays.
 
 Where fingerprints crowd, each line is first verified against a few leaders, which merges a family of variants with a
-few pairs per line. The complete search then compares buckets as arrays and passes over each family's own pairs. Two
-groups are settled by their closest pair or else by all of them. That finds the same groups as comparing all pairs.
+few pairs per line. The complete search then compares buckets as arrays, passes over each family's own pairs, and pairs
+a line with only the closest member of a family. Two groups are settled by their closest pair, or else by a walk through
+all the others, which in a family stops at a line's first link. That finds the same groups as comparing all pairs.
 """
 
 from dataclasses import dataclass
@@ -42,6 +43,10 @@ _LINES_PER_ENTRY = 6000
 _RUN_STARTS, _SHORTEST_RUN, _SMALLEST_CROWD = (0, 21, 43), 10, 4
 # A smaller group's own pairs cost less than arrays of its own.
 _SMALLEST_FAMILY = 16
+# A leader of so many lines is a hub, which is also offered to the lines that share no run with it.
+_SMALLEST_HUB = 64
+# A line walks through a family in parts of so many members.
+_MEMBERS_PER_PART = 4096
 _LINES_PER_PAIR, _FEW_PAIRS = 3, 20_000
 _GROUPS = ["group", "other_group"]
 
@@ -197,25 +202,29 @@ def _covering_masks(max_distance: int, rank: int) -> list[int]:
 def _line_roots(documents: DataFrame, occurrences: DataFrame, lines: DataFrame, likeness: Likeness) -> Lookup:
     nodes, total = lines.withColumnRenamed("line", "node"), lines.count()
     at_once = max(total // _LINES_PER_PAIR, _FEW_PAIRS)
-    likely = materialize(_with_leaders(nodes, total, likeness))
-    merged = component_roots(_links(likely, _texts(likely, documents, occurrences), at_once, likeness))
+    likely = _with_hubs(materialize(_with_leaders(nodes, total, likeness)), nodes, likeness)
+    likely_texts = _texts(likely, documents, occurrences)
+    merged = component_roots(_links(likely, likely_texts, at_once, likeness))
 
-    pairs = materialize(_across_groups(_grouped(nodes, merged, likeness), total, likeness))
+    grouped = _grouped(nodes, merged, likeness)
+    pairs = materialize(_across_groups(grouped, total, likeness))
     texts = _texts(pairs, documents, occurrences)
     closest = materialize(
         pairs.groupBy(*_GROUPS)
-        .agg(*exprs("min(struct(distance, node, neighbour)) AS tried", "count(*) AS pairs"))
+        .agg(*exprs("min(struct(distance, node, neighbour)) AS tried", "count(*) > 1 OR any(family != 0) AS has_more"))
         .select("*", "tried.node", "tried.neighbour")
     )
     links = _links(closest, texts, at_once, likeness)
-    unsettled = closest.where("pairs > 1").join(links, ["node", "neighbour"], "left_anti").select(*_GROUPS, "tried")
+    unsettled = closest.where("has_more").join(links, ["node", "neighbour"], "left_anti").select(*_GROUPS, "tried")
     rest = materialize(
         Lookup(unsettled, _GROUPS)
         .join(pairs, spread_by=["node", "neighbour"])
-        .where("node != tried.node OR neighbour != tried.neighbour")
-        .select("node", "neighbour")
+        .where("family != 0 OR node != tried.node OR neighbour != tried.neighbour")
+        .select("node", "neighbour", "family")
     )
-    return component_roots(links.union(_links(rest, texts, at_once, likeness)).union(merged.table))
+    to_lines = _links(rest.where("family = 0"), texts, at_once, likeness)
+    to_families = _family_links(rest.where("family != 0"), texts, grouped, likely_texts, likeness)
+    return component_roots(reduce(DataFrame.union, [links, to_lines, to_families, merged.table]))
 
 
 def _may_link(likeness: Likeness) -> str:
@@ -250,6 +259,27 @@ def _with_leaders(nodes: DataFrame, total: int, likeness: Likeness) -> DataFrame
     )
 
 
+def _with_hubs(led: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The stored pairs with leaders, and each ``node`` that no hub leads with the closest hub that it may link with."""
+    lines = nodes.selectExpr("node", "struct(node, fingerprint, length) AS one", f"{likeness.band('length')} AS band")
+    hubs = Lookup(led.groupBy("neighbour").count().where(f"count >= {_SMALLEST_HUB}"), ["neighbour"])
+    if not hubs.size.rows:
+        return led
+    in_reach = hubs.join(lines.toDF("neighbour", "other", "band")).selectExpr(
+        "other", f"explode(sequence(band - {_BANDS_IN_REACH}, band + {_BANDS_IN_REACH})) AS band"
+    )
+    followers = Lookup(hubs.join(led, spread_by=["node"]).select("node"), ["node"])
+    return led.union(
+        materialize(
+            Lookup(in_reach, ["band"])
+            .join(followers.join(lines, how="left_anti"), spread_by=["node"])
+            .where(f"node != other.node AND {_may_link(likeness)}")
+            .groupBy("node")
+            .agg(F.expr("min_by(other.node, bit_count(one.fingerprint ^ other.fingerprint)) AS neighbour"))
+        )
+    )
+
+
 def _grouped(nodes: DataFrame, merged: Lookup, likeness: Likeness) -> DataFrame:
     """Add each line's ``band`` and ``group``, and its ``family``, which is the group if that is large and else 0."""
     members = merged.table.union(merged.table.selectExpr("root AS node", "root").distinct())
@@ -267,26 +297,34 @@ def _grouped(nodes: DataFrame, merged: Lookup, likeness: Likeness) -> DataFrame:
 def _across_groups(grouped: DataFrame, total: int, likeness: Likeness) -> DataFrame:
     """Every ``node`` and ``neighbour`` of different groups that may link, with these groups and their ``distance``.
 
+    A neighbour whose ``family`` is not 0 stands for all of that family, so its own length rules nothing out.
+
     The search moves only fingerprints. It finds pairs of *points*, the lines of one band, family and fingerprint.
     """
     tiles, masks = materialize(_tiles(grouped, total)), likeness.masks(total)
     waves = -(-len(masks) // _MASKS_AT_ONCE)
     close = [materialize(_close_points(_blocks(tiles, masks[wave::waves]), likeness)) for wave in range(waves)]
     placed = grouped.selectExpr("xxhash64(band, family, fingerprint) AS point", "*")
-    shared = placed.where("family = 0").groupBy("point").count().where("count > 1").select("point", "point")
-    points = materialize(reduce(DataFrame.union, [*close, shared]).distinct())
+    shared = placed.where("family = 0").groupBy("point").count().where("count > 1")
+    found = reduce(DataFrame.union, [*close, shared.selectExpr("point", "point", "point", "0")])
+    points = materialize(_closest_per_target(found).select("point", "other_point"))
     wanted = Lookup(points.selectExpr("explode(array(point, other_point)) AS point").distinct(), ["point"])
-    lines = materialize(
-        wanted.join(placed, spread_by=["node"]).selectExpr("point", "struct(node, fingerprint, length, group) AS line")
+    lines = materialize(wanted.join(placed, spread_by=["node"]).drop("band"))
+    delegates = (
+        lines.where("family != 0")
+        .groupBy("point", "fingerprint", "group", "family")
+        .agg(*exprs("min(node) AS node", "min_by(length, node) AS length"))
     )
+    others, line = lines.where("family = 0").unionByName(delegates), "struct(node, fingerprint, length, group, family)"
     return (
-        points.join(lines.toDF("point", "one"), "point")
-        .join(lines.toDF("other_point", "other"), "other_point")
+        points.join(lines.selectExpr("point", f"{line} AS one"), "point")
+        .join(others.selectExpr("point AS other_point", f"{line} AS other"), "other_point")
         .where("one.group != other.group AND (point != other_point OR one.node < other.node)")
-        .where(_may_link(likeness))
+        .where(f"other.family != 0 OR {_may_link(likeness)}")
         .selectExpr(
             "one.node AS node",
             "other.node AS neighbour",
+            "other.family AS family",
             "least(one.group, other.group) AS group",
             "greatest(one.group, other.group) AS other_group",
             "bit_count(one.fingerprint ^ other.fingerprint) AS distance",
@@ -298,7 +336,7 @@ def _tiles(grouped: DataFrame, total: int) -> DataFrame:
     """The distinct ``fingerprints`` of each ``band`` and ``family``, in numbered arrays of bounded size."""
     kind = ["band", "family"]
     crowded = grouped.groupBy(*kind).agg(F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS tiles")).where("tiles > 1")
-    tasks = max(int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _TILE_SIDE)
+    tasks = max(_tasks(grouped), total // _TILE_SIDE)
     return (
         Lookup(crowded, kind)
         .join(grouped, spread_by=["node"], how="left")
@@ -330,12 +368,20 @@ def _blocks(tiles: DataFrame, masks: list[int]) -> DataFrame:
 
 
 def _close_points(blocks: DataFrame, likeness: Likeness) -> DataFrame:
-    """Every ``point`` and ``other_point`` of like length that are close and share a bucket, but not a family."""
+    """Every ``point`` and ``other_point`` of like length that are close and share a bucket, but not a family.
+
+    Of a family's points, only the closest is given as a point's ``other_point``.
+    """
     ours, theirs = (f"struct({side}.band, {side}.family, {side}.tile)" for side in ("ours", "theirs"))
     ones = [f"one_{lane}" for lane in range(_LANES)]
     lanes = (f"get(ours.block, least(first + {lane}, size(ours.block) - 1)) AS {one}" for lane, one in enumerate(ones))
-    points = "xxhash64(ours.band, ours.family, one), xxhash64(theirs.band, theirs.family, other)"
-    return (
+    # In this order, a point outside any family comes first.
+    ends = ", ".join(
+        f"struct({side}.family != 0 AS related, {side}.family, xxhash64({side}.band, {side}.family, {value}) AS point)"
+        for side, value in (("ours", "one"), ("theirs", "other"))
+    )
+    # The aggregate takes the pairs one by one. A writer or a sketch in its place would get those of two blocks at once.
+    return _closest_per_target(
         blocks.alias("ours")
         .join(blocks.alias("theirs").hint("merge"), "bucket")
         .where(f"theirs.band - ours.band BETWEEN 0 AND {_BANDS_IN_REACH}")
@@ -349,12 +395,19 @@ def _close_points(blocks: DataFrame, likeness: Likeness) -> DataFrame:
         .where(" OR ".join(f"bit_count({one} ^ other) <= {likeness.max_distance}" for one in ones))
         .selectExpr("*", f"explode(array({', '.join(ones)})) AS one")
         .where(f"bit_count(one ^ other) <= {likeness.max_distance} AND (one < other OR {ours} != {theirs})")
-        .selectExpr(f"least({points}) AS point", f"greatest({points}) AS other_point")
-        # This takes the pairs one by one. A writer or a sketch in its place would get all those of two blocks at once.
-        .distinct()
+        .selectExpr(f"least({ends}) AS near", f"greatest({ends}) AS far", "bit_count(one ^ other) AS distance")
+        .selectExpr(
+            "near.point", "if(far.related, far.family, far.point) AS target", "far.point AS other_point", "distance"
+        )
     )
 
 
+def _closest_per_target(close: DataFrame) -> DataFrame:
+    """Each ``point`` with its closest ``other_point`` in each ``target``, which is a family or a point outside them."""
+    closest = exprs("min_by(other_point, distance) AS other_point", "min(distance) AS distance")
+    return close.groupBy("point", "target").agg(*closest)
+
+
 def _texts(pairs: DataFrame, documents: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Each ``line`` of the pairs with its ``normalised`` text, read again from its first occurrence."""
     places = (
@@ -392,3 +445,33 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
         .where(within_edits("one", "other", allowed))
         .select("node", "neighbour")
     )
+
+
+def _family_links(
+    pairs: DataFrame, texts: DataFrame, grouped: DataFrame, member_texts: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """Each stored pair's ``node`` that links with any member of its ``family``, with that family as ``neighbour``.
+
+    A semi join walks through the members up to the first link, and makes no row for those that it tries.
+    """
+    families = Lookup(pairs.select("family").distinct(), ["family"])
+    if not families.size.rows:
+        return pairs.select("node", "neighbour")
+    members = families.join(grouped, spread_by=["node"])
+    parts = Lookup(members.groupBy("family").agg(F.expr(f"ceil(count(*) / {_MEMBERS_PER_PART}) AS parts")), ["family"])
+
+    def in_parts(lines: DataFrame, texts: DataFrame, part: str, side: str) -> DataFrame:
+        written = parts.join(lines, spread_by=["node"]).join(texts.withColumnRenamed("line", "node"), "node")
+        line = "struct(node, fingerprint, length, normalised)"
+        return written.selectExpr("family", f"{part} AS part", f"{line} AS {side}")
+
+    walkers = pairs.select("node", "family").join(grouped.drop("family"), "node")
+    ones = in_parts(walkers, texts, "explode(sequence(0L, parts - 1))", "one").repartition(_tasks(pairs))
+    others = Lookup(in_parts(members, member_texts, "pmod(node, parts)", "other"), ["family", "part"])
+    similar = within_edits("one.normalised", "other.normalised", likeness.allowed_edits("one.length", "other.length"))
+    linked = others.join(ones, ["one.node"], "left_semi", condition=f"{_may_link(likeness)} AND {similar}")
+    return materialize(linked.selectExpr("one.node AS node", "family AS neighbour"))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,15 @@ import pytest
 import xxhash
 
 from jetwake.llm.edit_distance import within_edits
-from jetwake.llm.lines import Likeness, _blocks, _close_points, _verified, deduplicate_lines, drop_repeated_lines
+from jetwake.llm.lines import (
+    Likeness,
+    _blocks,
+    _close_points,
+    _texts,
+    _verified,
+    deduplicate_lines,
+    drop_repeated_lines,
+)
 from jetwake.sources.scratch import materialize, shuffles_released
 from tests.llm.corpus import edited, plain_words, prose, smallest_reachable, table
 
@@ -104,12 +112,45 @@ def test_a_family_of_variants_costs_a_few_pairs_per_line(spark):
     assert sum(call.args[0].count() for call in verify.call_args_list) <= 4 * len(texts)
 
 
+def test_lines_near_a_family_are_not_paired_with_each_of_its_members(spark):
+    chance = random.Random(29)
+    common = prose(chance, 40)
+    # The same words in another order have the family's fingerprint, but link with none of its members.
+    strangers = [" ".join(chance.sample(common.split(), 40)) for _ in range(12)]
+    texts = [common, *(edited(chance, common, 1) for _ in range(300)), *strangers]
+    with mock.patch("jetwake.llm.lines._texts", wraps=_texts) as read:
+        found = deduplicate_lines(table(spark, enumerate(texts))).where("lines_kept > 0").orderBy("doc_id").collect()
+    assert [row.text for row in found] == [common, *strangers]
+    assert sum(call.args[0].count() for call in read.call_args_list) <= 4 * len(texts)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_line_joins_a_family_through_any_of_its_members(spark, monkeypatch, request, broadcast):
+    monkeypatch.setattr("jetwake.llm.lines._MEMBERS_PER_PART", 8)
+    if not broadcast:
+        request.getfixturevalue("nothing_broadcast")
+    chance = random.Random(30)
+    words = prose(chance, 60).split()
+    common = " ".join(words)
+    # Repeated words leave the fingerprint as it is. The last three lines are too long for all members but the bridge.
+    bridge = edited(chance, " ".join(words + words[:6]), 2)
+    longer = [" ".join(line) for line in (words + words[:19], words[20:40] + words, words[::-1] + words[:19])]
+    texts = [common, *(edited(chance, common, 1) for _ in range(30)), bridge, *longer]
+    members = spark.createDataFrame([(text, common) for text in texts[1:-3]], "line string, leader string")
+    led = members.selectExpr("xxhash64(line) AS node", "xxhash64(leader) AS neighbour")
+    monkeypatch.setattr("jetwake.llm.lines._with_leaders", lambda *_: led)
+    found = [row.text for row in deduplicate_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert found == plainly_deduplicated(texts, Likeness())
+    assert found[-3:] == ["", *longer[1:]]
+    assert plainly_deduplicated([text for text in texts if text != bridge], Likeness())[-3:] == longer
+
+
 def test_the_search_skips_pairs_within_a_family_and_shuffles_its_blocks_once(spark):
     variants = [1 << bit for bit in range(60)]
     columns = "band long, family long, tile long, fingerprints array<long>"
     tiles = materialize(spark.createDataFrame([(50, 7, 0, variants), (51, 0, 0, [0])], columns))
     close = _close_points(_blocks(tiles, Likeness().masks(10**6)), Likeness())
-    assert len(close.collect()) == len(variants)
+    assert len(close.collect()) == 1
     assert "ReusedExchange" in close._jdf.queryExecution().executedPlan().toString()
 
 
