@@ -1,26 +1,65 @@
 """Whether two normalised lines are within some number of edits, as a Spark SQL expression.
 
-The Levenshtein distance takes quadratic time. Any alignment of the words bounds it from above in linear time, so two
-simple alignments are tried first on lines that share a passage. They settle most near copies, and never change the
-answer. Other lines go straight to the distance, which gives up as soon as it exceeds the allowed edits.
+The Levenshtein distance takes quadratic time, so cheaper bounds come first. They never change the answer. Any alignment
+of the words bounds it from above, and two simple ones settle most near copies among the lines that share a passage.
+Counting the pieces of one line that the other lacks bounds it from below, which settles most unrelated lines. The
+distance itself gives up as soon as it exceeds the allowed edits, so it starts at the end where the lines differ more.
 """
 
+from itertools import permutations
+
 _LONGEST_INSERTION = 64
 _PASSAGES, _PASSAGE_LENGTH = 6, 14
+# With more edits allowed than these, pieces of three characters are too often found by chance, and four are taken.
+_EDITS_FOR_SHORT_PIECES = 110
 
 
 def within_edits(one: str, other: str, allowed: str) -> str:
     """True if the texts, whose words are separated by single spaces, are at most ``allowed`` characters apart."""
-    bounds = (f"{bound(one, other)} <= {allowed}" for bound in (_edits_in_place, _edits_with_shifts))
-    exact = f"levenshtein(concat_ws(' ', middles[0], ''), concat_ws(' ', middles[1], ''), {allowed}) >= 0"
-    by_words = f"{' OR '.join(bounds)} OR exists(array({_middles(one, other)}), middles -> {exact})"
-    return f"if({_share_a_passage(one, other)}, {by_words}, levenshtein({one}, {other}, {allowed}) >= 0)"
+    orders = (f"named_struct('longer', {a}, 'shorter', {b}, 'edits', {allowed})" for a, b in permutations((one, other)))
+    pair = f"if(length({one}) >= length({other}), {', '.join(orders)})"
+    return f"exists(array({pair}), pair -> {_decided('pair.longer', 'pair.shorter', 'pair.edits')})"
+
+
+def _decided(longer: str, shorter: str, allowed: str) -> str:
+    shared, half = _shared_passages(longer, shorter), _PASSAGES // 2
+    front, back = (" + ".join(f"int({found})" for found in end) for end in (shared[:half], shared[half:]))
+    middles = f"transform({_middles(longer, shorter)}, middle -> concat_ws(' ', middle, ''))"
+    turned = f"if({front} > {back}, transform({middles}, middle -> reverse(middle)), {middles})"
+    may_be_close = f"{_missing_pieces(longer, shorter, allowed)} <= {allowed}"
+    return f"""CASE
+        WHEN NOT ({" OR ".join(shared)}) THEN {may_be_close} AND {_exactly(longer, shorter, allowed)}
+        WHEN {_edits_in_place(longer, shorter)} <= {allowed} THEN true
+        WHEN {_edits_with_shifts(longer, shorter, allowed)} <= {allowed} THEN true
+        ELSE {may_be_close} AND exists(array({turned}), two -> {_exactly("two[0]", "two[1]", allowed)}) END"""
+
+
+def _exactly(one: str, other: str, allowed: str) -> str:
+    return f"levenshtein({one}, {other}, {allowed}) >= 0"
 
 
-def _share_a_passage(one: str, other: str) -> str:
-    """Whether the other text contains any of a few evenly spaced passages of the one."""
+def _shared_passages(one: str, other: str) -> list[str]:
+    """For each of a few evenly spaced passages of the one text, whether the other contains it."""
     starts = (f"1 + int(length({one}) / {_PASSAGES} * {passage})" for passage in range(_PASSAGES))
-    return " OR ".join(f"contains({other}, substr({one}, {start}, {_PASSAGE_LENGTH}))" for start in starts)
+    return [f"instr({other}, substr({one}, {start}, {_PASSAGE_LENGTH})) > 0" for start in starts]
+
+
+def _missing_pieces(longer: str, shorter: str, allowed: str) -> str:
+    """How many consecutive pieces of the longer text the shorter lacks, wherever the allowed edits could shift them.
+
+    Each of them takes an edit of its own. All characters beyond ASCII count as the same one, which can only lower the
+    count, and lets positions be bytes.
+    """
+    ours, theirs = (
+        f"binary(if(octet_length({text}) = length({text}), {text}, regexp_replace({text}, '[^ -~]', '?')))"
+        for text in (longer, shorter)
+    )
+    cut = f"""named_struct('ours', {ours}, 'theirs', {theirs}, 'size', if({allowed} > {_EDITS_FOR_SHORT_PIECES}, 4, 3),
+        'behind', int(({allowed} + length({longer}) - length({shorter})) DIV 2))"""
+    in_reach = f"string(substr(cut.theirs, greatest(start - cut.behind, 1), {allowed} + cut.size))"
+    missing = f"instr({in_reach}, string(substr(cut.ours, start, cut.size))) = 0"
+    starts = "sequence(1, greatest(length(cut.ours), 1), cut.size)"
+    return f"transform(array({cut}), cut -> size(filter({starts}, start -> {missing})))[0]"
 
 
 def _middles(one: str, other: str) -> str:
@@ -37,13 +76,18 @@ def _edits_in_place(one: str, other: str) -> str:
     return f"aggregate({each}, 0, (sum, edits) -> sum + edits)"
 
 
-def _edits_with_shifts(one: str, other: str) -> str:
-    """The cost of rewriting the gaps of a greedy alignment, which resumes at the nearest two words that agree."""
+def _edits_with_shifts(one: str, other: str, allowed: str) -> str:
+    """The cost of rewriting the gaps of a greedy alignment, which resumes at the nearest two words that agree.
+
+    A gap costs its own edit distance, unless it is so long that this would hardly bring the sum within ``allowed``.
+    """
 
     def gap(here: str, there: str) -> str:
         ours = f"concat_ws(' ', slice(ours, done.here + 1, {here} - done.here))"
         theirs = f"concat_ws(' ', slice(theirs, done.there + 1, {there} - done.there))"
-        return f"greatest(length({ours}), length({theirs})) + 1"
+        longest = "greatest(length(a), length(b))"
+        edits = f"if({longest} <= 2 * ({allowed} - done.edits), levenshtein(a, b), {longest})"
+        return f"zip_with(array({ours}), array({theirs}), (a, b) -> {edits} + int((a = '') != (b = '')))[0]"
 
     def aligned(here: str, there: str, edits: str) -> str:
         return f"named_struct('here', {here}, 'there', {there}, 'edits', {edits})"

@@ -11,8 +11,7 @@ all the others, which in a family stops at a line's first link. That finds the s
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from itertools import cycle
+from functools import cache, reduce
 from math import log
 
 from pyspark.sql import DataFrame
@@ -183,20 +182,24 @@ def _rewritten(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+@cache
 def _covering_masks(max_distance: int, rank: int) -> list[int]:
     """Masks of which one avoids any ``max_distance`` bits (Pagh, "Locality-sensitive Hashing without False Negatives").
 
     The bits are divided into parts that share ``max_distance + 1`` units, at most ``rank`` each, so some part has fewer
     differing bits than units. A part's bits are labelled with binary vectors of one dimension per unit. The labels of
     the differing bits are too few to span that space, so some vector is orthogonal to them all. Its mask omits them.
+
+    The narrowest masks cause most comparisons, so each bit takes the part and label that spare the most of them.
     """
-    units, masks = max_distance + 1, []
-    for first in range(0, units, rank):
-        end = min(first + rank, units)
-        bits, vectors = range(_BITS * first // units, _BITS * end // units), range(1, 2 ** (end - first))
-        labelled = list(zip(bits, cycle(vectors)))
-        masks += [sum(1 << bit for bit, label in labelled if (label & vector).bit_count() % 2) for vector in vectors]
-    return masks
+    units = max_distance + 1
+    parts = [range(1, 2 ** min(rank, units - first)) for first in range(0, units, rank)]
+    masks = {(part, vector): 0 for part, vectors in enumerate(parts) for vector in vectors}
+    choices = [[(part, vector) for vector in parts[part] if (label & vector).bit_count() % 2] for part, label in masks]
+    for bit in range(_BITS):
+        for widened in max(choices, key=lambda choice: sum(0.5 ** masks[key].bit_count() for key in choice)):
+            masks[widened] |= 1 << bit
+    return list(masks.values())
 
 
 def _line_roots(documents: DataFrame, occurrences: DataFrame, lines: DataFrame, likeness: Likeness) -> Lookup:
@@ -350,15 +353,13 @@ def _tiles(grouped: DataFrame, total: int) -> DataFrame:
 
 def _blocks(tiles: DataFrame, masks: list[int]) -> DataFrame:
     """Each tile's fingerprints in each ``bucket``, as a ``block``. Sorting the array spares a row per line and mask."""
-
-    def bucket(place: str) -> str:
-        return f"shiftright(get(keys, {place}), {_POSITION_BITS})"
-
-    key = f"shiftleft(xxhash64(mask, value & mask), {_POSITION_BITS}) + place"
-    starts = f"filter(sequence(0, size(keys)), place -> NOT {bucket('place')} <=> {bucket('place - 1')})"
+    # Keys that cannot be null are sorted as plain numbers, not as objects.
+    key = f"nvl(shiftleft(xxhash64(mask, value & mask), {_POSITION_BITS}) | place, 0)"
+    changes = f"shiftright(get(keys, place) ^ get(keys, place - 1), {_POSITION_BITS}) != 0"
+    starts = f"filter(sequence(0, size(keys)), place -> nvl({changes}, true))"
     block = f"transform(slice(keys, start + 1, until - start), key -> fingerprints[int(key & {2**_POSITION_BITS - 1})])"
     blocks = f"""zip_with(slice(starts, 1, size(starts) - 1), slice(starts, 2, size(starts)),
-        (start, until) -> struct({bucket("start")} AS bucket, {block} AS block))"""
+        (start, until) -> struct(shiftright(keys[start], {_POSITION_BITS}) AS bucket, {block} AS block))"""
     return (
         tiles.selectExpr("*", f"explode(array({', '.join(f'{mask}L' for mask in masks)})) AS mask")
         .selectExpr("*", f"sort_array(transform(fingerprints, (value, place) -> {key})) AS keys")

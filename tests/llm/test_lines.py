@@ -188,6 +188,33 @@ def test_unrelated_lines_are_not_aligned_word_by_word(spark, monkeypatch):
     assert pairs.where(within_edits("one", "other", "70")).collect() == []
 
 
+def test_unrelated_and_lengthened_lines_are_settled_without_the_whole_distance(spark, monkeypatch):
+    monkeypatch.setattr("jetwake.llm.edit_distance._exactly", lambda *_: "boolean(raise_error('measured'))")
+    chance = random.Random(31)
+    unrelated = [(prose(chance, 60), prose(chance, 60, "abcdéfghïjklmñop"), False) for _ in range(20)]
+    line = prose(chance, 600)
+    lengthened = f"{prose(chance, 100)} {edited(chance, line, 5)}"
+    pairs = spark.createDataFrame([*unrelated, (line, lengthened, True)], ["one", "other", "similar"])
+    answer = within_edits("one", "other", Likeness().allowed_edits("length(one)", "length(other)"))
+    assert pairs.selectExpr(f"similar = {answer}").distinct().collect() == [(True,)]
+
+
+def test_the_bounds_hold_for_edits_of_single_characters(spark):
+    chance, letters, pairs = random.Random(32), "abcdefghijklmnopqrstéñ世𐐨", []
+    for _ in range(400):
+        one = prose(chance, chance.choice([1, 3, 10, 30, 100]), letters)
+        other = [new for old in one for new in chance.choice([old] * 10 + ["", "z", f"{old}x"])]
+        pairs.append((one, " ".join("".join(other[chance.randrange(9) :]).split()) or "a"))
+    measured = spark.createDataFrame(pairs, "one string, other string").selectExpr("*", "levenshtein(one, other) AS d")
+    answers = (within_edits("one", "other", allowed) for allowed in ("d", "d - 1"))
+    assert measured.where("d > 0").selectExpr(*answers).distinct().collect() == [(True, False)]
+
+
+def test_masks_let_few_random_pairs_meet():
+    masks = Likeness().masks(2 * 10**6)
+    assert sum(0.5 ** (mask % 2**64).bit_count() for mask in masks) < 0.037
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(11), 20_000)
     rows = [
