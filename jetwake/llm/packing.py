@@ -6,8 +6,9 @@ a sentence. The stream is first divided into shards of whole documents, which ar
 that costs at most one partly filled window per shard.
 """
 
+from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -71,14 +72,14 @@ def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Data
     return gathered.withColumn("ids", F.expr(f"concat(ids, {padding})"))
 
 
-def cheapest_cuts(positions: list[int], penalties: list[int], window: int) -> list[int]:
+def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -> list[int]:
     """The positions, from the first to the last, at which to cut for the least padding plus penalties.
 
     A window from ``i`` to ``j`` costs ``window - (j - i) + penalty(j)``, so the best start for ``j`` is the one in
     reach with the least ``cost(i) + i``. A queue in which that value rises offers it in constant time.
     """
     queue = deque([(positions[0], positions[0], 0)])
-    came_from = [0] * len(positions)
+    came_from = array("q", [0]) * len(positions)
     for index in range(1, len(positions)):
         position = positions[index]
         while queue[0][1] < position - window:
@@ -109,7 +110,8 @@ def _possible_cuts(encoded: Encoded, window: int, penalties: Penalties) -> tuple
 
 def _pack_shard(batches, get_encoder, window: int, penalties: Penalties) -> Iterator[pa.RecordBatch]:
     encoder = get_encoder()
-    parts, positions, costs = [], [0], [0]
+    # A shard has a possible cut for every sentence, and a list would hold an object for each.
+    parts, positions, costs = [], array("q", [0]), array("i", [0])
     for batch in small_batches(batches, "text"):
         encoded, base = encoder.encode(batch["text"]), positions[-1]
         # Copied, so that the texts which share the batch's memory are let go.
@@ -117,8 +119,8 @@ def _pack_shard(batches, get_encoder, window: int, penalties: Penalties) -> Iter
         narrow = encoded._replace(ids=encoded.ids.astype(np.min_scalar_type(encoded.ids.max())))
         parts.append((doc_ids, narrow, base, batch["shard"][0].as_py()))
         possible, penalty = _possible_cuts(encoded, window, penalties)
-        positions += (base + possible).tolist()
-        costs += penalty.tolist()
+        positions.frombytes((base + possible).astype(np.longlong).tobytes())
+        costs.frombytes(penalty.astype(np.intc).tobytes())
 
     cuts = np.array(cheapest_cuts(positions, costs, window))
     for doc_ids, encoded, base, shard in parts:

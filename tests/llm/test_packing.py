@@ -1,12 +1,15 @@
 """Packing: optimal cuts, and a round trip of every id."""
 
 import random
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from jetwake.llm.packing import Penalties, cheapest_cuts, pack, padded_sequences
+from jetwake.llm.packing import Penalties, _pack_shard, cheapest_cuts, pack, padded_sequences
+from jetwake.llm.tokenizing import Encoder
 from tests.llm.corpus import prose, table, tokenizer_file
 
 TOKENIZER = tokenizer_file("word_bpe_49k.json")
@@ -29,6 +32,19 @@ def test_cuts_cost_no_more_than_the_best_of_all_choices():
         assert sum(20 - (end - start) + penalty[end] for start, end in pairwise(cuts)) == least[positions[-1]]
 
 
+def test_a_shard_takes_a_few_bytes_for_each_possible_cut():
+    encoder = Encoder(Tokenizer.from_file(TOKENIZER).to_str(), 1)
+    batches = [pa.record_batch({"doc_id": [number], "text": ["a. " * 2000], "shard": [0]}) for number in range(50)]
+    list(_pack_shard(batches[:1], lambda: encoder, 2048, Penalties()))
+    tracemalloc.start()
+    try:
+        next(_pack_shard(batches, lambda: encoder, 2048, Penalties()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 36 * 50 * 2000
+
+
 def test_every_id_lies_in_one_piece_in_order_with_little_padding(spark):
     chance, tokenizer = random.Random(20), Tokenizer.from_file(TOKENIZER)
     rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(chance, 8000))]
