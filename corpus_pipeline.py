@@ -2,10 +2,14 @@
 
 Every stage takes the session, the documents that the previous stage kept and the data folder. All but the last return
 documents with the columns they were given. Null and odd rows fare as each stage's operator describes.
+
+The stages share their executors, whose heaps stay full after the first shuffles. Those that hand texts to Python
+therefore set the session to small batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jetwake.llm.batches import send_small_batches
 from jetwake.llm.decontamination import drop_contaminated
 from jetwake.llm.language import keep_identified, train_language_model
 from jetwake.llm.lines import drop_repeated_lines
@@ -16,6 +20,7 @@ from jetwake.sources.scratch import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages learned from the data folder's labelled documents."""
+    send_small_batches(spark)
     return keep_identified(docs, train_language_model(read_table(spark, sf_dir, "documents")))
 
 
@@ -26,6 +31,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHashes lie within three bits."""
+    send_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -36,6 +42,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in sequences of 2,048 tokens, and return the pieces."""
+    send_small_batches(spark)
     return packed_pieces(docs)
 
 

@@ -6,9 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """From now on let the session send Python at most about a slice at once, unless it has a bound of its own.
+
+    By default all texts of a task fit in one batch, which the JVM holds twice beside its heap and the worker again.
+    Spark reads the bound when a frame is computed, so it has to stay set. It changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        # The last row may overshoot the bound, and should still lie in the same slice.
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 3 // 4)
+
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive stretches of the texts, each of at most ``SLICE_BYTES`` plus one text."""

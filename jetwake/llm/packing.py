@@ -116,7 +116,7 @@ def _pack_shard(batches, get_encoder, window: int, penalties: Penalties) -> Iter
         encoded, base = encoder.encode(batch["text"]), positions[-1]
         # Copied, so that the texts which share the batch's memory are let go.
         doc_ids = pa.concat_arrays([batch["doc_id"]])
-        narrow = encoded._replace(ids=encoded.ids.astype(np.min_scalar_type(encoded.ids.max())))
+        narrow = encoded._replace(ids=encoded.ids.astype(np.min_scalar_type(encoded.ids.max())), sentence_ends=None)
         parts.append((doc_ids, narrow, base, batch["shard"][0].as_py()))
         possible, penalty = _possible_cuts(encoded, window, penalties)
         positions.frombytes((base + possible).astype(np.longlong).tobytes())

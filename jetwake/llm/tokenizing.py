@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 _MEMO = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
-_MEMO_BYTES = 64 * 2**20
+_MEMO_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 256
 _PROBE = "It's one, two.  Three!?\n\n 4.5 café \u00a0 x\ty: (z); 世界 end. "
 
@@ -59,7 +59,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._memo = _MEMO.empty_table()
+        self._memo, self._uses = _MEMO.empty_table(), np.zeros(0, np.uint32)
         self._by_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._by_words = self.encode(pa.array([_PROBE])).ids[:-1].tolist() == whole
@@ -89,8 +89,9 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._memo.nbytes > _MEMO_BYTES:
-            self._memo = _MEMO.empty_table()
+            self._forget_rare_words()
         places = pc.index_in(self._memo["word"], words)
+        self._uses += places.is_valid().to_numpy()
         known, known_ids = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
         unknown = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
         new, ids = words.take(unknown), []
@@ -100,9 +101,16 @@ class Encoder:
             ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
         learned = pa.table([new, ids], schema=_MEMO)
         self._memo = pa.concat_tables([self._memo, learned])
+        self._uses = np.pad(self._uses, (0, len(new)))
         both = pa.concat_arrays([*known_ids.chunks, *learned["ids"].chunks])
         return both.take(np.argsort(np.concatenate([known, unknown])))
 
+    def _forget_rare_words(self) -> None:
+        """Free half of the memo. Words that were not used again go first, and the others' counts fade."""
+        while self._memo.nbytes > _MEMO_BYTES // 2:
+            used = self._uses > 0
+            self._memo, self._uses = self._memo.filter(used), self._uses[used] // 2
+
 
 def shared_encoder(spark: SparkSession, definition: str, end_id: int) -> Callable[[], Encoder]:
     """A function for tasks that returns their worker's encoder, so that one shard's words are known in the next.

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from jetwake.llm.components import component_roots
 from jetwake.llm.outputs import DraftFile
 from jetwake.llm.shards import in_shards
 from jetwake.llm.tokenizing import Encoder
-from tests.llm.corpus import smallest_reachable, tokenizer_file
+from tests.llm.corpus import prose, smallest_reachable, tokenizer_file
 
 FRAGMENTS = [
     *"ab É ß İ Σ 7 42 ' 's . , ! ?? ; < 世 😀 <|endoftext|>".split(),
@@ -65,6 +66,18 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     assert encoder.encode(pa.array(["one", "It is. So, yes\nno"])).sentence_ends.tolist() == [5, 8]
 
 
+def test_a_full_memo_forgets_the_rare_words_and_keeps_the_common_ones(monkeypatch):
+    monkeypatch.setattr("jetwake.llm.tokenizing._MEMO_BYTES", 20_000)
+    chance, tokenizer = random.Random(36), Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = Encoder(tokenizer.to_str(), 1)
+    encoder._tokenizer = mock.Mock(wraps=encoder._tokenizer)
+    for _ in range(40):
+        text = f"{prose(chance, 100)} usual"
+        assert encoder.encode(pa.array([text])).ids.tolist() == [*tokenizer.encode(text).ids, 1]
+        assert encoder._memo.nbytes < 25_000
+    assert sum(call.args[0].count(" usual") for call in encoder._tokenizer.encode_batch_fast.call_args_list) == 1
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
     tokenizer = Tokenizer(models.BPE({"s": 0, " ": 1, "s ": 2, "?": 3}, [("s", " ")], unk_token="?"))
     assert Encoder(tokenizer.to_str(), 9).encode(pa.array(["ssss s"])).ids.tolist() == [0, 0, 0, 2, 0, 9]

@@ -2,7 +2,11 @@
 
 import random
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
+from jetwake.llm.batches import SLICE_BYTES, send_small_batches
 from jetwake.sources.scratch import materialize
 from tests.llm.corpus import edited, prose, table
 
@@ -63,3 +67,26 @@ def test_a_near_copy_with_changes_in_every_line_is_emptied_or_dropped(spark, tmp
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, {}, [])).collect() == []
+
+
+@pytest.mark.parametrize("stage", ["language_id", "simhash_near_dedup", "packing"])
+def test_python_gets_the_texts_of_a_task_in_small_batches(spark, monkeypatch, stage):
+    def batch_sizes(documents, *_, **__):
+        measured = documents.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long")
+        return [row.n for row in measured.collect()]
+
+    for operator in ("keep_identified", "drop_near_duplicates", "packed_pieces"):
+        monkeypatch.setattr(corpus_pipeline, operator, batch_sizes)
+    for training in ("read_table", "train_language_model"):
+        monkeypatch.setattr(corpus_pipeline, training, lambda *_: None)
+    session = spark.newSession()
+    documents = session.range(0, 1000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 4000) AS text")
+    sizes = dict(corpus_pipeline.STAGES)[stage](session, documents, "")
+    assert sum(sizes) >= 20_000_000 and max(sizes) <= SLICE_BYTES
+
+
+def test_a_session_keeps_its_own_bound_on_batches(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "9m")
+    send_small_batches(session)
+    assert session.conf.get(setting) == "9m"
