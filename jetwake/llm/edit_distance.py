@@ -12,6 +12,7 @@ _LONGEST_INSERTION = 64
 _PASSAGES, _PASSAGE_LENGTH = 6, 14
 # With more edits allowed than these, pieces of three characters are too often found by chance, and four are taken.
 _EDITS_FOR_SHORT_PIECES = 110
+_SECTIONS, _EDITS_FOR_SECTIONS = 32, 128
 
 
 def within_edits(one: str, other: str, allowed: str) -> str:
@@ -28,10 +29,22 @@ def _decided(longer: str, shorter: str, allowed: str) -> str:
     turned = f"if({front} > {back}, transform({middles}, middle -> reverse(middle)), {middles})"
     may_be_close = f"{_missing_pieces(longer, shorter, allowed)} <= {allowed}"
     return f"""CASE
-        WHEN NOT ({" OR ".join(shared)}) THEN {may_be_close} AND {_exactly(longer, shorter, allowed)}
+        WHEN NOT ({" OR ".join(shared)}) THEN {may_be_close} AND {_measured(longer, shorter, allowed)}
         WHEN {_edits_in_place(longer, shorter)} <= {allowed} THEN true
         WHEN {_edits_with_shifts(longer, shorter, allowed)} <= {allowed} THEN true
-        ELSE {may_be_close} AND exists(array({turned}), two -> {_exactly("two[0]", "two[1]", allowed)}) END"""
+        ELSE {may_be_close} AND exists(array({turned}), two -> {_measured("two[0]", "two[1]", allowed)}) END"""
+
+
+def _measured(one: str, other: str, allowed: str) -> str:
+    """The exact answer. Long texts are first compared section by section, which bounds their distance from above."""
+
+    def section(text: str) -> str:
+        start, end = (f"int(length({text}) * {number} DIV {_SECTIONS})" for number in ("number", "(number + 1)"))
+        return f"substr({text}, {start} + 1, {end} - {start})"
+
+    in_sections = f"""aggregate(sequence(0L, {_SECTIONS - 1}), 0, (edits, number) ->
+        if(edits > {allowed}, edits, edits + levenshtein({section(one)}, {section(other)})))"""
+    return f"({allowed} > {_EDITS_FOR_SECTIONS} AND {in_sections} <= {allowed} OR {_exactly(one, other, allowed)})"
 
 
 def _exactly(one: str, other: str, allowed: str) -> str:

@@ -32,6 +32,10 @@ _IN_EVERY_NIBBLE, _IN_BOTH_HALVES = f"{0x1111_1111_1111_1111}L", f"{0x1_0000_000
 _PLACE = "struct(row_id, version, line_number)"
 # So many fingerprints are divided into buckets as one array. A sort key's low bits hold the position in that array.
 _TILE_SIDE, _POSITION_BITS = 2**18, 24
+# Its other bits hold a remainder of the masked fingerprint. Buckets that share one are merely compared as one.
+_BUCKET_PRIME = 2**38 - 45
+# Where a bucket ends among the sorted keys is first sought in steps of this length.
+_STRIDE = 6
 _MASKS_AT_ONCE = 24
 # So many fingerprints of a block are compared in one walk through another.
 _LANES = 8
@@ -354,17 +358,23 @@ def _tiles(grouped: DataFrame, total: int) -> DataFrame:
 def _blocks(tiles: DataFrame, masks: list[int]) -> DataFrame:
     """Each tile's fingerprints in each ``bucket``, as a ``block``. Sorting the array spares a row per line and mask."""
     # Keys that cannot be null are sorted as plain numbers, not as objects.
-    key = f"nvl(shiftleft(xxhash64(mask, value & mask), {_POSITION_BITS}) | place, 0)"
-    changes = f"shiftright(get(keys, place) ^ get(keys, place - 1), {_POSITION_BITS}) != 0"
-    starts = f"filter(sequence(0, size(keys)), place -> nvl({changes}, true))"
-    block = f"transform(slice(keys, start + 1, until - start), key -> fingerprints[int(key & {2**_POSITION_BITS - 1})])"
-    blocks = f"""zip_with(slice(starts, 1, size(starts) - 1), slice(starts, 2, size(starts)),
-        (start, until) -> struct(shiftright(keys[start], {_POSITION_BITS}) AS bucket, {block} AS block))"""
+    key = f"nvl(shiftleft((value & mask) % {_BUCKET_PRIME}, {_POSITION_BITS}) | place, 0)"
+
+    def differ(place: str, other: str) -> str:
+        return f"nvl(shiftright(get(keys, {place}) ^ get(keys, {other}), {_POSITION_BITS}) != 0, true)"
+
+    strides = f"filter(sequence(-1, size(keys) - 1, {_STRIDE}), last -> {differ('last', f'last + {_STRIDE}')})"
+    places = f"sequence(last + 1, least(last + {_STRIDE}, size(keys)))"
+    starts = f"flatten(transform({strides}, last -> filter({places}, place -> {differ('place', 'place - 1')})))"
+    ordered = f"transform(keys, key -> fingerprints[key & {2**_POSITION_BITS - 1}])"
+    bucket = f"xxhash64(mask, shiftright(keys[start], {_POSITION_BITS}))"
+    block = "slice(ordered, start + 1, starts[number + 1] - start)"
     return (
         tiles.selectExpr("*", f"explode(array({', '.join(f'{mask}L' for mask in masks)})) AS mask")
         .selectExpr("*", f"sort_array(transform(fingerprints, (value, place) -> {key})) AS keys")
-        .selectExpr("*", f"{starts} AS starts")
-        .selectExpr("band", "family", "tile", f"inline({blocks})")
+        .selectExpr("*", f"{starts} AS starts", f"{ordered} AS ordered")
+        .selectExpr("*", "posexplode(slice(starts, 1, size(starts) - 1)) AS (number, start)")
+        .selectExpr("band", "family", "tile", f"{bucket} AS bucket", f"{block} AS block")
     )
 
 

@@ -154,6 +154,20 @@ def test_the_search_skips_pairs_within_a_family_and_shuffles_its_blocks_once(spa
     assert "ReusedExchange" in close._jdf.queryExecution().executedPlan().toString()
 
 
+def test_blocks_hold_exactly_the_fingerprints_that_agree_under_the_mask(spark):
+    chance, mask = random.Random(34), -(2**63) | 0b10110
+    arrays = [[chance.getrandbits(64) - 2**63 for _ in range(size)] for size in (*range(1, 20), 500)]
+    columns = "band long, family long, tile long, fingerprints array<long>"
+    tiles = spark.createDataFrame([(50, 0, tile, values) for tile, values in enumerate(arrays)], columns)
+    blocks = _blocks(tiles, [mask]).collect()
+    assert sorted((row.tile, row.block) for row in blocks) == sorted(
+        (tile, [value for value in values if value & mask == bits])
+        for tile, values in enumerate(arrays)
+        for bits in {value & mask for value in values}
+    )
+    assert len({(row.bucket, row.block[0] & mask) for row in blocks}) == len({row.bucket for row in blocks}) == 16
+
+
 def test_a_finished_step_leaves_no_shuffle_files(spark):
     folders = [Path(folder.getPath()) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
 
@@ -199,6 +213,16 @@ def test_unrelated_and_lengthened_lines_are_settled_without_the_whole_distance(s
     assert pairs.selectExpr(f"similar = {answer}").distinct().collect() == [(True,)]
 
 
+def test_long_lines_with_a_slip_in_every_word_are_settled_without_the_whole_distance(spark, monkeypatch):
+    monkeypatch.setattr("jetwake.llm.edit_distance._exactly", lambda *_: "boolean(raise_error('measured'))")
+    line = prose(random.Random(35), 400, "abcdéfghïjklmñop")
+    misspelt = " ".join(f"{word[:-1]}z" for word in line.split())
+    pairs = spark.createDataFrame([(line, misspelt)], ["one", "other"])
+    assert pairs.selectExpr(within_edits("one", "other", "400")).collect() == [(True,)]
+    monkeypatch.undo()
+    assert pairs.selectExpr(within_edits("one", "other", "399")).collect() == [(False,)]
+
+
 def test_the_bounds_hold_for_edits_of_single_characters(spark):
     chance, letters, pairs = random.Random(32), "abcdefghijklmnopqrstéñ世𐐨", []
     for _ in range(400):
