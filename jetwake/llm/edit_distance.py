@@ -2,8 +2,9 @@
 
 The Levenshtein distance takes quadratic time, so cheaper bounds come first. They never change the answer. Any alignment
 of the words bounds it from above, and two simple ones settle most near copies among the lines that share a passage.
-Counting the pieces of one line that the other lacks bounds it from below, which settles most unrelated lines. The
-distance itself gives up as soon as it exceeds the allowed edits, so it starts at the end where the lines differ more.
+Counting the pieces of one line that the other lacks bounds it from below, which settles most unrelated lines. Of
+unrelated lines that quote the same passage, mostly just what surrounds it needs measuring. The distance itself gives up
+as soon as it exceeds the allowed edits, so it starts at the end where the lines differ more.
 """
 
 from itertools import permutations
@@ -13,6 +14,10 @@ _PASSAGES, _PASSAGE_LENGTH = 6, 14
 # With more edits allowed than these, pieces of three characters are too often found by chance, and four are taken.
 _EDITS_FOR_SHORT_PIECES = 110
 _SECTIONS, _EDITS_FOR_SECTIONS = 32, 128
+# Shorter texts are measured sooner than a shared passage is traced. In longer ones, every passage has its full length.
+_LENGTH_FOR_PASSAGE = 200
+# The first place in their text to which the allowed edits could shift our piece at ``start``.
+_REACH = "greatest(start - cut.behind, 1)"
 
 
 def within_edits(one: str, other: str, allowed: str) -> str:
@@ -30,21 +35,38 @@ def _decided(longer: str, shorter: str, allowed: str) -> str:
     may_be_close = f"{_missing_pieces(longer, shorter, allowed)} <= {allowed}"
     return f"""CASE
         WHEN NOT ({" OR ".join(shared)}) THEN {may_be_close} AND {_measured(longer, shorter, allowed)}
-        WHEN {_edits_in_place(longer, shorter)} <= {allowed} THEN true
-        WHEN {_edits_with_shifts(longer, shorter, allowed)} <= {allowed} THEN true
+        WHEN {_aligned(longer, shorter, allowed)} THEN true
+        WHEN {_far_despite_passage(longer, shorter, allowed)} THEN false
         ELSE {may_be_close} AND exists(array({turned}), two -> {_measured("two[0]", "two[1]", allowed)}) END"""
 
 
+def _aligned(one: str, other: str, allowed: str) -> str:
+    """Whether one of two simple alignments of the words needs no more than the allowed edits."""
+    return f"""zip_with(array(split({one}, ' ')), array(split({other}, ' ')), (ours, theirs) ->
+        {_edits_in_place()} <= {allowed} OR {_edits_with_shifts(allowed)} <= {allowed})[0]"""
+
+
 def _measured(one: str, other: str, allowed: str) -> str:
-    """The exact answer. Long texts are first compared section by section, which bounds their distance from above."""
+    """The exact answer. Long texts are first compared section by section, which bounds their distance from above.
+
+    Sections of equally many words stay side by side where words change their length, and those of equally many
+    characters where words are split or joined.
+    """
 
-    def section(text: str) -> str:
-        start, end = (f"int(length({text}) * {number} DIV {_SECTIONS})" for number in ("number", "(number + 1)"))
-        return f"substr({text}, {start} + 1, {end} - {start})"
+    def in_sections(ours: str, theirs: str, count: str, stretch: str) -> str:
+        def section(text: str, size: str) -> str:
+            start, end = (f"int({size} * {number} DIV {_SECTIONS})" for number in ("number", "(number + 1)"))
+            return stretch.format(f"{text}, {start} + 1, {end} - {start}")
 
-    in_sections = f"""aggregate(sequence(0L, {_SECTIONS - 1}), 0, (edits, number) ->
-        if(edits > {allowed}, edits, edits + levenshtein({section(one)}, {section(other)})))"""
-    return f"({allowed} > {_EDITS_FOR_SECTIONS} AND {in_sections} <= {allowed} OR {_exactly(one, other, allowed)})"
+        edits = f"levenshtein({section('ours', 'our_size')}, {section('theirs', 'their_size')})"
+        return f"""zip_with(array({ours}), array({theirs}), (ours, theirs) ->
+            zip_with(array({count}(ours)), array({count}(theirs)), (our_size, their_size) -> aggregate(
+                sequence(0L, {_SECTIONS - 1}), 0, (sum, number) -> if(sum > {allowed}, sum, sum + {edits}))))[0][0]"""
+
+    by_words = in_sections(f"split({one}, ' ')", f"split({other}, ' ')", "size", "concat_ws(' ', slice({}), '')")
+    by_characters = in_sections(one, other, "length", "substr({})")
+    return f"""({allowed} > {_EDITS_FOR_SECTIONS} AND ({by_words} <= {allowed} OR {by_characters} <= {allowed})
+        OR {_exactly(one, other, allowed)})"""
 
 
 def _exactly(one: str, other: str, allowed: str) -> str:
@@ -52,27 +74,74 @@ def _exactly(one: str, other: str, allowed: str) -> str:
 
 
 def _shared_passages(one: str, other: str) -> list[str]:
-    """For each of a few evenly spaced passages of the one text, whether the other contains it."""
-    starts = (f"1 + int(length({one}) / {_PASSAGES} * {passage})" for passage in range(_PASSAGES))
-    return [f"instr({other}, substr({one}, {start}, {_PASSAGE_LENGTH})) > 0" for start in starts]
+    """For each of a few evenly spaced passages of the one text's bytes, whether the other contains it."""
+    starts = (f"1 + int(octet_length({one}) / {_PASSAGES} * {passage})" for passage in range(_PASSAGES))
+    return [f"contains({other}, string(substr(binary({one}), {start}, {_PASSAGE_LENGTH})))" for start in starts]
 
 
 def _missing_pieces(longer: str, shorter: str, allowed: str) -> str:
     """How many consecutive pieces of the longer text the shorter lacks, wherever the allowed edits could shift them.
 
-    Each of them takes an edit of its own. All characters beyond ASCII count as the same one, which can only lower the
-    count, and lets positions be bytes.
+    Each of them takes an edit of its own.
     """
-    ours, theirs = (
-        f"binary(if(octet_length({text}) = length({text}), {text}, regexp_replace({text}, '[^ -~]', '?')))"
-        for text in (longer, shorter)
-    )
-    cut = f"""named_struct('ours', {ours}, 'theirs', {theirs}, 'size', if({allowed} > {_EDITS_FOR_SHORT_PIECES}, 4, 3),
-        'behind', int(({allowed} + length({longer}) - length({shorter})) DIV 2))"""
-    in_reach = f"string(substr(cut.theirs, greatest(start - cut.behind, 1), {allowed} + cut.size))"
-    missing = f"instr({in_reach}, string(substr(cut.ours, start, cut.size))) = 0"
     starts = "sequence(1, greatest(length(cut.ours), 1), cut.size)"
-    return f"transform(array({cut}), cut -> size(filter({starts}, start -> {missing})))[0]"
+    missing = f"size(filter({starts}, start -> {_lacks_piece(_REACH, f'{allowed} + cut.size')}))"
+    return f"transform(array({_cut(longer, shorter, allowed)}), cut -> {missing})[0]"
+
+
+def _far_despite_passage(longer: str, shorter: str, allowed: str) -> str:
+    """True only if the texts need more than the allowed edits, both with a shared passage aligned and without.
+
+    An alignment that lines the two copies up anywhere costs at least the distance of what precedes them plus that of
+    what follows. Any other has to find the passage's pieces elsewhere, and needs an edit for each that it cannot.
+    """
+    spaced = ", ".join(f"1 + int(length(cut.ours) / {_PASSAGES} * {passage})" for passage in range(_PASSAGES))
+    found = f"instr(string(cut.theirs), string(substr(cut.ours, here, {_PASSAGE_LENGTH})))"
+    seed = f"""aggregate(array({spaced}), named_struct('here', 0, 'there', 0),
+        (seed, here) -> if(seed.there > 0, seed, named_struct('here', here, 'there', {found})))"""
+    shift = "(seed.there - seed.here)"
+
+    def first_difference(last: str, step: str) -> str:
+        differs = f"""least(start, start + {shift}) < 1 OR start + cut.size > length(cut.ours) + 1
+            OR substr(cut.ours, start, cut.size) != substr(cut.theirs, start + {shift}, cut.size)"""
+        return f"filter(sequence(seed.here, {last}, {step}), start -> {differs})[0]"
+
+    passage = f"""named_struct('first', {first_difference("-cut.size", "-cut.size")} + cut.size,
+        'after', {first_difference("length(cut.ours) + cut.size", "cut.size")})"""
+    earlier = _lacks_piece(_REACH, f"greatest(start + {shift} + cut.size - 1 - {_REACH}, 0)")
+    later = _lacks_piece(f"start + {shift} + 1", f"greatest({_REACH} + {allowed} + cut.size - start - {shift} - 1, 0)")
+    starts = "sequence((seed.here - 1) % cut.size + 1, length(cut.ours), cut.size)"
+    missing = f"""size(filter({starts}, start -> if(start >= passage.first AND start < passage.after,
+        {earlier} AND {later}, {_lacks_piece(_REACH, f"{allowed} + cut.size")})))"""
+    sides = (("cut.ours", "0"), ("cut.theirs", shift))
+    before = ", ".join(f"string(substr({text}, 1, passage.first + {by} - 1))" for text, by in sides)
+    after = ", ".join(f"string(substr({text}, passage.after + {by}))" for text, by in sides)
+    ends_differ = f"""exists(array(levenshtein({before}, {allowed})),
+        spent -> spent < 0 OR levenshtein({after}, {allowed} - spent) < 0)"""
+    return f"""length({longer}) >= {_LENGTH_FOR_PASSAGE} AND exists(array({_cut(longer, shorter, allowed)}),
+        cut -> exists(array({seed}), seed -> seed.there > 0
+            AND exists(array({passage}), passage -> {missing} > {allowed} AND {ends_differ})))"""
+
+
+def _cut(longer: str, shorter: str, allowed: str) -> str:
+    """The texts as ``ours`` and ``theirs``, the ``size`` of a piece, and how far ``behind`` its place one may turn up.
+
+    All characters beyond ASCII count as the same one, which can only lower the distance, and lets positions be bytes.
+    """
+    ours, theirs = (f"binary({_in_ascii(text)})" for text in (longer, shorter))
+    size = f"if({allowed} > {_EDITS_FOR_SHORT_PIECES}, 4, 3)"
+    behind = f"int(({allowed} + length(ours) - length(theirs)) DIV 2)"
+    return f"""zip_with(array({ours}), array({theirs}),
+        (ours, theirs) -> named_struct('ours', ours, 'theirs', theirs, 'size', {size}, 'behind', {behind}))[0]"""
+
+
+def _in_ascii(text: str) -> str:
+    return f"if(octet_length({text}) = length({text}), {text}, regexp_replace({text}, '[^ -~]', '?'))"
+
+
+def _lacks_piece(first: str, length: str) -> str:
+    """Whether that stretch of their text lacks our piece at ``start``."""
+    return f"NOT contains(string(substr(cut.theirs, {first}, {length})), string(substr(cut.ours, start, cut.size)))"
 
 
 def _middles(one: str, other: str) -> str:
@@ -82,15 +151,14 @@ def _middles(one: str, other: str) -> str:
         (two, side) -> transform(two, own -> reverse(slice(own, {first_difference}, size(own)))))"""
 
 
-def _edits_in_place(one: str, other: str) -> str:
-    """The cost of rewriting every word that differs from the one at the same position."""
+def _edits_in_place() -> str:
+    """The cost of rewriting every word of ``ours`` that differs from the one at the same position in ``theirs``."""
     rewrite = "if(a = b, 0, greatest(length(a), length(b)) + int(a IS NULL OR b IS NULL))"
-    each = f"zip_with(split({one}, ' '), split({other}, ' '), (a, b) -> {rewrite})"
-    return f"aggregate({each}, 0, (sum, edits) -> sum + edits)"
+    return f"aggregate(array_remove(zip_with(ours, theirs, (a, b) -> {rewrite}), 0), 0, (sum, edits) -> sum + edits)"
 
 
-def _edits_with_shifts(one: str, other: str, allowed: str) -> str:
-    """The cost of rewriting the gaps of a greedy alignment, which resumes at the nearest two words that agree.
+def _edits_with_shifts(allowed: str) -> str:
+    """The cost of the gaps in a greedy alignment of ``ours`` and ``theirs``, which resumes where two words agree.
 
     A gap costs its own edit distance, unless it is so long that this would hardly bring the sum within ``allowed``.
     """
@@ -111,6 +179,5 @@ def _edits_with_shifts(one: str, other: str, allowed: str) -> str:
     step = f"""if(here = done.here AND ours[here] = get(theirs, done.there),
         {aligned("here + 1", "done.there + 1", "done.edits")},
         nvl(get(transform(filter({in_reach}, there -> {agree}), there -> {resumed}), 0), done))"""
-    return f"""zip_with(array(split({one}, ' ')), array(split({other}, ' ')), (ours, theirs) -> aggregate(
-        sequence(0, size(ours) - 1), {aligned("0", "0", "0")}, (done, here) -> {step},
-        done -> done.edits + {gap("size(ours)", "size(theirs)")}))[0]"""
+    return f"""aggregate(sequence(0, size(ours) - 1), {aligned("0", "0", "0")}, (done, here) -> {step},
+        done -> done.edits + {gap("size(ours)", "size(theirs)")})"""

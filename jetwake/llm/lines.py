@@ -250,13 +250,9 @@ def _with_leaders(nodes: DataFrame, total: int, likeness: Likeness) -> DataFrame
     entered = lines.selectExpr("one", "band", f"posexplode(array({runs})) AS (run, bits)").selectExpr(
         "one", f"xxhash64(run, bits, (band + run) DIV {2 * _BANDS_IN_REACH}) AS crowd"
     )
-    leaders = (
-        entered.groupBy("crowd")
-        .agg(*exprs("min(one.node) AS node", "count(*) AS lines"))
-        .where(f"lines >= {_SMALLEST_CROWD}")
-        .join(lines, "node")
-        .selectExpr("crowd", "one AS other")
-    )
+    crowds = entered.groupBy("crowd").agg(*exprs("min(one.node) AS node", "count(*) AS lines"))
+    led = Lookup(crowds.where(f"lines >= {_SMALLEST_CROWD}").drop("lines"), ["node"])
+    leaders = led.join(lines).selectExpr("crowd", "one AS other")
     return (
         Lookup(leaders, ["crowd"])
         .join(entered, spread_by=["one"])
@@ -311,8 +307,9 @@ def _across_groups(grouped: DataFrame, total: int, likeness: Likeness) -> DataFr
     tiles, masks = materialize(_tiles(grouped, total)), likeness.masks(total)
     waves = -(-len(masks) // _MASKS_AT_ONCE)
     close = [materialize(_close_points(_blocks(tiles, masks[wave::waves]), likeness)) for wave in range(waves)]
-    placed = grouped.selectExpr("xxhash64(band, family, fingerprint) AS point", "*")
-    shared = placed.where("family = 0").groupBy("point").count().where("count > 1")
+    point = "xxhash64(band, family, fingerprint) AS point"
+    placed = grouped.selectExpr(point, "*")
+    shared = tiles.where("family = 0").selectExpr("*", "explode(shared) AS fingerprint").selectExpr(point)
     found = reduce(DataFrame.union, [*close, shared.selectExpr("point", "point", "point", "0")])
     points = materialize(_closest_per_target(found).select("point", "other_point"))
     wanted = Lookup(points.selectExpr("explode(array(point, other_point)) AS point").distinct(), ["point"])
@@ -340,18 +337,23 @@ def _across_groups(grouped: DataFrame, total: int, likeness: Likeness) -> DataFr
 
 
 def _tiles(grouped: DataFrame, total: int) -> DataFrame:
-    """The distinct ``fingerprints`` of each ``band`` and ``family``, in numbered arrays of bounded size."""
+    """The distinct ``fingerprints`` of each ``band`` and ``family``, in numbered arrays of bounded size.
+
+    Those that several lines have are also listed as ``shared``.
+    """
     kind = ["band", "family"]
     crowded = grouped.groupBy(*kind).agg(F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS tiles")).where("tiles > 1")
     tasks = max(_tasks(grouped), total // _TILE_SIDE)
+    shared = "collect_list(fingerprint) FILTER (WHERE count > 1) AS shared"
     return (
         Lookup(crowded, kind)
         .join(grouped, spread_by=["node"], how="left")
         .selectExpr(*kind, "pmod(xxhash64(fingerprint), nvl(tiles, 1)) AS tile", "fingerprint")
-        .distinct()
+        .groupBy(*kind, "tile", "fingerprint")
+        .count()
         .repartition(tasks, *kind, "tile")
         .groupBy(*kind, "tile")
-        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+        .agg(F.collect_list("fingerprint").alias("fingerprints"), F.expr(shared))
     )
 
 

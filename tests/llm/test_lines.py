@@ -223,6 +223,38 @@ def test_long_lines_with_a_slip_in_every_word_are_settled_without_the_whole_dist
     assert pairs.selectExpr(within_edits("one", "other", "399")).collect() == [(False,)]
 
 
+def test_long_lines_with_a_stretch_of_longer_words_are_settled_without_the_whole_distance(spark, monkeypatch):
+    monkeypatch.setattr("jetwake.llm.edit_distance._exactly", lambda *_: "boolean(raise_error('measured'))")
+    words = prose(random.Random(36), 800).split()
+    lengthened = [*(f"{word}xyz" for word in words[:350]), *words[350:-1], f"{words[-1]}x"]
+    pairs = spark.createDataFrame([(" ".join(words), " ".join(lengthened))], ["one", "other"])
+    assert pairs.selectExpr(within_edits("one", "other", "1051")).collect() == [(True,)]
+    monkeypatch.undo()
+    assert pairs.selectExpr(within_edits("one", "other", "1050")).collect() == [(False,)]
+
+
+def test_lines_that_only_quote_the_same_passage_are_settled_without_the_whole_distance(spark, monkeypatch):
+    monkeypatch.setattr("jetwake.llm.edit_distance._exactly", lambda *_: "boolean(raise_error('measured'))")
+    chance = random.Random(37)
+    passage = prose(chance, 60, "abcdéfghïjklmñop")
+    lines = [f"{prose(chance, 18)} {passage} {prose(chance, 18)}" for _ in range(6)]
+    pairs = spark.createDataFrame(list(combinations(lines, 2)), ["one", "other"])
+    answer = within_edits("one", "other", Likeness().allowed_edits("length(one)", "length(other)"))
+    assert pairs.selectExpr(answer).distinct().collect() == [(False,)]
+
+
+def test_the_bounds_hold_wherever_and_however_often_a_passage_occurs(spark):
+    chance, pairs = random.Random(38), []
+    for _ in range(600):
+        letters = chance.choice(["ab", "abcdefghijklmnop", "abcdefghijklmnopqrstéñ世𐐨"])
+        passage = prose(chance, chance.choice([2, 8, 40]), letters)
+        parts = [passage, passage, *(prose(chance, chance.choice([1, 4, 15]), letters) for _ in range(3))]
+        pairs.append([" ".join(chance.choices(parts, k=chance.randint(2, 5))) for _ in range(2)])
+    measured = spark.createDataFrame(pairs, "one string, other string").selectExpr("*", "levenshtein(one, other) AS d")
+    answers = (within_edits("one", "other", allowed) for allowed in ("d", "d - 1"))
+    assert measured.where("d > 0").selectExpr(*answers).distinct().collect() == [(True, False)]
+
+
 def test_the_bounds_hold_for_edits_of_single_characters(spark):
     chance, letters, pairs = random.Random(32), "abcdefghijklmnopqrstéñ世𐐨", []
     for _ in range(400):
